@@ -1,0 +1,23 @@
+"""Keeping all cores busy on inputs that are small on disk but costly to parse."""
+
+from pyspark.sql import Column, DataFrame
+
+# Spark makes no scan task for less than this many bytes.
+_SMALLEST_SPLIT = 4 << 20
+# Below this size a shuffle costs more than the parsing that it would spread.
+_NOT_WORTH_SPREADING = 512 << 10
+
+
+def spread(rows: DataFrame, *by: Column | str, size: int | None = None) -> DataFrame:
+    """Spread a scan over all cores if it is too small to be split, and else leave it alone.
+
+    JSON text compresses about thirtyfold, so a file that Spark reads in one task can still take
+    seconds to parse. Inputs of a few megabytes per core or more are never shuffled. Spark knows
+    the ``size`` of a batch scan; that of a stream has to be given.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if size is None:
+        size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if _NOT_WORTH_SPREADING <= size < cores * _SMALLEST_SPLIT // 2:
+        return rows.repartition(cores, *by)
+    return rows
