@@ -4,15 +4,15 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from tallymill.functions import paths
-from tallymill.functions.json_values import typed_value
+from tallymill.functions.json_values import integer_value, string_value, typed_value
 from tallymill.functions.text import non_empty, or_zero
 from tallymill.functions.votes import party_label, vote_count
 from tallymill.operators.geography import GEO_CONTEXT
 from tallymill.operators.listing import ACTA_KEY, newest_copies
-from tallymill.sources.schemas import DETAIL, member_name
+from tallymill.sources.schemas import DETAIL, TEXT, member_name
 
 FILE_KEY = ("id_eleccion", "path")
 
@@ -23,26 +23,25 @@ COUNT_SHEET, OPENING_SHEET = "1", "2"
 
 def decode_detail(data: Column) -> Column:
     """A variant as the full detail struct; a member of the wrong type becomes null by itself."""
-    return _typed(data.try_cast(_with_open_numbers(DETAIL)), DETAIL)
+    return _decoded(data, DETAIL)
 
 
-def _with_open_numbers(kind: DataType) -> str:
-    """The type with VARIANT for its numbers, into which a cast would also turn strings."""
+def _decoded(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
-        fields = ", ".join(f"{field.name} {_with_open_numbers(field.dataType)}" for field in kind)
-        return f"STRUCT<{fields}>"
+        return F.struct(*(_decoded_member(value, field).alias(field.name) for field in kind))
     if isinstance(kind, ArrayType):
-        return f"ARRAY<{_with_open_numbers(kind.elementType)}>"
-    return "STRING" if isinstance(kind, StringType) else "VARIANT"
-
-
-def _typed(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, StructType):
-        fields = (_typed(value[field.name], field.dataType).alias(field.name) for field in kind)
-        return F.when(value.isNotNull(), F.struct(*fields))
-    if isinstance(kind, ArrayType):
-        return F.transform(value, lambda item: _typed(item, kind.elementType))
-    return value if isinstance(kind, StringType) else typed_value(value, kind.simpleString())
+        items = value.try_cast("array<variant>")
+        return F.transform(items, lambda item: _decoded(item, kind.elementType))
+    return typed_value(value, kind.simpleString())
+
+
+def _decoded_member(parent: Column, field: StructField) -> Column:
+    text = F.try_variant_get(parent, f"$.{field.name}", "string")
+    value = F.try_variant_get(parent, f"$.{field.name}", "variant")
+    if field.name == "nvotos":
+        # Votes are stored as text, where the number 7.5 must still count as 7 and "7.5" as none.
+        return F.coalesce(string_value(value), integer_value(value).cast("string"), text)
+    return text if field.dataType == TEXT else _decoded(value, field.dataType)
 
 
 def has_data() -> Column:

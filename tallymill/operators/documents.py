@@ -6,34 +6,42 @@ from pyspark.sql import functions as F
 from tallymill.functions.deep_clean import deep_clean
 from tallymill.functions.json_values import (
     computed_once,
+    is_string,
     is_valid_json,
     string_value,
     strip_line,
     typed_value,
     with_object,
 )
-from tallymill.functions.text import is_blank
+from tallymill.functions.text import before_first, is_blank
 
 
 def describe_envelopes(files: DataFrame) -> DataFrame:
     """Replace each file's ``body`` by whether it is readable and by what its envelope holds."""
-    body, data = F.col("body"), F.col("envelope.data")
-    parsed = with_object(files, "envelope", body, "success VARIANT, message VARIANT, data VARIANT")
-    data_json = F.col("data_json")
+    body, data, kind = F.col("body"), F.col("envelope.data"), F.col("data_kind")
+    shape = before_first(F.schema_of_variant(data), "<")
+    parsed = with_object(
+        files, "envelope", body, "success VARIANT, message VARIANT, data VARIANT"
+    ).withColumn(
+        "data_kind",
+        F.when(shape == "ARRAY", "list")
+        .when(shape == "OBJECT", "object")
+        .when(shape != "VOID", "scalar"),
+    )
     listed = F.coalesce(
         data.try_cast("array<variant>"), F.try_variant_get(data, "$.content", "array<variant>")
     )
-    return parsed.withColumn("data_json", F.when(~F.is_variant_null(data), F.to_json(data))).select(
+    return parsed.select(
         *files.drop("body").columns,
         (F.isnotnull("envelope") | is_valid_json(body)).alias("readable"),
         typed_value(F.col("envelope.success"), "boolean").alias("success"),
         string_value(F.col("envelope.message")).alias("message"),
-        F.when(data_json.startswith("["), "list")
-        .when(data_json.startswith("{"), "object")
-        .when(data_json.isNotNull(), "scalar")
-        .alias("data_kind"),
+        kind,
         F.array_size(listed).alias("entries"),
-        data_json,
+        # Printing the variant would be slower, and would turn 70.0 into 70.
+        F.when(is_string(data), F.to_json(data))
+        .when(kind.isNotNull(), F.get_json_object(body, "$.data"))
+        .alias("data_json"),
     )
 
 

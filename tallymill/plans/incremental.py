@@ -43,7 +43,7 @@ class IncrementalIngest:
     output: Output
 
     def run(self, landed: Landed) -> bool:
-        """Take in what has landed since the last run; return whether there was anything."""
+        """Take in what has landed since the last run; return whether anything was written."""
         taken_in = self.output.appended(_FILES, _LEDGER)
         unseen = _files(landed).join(taken_in, [*LANDED_FILE.names, "kind"], "left_anti")
         new_files, districts = run_together(
@@ -52,7 +52,7 @@ class IncrementalIngest:
             lambda: geography.district_lookup(landed.geo_files),
         )
         files, feeds = new_files.agg(F.count("*"), F.count_if(F.col("kind") == "feed")).first()
-        if not files:
+        if not files and self.output.versions():
             return False
         all_files = taken_in.unionByName(new_files)
         # A changed feed can move the actas of any election.
