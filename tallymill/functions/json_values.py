@@ -7,11 +7,12 @@ comes out second was the text exactly one value. This costs a single parse.
 """
 
 import secrets
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import as_integer, strip
+from tallymill.functions.text import as_integer, is_blank, strip
 
 _SEAL = "s" + secrets.token_hex(8)
 _STRICT = {
@@ -85,6 +86,11 @@ def strip_line(line: Column) -> Column:
     return F.when(line.startswith("{") & line.endswith("}"), line).otherwise(strip(line))
 
 
+def is_blank_line(line: Column) -> Column:
+    """True for a blank line; those that open an object aren't even decoded."""
+    return F.when(line.startswith("{"), False).otherwise(is_blank(line))
+
+
 def is_string(value: Column) -> Column:
     """True if the variant is a JSON string."""
     return F.schema_of_variant(value) == "STRING"
@@ -116,6 +122,42 @@ def integer_value(value: Column) -> Column:
     )
 
 
+@dataclass(frozen=True)
+class Member:
+    """A top-level member of the object ``source``, already read as ``text``.
+
+    Text is much cheaper to work with than a variant, and nearly always says enough: 7 and "7" are
+    the same integer. Only where it doesn't is the source parsed again for the member's type.
+    """
+
+    source: Column
+    name: str
+    text: Column
+
+    @property
+    def value(self) -> Column:
+        """The member as a variant, at the price of a second parse."""
+        return F.from_json(self.source, f"{self.name} VARIANT")[self.name]
+
+    def integer(self) -> Column:
+        """The member's ``integer_value``."""
+        fraction = F.when(self.text.isNotNull(), integer_value(self.value))
+        return F.coalesce(as_integer(self.text), fraction)
+
+    def string(self) -> Column:
+        """The member's ``string_value``."""
+        doubtful = self.text.rlike(r'\A(?:[-0-9{\["]|true|false)')
+        return F.when(doubtful, string_value(self.value)).otherwise(self.text)
+
+
+def with_text_members(
+    rows: DataFrame, name: str, text: Column, *members: str
+) -> tuple[DataFrame, dict[str, Member]]:
+    """Like ``with_object`` with every member read as text; also gives the members by name."""
+    parsed = with_object(rows, name, text, ", ".join(f"{member} STRING" for member in members))
+    return parsed, {member: Member(text, member, F.col(name)[member]) for member in members}
+
+
 def on_one_line(valid_json: Column) -> Column:
     """The same value without line breaks and with non-ASCII characters written as themselves.
 

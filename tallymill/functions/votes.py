@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.json_values import integer_value, is_string
+from tallymill.functions.json_values import Member, is_string, string_value
 from tallymill.functions.text import as_integer, non_empty, or_zero, strip
 
 # The labels of votes that name no department, and of those with neither party nor description.
@@ -29,13 +29,12 @@ def vote_count(text: Column) -> Column:
     return or_zero(as_integer(text))
 
 
-def json_party_code(value: Column) -> Column:
-    """The party code in a variant: 7 and "7" agree, 0 is no party, but "0" is one."""
-    text = value.cast("string")
-    return F.when(~text.isin(*_NO_PARTY) | is_string(value), text)
+def json_party_code(code: Member) -> Column:
+    """The party code in a JSON member: 7 and "7" agree, 0 is no party, but "0" is one."""
+    return F.when(code.text.isin(*_NO_PARTY), string_value(code.value)).otherwise(code.text)
 
 
-def json_vote_count(value: Column) -> Column:
-    """The votes in a variant: its integer value, 1 for true, and 0 for anything else."""
-    from_boolean = F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("bigint"))
-    return F.coalesce(integer_value(value), from_boolean, F.lit(0))
+def json_vote_count(votes: Member) -> Column:
+    """The votes in a JSON member: its integer value, 1 for true, and 0 for anything else."""
+    is_true = F.when(votes.text == "true", ~is_string(votes.value))
+    return F.coalesce(votes.integer(), is_true.cast("int"), F.lit(0))

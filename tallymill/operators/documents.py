@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.deep_clean import deep_clean
 from tallymill.functions.json_values import (
     computed_once,
+    is_blank_line,
     is_string,
     is_valid_json,
     string_value,
@@ -13,7 +14,7 @@ from tallymill.functions.json_values import (
     typed_value,
     with_object,
 )
-from tallymill.functions.text import before_first, is_blank
+from tallymill.functions.text import before_first
 
 
 def describe_envelopes(files: DataFrame) -> DataFrame:
@@ -60,7 +61,8 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     line, and for one of which nothing is left.
     """
     line, cleaned = F.col("line"), F.col("result.cleaned")
-    results = computed_once(lines.where(~is_blank(line)), "result", deep_clean(strip_line(line)))
+    filled = lines.where(~is_blank_line(line))
+    results = computed_once(filled, "result", deep_clean(strip_line(line)))
     return results.select(
         *lines.drop("line").columns,
         F.when(cleaned.isNull(), line).alias("invalid_line"),

@@ -4,12 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.clock import is_weekend, iso_seconds, local_time
-from tallymill.functions.json_values import (
-    computed_once,
-    integer_value,
-    is_valid_json,
-    with_object,
-)
+from tallymill.functions.json_values import computed_once, is_valid_json, with_text_members
 from tallymill.functions.text import printed
 
 RECORD_KEY = ("topic", "partition_no", "offset_no")
@@ -17,10 +12,8 @@ EVENT_COLUMNS = ("user_id", "event", "product", "category", "city", "price", "ev
 
 VIEW, CART, PURCHASE = "VIEW_PRODUCT", "ADD_CART", "PURCHASE"
 
-EVENT_MEMBERS = (
-    "user STRING, event STRING, product STRING, category STRING, city STRING,"
-    " price VARIANT, timestamp STRING"
-)
+# The members of an event's JSON message.
+EVENT_MEMBERS = ("user", "event", "product", "category", "city", "price", "timestamp")
 
 
 def is_event(*types: str) -> Column:
@@ -30,14 +23,12 @@ def is_event(*types: str) -> Column:
 
 def _decoded(log: DataFrame) -> DataFrame:
     """The records with the event's columns; the price and time are null if they are unusable."""
-    price = F.col("message.price")
+    parsed, members = with_text_members(log, "message", F.col("msg_value"), *EVENT_MEMBERS)
+    price = members["price"]
     checked = F.struct(
-        F.when(price.isNull() | F.is_variant_null(price), 0)
-        .otherwise(integer_value(price).try_cast("int"))
-        .alias("price"),
-        local_time(F.col("message.timestamp")).alias("event_time"),
+        F.when(price.text.isNull(), 0).otherwise(price.integer().try_cast("int")).alias("price"),
+        local_time(members["timestamp"].text).alias("event_time"),
     )
-    parsed = with_object(log, "message", F.col("msg_value"), EVENT_MEMBERS)
     return computed_once(parsed, "checked", checked).select(
         *log.columns,
         F.isnotnull("message").alias("is_object"),

@@ -129,8 +129,8 @@ def department_weights(geo_files: DataFrame) -> DataFrame:
     )
 
 
-def assignments(launches: DataFrame, known_departments: DataFrame) -> DataFrame:
-    """Apply defaults to launch arguments, judge them, and resolve the departments they name."""
+def judge_launches(launches: DataFrame) -> DataFrame:
+    """Apply the defaults to each launch's arguments, and give it a ``status``."""
     codes = F.col("ubigeos_asignados")
     flag = F.col("descargar_detalle")
     arguments = launches.withColumn("ubigeos_asignados", comma_list(F.col("ubigeos"))).select(
@@ -142,15 +142,20 @@ def assignments(launches: DataFrame, known_departments: DataFrame) -> DataFrame:
         F.coalesce("storage_mode", F.lit("local")).alias("storage_mode"),
         F.when(flag.isNull(), True).otherwise(yes_no(flag)).alias("descargar_detalle"),
     )
-    judged = arguments.withColumn(
+    return arguments.withColumn(
         "status",
         F.when(~F.col("storage_mode").isin(*STORAGE_MODES), "bad_storage")
         .when(flag.isNull(), "bad_flag")
         .when(F.size(codes) == 0, "no_codes")
         .otherwise("ok"),
     )
+
+
+def assignments(launches: DataFrame, known_departments: DataFrame) -> DataFrame:
+    """The judged launches, each with the known ``departamentos`` among its codes."""
+    judged = judge_launches(launches)
     return (
-        judged.withColumn("code", F.explode_outer(codes))
+        judged.withColumn("code", F.explode_outer("ubigeos_asignados"))
         .join(known_departments, F.col("code") == F.col("ubigeo_departamento"), "left")
         .groupBy(*judged.columns)
         .agg(F.sort_array(F.collect_set("ubigeo_departamento")).alias("departamentos"))

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from tallymill.functions.json_values import (
     STRING_LITERAL,
     computed_once,
+    is_blank_line,
     is_valid_json,
     on_one_line,
 )
-from tallymill.functions.text import is_blank, or_empty
+from tallymill.functions.text import or_empty
 from tallymill.operators.jumps import FAN_IN, taken_jumps
 from tallymill.operators.ordering import SEQUENCE, sequenced, with_running
 from tallymill.operators.parallelism import spread
@@ -75,7 +76,7 @@ class LineFiles:
     def _damaged_lines(self) -> DataFrame:
         """The lines that are neither blank nor valid, with the position where each ``closes``."""
         line = F.col("line")
-        filled = spread(self._lines, "path", "position").where(~is_blank(line))
+        filled = spread(self._lines, "path", "position").where(~is_blank_line(line))
         damaged = computed_once(filled, "valid", is_valid_json(line)).where(~F.col("valid"))
         # Lines near the top of a stretch also go to the one before, whose records they may close.
         length = self._limit * FAN_IN
@@ -160,7 +161,7 @@ class LineFiles:
             F.col("line_no").alias("first_line"),
             F.col("line_no").alias("last_line"),
             F.lit(1).cast("bigint").alias("lines"),
-            F.when(is_blank(F.col("line")), BLANK).otherwise(WHOLE).alias("status"),
+            F.when(is_blank_line(F.col("line")), BLANK).otherwise(WHOLE).alias("status"),
             F.col("line").alias("text"),
         )
         spanned = spans.withColumn("lines", F.col("stop") - F.col("start"))

@@ -1,15 +1,11 @@
 """Reading votes out of JSON lines and out of key-value text, and totalling them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.json_values import (
-    integer_value,
-    string_value,
-    strip_line,
-    with_members,
-    with_object,
-)
+from tallymill.functions.json_values import strip_line, with_members, with_text_members
 from tallymill.functions.text import after_first, as_integer, before_first, is_blank, strip
 from tallymill.functions.votes import (
     department_label,
@@ -25,39 +21,38 @@ TOTAL_KEY = ("departamento", "partido")
 _VOTE_MEMBERS = ("nombre_departamento", "nagrupacion_politica", "descripcion", "nvotos")
 
 
-def _declared(*members: str) -> str:
-    return ", ".join(f"{name} VARIANT" for name in members)
-
-
-def with_integers(rows: DataFrame, text: Column, *members: str) -> DataFrame:
+def with_integers(rows: DataFrame, text: Column, *integers: str) -> DataFrame:
     """Add members of a JSON object as BIGINT columns, null where there is no such integer."""
-    parsed = with_object(rows, "parsed", text, _declared(*members))
-    columns = {name: integer_value(F.col("parsed")[name]) for name in members}
-    return parsed.withColumns(columns).drop("parsed")
+    parsed, members = with_text_members(rows, "parsed", text, *integers)
+    return parsed.withColumns({name: members[name].integer() for name in integers}).drop("parsed")
 
 
-def with_vote(rows: DataFrame, text: Column, *other_members: str) -> DataFrame:
-    """Add the ``departamento``, ``partido`` and ``votos`` of a JSON object; nulls for other text.
+def with_vote(
+    rows: DataFrame, text: Column, integers: Sequence[str] = (), texts: Sequence[str] = ()
+) -> DataFrame:
+    """Add the ``departamento``, ``partido`` and ``votos`` of a JSON object, and ``is_vote``.
 
-    ``other_members`` are read in the same pass, as variants in the struct ``vote``.
+    For any other text the three are null. Further members can be read in the same pass, as
+    ``integers`` or as ``texts``.
     """
-    vote = F.col("vote")
-    columns = {
-        "departamento": department_label(string_value(vote["nombre_departamento"])),
-        "partido": party_label(
-            json_party_code(vote["nagrupacion_politica"]), string_value(vote["descripcion"])
-        ),
-        "votos": json_vote_count(vote["nvotos"]),
-    }
-    parsed = with_object(rows, "vote", text, _declared(*_VOTE_MEMBERS, *other_members))
+    parsed, members = with_text_members(rows, "parsed", text, *_VOTE_MEMBERS, *integers, *texts)
+    department, party, description, votes = (members[name] for name in _VOTE_MEMBERS)
+    is_vote = F.isnotnull("parsed")
     return parsed.withColumns(
-        {name: F.when(vote.isNotNull(), column) for name, column in columns.items()}
-    )
-
-
-def votes_in(rows: DataFrame, text: Column, *other_members: str) -> DataFrame:
+        {
+            "departamento": F.when(is_vote, department_label(department.string())),
+            "partido": F.when(is_vote, party_label(json_party_code(party), description.string())),
+            "votos": F.when(is_vote, json_vote_count(votes)),
+            "is_vote": is_vote,
+            **{name: members[name].integer() for name in integers},
+            **{name: members[name].text for name in texts},
+        }
+    ).drop("parsed")
+
+
+def votes_in(rows: DataFrame, text: Column, integers: Sequence[str] = ()) -> DataFrame:
     """Like ``with_vote``, without the rows whose text is no JSON object."""
-    return with_vote(rows, text, *other_members).where(F.isnotnull("vote"))
+    return with_vote(rows, text, integers).where("is_vote").drop("is_vote")
 
 
 def vote_totals(votes: DataFrame, *measures: Column) -> DataFrame:
@@ -82,20 +77,17 @@ def parse_pairs(lines: DataFrame) -> DataFrame:
         before_first(line, "\t").alias("key"), as_integer(after_first(line, "\t")).alias("votos")
     )
     return split.select(
-        before_first(key, "|").alias("departamento"), after_first(key, "|").alias("partido"), "votos"
+        before_first(key, "|").alias("departamento"),
+        after_first(key, "|").alias("partido"),
+        "votos",
     ).dropna()
 
 
 def keyed_votes(records: DataFrame) -> DataFrame:
     """Each record's vote with its acta and place on the sheet, and without personal data."""
-    return with_vote(records, F.col("text"), "id_acta", "nposicion", "ubigeo_distrito").select(
-        integer_value(F.col("vote.id_acta")).alias("id_acta"),
-        integer_value(F.col("vote.nposicion")).alias("nposicion"),
-        F.col("vote.ubigeo_distrito").cast("string").alias("ubigeo_distrito"),
-        *TOTAL_KEY,
-        "votos",
-        "path",
-        "first_line",
+    votes = with_vote(records, F.col("text"), ["id_acta", "nposicion"], ["ubigeo_distrito"])
+    return votes.select(
+        "id_acta", "nposicion", "ubigeo_distrito", *TOTAL_KEY, "votos", "path", "first_line"
     )
 
 

@@ -15,7 +15,7 @@ from tallymill.operators.joins import repeat_for_each
 from tallymill.plans.landed import Landed
 from tallymill.plans.responses import DOCUMENTS, QUARANTINE
 from tallymill.sources.outputs import Output
-from tallymill.sources.schemas import BIGINT, INT, LANDING, TEXT, struct
+from tallymill.sources.schemas import BIGINT, INT, TEXT, struct
 from tallymill.sources.scratch import materialize
 from tallymill.sources.service import RecordedService, Service
 from tallymill.sources.tables import read_table
@@ -43,10 +43,7 @@ class Crawl:
         """The earlier documents together with those fetched so far."""
         if not self.output.versions():
             return self.landed
-        fetched = self.output.appended(DOCUMENTS, LANDING).withColumnsRenamed(
-            {"fetched_at": "modified_at", "document": "body"}
-        )
-        return self.landed.plus(Landed.from_documents(fetched))
+        return self.landed.plus(Landed.from_output(self.output))
 
     def run(self, elections: DataFrame, launches: DataFrame) -> DataFrame:
         """Crawl the valid launches' departments in these elections; return the requests made.

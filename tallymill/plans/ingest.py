@@ -135,9 +135,26 @@ def _manifests(elections: DataFrame, launches: DataFrame, tables: Tables) -> Dat
     )
 
 
+def single_launch(
+    spark: SparkSession,
+    codes: str | Sequence[str],
+    worker_id: str | None = None,
+    take_details: bool | str = True,
+    storage_mode: str = "local",
+) -> DataFrame:
+    """One worker's arguments as a table of launches; raises ValueError if they are invalid."""
+    listed = codes if isinstance(codes, str) else ",".join(codes)
+    arguments = (1, worker_id, listed, storage_mode, str(take_details))
+    launch = spark.createDataFrame([arguments], TABLES["worker_launches"])
+    status = geography.judge_launches(launch).first().status
+    if status != "ok":
+        raise ValueError(f"invalid launch arguments: {status}")
+    return launch
+
+
 def ingest_worker(
     landed: Landed,
-    codes: Sequence[str],
+    codes: str | Sequence[str],
     output: Output,
     worker_id: str | None = None,
     take_details: bool | str = True,
@@ -148,13 +165,8 @@ def ingest_worker(
 
     Raises ValueError for invalid arguments and LookupError if no department list has landed.
     """
-    arguments = (1, worker_id, ",".join(codes), storage_mode, str(take_details))
-    launch = output.spark.createDataFrame([arguments], TABLES["worker_launches"])
-    departments = geography.departments(landed.geo_files)
-    status = geography.assignments(launch, departments).first().status
-    if status != "ok":
-        raise ValueError(f"invalid launch arguments: {status}")
-    if departments.isEmpty():
+    launch = single_launch(output.spark, codes, worker_id, take_details, storage_mode)
+    if geography.departments(landed.geo_files).isEmpty():
         raise LookupError("the list of departments is missing or unreadable")
     return ingest(landed, launch, output, file_format)
 

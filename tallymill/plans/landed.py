@@ -11,8 +11,10 @@ from tallymill.functions.json_values import is_valid_json
 from tallymill.functions.text import as_integer
 from tallymill.operators.ordering import first_per_key
 from tallymill.operators.responses import decode_details
+from tallymill.plans.responses import DOCUMENTS
 from tallymill.sources.files import read_documents
-from tallymill.sources.schemas import LANDED_DOCUMENT, TABLES
+from tallymill.sources.outputs import Output
+from tallymill.sources.schemas import LANDED_DOCUMENT, LANDING, TABLES
 from tallymill.sources.tables import read_table
 
 _ELECTION_AND_PATH = r"(?:\A|/)(?:([0-9]+)/)?[^/]+/(raw/.*)"
@@ -47,6 +49,12 @@ class Landed:
         )
         return cls.from_documents(documents.where(F.isnotnull("id_eleccion")))
 
+    @classmethod
+    def from_output(cls, output: Output) -> Self:
+        """Read the documents that a crawl, or the landing of responses, has published."""
+        renamed = {"fetched_at": "modified_at", "document": "body"}
+        return cls.from_documents(output.appended(DOCUMENTS, LANDING).withColumnsRenamed(renamed))
+
     @classmethod
     def from_documents(cls, documents: DataFrame) -> Self:
         """Sort documents of all kinds by their paths, and decode the details."""

@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.json_values import strip_line
-from tallymill.functions.text import folder_name, is_blank, or_zero
+from tallymill.functions.json_values import is_blank_line, strip_line
+from tallymill.functions.text import folder_name, or_zero
 from tallymill.operators import details, geography, listing, records, vote_files
 from tallymill.operators.joins import union_all
+from tallymill.operators.listing import ACTA_KEY
 from tallymill.operators.parallelism import spread
 from tallymill.operators.records import LineFiles
 from tallymill.operators.vote_files import TOTAL_KEY
@@ -51,7 +52,7 @@ def count_votes(lines: DataFrame, output: Output) -> Count:
     groups = vote_files.vote_totals(
         vote_files.with_vote(lines, strip_line(line)),
         F.count("*").alias("lines"),
-        F.count_if(is_blank(line)).alias("blank"),
+        F.count_if(is_blank_line(line)).alias("blank"),
     )
     groups = materialize(groups, "totals")
     totals = groups.where(F.isnotnull("partido")).select(*TOTAL_KEY, "votos")
@@ -65,7 +66,7 @@ def count_votes(lines: DataFrame, output: Output) -> Count:
 
 def map_pairs(lines: DataFrame, output: Output) -> DataFrame:
     """Publish each vote line as key-value text, and return the votes with their ``pair``."""
-    votes = vote_files.votes_in(lines, strip_line(F.col("line"))).drop("line", "vote")
+    votes = vote_files.votes_in(lines, strip_line(F.col("line"))).drop("line")
     pairs = materialize(votes, "pairs").withColumn("pair", vote_files.pair_line())
     with output.publish() as version:
         version.write_text(PAIRS, pairs, "pair")
@@ -111,17 +112,13 @@ def count_landed(landed: Landed, output: Output) -> Count:
     folder = ConsolidatedVotes(output.child("consolidated"))
     written = read_numbered_lines(output.spark, version.path(ingest.VOTES))
     folder.upload(written.withColumn("worker_id", F.lit("ingest")))
-
-    def member(name: str) -> Column:
-        return F.col("vote")[name].cast("bigint")
-
     totals = (
-        vote_files.votes_in(folder.last_upload(), F.col("record"), "id_eleccion", "id_acta")
-        .groupBy(member("id_eleccion").alias("id_eleccion"), *TOTAL_KEY)
+        vote_files.votes_in(folder.last_upload(), F.col("record"), ACTA_KEY)
+        .groupBy("id_eleccion", *TOTAL_KEY)
         .agg(
             F.sum("votos").alias("votos"),
             F.count("*").alias("lineas"),
-            F.count_distinct(member("id_acta")).alias("actas"),
+            F.count_distinct("id_acta").alias("actas"),
         )
     )
     totals = materialize(totals, "totals")

@@ -13,7 +13,7 @@ from tallymill.sources.schemas import BIGINT, BOOLEAN, INT, TEXT, TIME, struct
 from tallymill.sources.scratch import cached
 from tallymill.streaming.keyed import KeyedTable
 from tallymill.streaming.runner import publish_batches
-from tallymill.streaming.shop import stream_log
+from tallymill.streaming.shop import read_log_stream
 
 CARTS = KeyedTable(
     "carts",
@@ -75,4 +75,4 @@ def unbought_carts(output: Output) -> DataFrame:
 
 def stream_cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, and give the carts that no purchase followed within an hour."""
-    return track_carts(stream_log(spark, data_dir), Output.temporary(spark, "carts"))
+    return track_carts(read_log_stream(spark, data_dir), Output.temporary(spark, "carts"))

@@ -13,7 +13,7 @@ from tallymill.sources.schemas import BIGINT, TEXT, struct
 from tallymill.sources.scratch import cached
 from tallymill.streaming.keyed import KeyedTable
 from tallymill.streaming.runner import publish_batches
-from tallymill.streaming.shop import stream_log
+from tallymill.streaming.shop import read_log_stream
 
 # The five outputs, by the word with which their lines begin.
 RECEIVED = "RECIBIDO"
@@ -119,5 +119,5 @@ def fan_out(
 
 def shop_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole event job over the topic, and count how often each line was emitted."""
-    lines = fan_out(stream_log(spark, data_dir), Output.temporary(spark, "event-job"))
+    lines = fan_out(read_log_stream(spark, data_dir), Output.temporary(spark, "event-job"))
     return lines.groupBy("line", "sink").agg(F.count("*").alias("times"))

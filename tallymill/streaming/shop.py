@@ -23,7 +23,7 @@ TOTALS = "totals"
 LATE_AFTER_MINUTES = 60
 
 
-def stream_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the shop's topic, as a stream from the earliest."""
     size = Location(spark, table_path(data_dir, "shop_event_log")).size()
     return spread(stream_table(spark, data_dir, "shop_event_log"), *RECORD_KEY, size=size)
@@ -103,24 +103,24 @@ def drop_repeats(log: DataFrame, output: Output, every: str | None = None) -> Da
 
 def stream_event_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, passing on purchases and cart additions."""
-    return pass_on_orders(stream_log(spark, data_dir), Output.temporary(spark, "orders"))
+    return pass_on_orders(read_log_stream(spark, data_dir), Output.temporary(spark, "orders"))
 
 
 def stream_event_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, adding calendar columns to every event."""
-    return enrich(stream_log(spark, data_dir), Output.temporary(spark, "enriched"))
+    return enrich(read_log_stream(spark, data_dir), Output.temporary(spark, "enriched"))
 
 
 def stream_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, keeping each product's views up to date."""
-    return count_views(stream_log(spark, data_dir), Output.temporary(spark, "views"))
+    return count_views(read_log_stream(spark, data_dir), Output.temporary(spark, "views"))
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, keeping hourly figures per city and event type up to date."""
-    return count_by_hour(stream_log(spark, data_dir), Output.temporary(spark, "hourly"))
+    return count_by_hour(read_log_stream(spark, data_dir), Output.temporary(spark, "hourly"))
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, removing the messages that were sent more than once."""
-    return drop_repeats(stream_log(spark, data_dir), Output.temporary(spark, "distinct-events"))
+    return drop_repeats(read_log_stream(spark, data_dir), Output.temporary(spark, "distinct-events"))

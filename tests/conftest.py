@@ -57,3 +57,17 @@ def data_dir(request):
 @pytest.fixture
 def output(spark, tmp_path):
     return Output(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes settings of the session for the length of one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
