@@ -19,9 +19,8 @@ from tallymill.plans.landed import Landed
 from tallymill.session import build_session
 from tallymill.sources.files import list_workers, read_lines, read_numbered_lines
 from tallymill.sources.outputs import Output
-from tallymill.sources.schemas import LANDED_DOCUMENT
 from tallymill.sources.service import HttpService
-from tallymill.sources.tables import empty_table, read_table
+from tallymill.sources.tables import read_table
 from tallymill.sources.topics import stream_topics
 from tallymill.streaming import carts, consumers, fan_out, shop, tallies
 
@@ -84,17 +83,15 @@ _LOG = (
 )
 
 
-def _landed(spark: SparkSession, args: Namespace, optional: bool = False) -> Landed:
+def _landed(spark: SparkSession, args: Namespace) -> Landed:
     parts = [
         args.folders and Landed.from_folders(spark, args.folders, args.election),
         args.tables and Landed.from_tables(spark, args.tables),
         args.fetched and Landed.from_output(Output(spark, args.fetched)),
     ]
-    if any(parts):
-        return reduce(Landed.plus, filter(None, parts))
-    if optional:
-        return Landed.from_documents(empty_table(spark, LANDED_DOCUMENT))
-    raise ValueError("name the landed documents with --folders, --tables or --fetched")
+    if not any(parts):
+        raise ValueError("name the landed documents with --folders, --tables or --fetched")
+    return reduce(Landed.plus, filter(None, parts))
 
 
 def _log(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -116,8 +113,8 @@ def _crawl(output: Output, args: Namespace) -> DataFrame:
     launch = ingest.single_launch(spark, args.ubigeos, args.worker_id, args.details)
     elections = spark.createDataFrame([(one,) for one in set(args.elections)], "id_eleccion BIGINT")
     service = HttpService(args.service, args.connections, args.pause)
-    landed = _landed(spark, args, optional=True)
-    crawl = Crawl(landed, service, output, args.worker_id or Crawl.worker_id)
+    landed = _landed(spark, args) if args.folders or args.tables or args.fetched else None
+    crawl = Crawl(service, output, landed, args.worker_id or Crawl.worker_id)
     return crawl.run(elections, launch).groupBy("tipo", "outcome").count()
 
 

@@ -102,13 +102,10 @@ def string_value(value: Column) -> Column:
 
 
 def typed_value(value: Column, sql_type: str) -> Column:
-    """The variant as ``sql_type``, without coercion between JSON types.
+    """The variant as a boolean or numeric ``sql_type``, without coercion between JSON types.
 
-    Every scalar can be read as a string. Integer types take only numbers that are written
-    without fraction or exponent and that fit.
+    Integer types take only numbers that are written without fraction or exponent and that fit.
     """
-    if sql_type == "string":
-        return value.try_cast("string")
     kind = F.schema_of_variant(value)
     fits = {"boolean": kind == "BOOLEAN", "double": ~kind.isin("STRING", "BOOLEAN")}
     return F.when(fits.get(sql_type, kind == "BIGINT"), value.try_cast(sql_type))
@@ -165,7 +162,7 @@ def on_one_line(valid_json: Column) -> Column:
     """
 
     def unescape(piece: Column) -> Column:
-        character = F.parse_json(F.concat(F.lit('"'), piece, F.lit('"'))).cast("string")
+        character = F.try_parse_json(F.concat(F.lit('"'), piece, F.lit('"'))).cast("string")
         return F.when(piece.rlike(_NON_ASCII_ESCAPE), character).otherwise(
             F.translate(piece, "\r\n", "  ")
         )

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from tallymill.functions import paths
 from tallymill.functions.json_values import integer_value, string_value, typed_value
@@ -12,7 +12,7 @@ from tallymill.functions.text import non_empty, or_zero
 from tallymill.functions.votes import party_label, vote_count
 from tallymill.operators.geography import GEO_CONTEXT
 from tallymill.operators.listing import ACTA_KEY, newest_copies
-from tallymill.sources.schemas import DETAIL, TEXT, member_name
+from tallymill.sources.schemas import DETAIL, TEXT, member_name, struct
 
 FILE_KEY = ("id_eleccion", "path")
 
@@ -23,25 +23,32 @@ COUNT_SHEET, OPENING_SHEET = "1", "2"
 
 def decode_detail(data: Column) -> Column:
     """A variant as the full detail struct; a member of the wrong type becomes null by itself."""
-    return _decoded(data, DETAIL)
+    # Binding the cast to a lambda's variable keeps it from being repeated for every field.
+    loose = F.array(data.try_cast(_loose_type(DETAIL)))
+    return F.transform(loose, lambda detail: _settled(detail, DETAIL))[0]
 
 
-def _decoded(value: Column, kind: DataType) -> Column:
+def _loose_type(kind: DataType, name: str = "") -> DataType:
+    """The type with VARIANT wherever a cast would blur the line between strings and numbers."""
     if isinstance(kind, StructType):
-        return F.struct(*(_decoded_member(value, field).alias(field.name) for field in kind))
+        return struct(**{field.name: _loose_type(field.dataType, field.name) for field in kind})
     if isinstance(kind, ArrayType):
-        items = value.try_cast("array<variant>")
-        return F.transform(items, lambda item: _decoded(item, kind.elementType))
-    return typed_value(value, kind.simpleString())
+        return ArrayType(_loose_type(kind.elementType))
+    return kind if kind == TEXT and name != "nvotos" else VariantType()
 
 
-def _decoded_member(parent: Column, field: StructField) -> Column:
-    text = F.try_variant_get(parent, f"$.{field.name}", "string")
-    value = F.try_variant_get(parent, f"$.{field.name}", "variant")
-    if field.name == "nvotos":
+def _settled(loose: Column, kind: DataType, name: str = "") -> Column:
+    if _loose_type(kind, name) == kind:
+        return loose
+    if isinstance(kind, StructType):
+        return F.struct(*(_settled(loose[f.name], f.dataType, f.name).alias(f.name) for f in kind))
+    if isinstance(kind, ArrayType):
+        return F.transform(loose, lambda item: _settled(item, kind.elementType))
+    if kind == TEXT:
         # Votes are stored as text, where the number 7.5 must still count as 7 and "7.5" as none.
-        return F.coalesce(string_value(value), integer_value(value).cast("string"), text)
-    return text if field.dataType == TEXT else _decoded(value, field.dataType)
+        number = integer_value(loose).cast("string")
+        return F.coalesce(string_value(loose), number, loose.cast("string"))
+    return typed_value(loose, kind.simpleString())
 
 
 def has_data() -> Column:

@@ -12,6 +12,7 @@ from tallymill.functions.json_values import with_object
 from tallymill.functions.text import comma_list, non_empty, or_empty, strip, yes_no
 from tallymill.operators.joins import union_all
 from tallymill.operators.ordering import first_per_key
+from tallymill.operators.sizing import broadcast_if_small
 from tallymill.sources.scratch import materialize
 
 DEPARTMENT = ("ubigeo_departamento", "nombre_departamento")
@@ -76,7 +77,12 @@ def districts(geo_files: DataFrame) -> DataFrame:
 
 
 def district_lookup(geo_files: DataFrame) -> DataFrame:
-    """The districts as a stored table, which Spark broadcasts if its measured size allows."""
+    """The districts, ready to be joined with a large table without shuffling it."""
+    return broadcast_if_small(districts(geo_files), geo_files)
+
+
+def stored_districts(geo_files: DataFrame) -> DataFrame:
+    """The districts, computed once for a job that needs them several times."""
     return materialize(districts(geo_files), "districts")
 
 

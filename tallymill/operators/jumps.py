@@ -5,64 +5,63 @@ several lines or past a dropped block, and never sees the jumps that start in be
 jump is taken therefore depends on everything before it.
 
 No jump is longer than ``reach``, so a stretch of the file can be entered in only that many ways.
-Each stretch is reduced to one long jump per way in. That is the same problem again, with a
-hundredth of the rows at most; its solution tells every stretch where the reader really enters.
-No task ever holds much more than ``FAN_IN * reach`` jumps, however long the file.
+Each stretch is reduced to one long jump per way in. That is the same problem again, on stretches
+``FAN_IN`` times as long; its solution tells every stretch where the reader really enters. No group
+ever holds more than ``FAN_IN * reach`` jumps, however long the file.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.sources.scratch import materialize
 
-FAN_IN = 100
-
-_JUMP = "path STRING, start BIGINT, stop BIGINT"
+FAN_IN = 50
 
 
 def taken_jumps(jumps: DataFrame, reach: int, last_position: int) -> DataFrame:
     """The jumps, from ``start`` to ``stop`` in ``path``, that a reader from position 0 takes."""
-    return _taken(jumps.select("path", "start", "stop"), reach, last_position, reach * FAN_IN)
+    return _taken(jumps, reach, last_position, reach * FAN_IN)
 
 
 def _taken(jumps: DataFrame, reach: int, last_position: int, length: int) -> DataFrame:
     stretch = F.expr(f"start div {length}").alias("stretch")
     if last_position >= length:
         jumps = materialize(jumps, "jumps")
-        crossings = jumps.groupBy("path", stretch).applyInPandas(
-            lambda some: _crossings(some, reach), _JUMP
+        bare = jumps.select("path", "start", "stop")
+        crossings = bare.groupBy("path", stretch).applyInArrow(
+            lambda some: _crossings(some, reach), bare.schema
         )
         entries = _taken(crossings, reach, last_position, length * FAN_IN).select(
             "path", stretch, F.col("start").alias("entry")
         )
         entered = jumps.select("*", stretch).join(entries, ["path", "stretch"])
         jumps = entered.where(F.col("start") >= F.col("entry")).drop("stretch", "entry")
-    return jumps.groupBy("path", stretch).applyInPandas(_walk, _JUMP)
+    return jumps.groupBy("path", stretch).applyInArrow(_walk, jumps.schema)
 
 
-def _with_successors(jumps: pd.DataFrame) -> tuple[pd.DataFrame, list[int]]:
+def _with_successors(jumps: pa.Table) -> tuple[pa.Table, list[int]]:
     """The jumps in order, and for each the index of the next one that the reader meets."""
-    jumps = jumps.sort_values("start", ignore_index=True)
+    jumps = jumps.sort_by("start")
     return jumps, np.searchsorted(jumps["start"], jumps["stop"]).tolist()
 
 
-def _walk(jumps: pd.DataFrame) -> pd.DataFrame:
+def _walk(jumps: pa.Table) -> pa.Table:
     """The jumps taken by a reader that takes the first."""
     jumps, successor = _with_successors(jumps)
     taken, index = [], 0
     while index < len(successor):
         taken.append(index)
         index = successor[index]
-    return jumps.iloc[taken]
+    return jumps.take(taken)
 
 
-def _crossings(jumps: pd.DataFrame, reach: int) -> pd.DataFrame:
+def _crossings(jumps: pa.Table, reach: int) -> pa.Table:
     """Each jump that may be the first taken in its stretch, extended over all that follow it."""
     jumps, successor = _with_successors(jumps)
-    stops = jumps["stop"].tolist()
+    stops = jumps["stop"].to_pylist()
     for index in reversed(range(len(stops))):
         if successor[index] < len(stops):
             stops[index] = stops[successor[index]]
-    return jumps.assign(stop=stops).head(reach)
+    return pa.table([jumps["path"], jumps["start"], stops], schema=jumps.schema).slice(0, reach)

@@ -9,6 +9,7 @@ from tallymill.functions import paths
 from tallymill.functions.json_values import typed_value, with_object
 from tallymill.operators.geography import GEO_CONTEXT
 from tallymill.operators.ordering import first_per_key
+from tallymill.operators.sizing import spread
 from tallymill.sources.schemas import LISTING_ENTRY, member_name
 
 DISTRICT_KEY = ("id_eleccion", "ubigeo_distrito")
@@ -63,7 +64,8 @@ def page_files(listing_pages: DataFrame) -> DataFrame:
 def parse_pages(listing_pages: DataFrame) -> DataFrame:
     """Every copy of a page with ``total_paginas`` and ``content``, which is null if unusable."""
     members = "data STRUCT<totalPaginas VARIANT, content ARRAY<VARIANT>>"
-    return with_object(page_files(listing_pages), "page", F.col("body"), members).select(
+    files = spread(page_files(listing_pages), "id_eleccion", "path", "worker_id")
+    return with_object(files, "page", F.col("body"), members).select(
         *PAGE_KEY,
         "worker_id",
         "modified_at",
@@ -80,6 +82,8 @@ def current_pages(listing_pages: DataFrame) -> DataFrame:
 def entry_member(entry: Column, member: str) -> Column:
     """A member of a listing entry, in its declared type."""
     sql_type = LISTING_ENTRY[member].dataType.simpleString()
+    if sql_type == "string":
+        return F.try_variant_get(entry, f"$.{member}", sql_type)
     return typed_value(F.try_variant_get(entry, f"$.{member}", "variant"), sql_type)
 
 

@@ -2,29 +2,23 @@
 
 The result is that of reading each file from the top, but no file is handled by one task:
 
-1. Every line is tested on its own. Only those that aren't valid JSON go any further.
+1. Every line is parsed once, on its own. Only those that aren't valid JSON go any further.
 2. A record of several lines can only end where its opening bracket closes, so counting brackets
    gives each opening line a single candidate, which is put together and tested.
 3. ``taken_jumps`` tells which of the damaged lines a reader would come to.
 4. All lines outside the spans that begin there are whole records or blank.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.json_values import (
-    STRING_LITERAL,
-    computed_once,
-    is_blank_line,
-    is_valid_json,
-    on_one_line,
-)
+from tallymill.functions.json_values import STRING_LITERAL, is_blank_line, is_valid_json
 from tallymill.functions.text import or_empty
 from tallymill.operators.jumps import FAN_IN, taken_jumps
 from tallymill.operators.ordering import SEQUENCE, sequenced, with_running
-from tallymill.operators.parallelism import spread
+from tallymill.operators.sizing import spread
 from tallymill.sources.scratch import materialize
 
 BLOCK_LIMIT = 1000
@@ -32,15 +26,9 @@ BLOCK_LIMIT = 1000
 # What became of a line, or of a run of lines.
 WHOLE, REJOINED, BLANK, DROPPED, REJECTED = "whole", "rejoined", "blank", "dropped", "rejected"
 
-COUNT_NAMES = (
-    "total",
-    "kept",
-    "dropped_parse",
-    "dropped_missing",
-    "blank",
-    "rejoined",
-    "lines_lost",
-)
+# Adds to rows whatever is wanted from the JSON in their column ``text``, and ``is_object``, which
+# may be true only if that text is exactly one JSON object.
+RecordReader = Callable[[DataFrame], DataFrame]
 
 # Lines are matched with spans through the cell of this many positions in which they lie.
 _CELL = 64
@@ -50,67 +38,73 @@ class LineFiles:
     """The lines of many files (``path``, ``line_no``, ``worker_id``, ``line``), checked for damage.
 
     A record may be split over at most ``block_limit`` lines. Creating the object makes the one
-    pass that tests every line; both ways of reading share it.
+    pass that parses every line, in which ``read`` also takes what it wants from the records.
     """
 
-    def __init__(self, lines: DataFrame, block_limit: int = BLOCK_LIMIT):
+    def __init__(self, lines: DataFrame, read: RecordReader, block_limit: int = BLOCK_LIMIT):
         if block_limit < 1:
             raise ValueError("the block limit must be at least one line")
-        self._limit = block_limit
+        self._limit, self._read = block_limit, read
         self._lines, self._last_position = _with_positions(lines)
+        self._parsed = materialize(self._parsed_lines(), "parsed-lines")
         self._damaged = materialize(self._damaged_lines(), "damaged-lines")
 
+    def read_line_by_line(self) -> DataFrame:
+        """What ``read`` made of every line on its own."""
+        return self._parsed
+
     def read_dropping_blocks(self) -> DataFrame:
         """Read so that a line beyond repair takes the rest of its block with it.
 
         Gives one row per record, blank line or dropped block, with ``path``, ``worker_id``,
-        ``first_line``, ``last_line``, its number of ``lines``, its ``status`` and its ``text``.
-        Of a dropped block, only the first line is named and quoted.
+        ``first_line``, ``last_line``, its number of ``lines``, its ``status`` and the columns of
+        ``read``. Of a dropped block only the first line is named, and quoted as ``lost_text``.
         """
-        return self._read(self._limit, DROPPED)
+        return self._pieces(self._spans(self._limit, DROPPED))
 
     def read_resyncing(self) -> DataFrame:
         """Read so that only the line beyond repair is rejected; the columns are the same."""
-        return self._read(1, REJECTED)
+        return self._pieces(self._spans(1, REJECTED))
+
+    def _parsed_lines(self) -> DataFrame:
+        line, text = F.col("line"), F.col("text")
+        lines = spread(self._lines, "path", F.expr("position div 1024"))
+        parsed = self._read(lines.withColumn("text", F.when(~is_blank_line(line), line)))
+        damaged_text = F.when(~F.col("is_object"), F.when(~is_valid_json(text), text))
+        judged = parsed.withColumns({"is_blank": text.isNull(), "damaged_text": damaged_text})
+        return judged.drop("line", "text", "is_object")
 
     def _damaged_lines(self) -> DataFrame:
-        """The lines that are neither blank nor valid, with the position where each ``closes``."""
-        line = F.col("line")
-        filled = spread(self._lines, "path", "position").where(~is_blank_line(line))
-        damaged = computed_once(filled, "valid", is_valid_json(line)).where(~F.col("valid"))
+        """The lines that are neither blank nor valid; an opening one knows where it ``closes``."""
+        text, position, opened = F.col("damaged_text"), F.col("position"), F.col("opened")
         # Lines near the top of a stretch also go to the one before, whose records they may close.
         length = self._limit * FAN_IN
         own = F.expr(f"position div {length}")
         stretches = F.sequence(F.expr(f"greatest(position - {self._limit}, 0) div {length}"), own)
-        in_stretch = Window.partitionBy("path", "stretch").orderBy("position")
+        in_stretch = Window.partitionBy("path", "stretch").orderBy(position)
         nested = (
-            damaged.withColumn("opened", _brackets_opened(line))
+            self._parsed.where(text.isNotNull())
+            .withColumn("opened", _brackets_opened(text))
             .withColumn("stretch", F.explode(stretches))
-            .withColumn("depth", F.sum("opened").over(in_stretch))
+            .withColumn("depth", F.sum(opened).over(in_stretch))
         )
         # A line is filed under the depth before it and under the depth after it. It closes at the
         # next line that ends on the depth at which it began.
-        marks = F.array(
-            F.struct((F.col("depth") - F.col("opened")).alias("level"), F.lit(False).alias("ends")),
-            F.struct(F.col("depth").alias("level"), F.lit(True).alias("ends")),
-        )
-        on_level = Window.partitionBy("path", "stretch", "level").orderBy("position", "ends")
+        levels = F.posexplode(F.array(F.col("depth") - opened, "depth")).alias("after", "level")
+        on_level = Window.partitionBy("path", "stretch", "level").orderBy(position, "after")
+        opens = (opened > 0) & text.rlike(r"\A[ \t\r\n]*[{\[]")
+        closes = F.col("closes")
         return (
-            nested.select("*", F.inline(marks))
-            .withColumn("closes", F.lead("position").over(on_level))
-            .where(~F.col("ends") & (F.col("stretch") == own))
+            nested.select("*", levels)
+            .withColumn("closes", F.lead(position).over(on_level))
+            .where((F.col("after") == 0) & (F.col("stretch") == own))
             .select(
                 "path",
                 "worker_id",
-                F.col("position").alias("start"),
-                F.col("line_no").alias("first_line"),
-                F.col("line").alias("opening"),
-                F.when(
-                    (F.col("opened") > 0)
-                    & line.rlike(r"\A[ \t\r\n]*[{\[]")
-                    & (F.col("closes") - F.col("position") < self._limit),
-                    F.col("closes"),
-                ).alias("closes"),
+                "line_no",
+                text,
+                position.alias("start"),
+                F.when(opens & (closes - position < self._limit), closes).alias("closes"),
             )
         )
 
@@ -125,15 +119,15 @@ class LineFiles:
             .groupBy("path", "start", "stop")
             .agg(
                 F.max("line_no").alias("last_line"),
-                F.array_join(F.sort_array(F.collect_list(piece))["line"], "\n").alias("joined"),
+                F.array_join(F.sort_array(F.collect_list(piece))["line"], "\n").alias("text"),
             )
-            .where(is_valid_json(F.col("joined")))
+            .where(is_valid_json(F.col("text")))
         )
 
     def _spans(self, lines_lost: int, lost_status: str) -> DataFrame:
         """The repaired records and the losses that a reader comes to."""
-        repaired = F.isnotnull("joined")
-        file_ends = self._lines.groupBy("path").agg((F.max("position") + 1).alias("file_end"))
+        lost = F.isnull("text")
+        file_ends = self._parsed.groupBy("path").agg((F.max("position") + 1).alias("file_end"))
         possible = (
             self._damaged.join(self._repairs(), ["path", "start"], "left")
             .join(file_ends, "path")
@@ -142,30 +136,38 @@ class LineFiles:
                 "worker_id",
                 "start",
                 F.coalesce("stop", F.least(F.col("start") + lines_lost, "file_end")).alias("stop"),
-                "first_line",
-                F.coalesce("last_line", "first_line").alias("last_line"),
-                F.when(repaired, REJOINED).otherwise(lost_status).alias("status"),
-                F.coalesce("joined", "opening").alias("text"),
+                F.col("line_no").alias("first_line"),
+                F.coalesce("last_line", "line_no").alias("last_line"),
+                F.when(lost, lost_status).otherwise(REJOINED).alias("status"),
+                F.when(lost, F.col("damaged_text")).alias("lost_text"),
+                "text",
             )
         )
-        possible = materialize(possible, "possible-spans")
         taken = taken_jumps(possible, self._limit, self._last_position)
-        return materialize(possible.join(taken, ["path", "start"], "left_semi"), "spans")
-
-    def _read(self, lines_lost: int, lost_status: str) -> DataFrame:
-        spans = self._spans(lines_lost, lost_status)
-        lines = spread(self._lines, "path", F.expr("position div 4096"))
-        untouched = _join_spans(lines, spans, "left_anti").select(
-            "path",
-            "worker_id",
-            F.col("line_no").alias("first_line"),
-            F.col("line_no").alias("last_line"),
-            F.lit(1).cast("bigint").alias("lines"),
-            F.when(is_blank_line(F.col("line")), BLANK).otherwise(WHOLE).alias("status"),
-            F.col("line").alias("text"),
+        return materialize(self._read(taken).drop("text", "is_object"), "spans")
+
+    def _pieces(self, spans: DataFrame) -> DataFrame:
+        spanned = spans.withColumn("lines", F.col("stop") - F.col("start")).drop("start", "stop")
+        untouched = _join_spans(self._parsed, spans, "left_anti").withColumns(
+            {
+                "first_line": F.col("line_no"),
+                "last_line": F.col("line_no"),
+                "lines": F.lit(1),
+                "status": F.when(F.col("is_blank"), BLANK).otherwise(WHOLE),
+                "lost_text": F.lit(None),
+            }
         )
-        spanned = spans.withColumn("lines", F.col("stop") - F.col("start"))
-        return untouched.unionByName(spanned.select(*untouched.columns))
+        return untouched.select(*spanned.columns).union(spanned)
+
+
+def is_record() -> Column:
+    """True for the rows of a reading that are records."""
+    return F.col("status").isin(WHOLE, REJOINED)
+
+
+def is_lost() -> Column:
+    """True for the rows of a reading that are dropped blocks or rejected lines."""
+    return F.isnotnull("lost_text")
 
 
 def _with_positions(lines: DataFrame) -> tuple[DataFrame, int]:
@@ -177,7 +179,7 @@ def _with_positions(lines: DataFrame) -> tuple[DataFrame, int]:
         F.min("low"),
         F.max("high"),
         F.max("count"),
-        F.bool_and(F.col("high") - F.col("count") + 1 == F.col("low")),
+        F.bool_and(F.col("high") - (F.col("count") - 1) == F.col("low")),
     ).first()
     if longest is None:
         return lines.withColumn("position", F.col("line_no")), 0
@@ -207,57 +209,3 @@ def _join_spans(lines: DataFrame, spans: DataFrame, how: str) -> DataFrame:
         " AND position >= start AND position < stop"
     )
     return lines.join(cells, inside, how)
-
-
-def is_record() -> Column:
-    """True for the rows of a reading that are records."""
-    return F.col("status").isin(WHOLE, REJOINED)
-
-
-def is_lost() -> Column:
-    """True for the rows of a reading that are dropped blocks or rejected lines."""
-    return F.col("status").isin(DROPPED, REJECTED)
-
-
-def check_required(pieces: DataFrame, required: Sequence[str], fill: bool = False) -> DataFrame:
-    """Add each record's ``missing`` members, and the ``record`` to keep, on one line.
-
-    A member is present even if its value is null. A record that lacks one isn't kept, unless
-    ``fill`` adds it as null, which only works for objects. If any member is required, the kept
-    record's number of ``members`` is added too.
-    """
-    names = F.array(*map(F.lit, required)).cast("array<string>")
-    text = F.when(is_record(), F.col("text"))
-    if not required:
-        return pieces.withColumns({"missing": names, "record": on_one_line(text)})
-    present, missing, line = F.col("present"), F.col("missing"), F.col("record")
-    checked = pieces.withColumns(
-        {"present": F.json_object_keys(text), "record": on_one_line(text)}
-    ).withColumn("missing", F.coalesce(F.array_except(names, present), names))
-    kept = F.when(F.size(missing) == 0, line)
-    if fill:
-        kept = kept.when(present.isNotNull(), _with_null_members(line, present, missing))
-    members = F.size(F.array_union(present, names))
-    return checked.withColumns({"record": kept, "members": members}).drop("present")
-
-
-def _with_null_members(record: Column, present: Column, missing: Column) -> Column:
-    nulls = F.to_json(F.map_from_arrays(missing, F.array_repeat(F.lit(None), F.size(missing))))
-    unclosed = F.regexp_replace(record, r"\}\s*\z", "")
-    return F.when(F.size(present) == 0, nulls).otherwise(
-        F.concat(unclosed, F.lit(","), F.substr(nulls, F.lit(2)))
-    )
-
-
-def cleaning_counts(checked: DataFrame, *keys: str) -> DataFrame:
-    """What was read, kept and dropped. A block counts once, however many lines it has."""
-    status = F.col("status")
-    return checked.groupBy(*keys).agg(
-        F.count("*").alias("total"),
-        F.count("record").alias("kept"),
-        F.count_if(is_lost()).alias("dropped_parse"),
-        F.count_if(is_record() & F.isnull("record")).alias("dropped_missing"),
-        F.count_if(status == BLANK).alias("blank"),
-        F.count_if(status == REJOINED).alias("rejoined"),
-        F.sum(F.when(is_lost(), F.col("lines")).otherwise(0)).alias("lines_lost"),
-    )

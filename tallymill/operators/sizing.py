@@ -1,11 +1,19 @@
-"""Keeping all cores busy on inputs that are small on disk but costly to parse."""
+"""Choices that depend on how large an input is on disk."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Spark makes no scan task for less than this many bytes.
 _SMALLEST_SPLIT = 4 << 20
 # Below this size a shuffle costs more than the parsing that it would spread.
 _NOT_WORTH_SPREADING = 512 << 10
+# Files of this size hold some tens of megabytes of text at the most.
+_SAFE_TO_BROADCAST = 2 << 20
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The bytes that Spark expects to read for the rows; huge if it can't tell. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def spread(rows: DataFrame, *by: Column | str, size: int | None = None) -> DataFrame:
@@ -16,8 +24,16 @@ def spread(rows: DataFrame, *by: Column | str, size: int | None = None) -> DataF
     the ``size`` of a batch scan; that of a stream has to be given.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if size is None:
-        size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = _input_bytes(rows) if size is None else size
     if _NOT_WORTH_SPREADING <= size < cores * _SMALLEST_SPLIT // 2:
         return rows.repartition(cores, *by)
     return rows
+
+
+def broadcast_if_small(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Mark rows for broadcast if the ``source`` that they were extracted from is small.
+
+    Otherwise the choice is left to adaptive execution, which measures the rows themselves and
+    splits skewed partitions if it has to shuffle.
+    """
+    return F.broadcast(rows) if _input_bytes(source) <= _SAFE_TO_BROADCAST else rows

@@ -22,9 +22,10 @@ _VOTE_MEMBERS = ("nombre_departamento", "nagrupacion_politica", "descripcion", "
 
 
 def with_integers(rows: DataFrame, text: Column, *integers: str) -> DataFrame:
-    """Add members of a JSON object as BIGINT columns, null where there is no such integer."""
+    """Add ``is_object``, and members as BIGINT columns that are null without such an integer."""
     parsed, members = with_text_members(rows, "parsed", text, *integers)
-    return parsed.withColumns({name: members[name].integer() for name in integers}).drop("parsed")
+    columns = {name: members[name].integer() for name in integers}
+    return parsed.withColumns({"is_object": F.isnotnull("parsed"), **columns}).drop("parsed")
 
 
 def with_vote(
@@ -83,12 +84,14 @@ def parse_pairs(lines: DataFrame) -> DataFrame:
     ).dropna()
 
 
-def keyed_votes(records: DataFrame) -> DataFrame:
-    """Each record's vote with its acta and place on the sheet, and without personal data."""
-    votes = with_vote(records, F.col("text"), ["id_acta", "nposicion"], ["ubigeo_distrito"])
-    return votes.select(
-        "id_acta", "nposicion", "ubigeo_distrito", *TOTAL_KEY, "votos", "path", "first_line"
-    )
+def read_keyed_vote(rows: DataFrame) -> DataFrame:
+    """A reader for ``LineFiles`` that adds the vote, its acta, its place on the sheet and district.
+
+    Like a plain count, it also finds the vote in a line with padding that JSON doesn't allow.
+    """
+    text = F.col("text")
+    votes = with_vote(rows, strip_line(text), ["id_acta", "nposicion"], ["ubigeo_distrito"])
+    return votes.withColumn("is_object", F.col("is_vote") & (strip_line(text) == text))
 
 
 def has_key() -> Column:

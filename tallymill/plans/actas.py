@@ -7,8 +7,8 @@ from tallymill.sources.tables import read_table
 
 
 def read_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The known districts, ready to be joined."""
-    return geography.district_lookup(read_table(spark, data_dir, "geo_files"))
+    """The known districts, for a report that needs them more than once."""
+    return geography.stored_districts(read_table(spark, data_dir, "geo_files"))
 
 
 def read_entries(
@@ -17,7 +17,7 @@ def read_entries(
     """The entries of all current listing pages, repeated actas included."""
     pages = listing.current_pages(read_table(spark, data_dir, "listing_pages"))
     if districts is None:
-        districts = read_districts(spark, data_dir)
+        districts = geography.district_lookup(read_table(spark, data_dir, "geo_files"))
     return listing.page_entries(pages, districts)
 
 

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators import records
-from tallymill.operators.records import BLOCK_LIMIT, LineFiles
-from tallymill.operators.vote_files import with_integers
+from tallymill.operators.cleaning import cleaning_counts, read_record
+from tallymill.operators.records import BLANK, BLOCK_LIMIT, LineFiles, is_lost
 from tallymill.session import run_together
 from tallymill.sources.outputs import Output
 from tallymill.sources.scratch import materialize
@@ -21,6 +21,9 @@ COUNTS = "counts"
 # The members without which a vote line can't be attributed.
 VOTE_MEMBERS = "id_acta,nombre_departamento,nvotos"
 
+_SPAN = ("path", "first_line", "last_line")
+_SHOWN_MEMBERS = ("id_acta", "nvotos")
+
 
 @dataclass(frozen=True)
 class Cleaning:
@@ -43,25 +46,24 @@ def clean_files(
     fill: bool = False,
     block_limit: int = BLOCK_LIMIT,
     resync: bool = False,
+    integers: Sequence[str] = (),
 ) -> Cleaning:
     """Publish each file's good records as JSON lines, with the counts and the start of each loss.
 
     Records without a ``required`` member are dropped or, with ``fill``, given it as null. A line
     beyond repair costs its whole block of ``block_limit`` lines or, with ``resync``, just itself.
+    The members named in ``integers`` become columns of the pieces returned.
     """
-    files = LineFiles(lines, block_limit)
-    read = files.read_resyncing() if resync else files.read_dropping_blocks()
-    checked = records.check_required(read, member_list(required), fill)
-    lost_text = F.when(records.is_lost(), F.col("text"))
-    pieces = materialize(checked.withColumn("text", lost_text), "records")
-    kept = pieces.where(F.isnotnull("record"))
-    losses = pieces.where(records.is_lost()).select("path", "first_line", "lines", "text")
+    read = partial(read_record, required=member_list(required), fill=fill, integers=integers)
+    files = LineFiles(lines, read, block_limit)
+    pieces = files.read_resyncing() if resync else files.read_dropping_blocks()
+    losses = pieces.where(is_lost()).select("path", "first_line", "lines", "lost_text")
     with output.publish() as version:
         *_, counts = run_together(
             output.spark,
-            lambda: version.write_files(CLEAN, kept, "first_line", "record"),
+            lambda: version.write_files(CLEAN, pieces.where("is_kept"), "first_line", "record"),
             lambda: version.write(QUARANTINE, losses),
-            lambda: version.write(COUNTS, records.cleaning_counts(pieces, "path")),
+            lambda: version.write(COUNTS, cleaning_counts(pieces, "path")),
         )
     return Cleaning(pieces, counts)
 
@@ -71,21 +73,17 @@ def _clean_vote_lines(spark: SparkSession, data_dir: str, **options) -> Cleaning
     return clean_files(lines, Output.temporary(spark, "clean"), **options)
 
 
-def _described(pieces: DataFrame, *columns: str) -> DataFrame:
-    return with_integers(pieces, F.col("record"), "id_acta", "nvotos").select(
-        "path", "first_line", "last_line", *columns, "id_acta", "nvotos", "record"
-    )
-
-
 def jsonl_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the vote files, dropping the block of each broken line, and give the records kept."""
-    return _described(_clean_vote_lines(spark, data_dir).pieces.where(records.is_record()))
+    pieces = _clean_vote_lines(spark, data_dir, integers=_SHOWN_MEMBERS).pieces
+    return pieces.where("is_kept").select(*_SPAN, *_SHOWN_MEMBERS, "record")
 
 
 def jsonl_clean_resync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the vote files without losing good lines, and give each record and rejected line."""
-    pieces = _clean_vote_lines(spark, data_dir, resync=True).pieces
-    return _described(pieces.where(F.col("status") != records.BLANK), "status")
+    pieces = _clean_vote_lines(spark, data_dir, resync=True, integers=_SHOWN_MEMBERS).pieces
+    filled = pieces.where(F.col("status") != BLANK)
+    return filled.select(*_SPAN, "status", *_SHOWN_MEMBERS, "record")
 
 
 def jsonl_required_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +94,4 @@ def jsonl_required_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def jsonl_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the vote files, adding vital members that are absent as nulls."""
     pieces = _clean_vote_lines(spark, data_dir, required=VOTE_MEMBERS, fill=True).pieces
-    return pieces.where(F.isnotnull("record")).select(
-        "path", "first_line", F.col("missing").alias("filled"), "members", "record"
-    )
+    return pieces.where("is_kept").select("path", "first_line", "filled", "members", "record")

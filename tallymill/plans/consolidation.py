@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.paths import VOTE_FILE_NAME
 from tallymill.functions.text import folder_name, or_zero
-from tallymill.operators import records
+from tallymill.operators.cleaning import COUNT_NAMES, cleaning_counts, read_record
 from tallymill.operators.joins import union_all
 from tallymill.operators.ordering import first_per_key
 from tallymill.operators.records import LineFiles
@@ -22,9 +22,7 @@ RECORDS = "votos_consolidados"
 _UPLOADS = "uploads"
 
 _STORED = struct(record=TEXT, worker=TEXT)
-_UPLOAD = struct(
-    worker_id=TEXT, **dict.fromkeys(["files", "lines_read", *records.COUNT_NAMES], BIGINT)
-)
+_UPLOAD = struct(worker_id=TEXT, **dict.fromkeys(["files", "lines_read", *COUNT_NAMES], BIGINT))
 
 
 def vote_file_lines(lines: DataFrame) -> DataFrame:
@@ -40,16 +38,15 @@ class ConsolidatedVotes:
 
     def upload(self, lines: DataFrame) -> None:
         """Clean the files and publish them, replacing what their workers uploaded before."""
-        self.publish(lines, LineFiles(lines).read_dropping_blocks())
+        self.publish(lines, LineFiles(lines, read_record).read_dropping_blocks())
 
     def publish(self, lines: DataFrame, pieces: DataFrame) -> None:
         """Upload files whose lines have already been cut into ``pieces``."""
-        checked = records.check_required(pieces, required=())
-        kept = checked.where(records.is_record()).select(_partition(), "record")
+        kept = pieces.where("is_kept").select(_partition(), "record")
         received = lines.groupBy("worker_id").agg(
             F.count_distinct("path").alias("files"), F.count("*").alias("lines_read")
         )
-        uploads = received.join(records.cleaning_counts(checked, "worker_id"), "worker_id", "left")
+        uploads = received.join(cleaning_counts(pieces, "worker_id"), "worker_id", "left")
         with self.output.publish() as version:
             run_together(
                 self.output.spark,
@@ -95,7 +92,7 @@ def votes_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload all workers' vote files twice, and show that the folder holds each record once."""
     lines = read_table(spark, data_dir, "vote_lines")
     uploaded = vote_file_lines(lines)
-    pieces = LineFiles(uploaded).read_dropping_blocks()
+    pieces = LineFiles(uploaded, read_record).read_dropping_blocks()
     folder = ConsolidatedVotes(Output.temporary(spark, "consolidated"))
     folder.publish(uploaded, pieces)
     folder.publish(uploaded, pieces)

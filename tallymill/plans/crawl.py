@@ -27,23 +27,24 @@ _REQUEST = struct(id_eleccion=BIGINT, path=TEXT, tipo=TEXT, url=TEXT, status=INT
 
 @dataclass(frozen=True)
 class Crawl:
-    """A crawl that adds to the documents ``landed`` earlier, and keeps its own in ``output``.
+    """A crawl that adds to any documents ``landed`` earlier, and keeps its own in ``output``.
 
     What to ask for is always worked out from what has landed, so a crawl that was stopped simply
     runs again. Answers are published in waves, and a stop loses one wave at the most.
     """
 
-    landed: Landed
     service: Service
     output: Output
+    landed: Landed | None = None
     worker_id: str = "crawler"
     requests_per_wave: int = 100_000
 
     def known(self) -> Landed:
         """The earlier documents together with those fetched so far."""
-        if not self.output.versions():
-            return self.landed
-        return self.landed.plus(Landed.from_output(self.output))
+        fetched = Landed.from_output(self.output)
+        if self.landed is None:
+            return fetched
+        return self.landed.plus(fetched) if self.output.versions() else self.landed
 
     def run(self, elections: DataFrame, launches: DataFrame) -> DataFrame:
         """Crawl the valid launches' departments in these elections; return the requests made.
@@ -134,5 +135,5 @@ def election_crawl_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed.from_tables(spark, data_dir)
     service = RecordedService(read_table(spark, data_dir, "api_responses"))
     elections = materialize(listing.elections(landed.listing_pages), "elections")
-    crawl = Crawl(landed, service, Output.temporary(spark, "crawl"))
+    crawl = Crawl(service, Output.temporary(spark, "crawl"), landed)
     return crawl.run(elections, read_table(spark, data_dir, "worker_launches"))

@@ -1,6 +1,6 @@
 """An ingest of all departments that can be stopped, and that later takes in only what is new."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,7 +49,7 @@ class IncrementalIngest:
         new_files, districts = run_together(
             self.output.spark,
             lambda: materialize(unseen, "new-files"),
-            lambda: geography.district_lookup(landed.geo_files),
+            lambda: geography.stored_districts(landed.geo_files),
         )
         files, feeds = new_files.agg(F.count("*"), F.count_if(F.col("kind") == "feed")).first()
         if not files and self.output.versions():
@@ -130,13 +130,7 @@ def election_ingest_resume(
     landed = Landed.from_tables(spark, data_dir)
     early = F.col("modified_at") < moment(first_run_ends)
     job = IncrementalIngest(Output.temporary(spark, "incremental-ingest"))
-    job.run(
-        replace(
-            landed,
-            listing_pages=landed.listing_pages.where(early),
-            acta_details=landed.acta_details.where(early),
-        )
-    )
+    job.run(landed.where(listing_pages=early, acta_details=early))
     at_stop = job.origins().withColumnRenamed("origin", "first")
     job.run(landed)
 

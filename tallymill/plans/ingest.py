@@ -71,7 +71,7 @@ def ingest(
     valid, districts, no_departments = run_together(
         output.spark,
         lambda: materialize(judged.where(F.col("status") == "ok"), "launches"),
-        lambda: geography.district_lookup(landed.geo_files),
+        lambda: geography.stored_districts(landed.geo_files),
         departments.isEmpty,
     )
     tables = _tables_by_launch(landed, valid, districts)

@@ -1,9 +1,10 @@
 """The documents that a crawl has landed, from tables or straight from the workers' folders."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cache, partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions import paths
@@ -20,19 +21,34 @@ from tallymill.sources.tables import read_table
 _ELECTION_AND_PATH = r"(?:\A|/)(?:([0-9]+)/)?[^/]+/(raw/.*)"
 
 
-@dataclass(frozen=True)
 class Landed:
-    """Geography feeds, listing pages and acta details, shaped like the tables of those names."""
+    """Geography feeds, listing pages and acta details, shaped like the tables of those names.
 
-    geo_files: DataFrame
-    listing_pages: DataFrame
-    acta_details: DataFrame
+    ``table`` gives each of the three by its name, and is asked only for those that a job uses.
+    """
+
+    def __init__(self, table: Callable[[str], DataFrame]):
+        self._table = cache(table)
+
+    @property
+    def geo_files(self) -> DataFrame:
+        """One copy of each geography feed."""
+        return self._table("geo_files")
+
+    @property
+    def listing_pages(self) -> DataFrame:
+        """Every worker's copy of each listing page."""
+        return self._table("listing_pages")
+
+    @property
+    def acta_details(self) -> DataFrame:
+        """Every worker's copy of each detail, decoded."""
+        return self._table("acta_details")
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> Self:
-        """Read the three tables of a data folder."""
-        names = ("geo_files", "listing_pages", "acta_details")
-        return cls(*(read_table(spark, data_dir, name) for name in names))
+        """Read the tables of a data folder."""
+        return cls(partial(read_table, spark, data_dir))
 
     @classmethod
     def from_folders(cls, spark: SparkSession, folder: str, election: int | None = None) -> Self:
@@ -47,32 +63,38 @@ class Landed:
                 "path": F.regexp_extract("path", _ELECTION_AND_PATH, 2),
             }
         )
-        return cls.from_documents(documents.where(F.isnotnull("id_eleccion")))
+        return cls(partial(_table_of, documents.where(F.isnotnull("id_eleccion"))))
 
     @classmethod
     def from_output(cls, output: Output) -> Self:
         """Read the documents that a crawl, or the landing of responses, has published."""
         renamed = {"fetched_at": "modified_at", "document": "body"}
-        return cls.from_documents(output.appended(DOCUMENTS, LANDING).withColumnsRenamed(renamed))
-
-    @classmethod
-    def from_documents(cls, documents: DataFrame) -> Self:
-        """Sort documents of all kinds by their paths, and decode the details."""
-        documents, path = documents.select(*LANDED_DOCUMENT.names), F.col("path")
-        feeds = documents.where(path.startswith("raw/") & ~path.startswith("raw/actas/"))
-        return cls(
-            _best_feeds(feeds.select(*TABLES["geo_files"].names)),
-            documents.where(paths.LISTINGS.holds(path)),
-            decode_details(documents.where(paths.DETAILS.holds(path)), "body"),
-        )
+        documents = output.appended(DOCUMENTS, LANDING).withColumnsRenamed(renamed)
+        return cls(partial(_table_of, documents))
 
     def plus(self, later: Self) -> Self:
         """These documents and those of another crawl."""
-        return type(self)(
-            _best_feeds(self.geo_files.unionByName(later.geo_files)),
-            self.listing_pages.unionByName(later.listing_pages),
-            self.acta_details.unionByName(later.acta_details),
-        )
+
+        def table(name: str) -> DataFrame:
+            both = self._table(name).unionByName(later._table(name))
+            return _best_feeds(both) if name == "geo_files" else both
+
+        return type(self)(table)
+
+    def where(self, **conditions: Column) -> Self:
+        """These documents, with a condition on each of the tables that are named."""
+        return type(self)(lambda name: self._table(name).where(conditions.get(name, "true")))
+
+
+def _table_of(documents: DataFrame, name: str) -> DataFrame:
+    """Of documents of all kinds, those whose paths put them in one table."""
+    documents, path = documents.select(*LANDED_DOCUMENT.names), F.col("path")
+    if name == "listing_pages":
+        return documents.where(paths.LISTINGS.holds(path))
+    if name == "acta_details":
+        return decode_details(documents.where(paths.DETAILS.holds(path)), "body")
+    feeds = documents.where(path.startswith("raw/") & ~path.startswith("raw/actas/"))
+    return _best_feeds(feeds.select(*TABLES[name].names))
 
 
 def _best_feeds(copies: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tallymill.functions.text import or_zero
 from tallymill.operators import documents
 from tallymill.operators.joins import row_counts, union_all
 from tallymill.operators.ordering import first_per_key
-from tallymill.operators.parallelism import spread
+from tallymill.operators.sizing import spread
 from tallymill.plans.progress import read_feeds_and_pages
 from tallymill.session import run_together
 from tallymill.sources.files import read_documents, read_numbered_lines

@@ -55,7 +55,7 @@ def plan_crawl(landed: Landed, output: Output) -> DataFrame:
     """Publish the work list of the next crawl: every needed file that hasn't landed."""
     districts, index = run_together(
         output.spark,
-        lambda: geography.district_lookup(landed.geo_files),
+        lambda: geography.stored_districts(landed.geo_files),
         lambda: materialize(progress.page_index(landed.listing_pages), "page-index"),
     )
     elections = listing.elections(landed.listing_pages)

@@ -7,7 +7,7 @@ from tallymill.functions.paths import landing_path
 from tallymill.functions.text import or_zero
 from tallymill.operators import details, responses
 from tallymill.operators.details import FILE_KEY
-from tallymill.operators.parallelism import spread
+from tallymill.operators.sizing import spread
 from tallymill.sources.outputs import Output
 from tallymill.sources.schemas import TABLES
 from tallymill.sources.scratch import materialize

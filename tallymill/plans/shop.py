@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.operators import events, shopping
 from tallymill.operators.events import RECORD_KEY
 from tallymill.operators.graphs import page_rank
-from tallymill.operators.parallelism import spread
+from tallymill.operators.sizing import spread
 from tallymill.sources.outputs import Output
 from tallymill.sources.scratch import materialize, run_folder
 from tallymill.sources.tables import read_table

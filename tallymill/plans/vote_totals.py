@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.json_values import is_blank_line, strip_line
 from tallymill.functions.text import folder_name, or_zero
-from tallymill.operators import details, geography, listing, records, vote_files
+from tallymill.operators import details, geography, listing, vote_files
 from tallymill.operators.joins import union_all
 from tallymill.operators.listing import ACTA_KEY
-from tallymill.operators.parallelism import spread
-from tallymill.operators.records import LineFiles
+from tallymill.operators.sizing import spread
+from tallymill.operators.records import LineFiles, is_record
 from tallymill.operators.vote_files import TOTAL_KEY
 from tallymill.plans import ingest
 from tallymill.plans.consolidation import ConsolidatedVotes, vote_file_lines
@@ -126,17 +126,14 @@ def count_landed(landed: Landed, output: Output) -> Count:
     return Count(totals, folder.uploads())
 
 
-def _keyed_votes(pieces: DataFrame) -> DataFrame:
-    return materialize(vote_files.keyed_votes(pieces.where(records.is_record())), "keyed-votes")
-
-
 def compact_votes(lines: DataFrame, output: Output) -> DataFrame:
     """Publish one typed row per acta and place on its sheet, partitioned by department.
 
     Records without such a key are quarantined by file and line; their text, which may hold
     personal data, is not copied.
     """
-    keyed = _keyed_votes(LineFiles(lines).read_resyncing())
+    keyed = LineFiles(lines, vote_files.read_keyed_vote).read_resyncing().where(is_record())
+    keyless = keyed.where(~vote_files.has_key()).select("path", "first_line", *TOTAL_KEY, "votos")
     # Rebalancing gives a small department one file and splits a large one into several.
     placed = (
         vote_files.last_written(keyed)
@@ -147,23 +144,22 @@ def compact_votes(lines: DataFrame, output: Output) -> DataFrame:
         run_together(
             output.spark,
             lambda: placed.write.partitionBy("department").parquet(version.path(COMPACT)),
-            lambda: version.write(QUARANTINE, keyed.where(~vote_files.has_key())),
+            lambda: version.write(QUARANTINE, keyless),
         )
     return output.latest(COMPACT, placed.schema).drop("department")
 
 
 def audit_totals(lines: DataFrame) -> DataFrame:
     """The totals as the lines stand, after either cleaning, and without repeated actas."""
-    files = LineFiles(lines)
-    dropping, keyed = run_together(
-        lines.sparkSession, files.read_dropping_blocks, lambda: _keyed_votes(files.read_resyncing())
+    files = LineFiles(lines, vote_files.read_keyed_vote)
+    dropping, resyncing = run_together(
+        lines.sparkSession, files.read_dropping_blocks, files.read_resyncing
     )
-    raw = spread(lines, "path", "line_no")
     ways = {
-        "votos_raw": vote_files.votes_in(raw, strip_line(F.col("line"))),
-        "votos_clean": vote_files.votes_in(dropping.where(records.is_record()), F.col("text")),
-        "votos_resync": keyed.where(F.isnotnull("partido")),
-        "votos_unique": vote_files.last_written(keyed),
+        "votos_raw": files.read_line_by_line().where("is_vote"),
+        "votos_clean": dropping.where("is_vote"),
+        "votos_resync": resyncing.where("is_vote"),
+        "votos_unique": vote_files.last_written(resyncing),
     }
     named = (votes.select(*TOTAL_KEY, F.col("votos").alias(way)) for way, votes in ways.items())
     sums = (or_zero(F.sum(way)).alias(way) for way in ways)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.clock import minutes, period_start
 from tallymill.operators import events
 from tallymill.operators.events import CART, EVENT_COLUMNS, PURCHASE, RECORD_KEY, VIEW, is_event
-from tallymill.operators.parallelism import spread
+from tallymill.operators.sizing import spread
 from tallymill.sources.filesystem import Location
 from tallymill.sources.outputs import Output
 from tallymill.sources.tables import stream_table, table_path

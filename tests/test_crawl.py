@@ -57,7 +57,7 @@ def run_crawl(spark, output, down=()):
     service = HttpService(
         "https://results.example/backend", 2, 0, new_opener=lambda: FlakyOpener(down)
     )
-    job = crawl.Crawl(Landed.from_output(output.child("nothing")), service, output)
+    job = crawl.Crawl(service, output)
     return job.run(spark.range(10, 11).toDF("id_eleccion"), ingest.single_launch(spark, "01"))
 
 

@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tallymill.operators import graphs, joins, jumps, ordering, records
+from tallymill.operators.cleaning import read_record
 from tallymill.operators.records import LineFiles
 from tallymill.sources.schemas import TABLES
 from tests.awkward import Awkward
@@ -46,14 +47,14 @@ def test_a_long_file_is_read_in_stretches_as_if_from_the_top(spark, monkeypatch,
         for path, broken in (("rough", 0.3), ("smooth", 0.01))
         for number, line in enumerate(Awkward(limit).file_lines(700, broken), 1)
     ]
-    files = LineFiles(spark.createDataFrame(lines, TABLES["vote_lines"]), limit)
+    files = LineFiles(spark.createDataFrame(lines, TABLES["vote_lines"]), read_record, limit)
     for resync, pieces in enumerate([files.read_dropping_blocks(), files.read_resyncing()]):
         expected = [
             {name: piece[name] for name in piece if name != "value"}
             for path in ("rough", "smooth")
             for piece in read_file([row for row in lines if row["path"] == path], limit, resync)
         ]
-        assert_same_rows(rows_of(pieces.drop("text")), expected)
+        assert_same_rows(rows_of(pieces.select(*expected[0])), expected)
 
 
 def test_a_record_may_fill_the_block_limit_but_not_exceed_it(spark):
@@ -62,7 +63,8 @@ def test_a_record_may_fill_the_block_limit_but_not_exceed_it(spark):
         return [(path, number, "w", text) for number, text in enumerate(texts, 1)]
 
     lines = spark.createDataFrame(file("fits", 1000) + file("long", 1001), TABLES["vote_lines"])
-    assert tuples_of(LineFiles(lines).read_dropping_blocks(), "path", "status", "lines") == [
+    pieces = LineFiles(lines, read_record).read_dropping_blocks()
+    assert tuples_of(pieces, "path", "status", "lines") == [
         ("fits", "rejoined", 1000),
         ("fits", "whole", 1),
         ("long", "dropped", 1000),

@@ -73,7 +73,7 @@ def test_cleaning_a_file(folder_of, output, options, kept, counts):
     assert not any("\\u" in line for line in lines)
     names = ("total", "kept", "dropped_parse", "dropped_missing")
     assert tuples_of(output.latest(cleaning.COUNTS), *names) == [counts]
-    losses = tuples_of(output.latest(cleaning.QUARANTINE), "path", "first_line", "text")
+    losses = tuples_of(output.latest(cleaning.QUARANTINE), "path", "first_line", "lost_text")
     assert losses == [("votes.jsonl", 6, "{broken")]
 
 
