@@ -10,6 +10,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 ANY_SPACE = f"[{WHITE_SPACE}]*+"
+_INTEGER = rf"\A{ANY_SPACE}[+-]?[0-9]++{ANY_SPACE}\z"
 
 # The words that a yes/no argument accepts.
 YES_WORDS = ("true", "1", "yes", "y", "si", "sí")
@@ -43,8 +44,9 @@ def or_zero(number: Column | str) -> Column:
 
 def as_integer(text: Column) -> Column:
     """A BIGINT from ASCII digits that may be signed and padded; null from anything else."""
-    digits = F.regexp_extract(text, rf"\A{ANY_SPACE}([+-]?[0-9]++){ANY_SPACE}\z", 1)
-    return non_empty(digits).try_cast("bigint")
+    # Bare digits are tested for first, since they are the rule and much cheaper to recognise.
+    digits = F.when(text.rlike(r"\A[0-9]++\z"), text).when(text.rlike(_INTEGER), strip(text))
+    return digits.try_cast("bigint")
 
 
 def comma_list(text: Column) -> Column:

@@ -166,7 +166,8 @@ def odd_turnouts(summary: DataFrame) -> DataFrame:
         .where((F.col("actas") >= OUTLIER_MIN_ACTAS) & (deviation > 0))
         .where(F.col("distance") > OUTLIER_DEVIATIONS * deviation)
     )
-    return join_salted(turnouts, odd_values, [*DISTRICT_KEY, "participacion_pb"], ["id_acta"]).select(
+    odd = join_salted(turnouts, odd_values, [*DISTRICT_KEY, "participacion_pb"], ["id_acta"])
+    return odd.select(
         "id_eleccion", "id_acta", "ubigeo_distrito", "participacion_pb", "mediana_pb", deviation
     )
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.json_values import on_one_line
+from tallymill.functions.json_values import is_valid_json, on_one_line
+from tallymill.functions.text import strip
 from tallymill.operators.records import BLANK, REJOINED, is_lost, is_record
 from tallymill.operators.vote_files import with_integers
 
@@ -19,6 +20,8 @@ COUNT_NAMES = (
     "lines_lost",
 )
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_record(
     rows: DataFrame, required: Sequence[str] = (), fill: bool = False, integers: Sequence[str] = ()
@@ -56,6 +59,25 @@ def _with_null_members(record: Column, present: Column, missing: Column) -> Colu
     )
 
 
+def damage_causes(pieces: DataFrame) -> DataFrame:
+    """Per file and likely cause, how many lines are beyond repair and where the first one is."""
+    text = F.col("lost_text")
+    cause = (
+        F.when(text.startswith(_BYTE_ORDER_MARK), "byte_order_mark")
+        .when(is_valid_json(strip(text)), "foreign_padding")
+        .when(~text.startswith("{"), "fragment")
+        # This parser stops after the first value, so it succeeds if only the rest is to blame.
+        .when(F.try_parse_json(text).isNull(), "cut")
+        .when(text.endswith("}"), "glued")
+        .otherwise("trailing_text")
+    )
+    return (
+        pieces.where(is_lost())
+        .groupBy("path", cause.alias("cause"))
+        .agg(F.count("*").alias("lines"), F.min("first_line").alias("first_line"))
+    )
+
+
 def cleaning_counts(pieces: DataFrame, *keys: str) -> DataFrame:
     """What was read, kept and dropped. A block counts once, however many lines it has."""
     status, kept = F.col("status"), F.col("is_kept")

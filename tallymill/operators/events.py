@@ -25,16 +25,13 @@ def _decoded(log: DataFrame) -> DataFrame:
     """The records with the event's columns; the price and time are null if they are unusable."""
     parsed, members = with_text_members(log, "message", F.col("msg_value"), *EVENT_MEMBERS)
     price = members["price"]
-    checked = F.struct(
-        F.when(price.text.isNull(), 0).otherwise(price.integer().try_cast("int")).alias("price"),
-        local_time(members["timestamp"].text).alias("event_time"),
-    )
-    return computed_once(parsed, "checked", checked).select(
+    return parsed.select(
         *log.columns,
         F.isnotnull("message").alias("is_object"),
         F.col("message.user").alias("user_id"),
         *(f"message.{name}" for name in ("event", "product", "category", "city")),
-        "checked.*",
+        F.when(price.text.isNull(), 0).otherwise(price.integer().try_cast("int")).alias("price"),
+        local_time(F.col("message.timestamp")).alias("event_time"),
     )
 
 
@@ -68,7 +65,8 @@ def judge_messages(log: DataFrame, strict: bool = False) -> DataFrame:
 
 def parse_events(log: DataFrame, *also: str) -> DataFrame:
     """The events in the log, each with its record's position and any ``also`` of its columns."""
-    return _decoded(log).where(_is_accepted()).select(*RECORD_KEY, *EVENT_COLUMNS, *also)
+    judged = computed_once(_decoded(log), "accepted", _is_accepted())
+    return judged.where("accepted").select(*RECORD_KEY, *EVENT_COLUMNS, *also)
 
 
 def rejected_messages(judged: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from tallymill.functions.json_values import with_object
 from tallymill.functions.text import comma_list, non_empty, or_empty, strip, yes_no
 from tallymill.operators.joins import union_all
 from tallymill.operators.ordering import first_per_key
-from tallymill.operators.sizing import broadcast_if_small
 from tallymill.sources.scratch import materialize
+from tallymill.sources.sizing import broadcast_if_small
 
 DEPARTMENT = ("ubigeo_departamento", "nombre_departamento")
 PROVINCE = ("ubigeo_provincia", "nombre_provincia")

@@ -9,8 +9,8 @@ from tallymill.functions import paths
 from tallymill.functions.json_values import typed_value, with_object
 from tallymill.operators.geography import GEO_CONTEXT
 from tallymill.operators.ordering import first_per_key
-from tallymill.operators.sizing import spread
 from tallymill.sources.schemas import LISTING_ENTRY, member_name
+from tallymill.sources.sizing import spread
 
 DISTRICT_KEY = ("id_eleccion", "ubigeo_distrito")
 PAGE_KEY = (*DISTRICT_KEY, "pagina")

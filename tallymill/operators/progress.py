@@ -1,13 +1,13 @@
 """What a crawl has landed so far, where it would resume, and what it still lacks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions import paths
 from tallymill.functions.json_values import typed_value, with_object
 from tallymill.functions.text import or_zero
 from tallymill.operators import geography
-from tallymill.operators.details import has_data, with_acta_id
+from tallymill.operators.details import FILE_KEY, has_data, with_acta_id
 from tallymill.operators.joins import repeat_for_each, union_all
 from tallymill.operators.listing import (
     ACTA_KEY,
@@ -18,6 +18,8 @@ from tallymill.operators.listing import (
     page_files,
     parse_pages,
 )
+from tallymill.operators.ordering import first_per_key
+from tallymill.sources.schemas import LANDED_FILE
 
 # A consolidated list is stored in parts of this many pages, so that no row grows without bound.
 PAGES_PER_PART = 256
@@ -220,6 +222,30 @@ def pending_details(listing: DataFrame, acta_details: DataFrame) -> DataFrame:
     )
 
 
+def worker_loads(listing_pages: DataFrame, acta_details: DataFrame) -> DataFrame:
+    """Per election and worker: the files it landed, and how many another had landed first."""
+    worker = ["id_eleccion", "worker_id"]
+    files = union_all(table.select(*LANDED_FILE.names) for table in (listing_pages, acta_details))
+    firsts = first_per_key(files, FILE_KEY, "modified_at", "worker_id").groupBy(*worker).count()
+    landed = F.col("files")
+    return (
+        files.groupBy(*worker)
+        .agg(
+            F.count("*").alias("files"),
+            F.min("modified_at").alias("started_at"),
+            F.max("modified_at").alias("ended_at"),
+        )
+        .join(firsts, worker, "left")
+        .withColumns(
+            {
+                "redundant": landed - or_zero("count"),
+                "relative_load": landed / F.avg(landed).over(Window.partitionBy("id_eleccion")),
+            }
+        )
+        .drop("count")
+    )
+
+
 def wanted_feeds(geo_files: DataFrame, known_districts: DataFrame) -> DataFrame:
     """The geography feeds that a walk from the root needs and can't read, with their ``tipo``."""
 

@@ -18,8 +18,8 @@ from tallymill.functions.json_values import STRING_LITERAL, is_blank_line, is_va
 from tallymill.functions.text import or_empty
 from tallymill.operators.jumps import FAN_IN, taken_jumps
 from tallymill.operators.ordering import SEQUENCE, sequenced, with_running
-from tallymill.operators.sizing import spread
 from tallymill.sources.scratch import materialize
+from tallymill.sources.sizing import spread
 
 BLOCK_LIMIT = 1000
 

@@ -101,7 +101,8 @@ def decode_details(documents: DataFrame, text: str) -> DataFrame:
             "message": F.col("envelope.message"),
         }
     )
-    return computed_once(decoded, "data", F.when(filled, decode_detail(data))).drop("envelope", text)
+    detail = F.when(filled, decode_detail(data))
+    return computed_once(decoded, "data", detail).drop("envelope", text)
 
 
 def refreshed_details(responses: DataFrame) -> DataFrame:
@@ -121,7 +122,9 @@ def refreshed_details(responses: DataFrame) -> DataFrame:
 
 
 def _with_good_so_far(extracted: DataFrame, keys: list[str]) -> DataFrame:
-    attempts = extracted.select("id_eleccion", "worker_id", "url", "status", "good", *_ATTEMPT_ORDER)
+    attempts = extracted.select(
+        "id_eleccion", "worker_id", "url", "status", "good", *_ATTEMPT_ORDER
+    )
     in_order = sequenced(attempts, *keys, *_ATTEMPT_ORDER)
     return with_running(in_order, keys, "good_so_far", F.col("good").cast("int"))
 

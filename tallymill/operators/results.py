@@ -81,8 +81,9 @@ def province_turnout(summary: DataFrame) -> DataFrame:
     electors, voters = F.col("total_electores_habiles"), F.col("total_asistentes")
     measurable = (electors > 0) & voters.isNotNull()
     department = Window.partitionBy("id_eleccion", "ubigeo_departamento")
+    province = ["id_eleccion", "ubigeo_provincia", "ubigeo_departamento", "nombre_provincia"]
     return (
-        summary.groupBy("id_eleccion", "ubigeo_provincia", "ubigeo_departamento", "nombre_provincia")
+        summary.groupBy(*province)
         .agg(
             F.count("*").alias("actas"),
             F.count_if(measurable).alias("actas_medibles"),

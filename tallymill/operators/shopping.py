@@ -87,10 +87,8 @@ def sessions(events: DataFrame) -> DataFrame:
 def funnel(events: DataFrame) -> DataFrame:
     """Per product, the users who viewed it, then added it to a cart, then bought it."""
     time = F.col("event_time")
-    steps = materialize(
-        attributable(events).where(is_event(VIEW, CART, PURCHASE)).select(*SHOPPER_KEY, "event", time),
-        "funnel-steps",
-    )
+    steps = attributable(events).where(is_event(VIEW, CART, PURCHASE))
+    steps = materialize(steps.select(*SHOPPER_KEY, "event", time), "funnel-steps")
     # The steps are in order exactly if some cart lies between the first view and the last purchase.
     viewers = (
         steps.groupBy(*SHOPPER_KEY)
@@ -243,7 +241,8 @@ def purchase_cover(events: DataFrame) -> DataFrame:
     no_time = F.lit(None).cast("timestamp_ntz")
 
     def part(within: Column, until: Column, since: Column) -> Column:
-        return F.struct(_cart_hour(within).alias("hour"), until.alias("until"), since.alias("since"))
+        hour = _cart_hour(within).alias("hour")
+        return F.struct(hour, until.alias("until"), since.alias("since"))
 
     parts = F.array(part(time, time, no_time), part(earliest, no_time, earliest))
     purchases = attributable(events).where(is_event(PURCHASE))

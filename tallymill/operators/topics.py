@@ -26,8 +26,8 @@ _OFFSET_BLOCK_BITS = 14
 
 def split_keyed(feed: DataFrame) -> DataFrame:
     """Add each line's ``msg_key`` and ``msg_value``; the latter is null if there is no colon."""
-    line = F.col("line")
-    return feed.withColumns({"msg_key": before_first(line, ":"), "msg_value": after_first(line, ":")})
+    key, value = before_first(F.col("line"), ":"), after_first(F.col("line"), ":")
+    return feed.withColumns({"msg_key": key, "msg_value": value})
 
 
 def append_positions(messages: DataFrame, log: DataFrame, partitions: int) -> DataFrame:
@@ -49,7 +49,9 @@ def append_positions(messages: DataFrame, log: DataFrame, partitions: int) -> Da
 
 def _payload_item(name: str) -> Column:
     """The value of the last ``name=value`` among the space-separated pieces of a message."""
-    return F.regexp_extract("msg_value", rf"(?s)\A(?:.* )?{name}=([^ ]*)", 1)
+    # Without such a piece the whole padded message is left, and its first piece is empty.
+    padded = F.concat(F.lit(" "), "msg_value")
+    return before_first(F.substring_index(padded, f" {name}=", -1), " ")
 
 
 def with_tally(log: DataFrame) -> DataFrame:
@@ -98,6 +100,22 @@ def first_records(log: DataFrame, count: int) -> DataFrame:
     )
 
 
+def offset_gaps(log: DataFrame) -> DataFrame:
+    """The runs of offsets that a partition lacks between two of its records."""
+    records = sequenced(log.select(*RECORD_KEY), *RECORD_KEY)
+    offset, before = F.col("offset_no"), F.col("before")
+    return (
+        with_previous(records, PARTITION_KEY, "before", offset)
+        .where(offset > before + 1)
+        .select(
+            *PARTITION_KEY,
+            (before + 1).alias("first_missing"),
+            (offset - 1).alias("last_missing"),
+            (offset - before - 1).alias("missing"),
+        )
+    )
+
+
 def group_positions(commits: DataFrame) -> DataFrame:
     """Each group's ``current_offset`` in a partition: its latest commit, even if that rewinds."""
     latest = F.max(F.struct("committed_at", "committed_offset"))
@@ -136,8 +154,9 @@ def group_lag(log: DataFrame, positions: DataFrame) -> DataFrame:
     whole_blocks = _with_readers(blocks, positions, "full").withColumn(
         "unread", F.when(wholly_unread, F.col("records"))
     )
+    begun_blocks = positions.withColumn("block", _block("current_offset"))
     rest_of_block = (
-        records.join(positions.withColumn("block", _block("current_offset")), [*PARTITION_KEY, "block"])
+        records.join(begun_blocks, [*PARTITION_KEY, "block"])
         .where(F.col("offset_no") >= position)
         .select(*POSITION_KEY, F.lit(1).alias("unread"))
     )
@@ -162,10 +181,11 @@ def lag_history(log: DataFrame, commits: DataFrame) -> DataFrame:
         .agg(F.max("committed_offset").alias("committed_offset"))
     )
     # Arrivals sort before the commits of the same instant, as they have no group.
-    timeline = sequenced(union_all([moments, _arrivals(log, moments)]), *PARTITION_KEY, "at", "group_id")
+    happenings = union_all([moments, _arrivals(log, moments)])
+    timeline = sequenced(happenings, *PARTITION_KEY, "at", "group_id")
     with_end = with_running(timeline, PARTITION_KEY, "log_end", F.col("last_offset") + 1, F.max)
-    committed = F.col("committed_offset")
-    compared = with_previous(with_end.where(F.isnotnull("group_id")), POSITION_KEY, "before", committed)
+    at_commits, committed = with_end.where(F.isnotnull("group_id")), F.col("committed_offset")
+    compared = with_previous(at_commits, POSITION_KEY, "before", committed)
     return compared.select(
         *POSITION_KEY,
         F.col("at").alias("committed_at"),
@@ -185,6 +205,7 @@ def _arrivals(log: DataFrame, moments: DataFrame) -> DataFrame:
     return (
         log.withColumn("minute", period_start(arrival, 1))
         .join(materialize(watched, "commit-minutes"), [*PARTITION_KEY, "minute"], "left")
-        .groupBy(*PARTITION_KEY, F.when(F.col("watched"), arrival).otherwise(F.col("minute")).alias("at"))
+        .withColumn("at", F.when(F.col("watched"), arrival).otherwise(F.col("minute")))
+        .groupBy(*PARTITION_KEY, "at")
         .agg(F.max("offset_no").alias("last_offset"))
     )

@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.cleaning import cleaning_counts, read_record
+from tallymill.operators.cleaning import cleaning_counts, damage_causes, read_record
 from tallymill.operators.records import BLANK, BLOCK_LIMIT, LineFiles, is_lost
+from tallymill.operators.vote_files import with_integers
 from tallymill.session import run_together
 from tallymill.sources.outputs import Output
-from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import read_table
 
 CLEAN = "clean"
@@ -95,3 +95,10 @@ def jsonl_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the vote files, adding vital members that are absent as nulls."""
     pieces = _clean_vote_lines(spark, data_dir, required=VOTE_MEMBERS, fill=True).pieces
     return pieces.where("is_kept").select("path", "first_line", "filled", "members", "record")
+
+
+def vote_file_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why lines of each vote file are beyond repair, to trace the damage back to its writer."""
+    lines = read_table(spark, data_dir, "vote_lines")
+    files = LineFiles(lines, partial(with_integers, text=F.col("text")))
+    return damage_causes(files.read_resyncing())

@@ -8,13 +8,13 @@ from tallymill.functions.text import or_zero
 from tallymill.operators import documents
 from tallymill.operators.joins import row_counts, union_all
 from tallymill.operators.ordering import first_per_key
-from tallymill.operators.sizing import spread
 from tallymill.plans.progress import read_feeds_and_pages
 from tallymill.session import run_together
 from tallymill.sources.files import read_documents, read_numbered_lines
 from tallymill.sources.filesystem import Location
 from tallymill.sources.outputs import Output
 from tallymill.sources.scratch import materialize
+from tallymill.sources.sizing import spread
 from tallymill.sources.tables import read_table
 
 DOCUMENTS = "json"

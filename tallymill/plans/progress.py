@@ -109,6 +109,12 @@ def acta_details_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.pending_details(listed, read_table(spark, data_dir, "acta_details"))
 
 
+def worker_crawl_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly a crawl's work fell on its workers, and how much of it was done twice."""
+    landed = Landed.from_tables(spark, data_dir)
+    return progress.worker_loads(landed.listing_pages, landed.acta_details)
+
+
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file that a walk from the root needs and that hasn't landed."""
     return plan_crawl(Landed.from_tables(spark, data_dir), Output.temporary(spark, "frontier"))

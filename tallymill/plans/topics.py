@@ -73,6 +73,11 @@ def topic_head(spark: SparkSession, data_dir: str, count: int = HEAD_RECORDS) ->
     return topics.first_records(_read_logs(spark, data_dir), count)
 
 
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where records are missing from a partition, which makes a lag overstate what is unread."""
+    return topics.offset_gaps(_read_logs(spark, data_dir))
+
+
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each consumer group's committed offset, the log's end and the lag, per partition."""
     positions = topics.group_positions(read_table(spark, data_dir, "group_commits"))

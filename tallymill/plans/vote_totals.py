@@ -10,7 +10,6 @@ from tallymill.functions.text import folder_name, or_zero
 from tallymill.operators import details, geography, listing, vote_files
 from tallymill.operators.joins import union_all
 from tallymill.operators.listing import ACTA_KEY
-from tallymill.operators.sizing import spread
 from tallymill.operators.records import LineFiles, is_record
 from tallymill.operators.vote_files import TOTAL_KEY
 from tallymill.plans import ingest
@@ -20,6 +19,7 @@ from tallymill.session import run_together
 from tallymill.sources.files import read_numbered_lines
 from tallymill.sources.outputs import Output
 from tallymill.sources.scratch import materialize
+from tallymill.sources.sizing import spread
 from tallymill.sources.tables import read_table
 
 TOTALS = "totals"

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallymill.sources.filesystem import Location
 from tallymill.sources.schemas import TABLES
+from tallymill.sources.sizing import spread
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,3 +50,9 @@ def stream_parquet(
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream, with its declared schema."""
     return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
+
+
+def stream_log_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of log records as a stream that keeps all cores busy, even if it is small."""
+    size = Location(spark, table_path(data_dir, name)).size()
+    return spread(stream_table(spark, data_dir, name), "partition_no", "offset_no", size=size)

@@ -8,7 +8,7 @@ from tallymill.operators.topics import POSITION_KEY
 from tallymill.sources.outputs import Output, Version
 from tallymill.sources.schemas import BIGINT, TEXT, struct
 from tallymill.sources.scratch import materialize
-from tallymill.sources.tables import read_table, stream_table
+from tallymill.sources.tables import read_table, stream_log_table
 from tallymill.streaming.keyed import KeyedTable
 from tallymill.streaming.runner import append_stream, publish_batches
 
@@ -71,14 +71,14 @@ def new_commits(output: Output) -> DataFrame:
 
 def tally_topic_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the tally topics from their start, showing each record and its payload."""
-    log = stream_table(spark, data_dir, "tally_log")
+    log = stream_log_table(spark, data_dir, "tally_log")
     return consume(log, "console", Output.temporary(spark, "consumer"))
 
 
 def consumer_group_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume every consumer group from its committed offsets, and commit the new positions."""
     return resume_groups(
-        stream_table(spark, data_dir, "tally_log"),
+        stream_log_table(spark, data_dir, "tally_log"),
         read_table(spark, data_dir, "group_commits"),
         Output.temporary(spark, "groups"),
     )

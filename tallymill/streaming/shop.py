@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.clock import minutes, period_start
 from tallymill.operators import events
-from tallymill.operators.events import CART, EVENT_COLUMNS, PURCHASE, RECORD_KEY, VIEW, is_event
-from tallymill.operators.sizing import spread
-from tallymill.sources.filesystem import Location
+from tallymill.operators.events import CART, EVENT_COLUMNS, PURCHASE, VIEW, is_event
 from tallymill.sources.outputs import Output
-from tallymill.sources.tables import stream_table, table_path
+from tallymill.sources.tables import stream_log_table
 from tallymill.streaming.keyed import KeyedTable
 from tallymill.streaming.runner import append_stream, publish_batches
 
@@ -25,8 +23,7 @@ LATE_AFTER_MINUTES = 60
 
 def read_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the shop's topic, as a stream from the earliest."""
-    size = Location(spark, table_path(data_dir, "shop_event_log")).size()
-    return spread(stream_table(spark, data_dir, "shop_event_log"), *RECORD_KEY, size=size)
+    return stream_log_table(spark, data_dir, "shop_event_log")
 
 
 def _keep_totals(
@@ -123,4 +120,4 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, removing the messages that were sent more than once."""
-    return drop_repeats(read_log_stream(spark, data_dir), Output.temporary(spark, "distinct-events"))
+    return drop_repeats(read_log_stream(spark, data_dir), Output.temporary(spark, "dedup"))

@@ -19,7 +19,7 @@ from tallymill.session import run_together
 from tallymill.sources.outputs import Output, Version
 from tallymill.sources.schemas import BIGINT, TEXT, TIME, struct
 from tallymill.sources.scratch import cached
-from tallymill.sources.tables import stream_table
+from tallymill.sources.tables import stream_log_table, stream_table
 from tallymill.streaming.keyed import KeyedTable
 from tallymill.streaming.runner import publish_batches
 
@@ -135,7 +135,7 @@ def total_landings(acta_details: DataFrame, output: Output, every: str | None =
 
 def stream_tally_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the tally topics, keeping each department's reported votes up to date."""
-    log = stream_table(spark, data_dir, "tally_log")
+    log = stream_log_table(spark, data_dir, "tally_log")
     return total_reports(log, Output.temporary(spark, "tallies"))
 
 

@@ -20,10 +20,11 @@ ABSENT = object()
 ELECTIONS = [7, 2**40]
 WORKERS = ["w1", "w10", "w2", "007", "", "año/x=1 %20"]
 DISTRICTS = ["010101", "010102", "010201", "020101", "+07", "000", "A B", "30104"]
-NAMES = ["NORTE", "NORTE", " NORTE ", "norte", "SUR|ESTE", "", " ", "ÑAÑA 😀", None]
-PARTIES = ["1", "1", "2", "2", "10", "0", "2 ", "", None, "￿", "😀"]
-DESCRIPTIONS = ["VOTOS NULOS", " VOTOS NULOS ", "VOTOS IMPUGNADOS", "2", "", None]
+NAMES = ["NORTE", "NORTE", " NORTE\xa0", "norte", "SUR|ESTE", "", " ", "ÑAÑA 😀", None]
+PARTIES = ["1", "1", "2", "2", "10", "0", "2 ", "", None, "\uffff", "😀"]
+DESCRIPTIONS = ["VOTOS NULOS", " VOTOS NULOS\u2003", "VOTOS IMPUGNADOS", "2", "", None]
 VOTES = [*"0123456789", "25", " 7\x1f", "+03", "-4", "12.5", "", "x", None, "1_0", "٣", "9" * 20]
+EVENT_TYPES = ["VIEW_PRODUCT", "VIEW_PRODUCT", "ADD_CART", "PURCHASE"]
 JSON_ODDITIES = [None, ABSENT, True, False, "", " ", [], {}, 0, -3, 2**31, 2**63, "12", "x"]
 BAD_TIMES = [
     None,
@@ -43,9 +44,9 @@ CLOCK_CHANGES = [datetime(2025, 3, 9, 2, 30), datetime(2025, 11, 2, 1, 30)]
 
 
 def write_table(folder, name, rows, file_name=None):
-    schema = to_arrow_schema(TABLES[name])
+    table = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))
     Path(folder).mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), f"{folder}/{file_name or name}.parquet")
+    pq.write_table(table, f"{folder}/{file_name or name}.parquet")
 
 
 def write_tables(folder, seed):
@@ -75,7 +76,8 @@ class Awkward(random.Random):
 
     def body(self, value, chance=0.12):
         text = self.json(value)
-        broken = [text[:-1], text + " x", text + text, text + "]", f"{text},{text}", "﻿" + text]
+        broken = [text[:-1], text + " x", text + text, text + "]", f"{text},{text}"]
+        broken += ["\ufeff" + text]
         lenient = [text.replace('"', "'"), '{"data": NaN}', '{"data": [1,]}', '{"event": "a\t}']
         other = [None, "", "null", "[]", "7", '" "', '{"data": "x"}', '{"data": {}}', f" {text}\n"]
         return self.rarely(text, *broken, *lenient, *other, chance=chance)
@@ -90,7 +92,7 @@ class Awkward(random.Random):
 
         feeds = {
             "ubigeos/departamentos/departamentos": [*places("02", " 01", "01", 3, "04"), None, 5],
-            "ubigeos/provincias/01": places("0101", "0102 ", "0101", "0109", ABSENT),
+            "ubigeos/provincias/01": places("0101", "0102\xa0", "0101", "0109", ABSENT),
             "ubigeos/provincias/02": places("0201", "0102"),
             "ubigeos/provincias/3": places(301),
             "ubigeos/provincias/": places("0001"),
@@ -106,8 +108,11 @@ class Awkward(random.Random):
         bodies = {path: self.envelope(data, chance=0) for path, data in feeds.items()}
         for district in [*DISTRICTS, *range(40)]:
             codes = self.choices(["1", "2", 2, " 2", "3", None, ABSENT], k=self.randrange(5))
-            named = (dict(codigoLocalVotacion=c, nombreLocalVotacion=self.choice(NAMES)) for c in codes)
-            bodies[f"locales/{district}"] = self.envelope([self.object(**one) for one in named], 0.3)
+            entries = [
+                self.object(codigoLocalVotacion=code, nombreLocalVotacion=self.choice(NAMES))
+                for code in codes
+            ]
+            bodies[f"locales/{district}"] = self.envelope(entries, chance=0.3)
         for path, body in bodies.items():
             yield dict(path=f"raw/{path}.json", modified_at=self.time(), body=body)
 
@@ -126,7 +131,8 @@ class Awkward(random.Random):
         for election in ELECTIONS:
             for worker in self.sample(WORKERS, self.choice([0, 1, 1, 1, 1, 2, 3])):
                 own = self.rarely(path, path + ".tmp", "x/" + path, path.upper(), chance=0.04)
-                yield dict(path=own, id_eleccion=election, worker_id=worker, modified_at=self.time())
+                landing = dict(worker_id=worker, modified_at=self.time())
+                yield dict(path=own, id_eleccion=election) | landing
 
     def figures(self):
         voters = self.rarely(self.randrange(70, 76), 0, 20, 300, -1, None)
@@ -158,8 +164,9 @@ class Awkward(random.Random):
                 for copy in self.copies(f"raw/actas/listado/{district}_pagina_{page}.json"):
                     size = self.randrange(30 if district < "0102" else 3)
                     content = [self.listing_entry() for _ in range(size)]
+                    total = self.rarely(self.randrange(6), 4.0, *JSON_ODDITIES, chance=0.3)
                     data = self.object(
-                        totalPaginas=self.rarely(self.randrange(6), 4.0, *JSON_ODDITIES, chance=0.3),
+                        totalPaginas=total,
                         content=self.rarely(content, None, ABSENT, {}, "", chance=0.05),
                     )
                     yield copy | {"body": self.envelope(data)}
@@ -225,8 +232,8 @@ class Awkward(random.Random):
             f"<pre>{text}",
             "<pre> </pre>",
             "<pre>7</pre>",
-            f"log &lt; line\n{text} ",
-            'log {"success" : true}',
+            f"log &lt; line\n{text}\u2003",
+            'log {"success"\xa0: true}',
             f"<!DOCTYPE html> {text}",
             f"polyfills {'é' * self.choice([2983, 2984])}RUNTIME {text}",
             "<html><script src=main-1.js>",
@@ -287,21 +294,23 @@ class Awkward(random.Random):
         for _ in range(count):
             record = self.vote_record()
             text = self.json(record)
-            harmless = [[None], [""], [" \x1c"], ["null"], ["17"], ['" "'], [f"[{text}]"], ["{}"]]
+            harmless = [[None], [""], ["\xa0\x1c"], ["null"], ["17"], ['" "']]
+            harmless += [[f"[{text}]"], ["{}"]]
             split = [
                 json.dumps(record, indent=1).split("\n"),
                 ["[", text, ",", "", None, "7", "]"],
                 ['{"nvotos": 5, "inner":', text, "}\r"],
             ]
-            lost = [[text[:-9]], [text + text], [text + " x"], ["﻿" + text], ["}"], ["["]]
-            lost += [[text + " "], ["{", " ", "}"], ["[", "1", "2", "]"], ["[", "] 1"]]
+            lost = [[text[:-9]], [text + text], [text + " x"], ["\ufeff" + text], ["}"], ["["]]
+            lost += [[text + "\xa0"], ["{", "\xa0", "}"], ["[", "1", "2", "]"], ["[", "] 1"]]
             if self.random() < broken:
                 yield from self.choice(lost)
             else:
                 yield from self.rarely([text], [f" {text}\r"], *harmless, *split * bool(broken))
 
     def vote_lines(self):
-        shapes = [(1900, 0.002), (200, 0.1), (150, 1e-9), (40, 0), (40, 0), (30, 1e-9), (9, 0), (9, 0)]
+        shapes = [(1900, 0.002), (200, 0.1), (150, 1e-9), (40, 0), (40, 0), (30, 1e-9)]
+        shapes += [(9, 0), (9, 0)]
         for index, (count, broken) in enumerate(shapes):
             worker = [*WORKERS, "idle"][index % 7]
             ending = ".tmp" if worker == "idle" else ""
@@ -330,15 +339,16 @@ class Awkward(random.Random):
         time = self.time(datetime(2025, 10, 12, 8), 100, timedelta(minutes=15))
         usual = dict(
             user=self.choice([*"aaabcdefghijk", ""]),
-            event=self.rarely(self.choice(["VIEW_PRODUCT"] * 2 + ["ADD_CART", "PURCHASE"]), "purchase"),
-            product=self.rarely(self.choice("pppqrstuvw"), "p ", "null", '"\\\x1f\n/é😀', "￿"),
+            event=self.rarely(self.choice(EVENT_TYPES), "purchase"),
+            product=self.rarely(self.choice("pppqrstuvw"), "p ", "null", '"\\\x1f\n/é😀', "\uffff"),
             category=self.choice("xxy"),
             city=self.choice(["Norte", "Norte", "Sur"]),
             price=self.rarely(self.choice([10, 900]), " +12 ", -7.9, 2**31 - 0.5, "1.5", 1e3),
             timestamp=self.time_text(time),
         )
         event = {name: self.rarely(v, *JSON_ODDITIES, chance=0.04) for name, v in usual.items()}
-        delay = timedelta(minutes=self.choice([0, 75, 120, -15]), microseconds=self.randrange(-1, 2))
+        delay = timedelta(minutes=self.choice([0, 75, 120, -15]))
+        delay += timedelta(microseconds=self.randrange(-1, 2))
         return dict(appended_at=time + delay, msg_value=self.body(self.object(**event), 0.05))
 
     def shop_event_log(self):

@@ -39,7 +39,7 @@ def assert_same_rows(actual, expected):
     unexpected = set(map(exact_part, actual)) - set(map(exact_part, expected))
     missing = set(map(exact_part, expected)) - set(map(exact_part, actual))
     if unexpected or missing:
-        raise AssertionError(f"unexpected: {sorted(unexpected)[:2]}\nmissing: {sorted(missing)[:2]}")
+        raise AssertionError(f"extra: {sorted(unexpected)[:2]}\nmissing: {sorted(missing)[:2]}")
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=exact_part), sorted(expected, key=exact_part)):
         for name in inexact:

@@ -98,13 +98,14 @@ def attachment_coverage(folder):
 
     for actas in grouped(crawl.detailed(folder), *DEPARTMENT).values():
         own = [acta["data"] for acta in actas]
+        unbacked = (data for data in own if "1" not in kinds(data))
         yield pick(actas[0], *DEPARTMENT) | dict(
             actas=len(own),
             archivos=sum(len(kinds(data)) for data in own),
             con_escrutinio=sum("1" in kinds(data) for data in own),
             con_instalacion=sum("2" in kinds(data) for data in own),
             sin_archivos=sum(not kinds(data) for data in own),
-            votos_sin_respaldo=_total((d for d in own if "1" not in kinds(d)), "totalVotosEmitidos"),
+            votos_sin_respaldo=_total(unbacked, "totalVotosEmitidos"),
         )
 
 
@@ -186,7 +187,8 @@ def votes_geo_rollup(folder):
             votes, present = tally(*own), Counter(party for acta in own for party in tally(acta))
             for party, count in votes.items():
                 place = dict(id_eleccion=election, nivel=level, ubigeo=code, partido=party)
-                yield place | dict(votos=count, actas=present[party], cuota=ratio(count, votes.total()))
+                share = ratio(count, votes.total())
+                yield place | dict(votos=count, actas=present[party], cuota=share)
 
 
 def district_votes(folder):
@@ -252,7 +254,8 @@ def _counted_with_hour(folder):
         times = {local_time(s["fechaRegistro"]) for s in steps if s["codigoEstadoActa"] == "C"}
         if acta["data"]["codigoEstadoActa"] == "C" and times - {None}:
             if tally(acta, parties_only=True):
-                yield acta | {"hora": max(times - {None}).replace(minute=0, second=0, microsecond=0)}
+                hour = max(times - {None}).replace(minute=0, second=0, microsecond=0)
+                yield acta | {"hora": hour}
 
 
 def count_progress_curve(folder):

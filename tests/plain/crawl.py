@@ -21,7 +21,8 @@ from tests.plain.values import (
 )
 
 ROOT = "raw/ubigeos/departamentos/departamentos.json"
-GEO = [f"{kind}_{level}" for level in ("departamento", "provincia", "distrito") for kind in ("ubigeo", "nombre")]
+LEVELS = ("departamento", "provincia", "distrito")
+GEO = [f"{kind}_{level}" for level in LEVELS for kind in ("ubigeo", "nombre")]
 ACTA = ["id_eleccion", "id_acta", *GEO]
 TOTALS = "total_electores_habiles total_votos_emitidos total_votos_validos total_asistentes".split()
 STATES = "estado_acta estado_computo codigo_estado_acta descripcion_estado_acta".split()
@@ -97,7 +98,8 @@ def district_weights(folder):
     weights = Counter(row["ubigeo_departamento"] for row in geo_districts(folder))
     ranked = sorted(departments(folder), key=lambda row: -weights[row["ubigeo_departamento"]])
     for rank, (code, name) in enumerate((row.values() for row in ranked), 1):
-        yield dict(ubigeo=code, nombre=name, provincias=provinces[code], peso=weights[code], orden=rank)
+        sizes = dict(provincias=provinces[code], peso=weights[code])
+        yield dict(ubigeo=code, nombre=name, orden=rank) | sizes
 
 
 def worker_assignments(folder):
@@ -380,6 +382,21 @@ def page_checkpoint_upsert(folder):
         )
 
 
+def worker_crawl_balance(folder):
+    files = table(folder, "listing_pages") + table(folder, "acta_details")
+    files.sort(key=lambda row: (row["modified_at"], row["worker_id"]))
+    for landed in grouped(files, "id_eleccion").values():
+        copies, workers = grouped(landed, "path"), grouped(landed, "worker_id")
+        for own in workers.values():
+            yield pick(own[0], "id_eleccion", "worker_id") | dict(
+                files=len(own),
+                started_at=own[0]["modified_at"],
+                ended_at=own[-1]["modified_at"],
+                redundant=sum(row is not copies[row["path"],][0] for row in own),
+                relative_load=len(own) * len(workers) / len(landed),
+            )
+
+
 def crawl_frontier(folder):
     needed = {ROOT: "departamentos"}
     for places, code, shelf in (

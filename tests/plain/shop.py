@@ -223,7 +223,8 @@ def stream_cart_abandonment(folder):
     for cart in carts(folder):
         if not cart["bought"]:
             status = "abandoned" if latest - cart["event_time"] > HOUR else "open"
-            yield pick(cart, *RECORD, "user_id", "product", "price", "event_time") | {"status": status}
+            kept = pick(cart, *RECORD, "user_id", "product", "price", "event_time")
+            yield kept | {"status": status}
 
 
 def shop_event_stream(folder):

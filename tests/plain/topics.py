@@ -1,5 +1,7 @@
 """Topics, tallies and consumer groups."""
 
+from itertools import pairwise
+
 from tests.plain.values import as_integer, grouped, pick, table
 
 PARTITION = ("topic", "partition_no")
@@ -59,6 +61,14 @@ def topic_head(folder):
                 yield pick(row, *RECORD, "msg_key", "msg_value") | dict(source=source, seq=seq)
 
 
+def topic_offset_gaps(folder):
+    for own in grouped(both_logs(folder), *PARTITION).values():
+        for low, high in pairwise(sorted(row["offset_no"] for row in own)):
+            if gap := range(low + 1, high):
+                ends = dict(first_missing=gap[0], last_missing=gap[-1], missing=len(gap))
+                yield pick(own[0], *PARTITION) | ends
+
+
 def commits(folder):
     made = (row for row in table(folder, "group_commits") if row["committed_offset"] is not None)
     in_order = sorted(made, key=lambda row: (row["committed_at"], row["committed_offset"]))
@@ -99,5 +109,6 @@ def consumer_lag_history(folder):
         for time, commit in {row["committed_at"]: row for row in made}.items():
             offset = commit["committed_offset"]
             arrived = [row["offset_no"] for row in records[key[1:]] if row["appended_at"] <= time]
-            yield commit | _lag(arrived, offset) | {"rewound": before is not None and offset < before}
+            rewound = before is not None and offset < before
+            yield commit | _lag(arrived, offset) | {"rewound": rewound}
             before = offset

@@ -45,9 +45,8 @@ def read_file(lines, limit, resync):
         last = lines[at + (length or 1) - 1]["line_no"]
         if length is None:
             length, status = (1, "rejected") if resync else (len(texts[at : at + limit]), "dropped")
-        yield pick(lines[at], "path", "worker_id") | dict(
-            first_line=lines[at]["line_no"], last_line=last, lines=length, status=status, value=value
-        )
+        span = dict(first_line=lines[at]["line_no"], last_line=last, lines=length)
+        yield pick(lines[at], "path", "worker_id") | span | dict(status=status, value=value)
         at += length
 
 
@@ -114,6 +113,26 @@ def jsonl_fill_missing(folder):
             )
 
 
+def _cause(text):
+    begins_whole = any(parse(text[:end]) is not INVALID for end in range(len(text)))
+    signs = {
+        "byte_order_mark": text[0] == "\ufeff",
+        "foreign_padding": parse(text.strip()) is not INVALID,
+        "fragment": text[0] != "{",
+        "cut": not begins_whole,
+        "glued": text[-1] == "}",
+    }
+    return next(filter(signs.get, signs), "trailing_text")
+
+
+def vote_file_damage(folder):
+    texts = {(row["path"], row["line_no"]): row["line"] for row in table(folder, "vote_lines")}
+    rejected = (piece for piece in pieces(folder, True) if piece["status"] == "rejected")
+    explained = (row | {"cause": _cause(texts[row["path"], row["first_line"]])} for row in rejected)
+    for own in grouped(explained, "path", "cause").values():
+        yield pick(own[0], "path", "cause", "first_line") | {"lines": len(own)}
+
+
 def votes(rows):
     for row in rows:
         if isinstance(value := row["value"], dict):

@@ -77,7 +77,8 @@ def test_a_quick_count_weighs_a_tenth_of_each_department(spark, data_dir, output
             for party, count in plain_actas.tally(acta, parties_only=True).items():
                 votes[party] += count * weight
         counts = dict(id_eleccion=election, actas=len(actas), actas_muestra=taken.total())
-        expected += [counts | dict(partido=p, cuota_estimada=votes[p] / votes.total()) for p in votes]
+        for party, count in votes.items():
+            expected.append(counts | dict(partido=party, cuota_estimada=count / votes.total()))
     assert_same_rows(estimates, expected)
 
 
@@ -92,7 +93,8 @@ def test_a_quick_count_is_repeatable_and_near_the_full_count(spark, large_dir):
 
 def check_clusters(spark, data_dir, output):
     """Checks every election's groups, and gives the share of the spread that each leaves."""
-    found = rows_of(district_clusters.cluster_districts(read_detailed_actas(spark, data_dir), output))
+    actas = read_detailed_actas(spark, data_dir)
+    found = rows_of(district_clusters.cluster_districts(actas, output))
     stored = grouped(rows_of(output.latest(district_clusters.PROFILES)), "id_eleccion", "grupo")
     votes = {
         (district["id_eleccion"], district["ubigeo_distrito"]): tally
@@ -103,7 +105,7 @@ def check_clusters(spark, data_dir, output):
     for (election,), rows in grouped(found, "id_eleccion").items():
         tallies = [votes[election, row["ubigeo_distrito"]] for row in rows]
         parties = sorted(set().union(*tallies))
-        shares = np.array([[tally[party] / tally.total() for party in parties] for tally in tallies])
+        shares = np.array([[own[party] / own.total() for party in parties] for own in tallies])
         names = np.array([row["grupo"] for row in rows])
         means = {name: shares[names == name].mean(axis=0) for name in set(names)}
         assert len(means) <= 4
@@ -158,7 +160,8 @@ def test_the_acta_model_finds_observed_actas_that_it_has_not_seen(spark, large_d
 
 
 def test_every_recent_cart_is_scored(spark, data_dir):
-    scored = cart_purchases.cart_purchase_model(spark, data_dir).where("probability BETWEEN 0 AND 1")
+    scored = cart_purchases.cart_purchase_model(spark, data_dir)
+    scored = scored.where("probability BETWEEN 0 AND 1")
     recent = (cart for cart in plain_shop.carts(data_dir) if cart["event_time"] >= BORDER)
     expected = [pick(cart, *RECORD, "user_id", "product", "bought") for cart in recent]
     assert_same_rows(rows_of(scored.drop("probability")), expected)

@@ -1,7 +1,11 @@
-"""Every job with an exact result gives what the plain, row-by-row version gives."""
+"""Every job with an exact result gives what the plain, row-by-row version and its SQL give."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import duckdb
 import pytest
 
+from tallymill import sql
 from tallymill.plans import (
     actas,
     audits,
@@ -18,6 +22,7 @@ from tallymill.plans import (
     topics,
     vote_totals,
 )
+from tallymill.sources.schemas import TABLES
 from tallymill.streaming import carts, consumers, fan_out, tallies
 from tallymill.streaming import shop as shop_streams
 from tests.comparing import assert_same_rows, rows_of
@@ -49,6 +54,7 @@ JOBS = {
         progress.page_checkpoint_upsert,
         progress.acta_details_pending,
         progress.crawl_frontier,
+        progress.worker_crawl_balance,
     ],
     plain_responses: [
         responses.response_extract,
@@ -63,6 +69,7 @@ JOBS = {
         cleaning.jsonl_clean_resync,
         cleaning.jsonl_required_stats,
         cleaning.jsonl_fill_missing,
+        cleaning.vote_file_damage,
         consolidation.votes_consolidate,
         normalising.deep_clean_lines,
         normalising.deep_clean_documents,
@@ -98,6 +105,7 @@ JOBS = {
     plain_topics: [
         topics.topic_partition_stats,
         topics.topic_head,
+        topics.topic_offset_gaps,
         topics.consumer_group_lag,
         topics.consumer_lag_history,
         consumers.tally_topic_consume,
@@ -130,6 +138,33 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """Gives a job's rows. The jobs are tiny, so all that the chosen tests need run side by side."""
+
+    def run(job, folder):
+        return rows_of(job(spark, folder))
+
+    chosen = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(4) as pool:
+        running = {}
+        for case in chosen:
+            key = case["job"], request.getfixturevalue(case.get("data_dir", "sample") + "_dir")
+            running[key] = running.get(key) or pool.submit(run, *key)
+        yield lambda job, folder: running[job, folder].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("job", "plain_version"), CASES)
-def test_job_matches_plain_version(spark, data_dir, job, plain_version):
-    assert_same_rows(rows_of(job(spark, data_dir)), plain_version(data_dir))
+def test_job_matches_plain_version(result_of, data_dir, job, plain_version):
+    assert_same_rows(result_of(job, data_dir), plain_version(data_dir))
+
+
+@pytest.mark.parametrize("job", [case.values[0] for case in CASES if sql.has_statement(case.id)])
+def test_job_matches_sql(result_of, sample_dir, job):
+    with duckdb.connect() as database:
+        for name in TABLES:
+            database.execute(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
+        stated = database.sql(sql.statement(job.__name__))
+        expected = [dict(zip(stated.columns, row, strict=True)) for row in stated.fetchall()]
+    assert_same_rows(result_of(job, sample_dir), expected)

@@ -120,9 +120,8 @@ def test_a_request_lands_on_the_path_that_it_was_made_for(apply):
 
 def test_a_member_is_parsed_again_only_to_tell_its_type(spark):
     values = [7, "7", 7.9, "7.9", True, "true", {"a": 1}, '{"a":1}', "text", None]
-    texts = spark.createDataFrame(
-        [(place, json.dumps({"m": value})) for place, value in enumerate(values)], "id INT, t STRING"
-    )
+    rows = [(place, json.dumps({"m": value})) for place, value in enumerate(values)]
+    texts = spark.createDataFrame(rows, "id INT, t STRING")
     parsed, members = json_values.with_text_members(texts, "parsed", F.col("t"), "m")
     read = parsed.orderBy("id").select(members["m"].integer(), members["m"].string()).collect()
     assert [row[0] for row in read] == [7, 7, 7] + [None] * 7

@@ -27,7 +27,8 @@ def test_running_values_carry_over_many_slices(spark, monkeypatch):
     for place, key, value in rows:
         earlier = seen.setdefault(key, [None])
         known = [number for number in [*earlier, value] if number is not None]
-        expected.append((place, sum(known) if known else None, max(known, default=None), earlier[-1]))
+        total, most = (sum(known), max(known)) if known else (None, None)
+        expected.append((place, total, most, earlier[-1]))
         earlier.append(value)
 
     frame = spark.createDataFrame(rows[::-1], "place INT, key STRING, value INT")

@@ -55,7 +55,8 @@ def test_a_run_that_stops_leaves_the_earlier_version_in_force(spark, output):
 def test_a_version_replaces_the_keys_in_its_scope_even_with_nothing(spark, output):
     for scope, rows in [(spark.range(3), spark.range(3)), (spark.range(2), spark.range(1))]:
         with output.publish() as version:
-            version.write_all({"scope": scope, "rows": rows.withColumn("run", F.lit(version.number))})
+            version.write("scope", scope)
+            version.write("rows", rows.withColumn("run", F.lit(version.number)))
     assert tuples_of(output.current("rows", "scope", ["id"])) == [(0, 1), (2, 0)]
 
 

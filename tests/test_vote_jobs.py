@@ -60,7 +60,11 @@ def published(output, table):
     [
         ([], [{"a": 1}, {"a": 2}, {"b": "ñ"}], (5, 3, 1, 0)),
         (["--required", " a,,"], [{"a": 1}, {"a": 2}], (5, 2, 1, 1)),
-        (["--required=a", "--fill-missing"], [{"a": 1}, {"a": 2}, {"b": "ñ", "a": None}], (5, 3, 1, 0)),
+        (
+            ["--required=a", "--fill-missing"],
+            [{"a": 1}, {"a": 2}, {"b": "ñ", "a": None}],
+            (5, 3, 1, 0),
+        ),
         (["--resync"], [{"a": 1}, {"a": 2}, {"b": "ñ"}, {"a": 4}], (6, 4, 1, 0)),
     ],
 )
