@@ -8,7 +8,7 @@ from tallymill.functions.json_values import typed_value, with_object
 from tallymill.functions.text import or_zero
 from tallymill.operators import geography
 from tallymill.operators.details import FILE_KEY, has_data, with_acta_id
-from tallymill.operators.joins import repeat_for_each, union_all
+from tallymill.operators.joins import join_salted, repeat_for_each, union_all
 from tallymill.operators.listing import (
     ACTA_KEY,
     DISTRICT_KEY,
@@ -193,7 +193,7 @@ def consolidated_documents(pages: DataFrame) -> DataFrame:
         "entries",
         F.when(part == F.col("last_part"), "]}}"),
     )
-    return parts.join(extents, list(DISTRICT_KEY)).select(
+    return join_salted(parts, extents, DISTRICT_KEY, ["part"]).select(
         "id_eleccion",
         paths.LISTINGS.path(F.concat(district, F.lit("_consolidado"))).alias("path"),
         part,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.json_values import STRING_LITERAL, is_blank_line, is_valid_json
 from tallymill.functions.text import or_empty
+from tallymill.operators.joins import union_all
 from tallymill.operators.jumps import FAN_IN, taken_jumps
 from tallymill.operators.ordering import SEQUENCE, sequenced, with_running
 from tallymill.sources.scratch import materialize
@@ -60,11 +61,16 @@ class LineFiles:
         ``first_line``, ``last_line``, its number of ``lines``, its ``status`` and the columns of
         ``read``. Of a dropped block only the first line is named, and quoted as ``lost_text``.
         """
-        return self._pieces(self._spans(self._limit, DROPPED))
+        spans = self._spans(self._limit, DROPPED)
+        file_ends = self._parsed.groupBy("path").agg((F.max("position") + 1).alias("file_end"))
+        blocks = spans.where(is_lost()).join(file_ends, "path", "left")
+        blocks = blocks.withColumn("stop", F.least("stop", "file_end")).drop("file_end")
+        return _pieces(self._outside(spans), spans.where(~is_lost()), blocks)
 
     def read_resyncing(self) -> DataFrame:
         """Read so that only the line beyond repair is rejected; the columns are the same."""
-        return self._pieces(self._spans(1, REJECTED))
+        spans = self._spans(1, REJECTED)
+        return _pieces(self._outside(spans), spans)
 
     def _parsed_lines(self) -> DataFrame:
         line, text = F.col("line"), F.col("text")
@@ -127,37 +133,33 @@ class LineFiles:
     def _spans(self, lines_lost: int, lost_status: str) -> DataFrame:
         """The repaired records and the losses that a reader comes to."""
         lost = F.isnull("text")
-        file_ends = self._parsed.groupBy("path").agg((F.max("position") + 1).alias("file_end"))
-        possible = (
-            self._damaged.join(self._repairs(), ["path", "start"], "left")
-            .join(file_ends, "path")
-            .select(
-                "path",
-                "worker_id",
-                "start",
-                F.coalesce("stop", F.least(F.col("start") + lines_lost, "file_end")).alias("stop"),
-                F.col("line_no").alias("first_line"),
-                F.coalesce("last_line", "line_no").alias("last_line"),
-                F.when(lost, lost_status).otherwise(REJOINED).alias("status"),
-                F.when(lost, F.col("damaged_text")).alias("lost_text"),
-                "text",
-            )
+        possible = self._damaged.join(self._repairs(), ["path", "start"], "left").select(
+            "path",
+            "worker_id",
+            "start",
+            F.coalesce("stop", F.col("start") + lines_lost).alias("stop"),
+            F.col("line_no").alias("first_line"),
+            F.coalesce("last_line", "line_no").alias("last_line"),
+            F.when(lost, lost_status).otherwise(REJOINED).alias("status"),
+            F.when(lost, F.col("damaged_text")).alias("lost_text"),
+            "text",
         )
         taken = taken_jumps(possible, self._limit, self._last_position)
         return materialize(self._read(taken).drop("text", "is_object"), "spans")
 
-    def _pieces(self, spans: DataFrame) -> DataFrame:
-        spanned = spans.withColumn("lines", F.col("stop") - F.col("start")).drop("start", "stop")
+    def _outside(self, spans: DataFrame) -> DataFrame:
+        """The lines that lie in no span, each as a span of its own."""
         untouched = _join_spans(self._parsed, spans, "left_anti").withColumns(
             {
+                "start": F.col("position"),
+                "stop": F.col("position") + 1,
                 "first_line": F.col("line_no"),
                 "last_line": F.col("line_no"),
-                "lines": F.lit(1),
                 "status": F.when(F.col("is_blank"), BLANK).otherwise(WHOLE),
                 "lost_text": F.lit(None),
             }
         )
-        return untouched.select(*spanned.columns).union(spanned)
+        return untouched.select(*spans.columns)
 
 
 def is_record() -> Column:
@@ -170,6 +172,11 @@ def is_lost() -> Column:
     return F.isnotnull("lost_text")
 
 
+def _pieces(*spans: DataFrame) -> DataFrame:
+    length = F.col("stop") - F.col("start")
+    return union_all(spans).withColumn("lines", length).drop("start", "stop")
+
+
 def _with_positions(lines: DataFrame) -> tuple[DataFrame, int]:
     """Add a ``position`` that has no gaps within a file, and find the greatest one."""
     per_file = lines.groupBy("path").agg(

@@ -13,7 +13,7 @@ from tallymill.functions.text import (
     printed,
 )
 from tallymill.operators.events import RECORD_KEY
-from tallymill.operators.joins import union_all
+from tallymill.operators.joins import join_salted, union_all
 from tallymill.operators.ordering import sequenced, top_per_key, with_previous, with_running
 from tallymill.sources.scratch import materialize
 
@@ -36,14 +36,14 @@ def append_positions(messages: DataFrame, log: DataFrame, partitions: int) -> Da
     ``offset_no`` counts within a partition and ``key_seq`` within a key, both from 0.
     """
     placed = messages.withColumn("partition_no", F.pmod(F.xxhash64("msg_key"), F.lit(partitions)))
-    numbered = sequenced(placed, "line_id")
-    counters = {"key_seq": ["topic", "msg_key"], "offset_no": list(PARTITION_KEY)}
+    counters = {"key_seq": ["topic", "msg_key"], "offset_no": PARTITION_KEY}
     for name, keys in counters.items():
-        numbered = with_running(numbered, keys, name, F.lit(1))
+        last_used = log.groupBy(*keys).agg(F.max(name).alias(name))
+        placed = join_salted(placed, last_used, keys, ["line_id"], "left").fillna(-1, name)
+    numbered = sequenced(placed, "line_id")
     for name, keys in counters.items():
-        last = log.groupBy(*keys).agg(F.max(name).alias("last_used"))
-        continued = F.col(name) + F.coalesce("last_used", F.lit(-1))
-        numbered = numbered.join(last, keys, "left").withColumn(name, continued).drop("last_used")
+        counted = with_running(numbered, keys, "added", F.lit(1))
+        numbered = counted.withColumn(name, F.col(name) + F.col("added"))
     return numbered.select(*messages.columns, "key_seq", "partition_no", "offset_no")
 
 

@@ -15,7 +15,6 @@ from tallymill.operators.vote_files import with_integers
 from tallymill.session import run_together
 from tallymill.sources.outputs import VERSION, Output
 from tallymill.sources.schemas import BIGINT, TEXT, struct
-from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import read_table
 
 RECORDS = "votos_consolidados"
@@ -60,9 +59,11 @@ class ConsolidatedVotes:
 
     def records(self) -> DataFrame:
         """Every ``record`` of those uploads, with its ``worker_id``."""
-        current = materialize(self.uploads().select("worker_id", _partition(), VERSION), "uploads")
-        in_use = current.agg(F.collect_set(VERSION)).first()[0]
-        versions = [version for version in self.output.versions() if version.name in in_use]
+        current = self.uploads().select("worker_id", _partition(), VERSION)
+        versions = self.output.versions()
+        if len(versions) > 1:
+            in_use = current.agg(F.collect_set(VERSION)).first()[0]
+            versions = [version for version in versions if version.name in in_use]
         stored = self.output.read(RECORDS, _STORED, versions, "text")
         return stored.join(current, ["worker", VERSION]).select("worker_id", "record")
 
