@@ -228,18 +228,17 @@ def linked_groups(actas: DataFrame) -> DataFrame:
 
 def state_periods(actas: DataFrame) -> DataFrame:
     """The periods for which each acta stayed in one state, with the state that came next."""
-    steps = F.arrays_zip(
+    timelines = actas.select(
+        *FILE_KEY,
+        F.col("data.id").alias("id_acta"),
+        F.col("data.codigoSolucionTecnologica").alias("tecnologia"),
         F.col("data.lineaTiempo.codigoEstadoActa").alias("estado"),
         F.col("data.lineaTiempo.fechaRegistro").alias("fecha"),
     )
     acta = [*FILE_KEY, "id_acta", "tecnologia"]
+    steps = F.posexplode(F.arrays_zip("estado", "fecha")).alias("indice", "step")
     timed = (
-        actas.select(
-            *FILE_KEY,
-            F.col("data.id").alias("id_acta"),
-            F.col("data.codigoSolucionTecnologica").alias("tecnologia"),
-            F.posexplode(steps).alias("indice", "step"),
-        )
+        timelines.select(*acta, steps)
         .select(*acta, "indice", "step.estado", local_time(F.col("step.fecha")).alias("desde"))
         .dropna(subset=["estado", "desde"])
     )

@@ -54,9 +54,10 @@ def _settled(loose: Column, kind: DataType, name: str = "") -> Column:
 def has_data() -> Column:
     """True for the copies that hold a detail.
 
-    It names one field, since a projection of the bare struct's test makes the scan read all of it.
+    The first term changes no result. Without the use of some field, though, the Parquet scan would
+    read the whole struct just to test it for null.
     """
-    return F.isnotnull("data.id") | F.isnotnull("data")
+    return F.col("data.id").eqNullSafe(0) | F.isnotnull("data")
 
 
 def with_data(acta_details: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ RECORDS = "votos_consolidados"
 _UPLOADS = "uploads"
 
 _STORED = struct(record=TEXT, worker=TEXT)
-_UPLOAD = struct(worker_id=TEXT, **dict.fromkeys(["files", "lines_read", *COUNT_NAMES], BIGINT))
+_UPLOAD_COUNTS = ("files", "lines_read", *COUNT_NAMES)
+_UPLOAD = struct(worker_id=TEXT, **dict.fromkeys(_UPLOAD_COUNTS, BIGINT))
 
 
 def vote_file_lines(lines: DataFrame) -> DataFrame:
@@ -45,12 +46,16 @@ class ConsolidatedVotes:
         received = lines.groupBy("worker_id").agg(
             F.count_distinct("path").alias("files"), F.count("*").alias("lines_read")
         )
-        uploads = received.join(cleaning_counts(pieces, "worker_id"), "worker_id", "left")
+        uploads = (
+            union_all([received, cleaning_counts(pieces, "worker_id")])
+            .groupBy("worker_id")
+            .agg(*_sums(*_UPLOAD_COUNTS))
+        )
         with self.output.publish() as version:
             run_together(
                 self.output.spark,
                 lambda: kept.write.partitionBy("worker").text(version.path(RECORDS)),
-                lambda: version.write(_UPLOADS, uploads.fillna(0)),
+                lambda: version.write(_UPLOADS, uploads),
             )
 
     def uploads(self) -> DataFrame:
@@ -76,15 +81,18 @@ class ConsolidatedVotes:
         stored = with_integers(self.records(), F.col("record"), "nvotos").select(
             "worker_id", F.lit(1).alias("records"), F.col("nvotos").alias("votos")
         )
-        figures = ("files", "lines_read", "records", "votos")
         status = F.when(F.sum("files") > 0, "published").otherwise("not_found")
         return (
             union_all([workers.select("worker_id"), self.uploads(), stored])
             .groupBy("worker_id")
-            .agg(status.alias("status"), *(or_zero(F.sum(name)).alias(name) for name in figures))
+            .agg(status.alias("status"), *_sums("files", "lines_read", "records", "votos"))
         )
 
 
+def _sums(*names: str) -> list[Column]:
+    return [or_zero(F.sum(name)).alias(name) for name in names]
+
+
 def _partition() -> Column:
     return folder_name(F.col("worker_id")).alias("worker")
 
