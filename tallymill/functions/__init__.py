@@ -1 +1 @@
-"""Column expressions: each takes columns and returns a column."""
+"""Expressions that work on one row at a time."""

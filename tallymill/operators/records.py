@@ -2,11 +2,12 @@
 
 The result is that of reading each file from the top, but no file is handled by one task:
 
-1. Every line is parsed once, on its own. Only those that aren't valid JSON go any further.
+1. Every line is parsed once, on its own. Only the *odd* ones, those that aren't a JSON object, are
+   shuffled and looked at again.
 2. A record of several lines can only end where its opening bracket closes, so counting brackets
    gives each opening line a single candidate, which is put together and tested.
 3. ``taken_jumps`` tells which of the damaged lines a reader would come to.
-4. All lines outside the spans that begin there are whole records or blank.
+4. All lines outside the *spans* that begin there are whole records or blank.
 """
 
 from collections.abc import Callable
@@ -15,12 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.json_values import STRING_LITERAL, is_blank_line, is_valid_json
-from tallymill.functions.text import or_empty
+from tallymill.functions.text import is_blank, or_empty
 from tallymill.operators.joins import union_all
 from tallymill.operators.jumps import FAN_IN, taken_jumps
 from tallymill.operators.ordering import SEQUENCE, sequenced, with_running
 from tallymill.sources.scratch import materialize
-from tallymill.sources.sizing import spread
+from tallymill.sources.sizing import broadcast_if_few, spread
 
 BLOCK_LIMIT = 1000
 
@@ -32,7 +33,7 @@ WHOLE, REJOINED, BLANK, DROPPED, REJECTED = "whole", "rejoined", "blank", "dropp
 RecordReader = Callable[[DataFrame], DataFrame]
 
 # Lines are matched with spans through the cell of this many positions in which they lie.
-_CELL = 64
+_CELL = 256
 
 
 class LineFiles:
@@ -46,9 +47,10 @@ class LineFiles:
         if block_limit < 1:
             raise ValueError("the block limit must be at least one line")
         self._limit, self._read = block_limit, read
-        self._lines, self._last_position = _with_positions(lines)
-        self._parsed = materialize(self._parsed_lines(), "parsed-lines")
-        self._damaged = materialize(self._damaged_lines(), "damaged-lines")
+        lines, self._last_position = _with_positions(lines)
+        self._parsed = materialize(_parsed_lines(lines, read), "parsed-lines")
+        self._odd = materialize(_odd_lines(self._parsed, block_limit), "odd-lines")
+        self._repairs = _repairs(self._odd, lines)
 
     def read_line_by_line(self) -> DataFrame:
         """What ``read`` made of every line on its own."""
@@ -72,76 +74,20 @@ class LineFiles:
         spans = self._spans(1, REJECTED)
         return _pieces(self._outside(spans), spans)
 
-    def _parsed_lines(self) -> DataFrame:
-        line, text = F.col("line"), F.col("text")
-        lines = spread(self._lines, "path", F.expr("position div 1024"))
-        parsed = self._read(lines.withColumn("text", F.when(~is_blank_line(line), line)))
-        damaged_text = F.when(~F.col("is_object"), F.when(~is_valid_json(text), text))
-        judged = parsed.withColumns({"is_blank": text.isNull(), "damaged_text": damaged_text})
-        return judged.drop("line", "text", "is_object")
-
-    def _damaged_lines(self) -> DataFrame:
-        """The lines that are neither blank nor valid; an opening one knows where it ``closes``."""
-        text, position, opened = F.col("damaged_text"), F.col("position"), F.col("opened")
-        # Lines near the top of a stretch also go to the one before, whose records they may close.
-        length = self._limit * FAN_IN
-        own = F.expr(f"position div {length}")
-        stretches = F.sequence(F.expr(f"greatest(position - {self._limit}, 0) div {length}"), own)
-        in_stretch = Window.partitionBy("path", "stretch").orderBy(position)
-        nested = (
-            self._parsed.where(text.isNotNull())
-            .withColumn("opened", _brackets_opened(text))
-            .withColumn("stretch", F.explode(stretches))
-            .withColumn("depth", F.sum(opened).over(in_stretch))
-        )
-        # A line is filed under the depth before it and under the depth after it. It closes at the
-        # next line that ends on the depth at which it began.
-        levels = F.posexplode(F.array(F.col("depth") - opened, "depth")).alias("after", "level")
-        on_level = Window.partitionBy("path", "stretch", "level").orderBy(position, "after")
-        opens = (opened > 0) & text.rlike(r"\A[ \t\r\n]*[{\[]")
-        closes = F.col("closes")
-        return (
-            nested.select("*", levels)
-            .withColumn("closes", F.lead(position).over(on_level))
-            .where((F.col("after") == 0) & (F.col("stretch") == own))
-            .select(
-                "path",
-                "worker_id",
-                "line_no",
-                text,
-                position.alias("start"),
-                F.when(opens & (closes - position < self._limit), closes).alias("closes"),
-            )
-        )
-
-    def _repairs(self) -> DataFrame:
-        """The runs of lines that are valid once joined."""
-        candidates = self._damaged.where(F.isnotnull("closes")).select(
-            "path", "start", (F.col("closes") + 1).alias("stop")
-        )
-        piece = F.struct("position", or_empty(F.col("line")).alias("line"))
-        return (
-            _join_spans(self._lines, candidates, "inner")
-            .groupBy("path", "start", "stop")
-            .agg(
-                F.max("line_no").alias("last_line"),
-                F.array_join(F.sort_array(F.collect_list(piece))["line"], "\n").alias("text"),
-            )
-            .where(is_valid_json(F.col("text")))
-        )
-
     def _spans(self, lines_lost: int, lost_status: str) -> DataFrame:
         """The repaired records and the losses that a reader comes to."""
         lost = F.isnull("text")
-        possible = self._damaged.join(self._repairs(), ["path", "start"], "left").select(
+        damaged = self._odd.where("is_damaged").withColumnRenamed("position", "start")
+        possible = damaged.join(self._repairs, ["path", "start"], "left").select(
             "path",
             "worker_id",
             "start",
             F.coalesce("stop", F.col("start") + lines_lost).alias("stop"),
+            F.coalesce("covers_objects", F.lit(lines_lost > 1)).alias("covers_objects"),
             F.col("line_no").alias("first_line"),
             F.coalesce("last_line", "line_no").alias("last_line"),
             F.when(lost, lost_status).otherwise(REJOINED).alias("status"),
-            F.when(lost, F.col("damaged_text")).alias("lost_text"),
+            F.when(lost, F.col("line")).alias("lost_text"),
             "text",
         )
         taken = taken_jumps(possible, self._limit, self._last_position)
@@ -149,17 +95,21 @@ class LineFiles:
 
     def _outside(self, spans: DataFrame) -> DataFrame:
         """The lines that lie in no span, each as a span of its own."""
-        untouched = _join_spans(self._parsed, spans, "left_anti").withColumns(
+        # Few spans cover an object, so the bulk of the lines can usually stay where it is.
+        covering = broadcast_if_few(_cells(spans.where("covers_objects")))
+        objects = self._parsed.where("is_object").join(covering, _in_cell(), "left_anti")
+        others = self._odd.where("NOT is_damaged").join(_cells(spans), _in_cell(), "left_anti")
+        blank = ~F.col("is_object") & is_blank(F.col("line"))
+        untouched = union_all([objects, others]).withColumns(
             {
                 "start": F.col("position"),
                 "stop": F.col("position") + 1,
                 "first_line": F.col("line_no"),
                 "last_line": F.col("line_no"),
-                "status": F.when(F.col("is_blank"), BLANK).otherwise(WHOLE),
-                "lost_text": F.lit(None),
+                "status": F.when(blank, BLANK).otherwise(WHOLE),
             }
         )
-        return untouched.select(*spans.columns)
+        return untouched.select(*spans.drop("covers_objects", "lost_text").columns)
 
 
 def is_record() -> Column:
@@ -174,7 +124,7 @@ def is_lost() -> Column:
 
 def _pieces(*spans: DataFrame) -> DataFrame:
     length = F.col("stop") - F.col("start")
-    return union_all(spans).withColumn("lines", length).drop("start", "stop")
+    return union_all(spans).withColumn("lines", length).drop("start", "stop", "covers_objects")
 
 
 def _with_positions(lines: DataFrame) -> tuple[DataFrame, int]:
@@ -196,6 +146,52 @@ def _with_positions(lines: DataFrame) -> tuple[DataFrame, int]:
     return materialize(numbered.drop(SEQUENCE), "numbered-lines"), longest
 
 
+def _parsed_lines(lines: DataFrame, read: RecordReader) -> DataFrame:
+    """All lines with what ``read`` finds in them; only the odd ones keep their ``line``."""
+    line = F.col("line")
+    lines = spread(lines, "path", F.expr("position div 1024"))
+    parsed = read(lines.withColumn("text", F.when(~is_blank_line(line), line)))
+    return parsed.withColumn("line", F.when(~F.col("is_object"), or_empty(line))).drop("text")
+
+
+def _odd_lines(parsed: DataFrame, limit: int) -> DataFrame:
+    """The odd lines, with what their neighbours tell about them.
+
+    A line ``is_damaged`` unless it is blank or valid. One that may open a record knows where that
+    ``closes``. One that ``awaits_object`` leaves room for a value, and exactly one object follows.
+    """
+    line, position, opened, closes = map(F.col, ("line", "position", "opened", "closes"))
+    # Lines near the top of a stretch also go to the one before, whose records they may close.
+    own = F.expr(f"position div {limit * FAN_IN}")
+    before = F.expr(f"greatest(position - {limit}, 0) div {limit * FAN_IN}")
+    in_stretch = Window.partitionBy("path", "stretch").orderBy(position)
+    nested = (
+        parsed.where("NOT is_object")
+        .withColumn("opened", _brackets_opened(line))
+        .withColumn("stretch", F.explode(F.sequence(before, own)))
+        .withColumns(
+            {"depth": F.sum(opened).over(in_stretch), "next_odd": F.lead(position).over(in_stretch)}
+        )
+    )
+    # A line is filed under the depth before it and under the depth after it. It closes at the
+    # next line that ends on the depth at which it began.
+    levels = F.posexplode(F.array(F.col("depth") - opened, "depth")).alias("after", "level")
+    on_level = Window.partitionBy("path", "stretch", "level").orderBy(position, "after")
+    opens = (opened > 0) & line.rlike(r"\A[ \t\r\n]*[{\[]")
+    awaits_value = line.rlike(r"(?:\A|[:,\[])\s*+\z")
+    return (
+        nested.select("*", levels)
+        .withColumn("closes", F.lead(position).over(on_level))
+        .where((F.col("after") == 0) & (F.col("stretch") == own))
+        .select(
+            *parsed.columns,
+            (~is_blank(line) & ((opened != 0) | ~is_valid_json(line))).alias("is_damaged"),
+            F.when(opens & (closes - position < limit), closes).alias("closes"),
+            ((F.col("next_odd") == position + 2) & awaits_value).alias("awaits_object"),
+        )
+    )
+
+
 def _brackets_opened(line: Column) -> Column:
     """How many more brackets a line opens than it closes. No JSON string spans two lines."""
     outside_strings = F.regexp_replace(line, STRING_LITERAL, "")
@@ -203,16 +199,41 @@ def _brackets_opened(line: Column) -> Column:
     return opening - F.regexp_count(outside_strings, F.lit(r"[}\]]"))
 
 
-def _join_spans(lines: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """Join lines with the spans, from ``start`` up to ``stop``, in which they lie."""
-    cells = spans.select(
-        F.col("path").alias("span_path"),
-        "start",
-        "stop",
-        F.explode(F.expr(f"sequence(start div {_CELL}, (stop - 1) div {_CELL})")).alias("cell"),
+def _repairs(odd: DataFrame, lines: DataFrame) -> DataFrame:
+    """The runs of lines that are valid once joined.
+
+    A run consists of odd lines, except for the rare nested object on a line of its own, which is
+    fetched from the input. Two objects in a row can't be part of any JSON value.
+    """
+    awaited = odd.where("awaits_object").select("path", (F.col("position") + 1).alias("position"))
+    nested = lines.join(broadcast_if_few(awaited), ["path", "position"], "left_semi")
+    candidates = odd.where(F.isnotnull("closes")).select(
+        "path", F.col("position").alias("start"), (F.col("closes") + 1).alias("stop")
     )
-    inside = F.expr(
-        f"path = span_path AND position div {_CELL} = cell"
-        " AND position >= start AND position < stop"
+    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))
+    return (
+        union_all([odd, nested.withColumn("is_object", F.lit(True))])
+        .join(_cells(candidates), _in_cell())
+        .groupBy("path", "start", "stop")
+        .agg(
+            F.count("*").alias("lines_found"),
+            F.max("line_no").alias("last_line"),
+            F.bool_or("is_object").alias("covers_objects"),
+            F.array_join(in_order["line"], "\n").alias("text"),
+        )
+        .where(F.col("lines_found") == F.col("stop") - F.col("start"))
+        .where(is_valid_json(F.col("text")))
+    )
+
+
+def _cells(spans: DataFrame) -> DataFrame:
+    """Each span, from ``start`` up to ``stop``, once for every cell that it touches."""
+    cell = F.expr(f"explode(sequence(start div {_CELL}, (stop - 1) div {_CELL}))")
+    return spans.select(F.col("path").alias("file"), "start", "stop", cell.alias("cell"))
+
+
+def _in_cell() -> Column:
+    """The condition that joins a line with the cells of the spans in which it lies."""
+    return F.expr(
+        f"path = file AND position div {_CELL} = cell AND position >= start AND position < stop"
     )
-    return lines.join(cells, inside, how)

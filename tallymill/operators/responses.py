@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions import paths
-from tallymill.functions.json_values import computed_once, is_valid_json, typed_value, with_object
+from tallymill.functions.json_values import (
+    computed_once,
+    is_valid_json,
+    strip_line,
+    typed_value,
+    with_object,
+)
 from tallymill.functions.markup import decode_entities, is_app_page
 from tallymill.functions.text import ANY_SPACE, non_empty, or_empty, strip
 from tallymill.operators.details import FILE_KEY, decode_detail
@@ -33,9 +39,9 @@ def extract_documents(responses: DataFrame) -> DataFrame:
     """
     text, found_in, candidate = F.col("text"), F.col("found_in"), F.col("candidate")
     succeeded = F.col("status") == 200
-    located = responses.withColumn(
-        "text", strip(decode_entities(F.when(succeeded, or_empty(F.col("body")))))
-    ).withColumn(
+    body = F.when(succeeded, or_empty(F.col("body")))
+    decoded = responses.withColumn("decoded", decode_entities(body))
+    located = decoded.withColumn("text", strip_line(F.col("decoded"))).withColumn(
         "found_in",
         F.when(~succeeded, "http_error")
         .when(text.startswith("{") | text.startswith("["), "direct")

@@ -71,13 +71,17 @@ def total_line(*prefix: str) -> Column:
     return F.concat_ws("\t", *prefix, *TOTAL_KEY, "votos")
 
 
-def parse_pairs(lines: DataFrame) -> DataFrame:
-    """The votes in key-value text. Lines without a bar in the key or an integer are skipped."""
+def pair_totals(lines: DataFrame) -> DataFrame:
+    """The totals of key-value text. Lines without a bar in the key or an integer are skipped."""
     line, key = F.col("line"), F.col("key")
-    split = lines.select(strip(line).alias("line")).select(
-        before_first(line, "\t").alias("key"), as_integer(after_first(line, "\t")).alias("votos")
+    # Keys are taken apart only once they are summed up.
+    sums = (
+        lines.select(strip(line).alias("line"))
+        .select(before_first(line, "\t").alias("key"), after_first(line, "\t").alias("value"))
+        .groupBy(key)
+        .agg(F.sum(as_integer(F.col("value"))).alias("votos"))
     )
-    return split.select(
+    return sums.select(
         before_first(key, "|").alias("departamento"),
         after_first(key, "|").alias("partido"),
         "votos",

@@ -11,11 +11,10 @@ from tallymill.operators.cleaning import cleaning_counts, damage_causes, read_re
 from tallymill.operators.records import BLANK, BLOCK_LIMIT, LineFiles, is_lost
 from tallymill.operators.vote_files import with_integers
 from tallymill.session import run_together
-from tallymill.sources.outputs import Output
+from tallymill.sources.outputs import QUARANTINE, Output
 from tallymill.sources.tables import read_table
 
 CLEAN = "clean"
-QUARANTINE = "quarantine"
 COUNTS = "counts"
 
 # The members without which a vote line can't be attributed.

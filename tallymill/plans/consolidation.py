@@ -13,7 +13,8 @@ from tallymill.operators.ordering import first_per_key
 from tallymill.operators.records import LineFiles
 from tallymill.operators.vote_files import with_integers
 from tallymill.session import run_together
-from tallymill.sources.outputs import VERSION, Output
+from tallymill.sources.filesystem import Location
+from tallymill.sources.outputs import VERSION, Output, Version
 from tallymill.sources.schemas import BIGINT, TEXT, struct
 from tallymill.sources.tables import read_table
 
@@ -69,12 +70,12 @@ class ConsolidatedVotes:
         if len(versions) > 1:
             in_use = current.agg(F.collect_set(VERSION)).first()[0]
             versions = [version for version in versions if version.name in in_use]
-        stored = self.output.read(RECORDS, _STORED, versions, "text")
-        return stored.join(current, ["worker", VERSION]).select("worker_id", "record")
+        stored = self._stored(versions).join(current, ["worker", VERSION])
+        return stored.select("worker_id", "record")
 
     def last_upload(self) -> DataFrame:
         """Every ``record`` of the most recent upload, whoever else uploaded before."""
-        return self.output.latest(RECORDS, _STORED, "text").select("record")
+        return self._stored(self.output.versions()[-1:]).select("record")
 
     def report(self, workers: DataFrame) -> DataFrame:
         """For each of the workers, whether it has uploaded anything, and what is stored for it."""
@@ -88,6 +89,15 @@ class ConsolidatedVotes:
             .agg(status.alias("status"), *_sums("files", "lines_read", "records", "votos"))
         )
 
+    def _stored(self, versions: list[Version]) -> DataFrame:
+        """The lines of these uploads. Spark can't read a text table without any partition."""
+
+        def has_records(version: Version) -> bool:
+            names = Location(self.output.spark, version.path(RECORDS)).names()
+            return any(name.startswith("worker=") for name in names)
+
+        return self.output.read(RECORDS, _STORED, list(filter(has_records, versions)), "text")
+
 
 def _sums(*names: str) -> list[Column]:
     return [or_zero(F.sum(name)).alias(name) for name in names]

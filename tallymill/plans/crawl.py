@@ -13,8 +13,8 @@ from tallymill.operators import geography, listing, progress, responses
 from tallymill.operators.details import FILE_KEY
 from tallymill.operators.joins import repeat_for_each
 from tallymill.plans.landed import Landed
-from tallymill.plans.responses import DOCUMENTS, QUARANTINE
-from tallymill.sources.outputs import Output
+from tallymill.plans.responses import DOCUMENTS
+from tallymill.sources.outputs import QUARANTINE, Output
 from tallymill.sources.schemas import BIGINT, INT, TEXT, struct
 from tallymill.sources.scratch import materialize
 from tallymill.sources.service import RecordedService, Service

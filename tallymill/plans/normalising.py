@@ -12,7 +12,7 @@ from tallymill.plans.progress import read_feeds_and_pages
 from tallymill.session import run_together
 from tallymill.sources.files import read_documents, read_numbered_lines
 from tallymill.sources.filesystem import Location
-from tallymill.sources.outputs import Output
+from tallymill.sources.outputs import QUARANTINE, Output
 from tallymill.sources.scratch import materialize
 from tallymill.sources.sizing import spread
 from tallymill.sources.tables import read_table
@@ -20,7 +20,6 @@ from tallymill.sources.tables import read_table
 DOCUMENTS = "json"
 LINES = "jsonl"
 FAILURES = "failed_files"
-QUARANTINE = "quarantine"
 
 FOLDER_COUNTS = ("json_files", "jsonl_files", "failed_files", "jsonl_records")
 

@@ -12,6 +12,7 @@ from tallymill.plans.landed import Landed
 from tallymill.session import run_together
 from tallymill.sources.outputs import Output
 from tallymill.sources.scratch import materialize
+from tallymill.sources.sizing import spread
 from tallymill.sources.tables import read_table
 
 LISTS = "consolidated_lists"
@@ -22,7 +23,7 @@ WORK_LIST = "work_list"
 def read_feeds_and_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed geography feeds and listing pages together, each with its ``source`` table."""
     tables = (
-        read_table(spark, data_dir, name).withColumn("source", F.lit(name))
+        spread(read_table(spark, data_dir, name)).withColumn("source", F.lit(name))
         for name in ("geo_files", "listing_pages")
     )
     return union_all(tables).select("source", "id_eleccion", "worker_id", "path", "body")

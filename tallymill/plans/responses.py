@@ -7,14 +7,13 @@ from tallymill.functions.paths import landing_path
 from tallymill.functions.text import or_zero
 from tallymill.operators import details, responses
 from tallymill.operators.details import FILE_KEY
-from tallymill.sources.outputs import Output
+from tallymill.sources.outputs import QUARANTINE, Output
 from tallymill.sources.schemas import TABLES
 from tallymill.sources.scratch import materialize
 from tallymill.sources.sizing import spread
 from tallymill.sources.tables import read_table
 
 DOCUMENTS = "documents"
-QUARANTINE = "quarantine"
 DETAILS = "details"
 
 

@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from tallymill.operators import events, shopping
 from tallymill.operators.events import RECORD_KEY
 from tallymill.operators.graphs import page_rank
-from tallymill.sources.outputs import Output
+from tallymill.sources.outputs import QUARANTINE, Output
 from tallymill.sources.scratch import materialize, run_folder
 from tallymill.sources.sizing import spread
 from tallymill.sources.tables import read_table
 from tallymill.sources.topics import append_records, read_topic_folder
 
-QUARANTINE = "quarantine"
-
 TOP_PRODUCTS = 5
 RANK_ITERATIONS = 20
 

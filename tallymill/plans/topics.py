@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from tallymill.operators import topics
 from tallymill.operators.joins import union_all
 from tallymill.session import run_together
-from tallymill.sources.outputs import Output
+from tallymill.sources.outputs import QUARANTINE, Output
 from tallymill.sources.schemas import BIGINT, TEXT, struct
 from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import read_table
 from tallymill.sources.topics import append_records, read_topic_folder
 
-QUARANTINE = "quarantine"
-
 TOPIC_PARTITIONS = 3
 HEAD_RECORDS = 6
 

@@ -17,7 +17,7 @@ from tallymill.plans.consolidation import ConsolidatedVotes, vote_file_lines
 from tallymill.plans.landed import Landed
 from tallymill.session import run_together
 from tallymill.sources.files import read_numbered_lines
-from tallymill.sources.outputs import Output
+from tallymill.sources.outputs import QUARANTINE, Output
 from tallymill.sources.scratch import materialize
 from tallymill.sources.sizing import spread
 from tallymill.sources.tables import read_table
@@ -25,7 +25,6 @@ from tallymill.sources.tables import read_table
 TOTALS = "totals"
 PAIRS = "pairs"
 COMPACT = "votes"
-QUARANTINE = "quarantine"
 
 
 @dataclass(frozen=True)
@@ -75,7 +74,7 @@ def map_pairs(lines: DataFrame, output: Output) -> DataFrame:
 
 def reduce_pairs(lines: DataFrame, output: Output) -> DataFrame:
     """Total key-value text, sorted or not, and publish the totals as tab-separated text."""
-    totals = materialize(vote_files.vote_totals(vote_files.parse_pairs(lines)), "totals")
+    totals = materialize(vote_files.pair_totals(lines), "totals")
     _publish_totals(totals, output)
     return totals.withColumn("line", vote_files.total_line())
 

@@ -16,6 +16,7 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Jobs of many stages, and streams, would otherwise compile the same code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column triples the time to build a plan.

@@ -24,6 +24,9 @@ from tallymill.sources.tables import empty_table
 
 VERSION = "version"
 
+# The table in which a job sets aside the input that it can't use.
+QUARANTINE = "quarantine"
+
 Tables = dict[str, DataFrame]
 
 

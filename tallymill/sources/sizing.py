@@ -1,4 +1,4 @@
-"""Choices that depend on how large an input is on disk."""
+"""Choices that depend on how large an input is."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ _SMALLEST_SPLIT = 4 << 20
 _NOT_WORTH_SPREADING = 512 << 10
 # Files of this size hold some tens of megabytes of text at the most.
 _SAFE_TO_BROADCAST = 2 << 20
+# So do this many keys.
+_FEW_KEYS = 500_000
 
 
 def _input_bytes(rows: DataFrame) -> int:
@@ -37,3 +39,14 @@ def broadcast_if_small(rows: DataFrame, source: DataFrame) -> DataFrame:
     splits skewed partitions if it has to shuffle.
     """
     return F.broadcast(rows) if _input_bytes(source) <= _SAFE_TO_BROADCAST else rows
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count narrow rows that are cheap to compute, and mark them for broadcast if they are few.
+
+    If there are none, the optimizer drops the join altogether.
+    """
+    count = keys.count()
+    if count == 0:
+        return keys.limit(0)
+    return F.broadcast(keys) if count <= _FEW_KEYS else keys

@@ -8,7 +8,7 @@ from tallymill.operators import events
 from tallymill.operators.events import CART, PURCHASE, VIEW, is_event
 from tallymill.operators.joins import join_null_safe
 from tallymill.session import run_together
-from tallymill.sources.outputs import Output, Version
+from tallymill.sources.outputs import QUARANTINE, Output, Version
 from tallymill.sources.schemas import BIGINT, TEXT, struct
 from tallymill.sources.scratch import cached
 from tallymill.streaming.keyed import KeyedTable
@@ -23,7 +23,6 @@ TYPE_TOTALS = "CONTEO_EVENTOS"
 VIEW_TOTALS = "PRODUCTO_ACTIVO"
 
 LINES = "lines"
-QUARANTINE = "quarantine"
 COUNTERS = KeyedTable(
     "counters", ["sink", "subject"], struct(sink=TEXT, subject=TEXT, total=BIGINT)
 )

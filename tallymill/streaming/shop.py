@@ -3,20 +3,27 @@
 None of them uses a watermark: an event counts however late it comes, so no state may expire.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.clock import minutes, period_start
+from tallymill.functions.clock import minutes, moment, period_start
 from tallymill.operators import events
-from tallymill.operators.events import CART, EVENT_COLUMNS, PURCHASE, VIEW, is_event
+from tallymill.operators.events import CART, EVENT_COLUMNS, PURCHASE, RECORD_KEY, VIEW, is_event
 from tallymill.sources.outputs import Output
-from tallymill.sources.tables import stream_log_table
+from tallymill.sources.scratch import run_folder
+from tallymill.sources.sizing import spread
+from tallymill.sources.tables import read_table, stream_log_table
+from tallymill.sources.topics import stream_topics
 from tallymill.streaming.keyed import KeyedTable
 from tallymill.streaming.runner import append_stream, publish_batches
 
 EVENTS = "events"
 TOTALS = "totals"
 
+FIRST_RUN_ENDS = datetime(2025, 10, 6)
+
 # An event is late if it arrives more than this long after the end of its hour.
 LATE_AFTER_MINUTES = 60
 
@@ -108,6 +115,22 @@ def stream_event_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(read_log_stream(spark, data_dir), Output.temporary(spark, "enriched"))
 
 
+def stream_event_counts(
+    spark: SparkSession, data_dir: str, first_run_ends: datetime = FIRST_RUN_ENDS
+) -> DataFrame:
+    """Replay the topic with a stop at some time, and give each type's count then and at the end."""
+    log = spread(read_table(spark, data_dir, "shop_event_log"), *RECORD_KEY)
+    topic, output = run_folder(spark, "replayed-topic"), Output.temporary(spark, "event-counts")
+
+    def count_after(records: DataFrame) -> DataFrame:
+        records.write.mode("append").parquet(topic)
+        return count_by_type(stream_topics(spark, topic), output)
+
+    early = F.col("appended_at") < moment(first_run_ends)
+    at_stop = count_after(log.where(early)).withColumnRenamed("total", "total_at_stop")
+    return at_stop.join(count_after(log.where(~early)), "event", "right").fillna(0)
+
+
 def stream_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, keeping each product's views up to date."""
     return count_views(read_log_stream(spark, data_dir), Output.temporary(spark, "views"))

@@ -16,15 +16,13 @@ from tallymill.operators.joins import join_null_safe
 from tallymill.operators.listing import newest_copies
 from tallymill.operators.vote_files import TOTAL_KEY
 from tallymill.session import run_together
-from tallymill.sources.outputs import Output, Version
+from tallymill.sources.outputs import QUARANTINE, Output, Version
 from tallymill.sources.schemas import BIGINT, TEXT, TIME, struct
 from tallymill.sources.scratch import cached
 from tallymill.sources.tables import stream_log_table, stream_table
 from tallymill.streaming.keyed import KeyedTable
 from tallymill.streaming.runner import publish_batches
 
-QUARANTINE = "quarantine"
-
 # Reports compare by their fields in this order, so the greatest is the last.
 _REPORT = struct(appended_at=TIME, partition_no=BIGINT, offset_no=BIGINT, votos=BIGINT)
 LAST_REPORTS = KeyedTable(

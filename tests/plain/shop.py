@@ -3,7 +3,7 @@
 import json
 import re
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import cache
 from itertools import pairwise
 
@@ -195,6 +195,12 @@ def counts_by_type(folder):
     return [dict(event=event, total=total) for event, total in totals.items()]
 
 
+def stream_event_counts(folder):
+    stop = datetime(2025, 10, 6)
+    early = Counter(row["event"] for row in events(folder) if row["appended_at"] < stop)
+    return [row | {"total_at_stop": early[row["event"]]} for row in counts_by_type(folder)]
+
+
 def stream_hourly_activity(folder):
     hourly = (
         row | {"hour_start": row["event_time"].replace(minute=0, second=0, microsecond=0)}

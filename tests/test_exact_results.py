@@ -124,6 +124,7 @@ JOBS = {
         shop.product_navigation_rank,
         shop_streams.stream_event_filter,
         shop_streams.stream_event_enrich,
+        shop_streams.stream_event_counts,
         shop_streams.stream_product_views,
         shop_streams.stream_hourly_activity,
         shop_streams.stream_event_dedup,

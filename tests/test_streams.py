@@ -11,6 +11,7 @@ from tallymill.cli import main
 from tallymill.plans import shop as shop_jobs
 from tallymill.plans import topics as topic_jobs
 from tallymill.sources.filesystem import Location
+from tallymill.sources.outputs import QUARANTINE
 from tallymill.sources.schemas import TABLES
 from tallymill.sources.tables import read_table, stream_parquet, stream_table
 from tallymill.streaming import carts, consumers, fan_out, keyed, shop, tallies
@@ -117,7 +118,7 @@ def test_the_event_job_keeps_five_outputs_and_a_quarantine(awkward_dir, output):
     main(["shop-events", f"{awkward_dir}/shop_event_log.parquet", "--topic=shop", output.folder])
     assert len(list(Path(output.versions()[0].path(fan_out.LINES)).glob("sink=*"))) == 5
     rejected = (row for row in plain_shop.event_quarantine(awkward_dir) if row["topic"] == "shop")
-    assert_same_rows(rows_of(output.appended(fan_out.QUARANTINE)), rejected)
+    assert_same_rows(rows_of(output.appended(QUARANTINE)), rejected)
 
 
 def test_strict_jobs_stop_at_a_bad_message(spark, awkward_dir, output):
@@ -138,7 +139,7 @@ def test_the_producer_continues_its_offsets_and_repeats_no_line(spark, data_dir,
     keyed_lines = [(row["line_id"], *row["line"].split(":", 1)) for row in lines if row["line"]]
     keyed_lines = [line for line in keyed_lines if len(line) == 3]
     assert [(row["line_id"], row["msg_key"], row["msg_value"]) for row in records] == keyed_lines
-    assert output.latest(topic_jobs.QUARANTINE).count() == len(lines) - len(records)
+    assert output.latest(QUARANTINE).count() == len(lines) - len(records)
     for counter, key in (("offset_no", "partition_no"), ("key_seq", "msg_key")):
         for own in grouped(records, "topic", key).values():
             assert [row[counter] for row in own] == list(range(len(own)))

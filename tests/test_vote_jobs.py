@@ -11,7 +11,7 @@ from tallymill.cli import main
 from tallymill.plans import cleaning, normalising, vote_totals
 from tallymill.plans.consolidation import ConsolidatedVotes
 from tallymill.sources.files import list_workers
-from tallymill.sources.outputs import Output
+from tallymill.sources.outputs import QUARANTINE, Output
 from tallymill.sources.tables import read_table
 from tests.comparing import lines_in, tuples_of
 
@@ -77,7 +77,7 @@ def test_cleaning_a_file(folder_of, output, options, kept, counts):
     assert not any("\\u" in line for line in lines)
     names = ("total", "kept", "dropped_parse", "dropped_missing")
     assert tuples_of(output.latest(cleaning.COUNTS), *names) == [counts]
-    losses = tuples_of(output.latest(cleaning.QUARANTINE), "path", "first_line", "lost_text")
+    losses = tuples_of(output.latest(QUARANTINE), "path", "first_line", "lost_text")
     assert losses == [("votes.jsonl", 6, "{broken")]
 
 
@@ -126,6 +126,11 @@ def test_the_vote_flow_can_be_run_again(folder_of, output):
         assert published(output.child("count"), vote_totals.TOTALS) == TOTALS
 
 
+def test_the_vote_flow_copes_with_files_that_hold_no_record(folder_of, output):
+    main(["vote-flow", folder_of({vote_file("w1"): "{cut"}), output.folder])
+    assert published(output.child("count"), vote_totals.TOTALS) == []
+
+
 def test_the_election_flow_can_be_run_again(awkward_dir, output):
     def run():
         main(["election-flow", "--tables", awkward_dir, output.folder])
@@ -138,7 +143,7 @@ def test_the_election_flow_can_be_run_again(awkward_dir, output):
 
 def test_compacting_leaves_personal_data_out(folder_of, output):
     main(["compact", folder_of({vote_file("w1"): VOTES}), output.folder])
-    votes, keyless = output.latest(vote_totals.COMPACT), output.latest(vote_totals.QUARANTINE)
+    votes, keyless = output.latest(vote_totals.COMPACT), output.latest(QUARANTINE)
     assert tuples_of(votes, "department", "votos", "copias") == [("SUR", 12, 2)]
     assert tuples_of(keyless, "first_line") == [(1,), (3,), (4,), (5,)]
     assert "ANA" not in repr(tuples_of(votes) + tuples_of(keyless))
