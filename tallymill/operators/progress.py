@@ -277,6 +277,8 @@ def wanted_feeds(geo_files: DataFrame, known_districts: DataFrame) -> DataFrame:
 def wanted_pages(index: DataFrame, elections: DataFrame, known_districts: DataFrame) -> DataFrame:
     """Per election, the ``path`` of each missing listing page of a district that has a code."""
     coded = known_districts.select("ubigeo_distrito").where(F.col("ubigeo_distrito") != "")
+    # The few bytes of the elections would end up in one task, but each grows thousandfold here.
+    elections = elections.repartition(elections.sparkSession.sparkContext.defaultParallelism)
     pages = missing_pages(
         index.join(coded, "ubigeo_distrito", "left_semi"), repeat_for_each(elections, coded)
     )

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # No stream's state ever expires, so it is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

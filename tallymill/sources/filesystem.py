@@ -7,7 +7,8 @@ class Location:
     """A path on the local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -30,7 +31,11 @@ class Location:
         """The sorted names in the folder; none if it is missing."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        # The names leave the JVM as one text; a call for each would slow down a long-lived stream.
+        hadoop = self._jvm.org.apache.hadoop
+        paths = hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
+        listed = hadoop.util.StringUtils.join("\n", self._jvm.java.util.Arrays.asList(paths))
+        return sorted(path.rpartition("/")[2] for path in listed.splitlines())
 
     def create_empty(self) -> None:
         """Create an empty file; fail if one exists."""

@@ -9,12 +9,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallymill.sources.filesystem import Location
 from tallymill.sources.outputs import Output, Version
 
 
+def _progress_folder(output: Output) -> str:
+    return f"{output.folder}/_progress"
+
+
 def _run(writer: DataStreamWriter, output: Output, every: str | None) -> None:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.trigger(**trigger).start(checkpointLocation=f"{output.folder}/_progress")
+    query = writer.trigger(**trigger).start(checkpointLocation=_progress_folder(output))
     try:
         query.awaitTermination()
     finally:
@@ -41,6 +46,8 @@ def publish_batches(
     Of an aggregation, a batch holds the rows that changed. Batch n becomes version n, so a batch
     that Spark repeats after a restart is recognised and not written again.
     """
+    if output.versions() and not Location(output.spark, _progress_folder(output)).exists():
+        raise ValueError(f"{output.folder} holds results, but no stream's progress to go on from")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id < output.next_number():

@@ -103,6 +103,13 @@ def test_a_crash_in_a_batch_neither_loses_nor_repeats_it(
     assert len(commits) == (4 if after_commit else 5)
 
 
+def test_a_stream_refuses_an_output_whose_progress_is_missing(spark, awkward_dir, output):
+    with output.publish() as version:
+        version.write(shop.TOTALS, spark.range(1))
+    with pytest.raises(ValueError, match="progress"):
+        shop.count_by_type(shop.read_log_stream(spark, awkward_dir), output)
+
+
 def test_groups_get_their_unread_records_once(spark, awkward_dir, in_instalments, output):
     commits = read_table(spark, awkward_dir, "group_commits")
     reached = in_instalments(lambda log, to: consumers.resume_groups(log, commits, to), "tally_log")
