@@ -6,6 +6,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import catalogue
@@ -284,7 +285,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, _ = _COMMANDS[args.command]
     try:
         summary = job(Output(SparkSession.getActiveSession() or build_session(), args.output), args)
-    except (ValueError, LookupError) as refusal:
+    except (ValueError, LookupError, AnalysisException) as refusal:
         parser.exit(2, f"{parser.prog}: {refusal}\n")
     if isinstance(summary, DataFrame):
         summary.show(_ROWS_SHOWN, truncate=80)

@@ -29,13 +29,13 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it is missing."""
-        if not self.exists():
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        if not entries:
             return []
-        # The names leave the JVM as one text; a call for each would slow down a long-lived stream.
-        hadoop = self._jvm.org.apache.hadoop
-        paths = hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
-        listed = hadoop.util.StringUtils.join("\n", self._jvm.java.util.Arrays.asList(paths))
-        return sorted(path.rpartition("/")[2] for path in listed.splitlines())
+        # The paths leave the JVM as one text; a call for each would slow down a long-lived stream.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        in_braces = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(f",{in_braces[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
     def create_empty(self) -> None:
         """Create an empty file; fail if one exists."""

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.sources import files, scratch, topics
+from tallymill.sources.filesystem import Location
 from tests.comparing import lines_in, tuples_of
 
 
@@ -60,6 +61,16 @@ def test_a_version_replaces_the_keys_in_its_scope_even_with_nothing(spark, outpu
     assert tuples_of(output.current("rows", "scope", ["id"])) == [(0, 1), (2, 0)]
 
 
+def test_listing_a_folder(spark, tmp_path):
+    folder = tmp_path / "a b,c"
+    assert Location(spark, str(folder)).names() == []
+    folder.mkdir()
+    assert Location(spark, str(folder)).names() == []
+    for name in ("z", "x,y", "{w}"):
+        (folder / name).touch()
+    assert Location(spark, str(folder)).names() == ["x,y", "z", "{w}"]
+
+
 def test_working_space_lies_in_the_shared_checkpoint_folder(spark):
     assert scratch.run_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
