@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallymill.sources.scratch import cached, materialize
 
 SEQUENCE = "sequence_no"
-SLICE_ROWS = 1 << 16
+SLICE_ROWS = 1 << 14
 
 _SLICE = "slice_no"
 

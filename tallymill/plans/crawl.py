@@ -1,7 +1,6 @@
 """The crawl: fetch every missing feed, page and detail, level by level."""
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,25 +56,29 @@ class Crawl:
             waves = self.output.versions()[earlier_waves:]
             return self.output.read(REQUESTS, _REQUEST, waves).select(*_REQUEST.names)
 
-        def exhaust(wanted: Callable[[Landed], DataFrame]) -> None:
-            while self._fetch(wanted(self.known()).join(asked(), list(FILE_KEY), "left_anti")):
-                pass
+        def fetch_new(wanted: DataFrame) -> bool:
+            return self._fetch(wanted.join(asked(), list(FILE_KEY), "left_anti"))
 
-        exhaust(lambda known: _wanted_feeds(known.geo_files, elections))
-        districts = _assigned_districts(self.known().geo_files, launches)
-        exhaust(lambda known: _wanted_pages(known, elections, districts))
+        geo_files = self.known().geo_files
+        while fetch_new(_wanted_feeds(geo_files, elections)):
+            geo_files = materialize(self.known().geo_files, "feeds")
+        districts = _assigned_districts(geo_files, launches)
+        while fetch_new(_wanted_pages(self.known(), elections, districts)):
+            pass
         self._fetch(_wanted_details(self.known(), elections, districts.where("descargar_detalle")))
         return asked()
 
     def _fetch(self, wanted: DataFrame) -> bool:
-        """Ask for the documents, and return whether any of them landed."""
+        """Ask for the documents, and return whether any landed that may name further ones."""
         wanted = materialize(wanted, "requests")
         waves = math.ceil(wanted.count() / self.requests_per_wave)
         wave_of = F.pmod(F.xxhash64(*FILE_KEY), F.lit(waves))
         landed = [self._fetch_wave(wanted.where(wave_of == wave)) for wave in range(waves)]
-        return any(landed)
+        path = F.col("path")
+        leads_on = ~(paths.POLLING_PLACES.holds(path) | paths.DETAILS.holds(path))
+        return any(not documents.where(leads_on).isEmpty() for documents in landed)
 
-    def _fetch_wave(self, wanted: DataFrame) -> bool:
+    def _fetch_wave(self, wanted: DataFrame) -> DataFrame:
         with self.output.publish() as version:
             answers = self.service.fetch(wanted).withColumns(
                 {
@@ -91,7 +94,7 @@ class Crawl:
                     QUARANTINE: responses.quarantine_records(extracted),
                 }
             )
-        return not stored[DOCUMENTS].isEmpty()
+        return stored[DOCUMENTS]
 
 
 def _wanted_feeds(geo_files: DataFrame, elections: DataFrame) -> DataFrame:

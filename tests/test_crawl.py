@@ -3,13 +3,14 @@
 import io
 import json
 import sys
+from functools import partial
 from urllib.error import HTTPError, URLError
 from urllib.response import addinfourl
 
 import pytest
 from pyspark import cloudpickle
 
-from tallymill.cli import main
+from tallymill import cli
 from tallymill.plans import crawl, ingest, progress
 from tallymill.plans.landed import Landed
 from tallymill.sources.service import HttpService
@@ -53,21 +54,23 @@ class FlakyOpener:
         return addinfourl(io.BytesIO(body), {"Content-Type": "application/json"}, url, 200)
 
 
-def run_crawl(spark, output, down=()):
-    service = HttpService(
-        "https://results.example/backend", 2, 0, new_opener=lambda: FlakyOpener(down)
-    )
-    job = crawl.Crawl(service, output)
-    return job.run(spark.range(10, 11).toDF("id_eleccion"), ingest.single_launch(spark, "01"))
+def run_crawl(output, monkeypatch, down=()):
+    """Crawls the first department from the command line, and gives the requests made."""
+    service = partial(HttpService, new_opener=lambda: FlakyOpener(down))
+    monkeypatch.setattr(cli, "HttpService", service)
+    earlier_waves = len(output.versions())
+    options = ["--ubigeos=01", "--elections=10", "--connections=2", "--pause=0"]
+    cli.main(["crawl", "https://results.example/backend", output.folder, *options])
+    return output.read(crawl.REQUESTS, versions=output.versions()[earlier_waves:])
 
 
-def test_a_crawl_walks_the_tree_and_a_second_fetches_only_what_failed(spark, output):
+def test_a_crawl_walks_the_tree_and_a_second_fetches_only_what_failed(output, monkeypatch):
     blocked = "raw/actas/listado/010101_pagina_1.json"
-    first = run_crawl(spark, output, down=[blocked])
+    first = run_crawl(output, monkeypatch, down=[blocked])
     assert tuples_of(first.where("outcome != 'direct'"), "path", "status") == [(blocked, 0)]
     assert first.count() == len(SITE) - 1
 
-    second = run_crawl(spark, output)
+    second = run_crawl(output, monkeypatch)
     assert tuples_of(second, "path") == [("raw/actas/detalle/2.json",), (blocked,)]
     unassigned = progress.plan_crawl(Landed.from_output(output), output.child("plan"))
     assert tuples_of(unassigned, "path") == [("raw/actas/listado/020101_pagina_0.json",)]
@@ -80,7 +83,7 @@ def test_ingesting_straight_from_a_workers_folder(tmp_path, output, prefix, opti
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_text(json.dumps({"data": data}, indent=2))
     source = ["--folders", str(tmp_path / "landed"), *options]
-    main(["ingest", *source, "--ubigeos=01", "--format=json", output.folder])
+    cli.main(["ingest", *source, "--ubigeos=01", "--format=json", output.folder])
 
     manifest = ingest.read_ingested(output, ingest.MANIFEST, "json")
     counters = ("id_eleccion", "locales", "actas_listado", "actas_detalle", "errores_detalle")
@@ -89,7 +92,8 @@ def test_ingesting_straight_from_a_workers_folder(tmp_path, output, prefix, opti
     assert tuples_of(votes, "nombre_departamento", "nvotos") == [("NORTE", "30")]
 
 
-def test_a_rehearsal_asks_once_for_what_is_missing(spark, sample_dir):
+def test_a_rehearsal_asks_once_for_what_is_missing(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(crawl, "Crawl", partial(crawl.Crawl, requests_per_wave=5000))
     made = rows_of(crawl.election_crawl_fetch(spark, sample_dir))
     asked = {(row["id_eleccion"], row["path"]) for row in made}
     assert len(asked) == len(made)
