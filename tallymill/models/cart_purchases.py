@@ -12,7 +12,7 @@ from tallymill.operators import shopping
 from tallymill.operators.events import CART, PURCHASE, RECORD_KEY, attributable, is_event
 from tallymill.operators.joins import join_salted
 from tallymill.operators.shopping import PURCHASE_WINDOW_MINUTES, SHOPPER_KEY
-from tallymill.plans.shop import event_parse
+from tallymill.plans.shop import read_events
 from tallymill.sources.outputs import Output
 from tallymill.sources.scratch import materialize
 
@@ -78,4 +78,5 @@ def cart_purchase_model(
     spark: SparkSession, data_dir: str, training_ends: datetime = TRAINING_ENDS
 ) -> DataFrame:
     """Learn which carts get bought, and score those added since the training data ends."""
-    return train(event_parse(spark, data_dir), training_ends, Output.temporary(spark, "cart-model"))
+    orders = read_events(spark, data_dir, CART, PURCHASE)
+    return train(orders, training_ends, Output.temporary(spark, "cart-model"))

@@ -1,5 +1,9 @@
 """Turning the records of a shop's topic into typed events. All of it works on streams too."""
 
+import re
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +19,9 @@ VIEW, CART, PURCHASE = "VIEW_PRODUCT", "ADD_CART", "PURCHASE"
 # The members of an event's JSON message.
 EVENT_MEMBERS = ("user", "event", "product", "category", "city", "price", "timestamp")
 
+# How the JSON escape of a capital letter or of the underscore begins.
+_ESCAPED_CAPITALS = (r"\u004", r"\u005")
+
 
 def is_event(*types: str) -> Column:
     """True for events of exactly one of these types."""
@@ -69,6 +76,13 @@ def parse_events(log: DataFrame, *also: str) -> DataFrame:
     return judged.where("accepted").select(*RECORD_KEY, *EVENT_COLUMNS, *also)
 
 
+def events_of_type(log: DataFrame, *types: str) -> DataFrame:
+    """The events of some types. Messages that can't spell any of them aren't even parsed."""
+    if all(re.fullmatch("[A-Z_]+", name) for name in types):
+        log = log.where(reduce(or_, map(F.col("msg_value").contains, [*types, *_ESCAPED_CAPITALS])))
+    return parse_events(log).where(is_event(*types))
+
+
 def rejected_messages(judged: DataFrame) -> DataFrame:
     """The judged records that are no events, as they were received."""
     return judged.where(F.isnotnull("reason")).select(

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.sources.scratch import cached, materialize
+from tallymill.sources.scratch import materialize
 
 SEQUENCE = "sequence_no"
 SLICE_ROWS = 1 << 14
@@ -43,12 +43,11 @@ def sequenced(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add a ``sequence_no`` that rises, with gaps, along the order.
 
     The numbers depend on sampled range boundaries, so they are stored: a retried task must not
-    number its rows differently.
+    number its rows differently. The sample also reads whatever follows the last shuffle an extra
+    time, so rows that come straight from costly parsing should be cached.
     """
-    # Sorting reads its input twice, first for the sample.
-    with cached(rows):
-        numbered = rows.orderBy(*order).withColumn(SEQUENCE, F.monotonically_increasing_id())
-        return materialize(numbered, "sequenced")
+    numbered = rows.orderBy(*order).withColumn(SEQUENCE, F.monotonically_increasing_id())
+    return materialize(numbered, "sequenced")
 
 
 def with_running(

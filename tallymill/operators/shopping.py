@@ -14,7 +14,7 @@ from tallymill.operators.ordering import (
     with_previous,
     with_running,
 )
-from tallymill.sources.scratch import materialize
+from tallymill.sources.scratch import cached, materialize
 
 SHOPPER_KEY = ("user_id", "product")
 EVENT_ORDER = ("event_time", *RECORD_KEY)
@@ -31,7 +31,8 @@ _PERCENTILE_ACCURACY = 10_000
 
 def running_counts(events: DataFrame) -> DataFrame:
     """Per event, how many of its type, and for views of its product, there have been so far."""
-    in_order = sequenced(events.select(*RECORD_KEY, "event", "product", "event_time"), *EVENT_ORDER)
+    with cached(events.select(*RECORD_KEY, "event", "product", "event_time")) as parsed:
+        in_order = sequenced(parsed, *EVENT_ORDER)
     by_type = with_running(in_order, ["event"], "event_total", F.lit(1))
     by_product = with_running(by_type, ["product"], "product_views", F.when(is_event(VIEW), 1))
     views = F.when(is_event(VIEW), F.col("product_views"))
@@ -199,7 +200,8 @@ def browsing_moves(events: DataFrame) -> DataFrame:
     Views that follow no other product within half an hour have a null source.
     """
     views = attributable(events).where(is_event(VIEW)).select(*SHOPPER_KEY, *EVENT_ORDER)
-    in_order = sequenced(views, "user_id", *EVENT_ORDER)
+    with cached(views):
+        in_order = sequenced(views, "user_id", *EVENT_ORDER)
     steps = with_previous(in_order, ["user_id"], "before", F.struct("product", "event_time"))
     moved = (F.col("before.product") != F.col("product")) & (
         F.col("event_time") - F.col("before.event_time") <= minutes(VISIT_GAP_MINUTES)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators import events, shopping
-from tallymill.operators.events import RECORD_KEY
+from tallymill.operators.events import PURCHASE, RECORD_KEY, VIEW
 from tallymill.operators.graphs import page_rank
 from tallymill.sources.outputs import QUARANTINE, Output
 from tallymill.sources.scratch import materialize, run_folder
@@ -21,6 +21,11 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "shop_event_log"), *RECORD_KEY)
 
 
+def read_events(spark: SparkSession, data_dir: str, *types: str) -> DataFrame:
+    """The events of some types."""
+    return events.events_of_type(read_log(spark, data_dir), *types)
+
+
 def quarantine_messages(log: DataFrame, output: Output, strict: bool = False) -> DataFrame:
     """Publish the messages that are no events, or with ``strict`` fail at the first."""
     rejected = events.rejected_messages(events.judge_messages(log, strict))
@@ -65,17 +70,17 @@ def top_products_by_city(
     spark: SparkSession, data_dir: str, places: int = TOP_PRODUCTS
 ) -> DataFrame:
     """The most viewed products in each city."""
-    return shopping.most_viewed_by_city(event_parse(spark, data_dir), places)
+    return shopping.most_viewed_by_city(read_events(spark, data_dir, VIEW), places)
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases, buyers and revenue by city, category and weekend, with every subtotal."""
-    return shopping.purchase_cube(event_parse(spark, data_dir))
+    return shopping.purchase_cube(read_events(spark, data_dir, PURCHASE))
 
 
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many different users viewed each product, per day and overall."""
-    return shopping.product_reach(event_parse(spark, data_dir))
+    return shopping.product_reach(read_events(spark, data_dir, VIEW))
 
 
 def approx_event_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +92,7 @@ def product_navigation_rank(
     spark: SparkSession, data_dir: str, iterations: int = RANK_ITERATIONS
 ) -> DataFrame:
     """Each product's PageRank in the graph of users' moves from one product to the next."""
-    moves = materialize(shopping.browsing_moves(event_parse(spark, data_dir)), "moves")
+    moves = materialize(shopping.browsing_moves(read_events(spark, data_dir, VIEW)), "moves")
     products = shopping.move_totals(moves)
     nodes = products.select(F.col("product").alias("node"))
     scores = page_rank(nodes, moves.where(F.isnotnull("source")), iterations)

@@ -9,7 +9,7 @@ _SMALLEST_SPLIT = 4 << 20
 _NOT_WORTH_SPREADING = 512 << 10
 # Files of this size hold some tens of megabytes of text at the most.
 _SAFE_TO_BROADCAST = 2 << 20
-# So do this many keys.
+# This many keys take some tens of megabytes of memory.
 _FEW_KEYS = 500_000
 
 

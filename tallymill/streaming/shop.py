@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.clock import minutes, moment, period_start
 from tallymill.operators import events
-from tallymill.operators.events import CART, EVENT_COLUMNS, PURCHASE, RECORD_KEY, VIEW, is_event
+from tallymill.operators.events import CART, EVENT_COLUMNS, PURCHASE, RECORD_KEY, VIEW
 from tallymill.sources.outputs import Output
 from tallymill.sources.scratch import run_folder
 from tallymill.sources.sizing import spread
@@ -43,8 +43,7 @@ def _keep_totals(
 
 def pass_on_orders(log: DataFrame, output: Output, every: str | None = None) -> DataFrame:
     """Append purchases and cart additions to a table."""
-    orders = events.parse_events(log).where(is_event(PURCHASE, CART))
-    return append_stream(orders, output, EVENTS, every)
+    return append_stream(events.events_of_type(log, PURCHASE, CART), output, EVENTS, every)
 
 
 def enrich(log: DataFrame, output: Output, every: str | None = None) -> DataFrame:
@@ -61,8 +60,7 @@ def count_by_type(log: DataFrame, output: Output, every: str | None = None) -> D
 def count_views(log: DataFrame, output: Output, every: str | None = None) -> DataFrame:
     """Keep a table with each product's number of views and the time of the latest."""
     totals = (
-        events.parse_events(log)
-        .where(is_event(VIEW))
+        events.events_of_type(log, VIEW)
         .groupBy("product")
         .agg(F.count("*").alias("views"), F.max("event_time").alias("last_viewed_at"))
     )

@@ -349,7 +349,10 @@ class Awkward(random.Random):
         event = {name: self.rarely(v, *JSON_ODDITIES, chance=0.04) for name, v in usual.items()}
         delay = timedelta(minutes=self.choice([0, 75, 120, -15]))
         delay += timedelta(microseconds=self.randrange(-1, 2))
-        return dict(appended_at=time + delay, msg_value=self.body(self.object(**event), 0.05))
+        text = self.body(self.object(**event), 0.05)
+        letter = self.choice("E_P")
+        escaped = text and text.replace(letter, f"\\u{ord(letter):04x}")
+        return dict(appended_at=time + delay, msg_value=self.rarely(text, escaped))
 
     def shop_event_log(self):
         messages = [self.shop_message() for _ in range(1500)]
