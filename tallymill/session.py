@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a small cached batch be written as a few files rather than one per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A row can be a whole document, and the default batch of those takes hundreds of megabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # No stream's state ever expires, so it is kept on disk rather than on the heap.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.operators import graphs, joins, jumps, ordering, records
 from tallymill.operators.cleaning import read_record
 from tallymill.operators.records import LineFiles
+from tallymill.sources import sizing
 from tallymill.sources.schemas import TABLES
 from tests.awkward import Awkward
 from tests.comparing import assert_same_rows, rows_of, tuples_of
@@ -39,20 +40,34 @@ def test_running_values_carry_over_many_slices(spark, monkeypatch):
     assert tuples_of(frame, "place", "sum", "max", "before") == sorted(expected, key=repr)
 
 
-@pytest.mark.parametrize("limit", [1, 3, 12])
-def test_a_long_file_is_read_in_stretches_as_if_from_the_top(spark, monkeypatch, limit):
+def loose_tokens(seed, count):
+    """Made-up lines of one or two JSON tokens, which only now and then add up to a value."""
+    tokens = ["[", "[", "]", "]", "[1,", ",", "1", "{}", "{}", '{"a":', "}", "] [", '"]"', '"', ""]
+    return random.Random(seed).choices(tokens, k=count)
+
+
+@pytest.mark.parametrize(("limit", "broadcast_limit"), [(1, 10**6), (3, 10**6), (12, 0)])
+def test_a_long_file_is_read_in_stretches_as_if_from_the_top(
+    spark, monkeypatch, limit, broadcast_limit
+):
+    monkeypatch.setattr(sizing, "_FEW_KEYS", broadcast_limit)
     for module in (jumps, records):
         monkeypatch.setattr(module, "FAN_IN", 6)
+    texts = {
+        "rough": Awkward(limit).file_lines(700, 0.3),
+        "smooth": Awkward(limit).file_lines(700, 0.01),
+        "loose": loose_tokens(limit, 5000),
+    }
     lines = [
         dict(path=path, line_no=number, worker_id="w", line=line)
-        for path, broken in (("rough", 0.3), ("smooth", 0.01))
-        for number, line in enumerate(Awkward(limit).file_lines(700, broken), 1)
+        for path in texts
+        for number, line in enumerate(texts[path], 1)
     ]
     files = LineFiles(spark.createDataFrame(lines, TABLES["vote_lines"]), read_record, limit)
     for resync, pieces in enumerate([files.read_dropping_blocks(), files.read_resyncing()]):
         expected = [
             {name: piece[name] for name in piece if name != "value"}
-            for path in ("rough", "smooth")
+            for path in texts
             for piece in read_file([row for row in lines if row["path"] == path], limit, resync)
         ]
         assert_same_rows(rows_of(pieces.select(*expected[0])), expected)
