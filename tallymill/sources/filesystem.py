@@ -46,9 +46,19 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self.absolute()} to {target.absolute()}")
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that is removed when the application ends."""
+
+class TemporaryFolder(Location):
+    """A folder that is created here and now, and goes when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.absolute())
+        self.path = path
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was put into it."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

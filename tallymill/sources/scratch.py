@@ -8,10 +8,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources.filesystem import Location
+from tallymill.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -23,14 +25,16 @@ def _shared_root(spark: SparkSession) -> str:
     return Path(tempfile.gettempdir()).as_uri()
 
 
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, f"{_shared_root(spark)}/tallymill-{label}-{uuid.uuid4().hex}")
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """Create a folder under ``spark.checkpoint.dir`` that lasts as long as the application.
 
     Only a local session may leave that setting out; it then uses the temporary directory.
     """
-    folder = f"{_shared_root(spark)}/tallymill-{label}-{uuid.uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
-    return folder
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -45,6 +49,53 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table)
 
 
+class Workspace:
+    """The intermediate tables of one job, which are removed when its ``with`` block ends.
+
+    Once a table is on shared storage, the shuffle files that led to it are released too. A job
+    of many steps then needs the disk of its largest step, not that of all of them.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self._label = label
+
+    def __enter__(self) -> "Workspace":
+        self._folder = _new_folder(self.spark, self._label)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def new_path(self) -> str:
+        """An unused path inside the workspace."""
+        return f"{self._folder.path}/{uuid.uuid4().hex}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once, as a table that lasts to the end of the block."""
+        return self._write(rows, self.new_path())
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once, as a table that lasts as long as the application."""
+        return self._write(rows, f"{run_folder(self.spark, self._label)}/rows")
+
+    def _write(self, rows: DataFrame, table: str) -> DataFrame:
+        with releasing_shuffles(self.spark):
+            rows.write.parquet(table, compression="zstd")
+        return self.spark.read.schema(rows.schema).parquet(table)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as it is done."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block; lost parts are computed again."""
