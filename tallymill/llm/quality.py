@@ -7,7 +7,7 @@ longer condemns a document that the rest speak for. All work on documents stays
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from math import exp, log
+from math import log, tanh
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from tallymill.llm.corpus import SPACE, document_texts
 from tallymill.sources.scratch import materialize
 
-GOOD, ABSTAIN, BAD = 1, 0, -1
+BAD, ABSTAIN, GOOD = _VOTES = -1, 0, 1
 
 _SYMBOLS = "[#*$%&|<>]"
 _EM_STEPS = 200
 _TOLERANCE = 1e-9
-# Each rule starts as if it had been right and wrong this often, which settles tiny corpora.
-_ASSUMED_RIGHT, _ASSUMED_WRONG = 8, 2
+# Each rule starts as if it had been right, silent and wrong this often on either kind of document.
+_ASSUMED = {1: 0.6, 0: 0.3, -1: 0.1}
 
 
 def default_rules() -> dict[str, Column]:
@@ -54,15 +54,32 @@ def default_rules() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and how often each rule is right when it votes."""
+    """The share of good documents, and each rule's chance of each vote on good and on bad ones.
 
-    prior: float
-    accuracies: Sequence[float]
+    A rule thus has two accuracies. Junk comes in many kinds and a rule knows only one, so its
+    objection tends to weigh far more than its approval.
+    """
 
-    def log_odds(self, votes: Sequence) -> Column | float:
-        """The log-odds that a document with these votes, numbers or columns, is good."""
-        weighed = (vote * _logit(right) for vote, right in zip(votes, self.accuracies, strict=True))
-        return _logit(self.prior) + sum(weighed)
+    prior: float
+    on_good: Sequence[Mapping[int, float]]
+    on_bad: Sequence[Mapping[int, float]]
+
+    def weight(self, rule: int, vote: int) -> float:
+        """What a vote adds to the log-odds that its document is good."""
+        return log(self.on_good[rule][vote] / self.on_bad[rule][vote])
+
+    def p_good(self, votes: Sequence[int]) -> float:
+        """The posterior probability that a document with these votes is good."""
+        weights = (self.weight(rule, vote) for rule, vote in enumerate(votes))
+        return (1 + tanh((_logit(self.prior) + sum(weights)) / 2)) / 2
+
+    def p_good_column(self, votes: Sequence[Column]) -> Column:
+        """The same for columns of votes."""
+        weights = (
+            F.lit([self.weight(rule, one) for one in _VOTES])[vote - BAD]
+            for rule, vote in enumerate(votes)
+        )
+        return (1 + F.tanh((_logit(self.prior) + sum(weights)) / 2)) / 2
 
 
 def judge_quality(
@@ -80,31 +97,37 @@ def judge_quality(
     voted = signals.withColumn("votes", F.struct(*(rules[name].alias(name) for name in rules)))
     patterns = {tuple(votes): count for votes, count in voted.groupBy("votes").count().collect()}
     model = fit_label_model(patterns, len(rules))
-    p_good = 1 / (1 + F.exp(-model.log_odds([F.col("votes")[name] for name in rules])))
+    p_good = model.p_good_column([F.col("votes")[name] for name in rules])
     return voted.withColumns({"p_good": p_good, "good": (p_good >= threshold) & (voted.n_words > 0)})
 
 
 def fit_label_model(patterns: Mapping[tuple[int, ...], int], rules: int) -> LabelModel:
-    """Estimate the model from the number of documents with each combination of votes."""
-    assumed = _ASSUMED_RIGHT + _ASSUMED_WRONG
-    model = LabelModel(0.5, [_ASSUMED_RIGHT / assumed] * rules)
+    """Estimate the model from the number of documents with each combination of votes.
+
+    Expectation-maximisation sets out from the verdicts of the filter that every rule must pass.
+    """
+    beliefs = {votes: float(BAD not in votes) for votes in sorted(patterns)}
     for _ in range(_EM_STEPS):
-        good, right, cast = 1.0, [float(_ASSUMED_RIGHT)] * rules, [float(assumed)] * rules
-        for votes, count in sorted(patterns.items()):
-            p_good = 1 / (1 + exp(-model.log_odds(votes)))
-            good += count * p_good
-            for rule, vote in enumerate(votes):
-                if vote != ABSTAIN:
-                    cast[rule] += count
-                    right[rule] += count * (p_good if vote == GOOD else 1 - p_good)
-        accuracies = [hits / total for hits, total in zip(right, cast, strict=True)]
-        change = max(abs(new - old) for new, old in zip(accuracies, model.accuracies, strict=True))
-        model = LabelModel(good / (sum(patterns.values()) + 2), accuracies)
-        if change < _TOLERANCE:
+        good = {votes: patterns[votes] * belief for votes, belief in beliefs.items()}
+        bad = {votes: patterns[votes] - count for votes, count in good.items()}
+        model = LabelModel(
+            (sum(good.values()) + 1) / (sum(patterns.values()) + 2),
+            [_vote_chances(good, rule, GOOD) for rule in range(rules)],
+            [_vote_chances(bad, rule, BAD) for rule in range(rules)],
+        )
+        before, beliefs = beliefs, {votes: model.p_good(votes) for votes in beliefs}
+        if all(abs(beliefs[votes] - before[votes]) < _TOLERANCE for votes in beliefs):
             break
     return model
 
 
+def _vote_chances(counts: Mapping[tuple, float], rule: int, truth: int) -> dict[int, float]:
+    cast = {vote: _ASSUMED[vote * truth] for vote in _VOTES}
+    for votes, count in counts.items():
+        cast[votes[rule]] += count
+    return {vote: count / sum(cast.values()) for vote, count in cast.items()}
+
+
 def _logit(probability: float) -> float:
     return log(probability / (1 - probability))
 
