@@ -17,26 +17,29 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import arrays
 from tallymill.llm.corpus import document_texts, one_per_id, readable
-from tallymill.llm.words import bare_words
+from tallymill.llm.words import bare_words, hash_spans
 from tallymill.sources.scratch import Workspace
 from tallymill.sources.sizing import broadcast_if_few
 
 THRESHOLD = 0.5
 
-# A word's count is divided by the root of the text's length, in units of this many words, plus 1.
+# A longer word also counts as its stem of this many bytes, which its other forms share.
+_STEM_BYTES = 6
+# A term's count is divided by the root of 1 plus the text's length in units of this many words.
 _USUAL_WORDS = 100
-# A word becomes a feature if its excess in toxic texts has this likelihood-ratio statistic.
-_MIN_EVIDENCE = 8.0
-_PENALTY = 1.0
-_STEPS = 400
-_STEP_SIZE = 0.2
+# A term becomes a feature if its excess in toxic texts has this likelihood-ratio statistic.
+_MIN_EVIDENCE = 6.0
+# A unit of weight must make up for this share of the loss on one toxic example.
+_PENALTY = 0.05
+_STEPS = 300
+_STEP_SIZE = 0.3
 
 _EXAMPLES = {"doc_id": "long", "toxic": "boolean", "columns": "array<long>", "values": "array<double>"}
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model over the words whose sorted hashes are its ``features``."""
+    """A logistic model over the terms, words and their stems, whose sorted hashes are its ``features``."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -68,8 +71,8 @@ def train_toxicity(
 
     ``prior`` is the share of toxic documents in the corpus. The model is fitted on reproducible
     samples of at most ``max_toxic`` and ``max_unlabelled`` documents, and on the ``max_features``
-    words that are most clearly commoner in the former. Only those words' counts are collected.
-    Without toxic examples, or telling words, every text scores the prior. Null, repeated and
+    terms that are most clearly commoner in the former. Only those terms' counts are collected.
+    Without toxic examples, or telling terms, every text scores the prior. Null, repeated and
     unknown ids among the ``toxic_ids`` change nothing.
     """
     if not 0 <= prior <= 1:
@@ -81,7 +84,7 @@ def train_toxicity(
     )
     with Workspace(docs.sparkSession, "toxicity") as work:
         sample = work.store(texts.join(broadcast_if_few(work.store(chosen)), "doc_id"))
-        features = _telling_words(sample, max_features)
+        features = _telling_terms(sample, max_features)
 
         def counts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in arrays.text_blocks(batches, arrays.SMALL_BLOCK):
@@ -119,35 +122,44 @@ def _sample(ids: DataFrame, size: int, toxic: bool) -> DataFrame:
     return marked.orderBy(F.xxhash64("doc_id", "toxic"), "doc_id").limit(size)
 
 
-def _telling_words(sample: DataFrame, limit: int) -> np.ndarray:
-    """The words that most clearly occur in a greater share of toxic than of unlabelled texts."""
+def _telling_terms(sample: DataFrame, limit: int) -> np.ndarray:
+    """The terms that most clearly occur in a greater share of toxic than of unlabelled texts."""
     distinct = sample.select("toxic", "text").distinct()
     toxic, unlabelled = distinct.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not toxic:
         return np.zeros(0, np.uint64)
     holders = (
-        distinct.mapInArrow(_holders, "word long, seen long, background long")
-        .groupBy("word")
+        distinct.mapInArrow(_holders, "term long, seen long, background long")
+        .groupBy("term")
         .agg(F.sum("seen").alias("seen"), F.sum("background").alias("background"))
     )
     seen, expected = F.col("seen"), (F.col("background") + 1) * (toxic / (unlabelled + 1))
     evidence = 2 * (seen * F.log(seen / expected) - seen + expected)
     telling = holders.where((seen > expected) & (evidence >= _MIN_EVIDENCE))
-    words = telling.orderBy(evidence.desc(), "word").limit(limit).toArrow()["word"]
-    return np.sort(words.to_numpy().view(np.uint64))
+    terms = telling.orderBy(evidence.desc(), "term").limit(limit).toArrow()["term"]
+    return np.sort(terms.to_numpy().view(np.uint64))
+
+
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and the hash of every word and stem, and the number of words in each row."""
+    words = bare_words(texts)
+    rows, _ = arrays.expand(words.counts)
+    longer = np.flatnonzero(words.ends - words.starts > _STEM_BYTES)
+    stems = ~hash_spans(words.data, words.starts[longer], np.full(len(longer), _STEM_BYTES))
+    return np.append(rows, rows[longer]), np.append(words.hashes, stems), words.counts
 
 
 def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word of a block, the numbers of toxic and of unlabelled texts that hold it."""
+    """For each term of a block, the numbers of toxic and of unlabelled texts that hold it."""
     for block in arrays.text_blocks(batches, 8 * arrays.SMALL_BLOCK):
-        words = bare_words(block["text"])
-        hashes, codes = np.unique(words.hashes, return_inverse=True)
-        pairs = np.sort(arrays.expand(words.counts)[0] << 32 | codes)
+        rows, terms, _ = _terms(block["text"])
+        hashes, codes = np.unique(terms, return_inverse=True)
+        pairs = np.sort(rows << 32 | codes)
         pairs = pairs[arrays.run_starts(pairs)]
         codes, toxic = pairs & 0xFFFFFFFF, np.asarray(block["toxic"])[pairs >> 32]
         yield pa.record_batch(
             {
-                "word": hashes.view(np.int64),
+                "term": hashes.view(np.int64),
                 "seen": np.bincount(codes[toxic], minlength=len(hashes)),
                 "background": np.bincount(codes[~toxic], minlength=len(hashes)),
             }
@@ -168,11 +180,10 @@ class SparseRows(NamedTuple):
 
 
 def _feature_matrix(texts: pa.Array, features: np.ndarray) -> SparseRows:
-    words = bare_words(texts)
-    places, columns = arrays.find(words.hashes, features)
-    rows = np.searchsorted(words.bounds, places, "right") - 1
-    pairs, counts = np.unique(rows << 32 | columns, return_counts=True)
-    values = counts / np.sqrt(1 + words.counts[pairs >> 32] / _USUAL_WORDS)
+    rows, terms, lengths = _terms(texts)
+    places, columns = arrays.find(terms, features)
+    pairs, counts = np.unique(rows[places] << 32 | columns, return_counts=True)
+    values = counts / np.sqrt(1 + lengths[pairs >> 32] / _USUAL_WORDS)
     return SparseRows(pairs >> 32, pairs & 0xFFFFFFFF, values, len(texts))
 
 
@@ -183,7 +194,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 def fit_non_negative(
     matrix: SparseRows, is_toxic: np.ndarray, prior: float, width: int
 ) -> tuple[np.ndarray, float]:
-    """The weights and the bias that minimise the non-negative risk, with the logistic loss.
+    """The weights and the bias that minimise the non-negative risk, with the sigmoid loss.
 
     The rows that aren't marked toxic are unlabelled. Weights are penalised and can't be negative,
     so no padding with harmless words can outweigh an insult. The steps are those of Adam.
@@ -197,10 +208,9 @@ def fit_non_negative(
     penalty = _PENALTY * prior / is_toxic.sum()
     mean, square = np.zeros(width + 1), np.zeros(width + 1)
     for step in range(1, _STEPS + 1):
-        margins = matrix.times(parameters) + parameters[-1]
-        scores = _sigmoid(margins)
-        overfitted = as_clean @ np.logaddexp(0, margins) < 0
-        slopes = -as_clean * scores if overfitted else as_toxic * (scores - 1) + as_clean * scores
+        scores = _sigmoid(matrix.times(parameters) + parameters[-1])
+        overfitted = as_clean @ scores < 0
+        slopes = (-as_clean if overfitted else as_clean - as_toxic) * scores * (1 - scores)
         by_weight = np.bincount(matrix.columns, slopes[matrix.rows] * matrix.values, width)
         gradient = np.append(by_weight + penalty, slopes.sum())
         mean = 0.9 * mean + 0.1 * gradient
