@@ -155,7 +155,7 @@ def quality_signals(docs: DataFrame) -> DataFrame:
     words = F.col("words")
 
     def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+        return F.regexp_count(F.concat(F.lit(" "), text), F.lit(pattern))
 
     counts = {
         "n_words": F.size(words),
@@ -163,7 +163,7 @@ def quality_signals(docs: DataFrame) -> DataFrame:
         "n_non_letters": matches(rf"[^\p{{L}}\p{{M}}{SPACE}]"),
         "n_symbols": matches(_SYMBOLS),
         "n_distinct": F.size(F.array_distinct(words)),
-        "n_letterless": matches(rf"[^\p{{L}}{SPACE}](?<![^{SPACE}].)[^\p{{L}}{SPACE}]*+(?!\p{{L}})"),
+        "n_letterless": matches(rf"[{SPACE}][^\p{{L}}{SPACE}]++(?!\p{{L}})"),
         "n_sentences": matches(rf"[.!?](?![^{SPACE}])"),
         "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         "n_repeat_words": _repeat_words(words),
