@@ -14,6 +14,7 @@ from tallymill.llm.corpus import document_texts, one_per_id, readable
 from tallymill.llm.words import Words, bare_words, rabin_karp
 from tallymill.operators.joins import union_all
 from tallymill.sources.scratch import materialize
+from tallymill.sources.sizing import broadcast_if_few
 
 # Items with more text than this are split over several indexes, each some 100 MB in memory.
 INDEX_BYTES = 8 << 20
@@ -91,7 +92,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 def drop_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The documents, with all their columns, in which ``find_leaks`` finds nothing."""
     leaked = materialize(find_leaks(docs, items, rules).select("doc_id"), "leaks")
-    return one_per_id(docs).join(leaked, "doc_id", "anti")
+    return one_per_id(docs).join(broadcast_if_few(leaked), "doc_id", "anti")
 
 
 class _LeakFinder:
