@@ -5,7 +5,9 @@ on Arrow batches.
 """
 
 import json
+import sys
 from json.encoder import encode_basestring
+from json.scanner import py_make_scanner
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -23,6 +25,25 @@ def _refuse(constant: str):
     raise ValueError(f"{constant} is not JSON")
 
 
+def _decoder() -> json.JSONDecoder:
+    # Numbers are carried as the bytes they were written with, so none is rounded.
+    return json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
+
+
+def _clean_any_depth(text: str, decoder: json.JSONDecoder) -> tuple:
+    """Fall back on the parser in pure Python, whose calls live on the heap and not on a stack."""
+    try:
+        return _clean(text, decoder)
+    except RecursionError:
+        usual_limit, decoder = sys.getrecursionlimit(), _decoder()
+    decoder.scan_once = py_make_scanner(decoder)
+    sys.setrecursionlimit(usual_limit + 2 * (text.count("[") + text.count("{")))
+    try:
+        return _clean(text, decoder)
+    finally:
+        sys.setrecursionlimit(usual_limit)
+
+
 def _clean(text: str, decoder: json.JSONDecoder) -> tuple:
     scalars = text_chars = removed = 0
 
@@ -56,7 +77,7 @@ def _clean(text: str, decoder: json.JSONDecoder) -> tuple:
 
     try:
         cleaned = written(decoder.decode(text)) or "null"
-    except (ValueError, RecursionError):
+    except ValueError:
         return _INVALID
     # Half a surrogate pair has no UTF-8 form and goes back to being an escape.
     return cleaned.encode("utf-8", "backslashreplace"), scalars, text_chars, removed
@@ -70,8 +91,7 @@ def deep_clean(texts: pa.Array) -> pa.Array:
     its strings and the number of things ``removed``; all null if the text isn't valid JSON. A
     value that is itself null or blank becomes ``null``.
     """
-    # Numbers are carried as the bytes they were written with, so none is rounded.
-    decoder = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
-    results = [_clean(text, decoder) if text else _INVALID for text in texts.to_pylist()]
+    decoder = _decoder()
+    results = [_clean_any_depth(text, decoder) if text else _INVALID for text in texts.to_pylist()]
     fields = [("cleaned", pa.string()), *((name, pa.int64()) for name in MEASURES)]
     return pa.array(results, pa.struct(fields))

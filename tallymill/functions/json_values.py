@@ -4,6 +4,9 @@ Spark's parsers stop at the end of the first value and ignore whatever follows,
 trailing junk, or two records glued together, would pass as good. The text is therefore parsed as
 the first item of a list whose second item is a seal that no input can know. Only if the seal
 comes out second was the text exactly one value. This costs a single parse.
+
+No size makes a value invalid: the parser's limits on depth, digits and strings are lifted, and the
+one on names, which can't be, is met by shortening such names in the copy that is parsed.
 """
 
 import secrets
@@ -15,11 +18,16 @@ from pyspark.sql import functions as F
 from tallymill.functions.text import as_integer, is_blank, strip
 
 _SEAL = "s" + secrets.token_hex(8)
+_UNLIMITED = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
+    **_UNLIMITED,
 }
+_LONGEST_NAME = 50_000
+# Spark walks a variant by recursion, which is safe to this depth.
+VARIANT_DEPTH = 1000
 
 # A complete string literal.
 STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
@@ -29,10 +37,41 @@ _ESCAPE_OR_PLAIN_RUN = rf"(?i){_SURROGATE_PAIR}|\\u....|\\.|[^\\]++"
 _NON_ASCII_ESCAPE = rf"(?i)\A(?:{_SURROGATE_PAIR}|\\u(?!00[0-7]|d[89a-f]))"
 
 
-def _parse_sealed(text: Column, members: str) -> Column:
-    fields = ", ".join(filter(None, [members, f"{_SEAL} BOOLEAN"]))
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
-    return F.from_json(sealed, f"items ARRAY<STRUCT<{fields}>>, error STRING", _STRICT)
+def _with_short_names(text: Column) -> Column:
+    """The text, as valid or invalid as it was, with no name that is too long for the parser."""
+    unit = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+    name_or_string = rf'("{unit}{{0,{_LONGEST_NAME // 5}}}+){unit}*+("\s*+:)|({STRING_LITERAL}?)'
+    doubtful = (F.octet_length(text) > _LONGEST_NAME) & text.rlike(
+        rf'\\"|"[^"]{{{_LONGEST_NAME // 5}}}'
+    )
+    return F.when(doubtful, F.regexp_replace(text, name_or_string, "$1$2$3")).otherwise(text)
+
+
+def _within_variant_depth(text: Column) -> Column:
+    """The text ``_with_short_names``, and with null for each list or object that lies too deep."""
+    short = _with_short_names(text)
+
+    def take(so_far: Column, token: Column) -> Column:
+        opens, closes = token.isin("[", "{"), token.isin("]", "}")
+        depth = so_far["depth"] + opens.cast("int")
+        shown = F.when(depth <= VARIANT_DEPTH, token).when(opens & (depth == VARIANT_DEPTH + 1), "null")
+        kept = F.coalesce(F.concat(so_far["kept"], shown), so_far["kept"])
+        return F.struct((depth - closes.cast("int")).alias("depth"), kept.alias("kept"))
+
+    tokens = F.regexp_extract_all(short, F.lit(rf'(?:{STRING_LITERAL}|[^"\[\]{{}}]++)++|.'), 0)
+    pruned = F.aggregate(tokens, F.expr("named_struct('depth', 0, 'kept', '')"), take)["kept"]
+    outside_strings = F.regexp_replace(text, f"{STRING_LITERAL}?", "")
+    may_be_deep = (F.regexp_count(text, F.lit(r"[\[{]")) > VARIANT_DEPTH) & (
+        F.regexp_count(outside_strings, F.lit(r"[\[{](?=[^\[\]{}]*+[\[{])")) >= VARIANT_DEPTH
+    )
+    return F.when(may_be_deep, F.when(is_valid_json(text), pruned)).otherwise(short)
+
+
+def _parse_sealed(text: Column, item_type: str) -> Column:
+    """A struct of ``error`` and, under the seal's name, the list of the text and the seal."""
+    text = _within_variant_depth(text) if "VARIANT" in item_type else _with_short_names(text)
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    return F.from_json(sealed, f"{_SEAL} ARRAY<{item_type}>, error STRING", _STRICT)
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -47,38 +86,45 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def with_object(rows: DataFrame, name: str, text: Column, members: str) -> DataFrame:
     """Add ``text`` as a struct of the declared ``members``, or null unless it is one such object.
 
-    Declare a member as VARIANT where its JSON type matters and as STRING to read it as text.
+    Declare a member as VARIANT where its JSON type matters and as STRING to read it as text. In a
+    variant, what lies more than ``VARIANT_DEPTH`` levels down in the text reads as null.
     """
-    parsed = F.col(name)
-    exact = parsed["error"].isNull() & F.get(parsed["items"], 1)[_SEAL]
-    return computed_once(rows, name, _parse_sealed(text, members)).withColumn(
-        name, F.when(exact, F.get(parsed["items"], 0))
-    )
+    fields = ", ".join(filter(None, [members, f"{_SEAL} BOOLEAN"]))
+    return _with_item(rows, name, text, f"STRUCT<{fields}>")
+
+
+def with_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add all members of ``text`` as a map of variants, or null unless it is one JSON object."""
+    return _with_item(rows, name, text, "MAP<STRING, VARIANT>")
+
+
+def _with_item(rows: DataFrame, name: str, text: Column, item_type: str) -> DataFrame:
+    error, items = F.col(name)["error"], F.col(name)[_SEAL]
+    exact = error.isNull() & F.get(items, 1)[_SEAL].isNotNull()
+    parsed = computed_once(rows, name, _parse_sealed(text, item_type))
+    return parsed.withColumn(name, F.when(exact, F.get(items, 0)))
 
 
 def is_valid_json(text: Column) -> Column:
     """True if the text is exactly one JSON value of any type; never null."""
-    one_object = F.expr(
-        f"named_struct('items', array(named_struct('{_SEAL}', boolean(null)),"
-        f" named_struct('{_SEAL}', true)), 'error', string(null))"
-    )
-    # Objects are by far the most common, and can be checked without building their members.
-    return _parse_sealed(text, "").eqNullSafe(one_object) | F.try_variant_get(
-        _sealed_variant(text), "$[1]", "string"
-    ).eqNullSafe(_SEAL)
 
+    def has_marks(items: Column, *marks: str) -> Column:
+        expected = ", ".join(f"named_struct('{_SEAL}', boolean({mark}))" for mark in marks)
+        whole = F.expr(f"named_struct('{_SEAL}', array({expected}), 'error', string(null))")
+        return _parse_sealed(items, f"STRUCT<{_SEAL} BOOLEAN>").eqNullSafe(whole)
 
-def _sealed_variant(text: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
+    # Objects are by far the most common. Any other text is one value if it can stand both as a
+    # member and as an item; in either place the parser checks it without building anything.
+    end = f',"{_SEAL}":false}}'
+    twice = F.concat(F.lit('{"":'), text, F.lit(end + ',{"":['), text, F.lit("]" + end))
+    return has_marks(text, "null", "true") | has_marks(twice, "false", "false", "true")
 
 
-def with_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add all members of ``text`` as a map of variants, or null unless it is one JSON object."""
-    parsed = F.col(name)
-    exact = F.try_variant_get(parsed, "$[1]", "string") == _SEAL
-    return computed_once(rows, name, _sealed_variant(text)).withColumn(
-        name, F.when(exact, F.try_variant_get(parsed, "$[0]", "map<string, variant>"))
-    )
+def member_names(valid_json: Column) -> Column:
+    """The names of an object's members; null for any other value."""
+    members = F.from_json(_within_variant_depth(valid_json), "MAP<STRING, VARIANT>", _UNLIMITED)
+    # The first way is the quicker, but keeps the parser's limits.
+    return F.coalesce(F.json_object_keys(valid_json), F.map_keys(members))
 
 
 def strip_line(line: Column) -> Column:
@@ -114,8 +160,10 @@ def typed_value(value: Column, sql_type: str) -> Column:
 def integer_value(value: Column) -> Column:
     """A BIGINT from a JSON number, cut toward zero, or from a string of digits; else null."""
     kind = F.schema_of_variant(value)
+    # A double of exactly 2**63 would be cast to the greatest BIGINT.
     return F.when(kind == "STRING", as_integer(value.cast("string"))).when(
-        kind != "BOOLEAN", value.try_cast("bigint")
+        (kind != "BOOLEAN") & ((kind != "DOUBLE") | (value.try_cast("double") < 2.0**63)),
+        value.try_cast("bigint"),
     )
 
 
@@ -134,7 +182,7 @@ class Member:
     @property
     def value(self) -> Column:
         """The member as a variant, at the price of a second parse."""
-        return F.from_json(self.source, f"{self.name} VARIANT")[self.name]
+        return F.from_json(self.source, f"{self.name} VARIANT", _UNLIMITED)[self.name]
 
     def integer(self) -> Column:
         """The member's ``integer_value``."""
@@ -152,7 +200,8 @@ def with_text_members(
 ) -> tuple[DataFrame, dict[str, Member]]:
     """Like ``with_object`` with every member read as text; also gives the members by name."""
     parsed = with_object(rows, name, text, ", ".join(f"{member} STRING" for member in members))
-    return parsed, {member: Member(text, member, F.col(name)[member]) for member in members}
+    source = _with_short_names(text)
+    return parsed, {member: Member(source, member, F.col(name)[member]) for member in members}
 
 
 def on_one_line(valid_json: Column) -> Column:

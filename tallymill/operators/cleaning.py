@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.json_values import is_valid_json, on_one_line
+from tallymill.functions.json_values import is_valid_json, member_names, on_one_line
 from tallymill.functions.text import strip
 from tallymill.operators.records import BLANK, REJOINED, is_lost, is_record
 from tallymill.operators.vote_files import with_integers
@@ -48,7 +48,7 @@ def read_record(
             "filled": missing,
             "members": F.size(F.array_union(present, names)),
         }
-    return read.withColumn("present", F.json_object_keys(text)).withColumns(columns).drop("present")
+    return read.withColumn("present", member_names(text)).withColumns(columns).drop("present")
 
 
 def _with_null_members(record: Column, present: Column, missing: Column) -> Column:

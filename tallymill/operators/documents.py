@@ -41,7 +41,7 @@ def describe_envelopes(files: DataFrame) -> DataFrame:
         F.array_size(listed).alias("entries"),
         # Printing the variant would be slower, and would turn 70.0 into 70.
         F.when(is_string(data), F.to_json(data))
-        .when(kind.isNotNull(), F.get_json_object(body, "$.data"))
+        .when(kind.isNotNull(), F.coalesce(F.get_json_object(body, "$.data"), F.to_json(data)))
         .alias("data_json"),
     )
 

@@ -126,3 +126,20 @@ def test_a_member_is_parsed_again_only_to_tell_its_type(spark):
     read = parsed.orderBy("id").select(members["m"].integer(), members["m"].string()).collect()
     assert [row[0] for row in read] == [7, 7, 7] + [None] * 7
     assert [row[1] for row in read] == [v if isinstance(v, str) else None for v in values]
+
+
+def test_a_document_is_usable_whatever_the_size_of_its_other_members(spark):
+    extras = ["[" * 30_000 + '"]"' + "]" * 30_000, "1" * 2000, '{"' + "\\n😀" * 30_000 + '": 0}']
+    bodies = [f'{{"data": [{{"x": {extra}, "id": 7}}]}}' for extra in extras]
+    broken = [bodies[0].replace('"]"', "oops"), bodies[2].replace('": 0', '\\x": 0')]
+    rows = spark.createDataFrame(enumerate(bodies + broken), "place INT, body STRING")
+    parsed = json_values.with_object(rows, "read", F.col("body"), "data ARRAY<VARIANT>")
+    ids = F.try_variant_get(F.get("read.data", 0), "$.id", "int")
+    found = parsed.orderBy("place").select(ids, json_values.is_valid_json(F.col("body"))).collect()
+    assert list(map(tuple, found)) == [(7, True)] * 3 + [(None, False)] * 2
+
+
+def test_a_number_beyond_64_bits_is_no_integer(spark):
+    numbers = ["9.223372036854775808e18", "-9.223372036854775808e18", "9223372036854775807.5"]
+    read = (json_values.integer_value(F.parse_json(F.lit(number))) for number in numbers)
+    assert tuple(spark.range(1).select(*read).first()) == (None, -(2**63), 2**63 - 1)

@@ -42,7 +42,7 @@ def test_first_rows_are_chosen_before_the_shuffle(spark, sample_dir, plan_of, re
 
 def test_events_are_parsed_once_and_not_shuffled(spark, sample_dir, plan_of):
     plan = plan_of(shop.event_parse(spark, sample_dir).where("event = 'PURCHASE'"))
-    assert plan.count('{"items":[') == 1
+    assert plan.count(":true}]}") == 1
     assert "Exchange" not in plan
 
 
