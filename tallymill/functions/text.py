@@ -83,8 +83,27 @@ def printed(*parts: Column | str) -> Column:
 
 
 def folder_name(text: Column) -> Column:
-    """A partition value that any file system can hold and that differs for different texts."""
+    """A partition value that any file system can hold and that differs for different texts.
+
+    It only places rows; the text itself has to be stored beside them.
+    """
     readable = F.substring(F.regexp_replace(text, r"[^\w./-]", "_"), -60, 60)
     return F.when(text.rlike(r"\A[\w./-]{1,80}\z"), text).otherwise(
         F.concat(readable, F.lit("~"), F.md5(text))
     )
+
+
+def storable_path(path: Column) -> Column:
+    """The relative path as it is, unless no folder could hold a file under it.
+
+    Such a path is absolute, leads upward, or has an empty or overlong name or a NUL in it. It gives
+    way to its digest, with the same extension.
+    """
+
+    def is_usable(name: Column) -> Column:
+        return ~name.isin("", ".", "..", "_temporary") & (F.octet_length(name) <= 255)
+
+    extension = F.regexp_extract(path, r"\.\w{1,8}\z", 0)
+    return F.when(F.forall(F.split(path, "/"), is_usable) & ~path.contains("\0"), path).otherwise(
+        F.concat(F.lit("renamed/"), F.sha2(path, 256), extension)
+    )

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.sources.sizing import are_few
+
 SALTS = 4096
 MAX_FIXED_ROWS = 100_000
 
@@ -51,6 +53,15 @@ def join_salted(
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def join_lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Like ``join_salted``, but by broadcast if a count finds the narrow ``per_key`` rows few."""
+    if are_few(per_key.count()):
+        return rows.join(F.broadcast(per_key), list(keys))
+    return join_salted(rows, per_key, keys, spread_by)
+
+
 def repeat_for_each(rows: DataFrame, fixed: DataFrame) -> DataFrame:
     """Give every row its own copy of a fixed list, such as the departments of the country.
 

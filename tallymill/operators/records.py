@@ -11,16 +11,17 @@ The result is that of reading each file from the top, but no file is handled by
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.json_values import STRING_LITERAL, is_blank_line, is_valid_json
-from tallymill.functions.text import is_blank, or_empty
+from tallymill.functions.text import is_blank, or_empty, or_zero
 from tallymill.operators.joins import union_all
 from tallymill.operators.jumps import FAN_IN, taken_jumps
 from tallymill.operators.ordering import SEQUENCE, sequenced, with_running
-from tallymill.sources.scratch import materialize
+from tallymill.sources.scratch import Workspace, materialize
 from tallymill.sources.sizing import broadcast_if_few, spread
 
 BLOCK_LIMIT = 1000
@@ -40,17 +41,51 @@ class LineFiles:
     """The lines of many files (``path``, ``line_no``, ``worker_id``, ``line``), checked for damage.
 
     A record may be split over at most ``block_limit`` lines. Creating the object makes the one
-    pass that parses every line, in which ``read`` also takes what it wants from the records.
+    pass that parses every line, in which ``read`` also takes what it wants from the records. What
+    it finds is stored, in the given workspace or else for as long as the application runs.
     """
 
-    def __init__(self, lines: DataFrame, read: RecordReader, block_limit: int = BLOCK_LIMIT):
+    def __init__(
+        self,
+        lines: DataFrame,
+        read: RecordReader,
+        block_limit: int = BLOCK_LIMIT,
+        work: Workspace | None = None,
+    ):
         if block_limit < 1:
             raise ValueError("the block limit must be at least one line")
         self._limit, self._read = block_limit, read
-        lines, self._last_position = _with_positions(lines)
-        self._parsed = materialize(_parsed_lines(lines, read), "parsed-lines")
-        self._odd = materialize(_odd_lines(self._parsed, block_limit), "odd-lines")
-        self._repairs = _repairs(self._odd, lines)
+        self._store = work.store if work else partial(materialize, label="lines")
+        parsed = self._store(_parsed_lines(lines, read))
+        self.extents = self._store(_extents(parsed))
+        self._place(parsed)
+        self._odd = self._store(_odd_lines(self._parsed, block_limit))
+        self._repairs = _repairs(self._odd, self._parsed, lines)
+
+    def _place(self, parsed: DataFrame) -> None:
+        """Give lines a ``position`` without gaps; only files with gaps have to be renumbered."""
+        files = self.extents.groupBy("path").agg(
+            F.min("low").alias("low"), F.max("high").alias("high"), F.sum("lines").alias("lines")
+        )
+        has_gaps = F.col("high") - (F.col("lines") - 1) != F.col("low")
+        low, high, longest = files.agg(
+            or_zero(F.min(F.when(~has_gaps, F.col("low")))),
+            or_zero(F.max(F.when(~has_gaps, F.col("high")))),
+            or_zero(F.max(F.when(has_gaps, F.col("lines")))),
+        ).first()
+        last = F.when(has_gaps, F.col("lines")).otherwise(F.col("high") - low)
+        self._file_ends = files.select("path", (last + 1).alias("file_end"))
+        self._last_position = max(high - low, longest)
+        if not longest:
+            self._parsed = parsed.withColumn("position", F.col("line_no") - low)
+            return
+        gapped = broadcast_if_few(files.where(has_gaps).select("path"))
+        in_order = sequenced(parsed.join(gapped, "path", "left_semi"), "path", "line_no")
+        renumbered = with_running(in_order, ["path"], "position", F.lit(1)).drop(SEQUENCE)
+        others = parsed.join(gapped, "path", "left_anti")
+        self._parsed = self._store(renumbered).unionByName(
+            others.withColumn("position", F.try_subtract("line_no", F.lit(low)))
+        )
 
     def read_line_by_line(self) -> DataFrame:
         """What ``read`` made of every line on its own."""
@@ -64,8 +99,7 @@ class LineFiles:
         ``read``. Of a dropped block only the first line is named, and quoted as ``lost_text``.
         """
         spans = self._spans(self._limit, DROPPED)
-        file_ends = self._parsed.groupBy("path").agg((F.max("position") + 1).alias("file_end"))
-        blocks = spans.where(is_lost()).join(file_ends, "path", "left")
+        blocks = spans.where(is_lost()).join(self._file_ends, "path", "left")
         blocks = blocks.withColumn("stop", F.least("stop", "file_end")).drop("file_end")
         return _pieces(self._outside(spans), spans.where(~is_lost()), blocks)
 
@@ -91,7 +125,7 @@ class LineFiles:
             "text",
         )
         taken = taken_jumps(possible, self._limit, self._last_position)
-        return materialize(self._read(taken).drop("text", "is_object"), "spans")
+        return self._store(self._read(taken).drop("text", "is_object"))
 
     def _outside(self, spans: DataFrame) -> DataFrame:
         """The lines that lie in no span, each as a span of its own."""
@@ -127,29 +161,17 @@ def _pieces(*spans: DataFrame) -> DataFrame:
     return union_all(spans).withColumn("lines", length).drop("start", "stop", "covers_objects")
 
 
-def _with_positions(lines: DataFrame) -> tuple[DataFrame, int]:
-    """Add a ``position`` that has no gaps within a file, and find the greatest one."""
-    per_file = lines.groupBy("path").agg(
-        F.min("line_no").alias("low"), F.max("line_no").alias("high"), F.count("*").alias("count")
+def _extents(lines: DataFrame) -> DataFrame:
+    """Per file and worker, the number of ``lines`` and the ``low`` and ``high`` of their numbers."""
+    return lines.groupBy("path", "worker_id").agg(
+        F.min("line_no").alias("low"), F.max("line_no").alias("high"), F.count("*").alias("lines")
     )
-    low, high, longest, gapless = per_file.agg(
-        F.min("low"),
-        F.max("high"),
-        F.max("count"),
-        F.bool_and(F.col("high") - (F.col("count") - 1) == F.col("low")),
-    ).first()
-    if longest is None:
-        return lines.withColumn("position", F.col("line_no")), 0
-    if gapless:
-        return lines.withColumn("position", F.col("line_no") - low), high - low
-    numbered = with_running(sequenced(lines, "path", "line_no"), ["path"], "position", F.lit(1))
-    return materialize(numbered.drop(SEQUENCE), "numbered-lines"), longest
 
 
 def _parsed_lines(lines: DataFrame, read: RecordReader) -> DataFrame:
     """All lines with what ``read`` finds in them; only the odd ones keep their ``line``."""
     line = F.col("line")
-    lines = spread(lines, "path", F.expr("position div 1024"))
+    lines = spread(lines, "path", F.expr("line_no div 1024"))
     parsed = read(lines.withColumn("text", F.when(~is_blank_line(line), line)))
     return parsed.withColumn("line", F.when(~F.col("is_object"), or_empty(line))).drop("text")
 
@@ -199,14 +221,17 @@ def _brackets_opened(line: Column) -> Column:
     return opening - F.regexp_count(outside_strings, F.lit(r"[}\]]"))
 
 
-def _repairs(odd: DataFrame, lines: DataFrame) -> DataFrame:
+def _repairs(odd: DataFrame, parsed: DataFrame, lines: DataFrame) -> DataFrame:
     """The runs of lines that are valid once joined.
 
     A run consists of odd lines, except for the rare nested object on a line of its own, which is
     fetched from the input. Two objects in a row can't be part of any JSON value.
     """
     awaited = odd.where("awaits_object").select("path", (F.col("position") + 1).alias("position"))
-    nested = lines.join(broadcast_if_few(awaited), ["path", "position"], "left_semi")
+    places = parsed.select("path", "line_no", "position").join(
+        broadcast_if_few(awaited), ["path", "position"], "left_semi"
+    )
+    nested = lines.join(broadcast_if_few(places), ["path", "line_no"])
     candidates = odd.where(F.isnotnull("closes")).select(
         "path", F.col("position").alias("start"), (F.col("closes") + 1).alias("stop")
     )

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.cleaning import cleaning_counts, damage_causes, read_record
+from tallymill.operators.joins import union_all
 from tallymill.operators.records import BLANK, BLOCK_LIMIT, LineFiles, is_lost
 from tallymill.operators.vote_files import with_integers
 from tallymill.session import run_together
 from tallymill.sources.outputs import QUARANTINE, Output
 from tallymill.sources.tables import read_table
 
-CLEAN = "clean"
 COUNTS = "counts"
 
 # The members without which a vote line can't be attributed.
@@ -46,23 +46,28 @@ def clean_files(
     block_limit: int = BLOCK_LIMIT,
     resync: bool = False,
     integers: Sequence[str] = (),
+    listed: DataFrame | None = None,
 ) -> Cleaning:
     """Publish each file's good records as JSON lines, with the counts and the start of each loss.
 
     Records without a ``required`` member are dropped or, with ``fill``, given it as null. A line
     beyond repair costs its whole block of ``block_limit`` lines or, with ``resync``, just itself.
-    The members named in ``integers`` become columns of the pieces returned.
+    The members named in ``integers`` become columns of the pieces returned. Every file with a line
+    is written and counted, and so is every ``path`` of the ``listed`` ones, which may be empty.
     """
     read = partial(read_record, required=member_list(required), fill=fill, integers=integers)
     files = LineFiles(lines, read, block_limit)
     pieces = files.read_resyncing() if resync else files.read_dropping_blocks()
     losses = pieces.where(is_lost()).select("path", "first_line", "lines", "lost_text")
+    paths = (files.extents if listed is None else listed).select("path").distinct()
+    kept = union_all([pieces.where("is_kept"), paths])
+    per_file = paths.join(cleaning_counts(pieces, "path"), "path", "left").fillna(0)
     with output.publish() as version:
         *_, counts = run_together(
             output.spark,
-            lambda: version.write_files(CLEAN, pieces.where("is_kept"), "first_line", "record"),
+            lambda: version.write_files(kept, "first_line", "record"),
             lambda: version.write(QUARANTINE, losses),
-            lambda: version.write(COUNTS, cleaning_counts(pieces, "path")),
+            lambda: version.write(COUNTS, per_file),
         )
     return Cleaning(pieces, counts)
 

@@ -16,6 +16,8 @@ from tallymill.session import run_together
 from tallymill.sources.filesystem import Location
 from tallymill.sources.outputs import VERSION, Output, Version
 from tallymill.sources.schemas import BIGINT, TEXT, struct
+from tallymill.sources.scratch import Workspace
+from tallymill.sources.sizing import broadcast_if_few
 from tallymill.sources.tables import read_table
 
 RECORDS = "votos_consolidados"
@@ -37,15 +39,26 @@ class ConsolidatedVotes:
 
     output: Output
 
-    def upload(self, lines: DataFrame) -> None:
-        """Clean the files and publish them, replacing what their workers uploaded before."""
-        self.publish(lines, LineFiles(lines, read_record).read_dropping_blocks())
+    def exists(self) -> bool:
+        """Whether anything has been uploaded to this output."""
+        return Location(self.output.spark, f"{self.output.folder}/{_UPLOADS}").exists() and bool(
+            self.output.versions()
+        )
+
+    def upload(self, lines: DataFrame, listed: DataFrame | None = None) -> None:
+        """Clean the files and publish them, replacing what their workers uploaded before.
+
+        The ``listed`` files count as uploaded too, so an empty one clears its worker's votes.
+        """
+        with Workspace(self.output.spark, "upload") as work:
+            files = LineFiles(lines, read_record, work=work)
+            sent = files.extents if listed is None else union_all([files.extents, listed])
+            self._publish(sent, files.read_dropping_blocks())
 
-    def publish(self, lines: DataFrame, pieces: DataFrame) -> None:
-        """Upload files whose lines have already been cut into ``pieces``."""
+    def _publish(self, files: DataFrame, pieces: DataFrame) -> None:
         kept = pieces.where("is_kept").select(_partition(), "record")
-        received = lines.groupBy("worker_id").agg(
-            F.count_distinct("path").alias("files"), F.count("*").alias("lines_read")
+        received = files.groupBy("worker_id").agg(
+            F.count_distinct("path").alias("files"), F.sum("lines").alias("lines_read")
         )
         uploads = (
             union_all([received, cleaning_counts(pieces, "worker_id")])
@@ -70,7 +83,7 @@ class ConsolidatedVotes:
         if len(versions) > 1:
             in_use = current.agg(F.collect_set(VERSION)).first()[0]
             versions = [version for version in versions if version.name in in_use]
-        stored = self._stored(versions).join(current, ["worker", VERSION])
+        stored = self._stored(versions).join(broadcast_if_few(current), ["worker", VERSION])
         return stored.select("worker_id", "record")
 
     def last_upload(self) -> DataFrame:
@@ -110,9 +123,7 @@ def _partition() -> Column:
 def votes_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload all workers' vote files twice, and show that the folder holds each record once."""
     lines = read_table(spark, data_dir, "vote_lines")
-    uploaded = vote_file_lines(lines)
-    pieces = LineFiles(uploaded, read_record).read_dropping_blocks()
     folder = ConsolidatedVotes(Output.temporary(spark, "consolidated"))
-    folder.publish(uploaded, pieces)
-    folder.publish(uploaded, pieces)
+    folder.upload(vote_file_lines(lines))
+    folder.upload(vote_file_lines(lines))
     return folder.report(lines)

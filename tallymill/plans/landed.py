@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions import paths
-from tallymill.functions.json_values import is_valid_json
+from tallymill.functions.json_values import is_valid_json, with_object
 from tallymill.functions.text import as_integer
 from tallymill.operators.ordering import first_per_key
 from tallymill.operators.responses import decode_details
 from tallymill.plans.responses import DOCUMENTS
-from tallymill.sources.files import read_documents
-from tallymill.sources.outputs import Output
+from tallymill.sources.outputs import Output, open_folder
 from tallymill.sources.schemas import LANDED_DOCUMENT, LANDING, TABLES
 from tallymill.sources.tables import read_table
 
@@ -57,7 +56,7 @@ class Landed:
         Workers' folders that lie in no election's folder belong to ``election``, if it is given.
         """
         named = as_integer(F.regexp_extract("path", _ELECTION_AND_PATH, 1))
-        documents = read_documents(spark, folder).withColumns(
+        documents = open_folder(spark, folder, "*.json").documents().withColumns(
             {
                 "id_eleccion": F.coalesce(named, F.lit(election)),
                 "path": F.regexp_extract("path", _ELECTION_AND_PATH, 2),
@@ -68,9 +67,13 @@ class Landed:
     @classmethod
     def from_output(cls, output: Output) -> Self:
         """Read the documents that a crawl, or the landing of responses, has published."""
+        return cls.from_landings(output.appended(DOCUMENTS, LANDING))
+
+    @classmethod
+    def from_landings(cls, landings: DataFrame) -> Self:
+        """Take the documents in rows of ``LANDING``."""
         renamed = {"fetched_at": "modified_at", "document": "body"}
-        documents = output.appended(DOCUMENTS, LANDING).withColumnsRenamed(renamed)
-        return cls(partial(_table_of, documents))
+        return cls(partial(_table_of, landings.withColumnsRenamed(renamed)))
 
     def plus(self, later: Self) -> Self:
         """These documents and those of another crawl."""
@@ -98,6 +101,10 @@ def _table_of(documents: DataFrame, name: str) -> DataFrame:
 
 
 def _best_feeds(copies: DataFrame) -> DataFrame:
-    """One copy of each feed: the newest that is valid JSON, if any is."""
-    valid = is_valid_json(F.col("body"))
-    return first_per_key(copies, ["path"], valid.desc(), F.desc("modified_at"), "body")
+    """One copy of each feed: the newest with a data list, else with other data, else valid."""
+    body, data = F.col("body"), F.col("feed.data")
+    kind = F.schema_of_variant(data)
+    merit = F.when(kind.startswith("ARRAY"), 3).when(kind != "VOID", 2).when(is_valid_json(body), 1)
+    judged = with_object(copies, "feed", body, "data VARIANT").withColumn("feed", merit)
+    best = first_per_key(judged, ["path"], F.desc("feed"), F.desc("modified_at"), "body")
+    return best.drop("feed")

@@ -1,6 +1,6 @@
 """Deep cleaning: stripping strings and removing nulls and blanks in JSON of any shape."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.deep_clean import MEASURES
@@ -10,15 +10,13 @@ from tallymill.operators.joins import row_counts, union_all
 from tallymill.operators.ordering import first_per_key
 from tallymill.plans.progress import read_feeds_and_pages
 from tallymill.session import run_together
-from tallymill.sources.files import read_documents, read_numbered_lines
+from tallymill.sources.files import worker_of
 from tallymill.sources.filesystem import Location
-from tallymill.sources.outputs import QUARANTINE, Output
+from tallymill.sources.outputs import QUARANTINE, Output, open_folder
 from tallymill.sources.scratch import materialize
-from tallymill.sources.sizing import spread
+from tallymill.sources.sizing import broadcast_if_few, spread
 from tallymill.sources.tables import read_table
 
-DOCUMENTS = "json"
-LINES = "jsonl"
 FAILURES = "failed_files"
 
 FOLDER_COUNTS = ("json_files", "jsonl_files", "failed_files", "jsonl_records")
@@ -55,14 +53,25 @@ def normalise_lines(lines: DataFrame, output: Output, strict: bool = False) -> D
     return cleaned.where(F.isnotnull("cleaned")).select("path", "line_no", "cleaned", *MEASURES)
 
 
+def _in_folder(files: DataFrame) -> Column:
+    """Each file's path below its election's and its worker's folder, unless it starts there."""
+    path, worker = F.col("path"), F.col("worker_id")
+    election = [name for name in files.columns if name == "id_eleccion"]
+    return F.concat_ws("/", *election, F.when(worker_of(path) != worker, worker), path)
+
+
 def normalise_files(
-    whole_files: DataFrame, lines: DataFrame, output: Output, strict: bool = False
+    whole_files: DataFrame,
+    line_files: DataFrame,
+    lines: DataFrame,
+    output: Output,
+    strict: bool = False,
 ) -> DataFrame:
     """Publish cleaned copies of the ``.json`` and ``.jsonl`` files, and count them per worker.
 
     A file with any invalid JSON fails as a whole and is only listed, with its first bad line;
-    with ``strict`` it stops the run before anything is published. Documents become the rows of
-    one table under their paths, since a file for each would swamp the file system.
+    with ``strict`` it stops the run before anything is published. The other files are written
+    whole, under their own paths, so the result is again a workers' folder.
     """
     is_jsonl = F.col("path").endswith(".jsonl")
     cleaned_files, cleaned_lines = run_together(
@@ -81,16 +90,14 @@ def normalise_files(
     good_files = cleaned_files.where("readable").drop("readable")
     with output.publish() as version:
         failures = version.write(FAILURES, failures)
-        good_lines = cleaned_lines.join(failures, _FILE, "left_anti").where(F.isnotnull("cleaned"))
-        run_together(
-            output.spark,
-            lambda: version.write(DOCUMENTS, good_files.withColumnRenamed("cleaned", "body")),
-            lambda: version.write_files(LINES, good_lines, "line_no", "cleaned"),
-        )
-    line_files = lines.select(*_FILE).distinct()
+        failed = broadcast_if_few(failures.select(*_FILE))
+        good_lines = cleaned_lines.join(failed, _FILE, "left_anti").where(F.isnotnull("cleaned"))
+        good_line_files = line_files.where(is_jsonl).join(failed, _FILE, "left_anti")
+        texts = union_all([good_files, good_lines, good_line_files])
+        version.write_files(texts.withColumn("path", _in_folder(texts)), "line_no", "cleaned")
     counted = {
         "json_files": good_files,
-        "jsonl_files": line_files.where(is_jsonl).join(failures, _FILE, "left_anti"),
+        "jsonl_files": good_line_files,
         "failed_files": failures,
         "jsonl_records": good_lines,
         "all_files": union_all([whole_files, line_files]),
@@ -103,8 +110,9 @@ def normalise_folder(folder: str, output: Output, strict: bool = False) -> dict[
     spark = output.spark
     if not Location(spark, folder).exists():
         return dict.fromkeys(FOLDER_COUNTS, 0)
+    whole, by_line = (open_folder(spark, folder, names) for names in ("*.json", "*.jsonl"))
     per_worker = normalise_files(
-        read_documents(spark, folder), read_numbered_lines(spark, folder, "*.jsonl"), output, strict
+        whole.documents(), by_line.files, by_line.numbered_lines(), output, strict
     )
     totals = per_worker.agg(*(or_zero(F.sum(name)).alias(name) for name in FOLDER_COUNTS))
     return totals.first().asDict()
@@ -127,4 +135,6 @@ def worker_folder_deep_clean(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, name)
         for name in ("listing_pages", "page_checkpoints", "vote_lines")
     )
-    return normalise_files(pages.union(checkpoints), lines, Output.temporary(spark, "deep-clean"))
+    line_files = materialize(lines.select(*_FILE).distinct(), "line-files")
+    output = Output.temporary(spark, "deep-clean")
+    return normalise_files(pages.union(checkpoints), line_files, lines, output)

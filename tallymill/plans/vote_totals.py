@@ -16,8 +16,8 @@ from tallymill.plans import ingest
 from tallymill.plans.consolidation import ConsolidatedVotes, vote_file_lines
 from tallymill.plans.landed import Landed
 from tallymill.session import run_together
-from tallymill.sources.files import read_numbered_lines
-from tallymill.sources.outputs import QUARANTINE, Output
+from tallymill.sources.files import Folder
+from tallymill.sources.outputs import QUARANTINE, Output, Version
 from tallymill.sources.scratch import materialize
 from tallymill.sources.sizing import spread
 from tallymill.sources.tables import read_table
@@ -35,10 +35,14 @@ class Count:
     report: DataFrame
 
 
+def write_totals(totals: DataFrame, version: Version, *prefix: str) -> None:
+    """Store the totals, in order, as tab-separated text."""
+    version.write_text(TOTALS, totals.orderBy(*prefix, *TOTAL_KEY), vote_files.total_line(*prefix))
+
+
 def _publish_totals(totals: DataFrame, output: Output, *prefix: str) -> None:
     with output.publish() as version:
-        in_order = totals.orderBy(*prefix, *TOTAL_KEY)
-        version.write_text(TOTALS, in_order, vote_files.total_line(*prefix))
+        write_totals(totals, version, *prefix)
 
 
 def count_votes(lines: DataFrame, output: Output) -> Count:
@@ -79,13 +83,15 @@ def reduce_pairs(lines: DataFrame, output: Output) -> DataFrame:
     return totals.withColumn("line", vote_files.total_line())
 
 
-def consolidate_and_count(lines: DataFrame, output: Output) -> Count:
-    """Clean, consolidate and total the workers' vote files.
+def consolidate_and_count(
+    lines: DataFrame, output: Output, listed: DataFrame | None = None
+) -> Count:
+    """Clean, consolidate and total the workers' vote files, among them any ``listed`` empty ones.
 
     The report has the cleaner's counts for each worker.
     """
     folder = ConsolidatedVotes(output.child("consolidated"))
-    folder.upload(vote_file_lines(lines))
+    folder.upload(vote_file_lines(lines), listed)
     totals = vote_files.vote_totals(
         vote_files.votes_in(folder.records(), F.col("record")),
         F.count("*").alias("lineas"),
@@ -109,7 +115,7 @@ def count_landed(landed: Landed, output: Output) -> Count:
         version.write(ingest.VOTES, details.vote_rows(actas), "json")
 
     folder = ConsolidatedVotes(output.child("consolidated"))
-    written = read_numbered_lines(output.spark, version.path(ingest.VOTES))
+    written = Folder(output.spark, version.path(ingest.VOTES)).numbered_lines()
     folder.upload(written.withColumn("worker_id", F.lit("ingest")))
     totals = (
         vote_files.votes_in(folder.last_upload(), F.col("record"), ACTA_KEY)

@@ -1,70 +1,299 @@
-"""Reading the workers' own folders: whole JSON documents, and text lines with their order."""
+"""Reading and writing the workers' own folders of JSON documents and text lines.
 
+Spark's file sources overlook empty files and names that start with ``_`` or a dot, and write only
+part files. So here the tasks list, read and write the files themselves, through Arrow's file
+systems: the local disk, HDFS, S3, Google Cloud Storage and Azure.
+"""
+
+import io
+import re
+import shutil
+import uuid
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from functools import cached_property, partial
+from itertools import groupby
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import non_empty
-from tallymill.sources.filesystem import Location
+from tallymill.functions.text import non_empty, storable_path
+from tallymill.sources.filesystem import Location, TemporaryFolder
 from tallymill.sources.scratch import materialize
 
+SPLIT_BYTES = 32 << 20
+
+_BLOCK_BYTES = 4 << 20
+# Opening a file takes about as long as reading this much of it.
+_OPENING_BYTES = 64 << 10
+# The folders this many levels down are dealt out to tasks, which list all that lies below them.
+_LEVEL_DEALT = 2
+_COMPRESSED = r"\.(gz|bz2|zst|lz4)$"
+# What Spark's writers leave beside the data.
+_BOOKKEEPING = re.compile(r"(?s)(?:\A|/)(?:_temporary/.*|_SUCCESS|\.[^/]*\.crc)\Z")
 
-def _scan(spark: SparkSession, source: str, names: str, kind: str, **options) -> DataFrame:
-    """The files below ``source`` whose names match, with their ``path`` relative to it."""
-    location = Location(spark, source)
-    base = location.absolute() if location.is_folder() else location.absolute().rpartition("/")[0]
-    encoded = F.regexp_replace("_metadata.file_path", r"\A\w+:(//[^/]*)?", "")
-    absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    relative = F.substr(absolute, F.lit(len(base.rstrip("/")) + 2))
-    files = spark.read.load(source, kind, recursiveFileLookup=True, pathGlobFilter=names, **options)
-    return files.select("*", "_metadata").withColumn("path", relative)
+_ENTRIES = "path string, size long, modified_us long, is_folder boolean"
+_ENTRY = pa.schema(
+    {"path": pa.string(), "size": pa.int64(), "modified_us": pa.int64(), "is_folder": pa.bool_()}
+)
 
 
-def _worker() -> Column:
+def worker_of(path: Column) -> Column:
     """The folder above ``raw``, ``processed`` or ``debug``; without these, the file's own."""
-    above = F.regexp_extract("path", r"([^/]+)/(?:raw|processed|debug)/", 1)
-    own = F.regexp_extract("path", r"([^/]+)/[^/]+\z", 1)
-    return F.coalesce(non_empty(above), own).alias("worker_id")
+    above = F.regexp_extract(path, r"([^/]+)/(?:raw|processed|debug)/", 1)
+    return F.coalesce(non_empty(above), F.regexp_extract(path, r"([^/]+)/[^/]+\z", 1))
 
 
-def list_workers(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``worker_id`` of every worker that has any file below the folder."""
-    return _scan(spark, folder, "*", "binaryFile").select(_worker()).distinct()
+class Folder:
+    """Every file below ``source`` whose name matches the pattern, or just the file ``source``."""
 
+    def __init__(self, spark: SparkSession, source: str, names: str = "*"):
+        location = Location(spark, source)
+        if not location.exists():
+            raise FileNotFoundError(f"there is nothing at {source}")
+        self._spark, self._names = spark, names
+        self._base, self._start = location.address(), ""
+        if not location.is_folder():
+            self._base, _, self._start = self._base.rpartition("/")
 
-def read_documents(spark: SparkSession, source: str, names: str = "*.json") -> DataFrame:
-    """One row per non-empty file: ``path``, ``worker_id``, ``modified_at`` and ``body``."""
-    return _scan(spark, source, names, "text", wholetext=True).select(
-        "path",
-        _worker(),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-        F.make_valid_utf8("value").alias("body"),
-    )
+    @cached_property
+    def files(self) -> DataFrame:
+        """Each file's relative ``path``, ``worker_id``, ``size`` and ``modified_at``."""
+        entries = self._spark.range(1, numPartitions=1).select(F.lit(self._start).alias("path"))
+        entries = entries.mapInArrow(partial(_describe, self._base), _ENTRIES)
+        for level in range(_LEVEL_DEALT + 1):
+            if level == _LEVEL_DEALT:
+                entries = entries.repartition(self._spark.sparkContext.defaultParallelism, "path")
+            descend = partial(_descend, self._base, self._names, level == _LEVEL_DEALT)
+            entries = entries.mapInArrow(descend, _ENTRIES)
+        return materialize(entries, "files").select(
+            "path",
+            worker_of(F.col("path")).alias("worker_id"),
+            "size",
+            F.timestamp_micros("modified_us").cast("timestamp_ntz").alias("modified_at"),
+        )
+
+    def documents(self) -> DataFrame:
+        """One row per file: ``path``, ``worker_id``, ``modified_at`` and the text as ``body``."""
+        files = self._dealt(self.files, "path").drop("size")
+        schema = f"{files.schema.toDDL()}, body binary"
+        return files.mapInArrow(partial(_read_whole, self._base), schema).withColumn(
+            "body", _as_text("body")
+        )
+
+    def lines(self) -> DataFrame:
+        """Every ``line`` with its file's ``path``, for jobs to which the order means nothing."""
+        return self._read(self._splits().withColumn("before", F.lit(0))).select("path", "line")
+
+    def numbered_lines(self) -> DataFrame:
+        """Every ``line`` with its ``path``, ``line_no`` from 1 and ``worker_id``.
+
+        A long file is read in splits by many tasks, after a first pass has counted the lines of
+        each split but the last. The lines themselves are neither stored nor shuffled.
+        """
+        splits = self._splits()
+        counted = self._dealt(splits, "path", "start").mapInArrow(
+            partial(_count_lines, self._base), f"{splits.schema.toDDL()}, count long"
+        )
+        so_far = F.sum("count").over(Window.partitionBy("path").orderBy("start"))
+        placed = materialize(counted.withColumn("before", so_far - F.col("count")), "splits")
+        worker = worker_of(F.col("path")).alias("worker_id")
+        return self._read(placed).select("path", "line_no", worker, "line")
+
+    @cached_property
+    def _tasks(self) -> int:
+        """A task for every two splits' worth of bytes, but all cores from a megabyte each on."""
+        load = self.files.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
+        cores = self._spark.sparkContext.defaultParallelism
+        return max(min(cores, 1 + (load >> 20)), load // (2 * SPLIT_BYTES))
+
+    def _dealt(self, work: DataFrame, *by: str) -> DataFrame:
+        return work.repartition(self._tasks, *by)
+
+    def _splits(self) -> DataFrame:
+        """The lines of a split begin from ``start`` to before ``stop``; the last has no stop."""
+        last = F.when(F.col("path").rlike(_COMPRESSED), 0).otherwise(F.col("size") - 1)
+        start = F.explode(F.sequence(F.lit(0), last, F.lit(SPLIT_BYTES)))
+        stop = F.col("start") + SPLIT_BYTES
+        splits = self.files.where(F.col("size") > 0).withColumn("start", start)
+        return splits.select("path", "start", F.when(stop <= last, stop).alias("stop"))
+
+    def _read(self, splits: DataFrame) -> DataFrame:
+        lines = self._dealt(splits, "path", "start").mapInArrow(
+            partial(_read_lines, self._base), "path string, line_no long, line binary"
+        )
+        return lines.withColumn("line", _as_text("line"))
+
+
+def _as_text(name: str) -> Column:
+    return F.make_valid_utf8(F.col(name).cast("string"))
+
+
+def _connect(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an address that ``Location`` gave, and the path there."""
+    scheme, host, path = re.fullmatch(r"(?s)([\w+.-]+):(?://([^/]*))?(.*)", address).groups()
+    if scheme == "file":
+        return fs.LocalFileSystem(), path.rstrip("/")
+    system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host or ''}/")
+    return system, root.rstrip("/") + path.rstrip("/")
+
+
+def _entries(found: list[fs.FileInfo], base: str) -> pa.RecordBatch:
+    columns = [
+        [one.path[len(base) + 1 :] for one in found],
+        [one.size for one in found],
+        [(one.mtime_ns or 0) // 1000 for one in found],
+        [one.type == fs.FileType.Directory for one in found],
+    ]
+    return pa.record_batch(columns, schema=_ENTRY)
 
 
-def read_lines(spark: SparkSession, source: str, names: str = "*") -> DataFrame:
-    """Every ``line`` of the files, for jobs to which the order means nothing."""
-    lines = spark.read.text(source, recursiveFileLookup=True, pathGlobFilter=names)
-    return lines.select(F.make_valid_utf8("value").alias("line"))
+def _describe(address: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, base = _connect(address)
+    for batch in batches:
+        yield _entries(system.get_file_info([f"{base}/{path}" for path in batch["path"]]), base)
 
 
-def read_numbered_lines(spark: SparkSession, source: str, names: str = "*") -> DataFrame:
-    """Every ``line`` of the files with its ``path``, ``line_no`` from 1 and ``worker_id``.
+def _descend(
+    address: str, names: str, to_the_end: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by the folders and the wanted files in it."""
+    system, base = _connect(address)
 
-    A long file is read in splits by many tasks. Each counts its own lines, and the counts of the
-    earlier splits are added afterwards.
+    def is_wanted(entry: fs.FileInfo) -> bool:
+        if not entry.is_file:
+            return entry.type == fs.FileType.Directory and not to_the_end
+        return fnmatchcase(entry.base_name, names) and not _BOOKKEEPING.search(entry.path, len(base))
+
+    for batch in batches:
+        yield batch.filter(pc.invert(batch["is_folder"]))
+        for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
+            found = system.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=to_the_end))
+            yield _entries(list(filter(is_wanted, found)), base)
+
+
+def _read_whole(address: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, base = _connect(address)
+    for batch in batches:
+        bodies, size = [], 0
+        for done, path in enumerate(batch["path"].to_pylist(), 1):
+            with system.open_input_stream(f"{base}/{path}") as file:
+                bodies.append(file.read())
+            size += len(bodies[-1])
+            if size >= _BLOCK_BYTES or done == len(batch):
+                yield batch[done - len(bodies) : done].append_column("body", pa.array(bodies))
+                bodies, size = [], 0
+
+
+def _line_blocks(system: fs.FileSystem, base: str, split: dict) -> Iterator[list[bytes]]:
+    path, position, stop = f"{base}/{split['path']}", split["start"], split["stop"] or 1 << 62
+    stream = system.open_input_file(path) if position else system.open_input_stream(path)
+    with io.BufferedReader(stream) as file:
+        if position:
+            file.seek(position - 1)
+            position += len(file.readline()) - 1
+        while position < stop and (block := file.read(min(_BLOCK_BYTES, stop - position))):
+            if not block.endswith(b"\n"):
+                block += file.readline()
+            position += len(block)
+            yield block.splitlines()
+
+
+def _count_lines(address: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, base = _connect(address)
+    for batch in batches:
+        counts = [
+            sum(map(len, _line_blocks(system, base, split))) if split["stop"] else 0
+            for split in batch.to_pylist()
+        ]
+        yield batch.append_column("count", pa.array(counts, pa.int64()))
+
+
+def _read_lines(address: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, base = _connect(address)
+    for split in (row for batch in batches for row in batch.to_pylist()):
+        first = split["before"] + 1
+        for lines in _line_blocks(system, base, split):
+            paths, numbers = pa.repeat(split["path"], len(lines)), range(first, first + len(lines))
+            yield pa.record_batch({"path": paths, "line_no": numbers, "line": lines})
+            first += len(lines)
+
+
+def write_files(lines: DataFrame, folder: str) -> DataFrame:
+    """Write each ``path``'s lines, sorted by ``place``, as one whole file in a new folder.
+
+    A null ``line`` adds nothing, and so can stand for an empty file. The rows are spread by range,
+    so many tasks sort and write the parts of a very long file; one then joins their bytes. Gives
+    each ``path`` with where it is ``stored_as`` (see ``storable_path``) and its ``size``.
     """
-    split = ["path", "split_start"]
-    counted = materialize(
-        _scan(spark, source, names, "text").select(
-            "path",
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("counter"),
-            F.make_valid_utf8("value").alias("line"),
-        ),
-        "split-lines",
+    spark = lines.sparkSession
+    target = Location(spark, folder)
+    target.create_folder()
+    staging = TemporaryFolder(spark, f"{folder}/_temporary")
+    ordered = lines.select("path", "place", "line").orderBy("path", "place")
+    parts = ordered.mapInArrow(
+        partial(_write_parts, staging.address()), "path string, place long, part string, size long"
     )
-    last_line = F.sum(F.count("*")).over(Window.partitionBy("path").orderBy("split_start"))
-    shifts = counted.groupBy(*split).agg(_worker(), (last_line - F.max("counter")).alias("shift"))
-    return counted.join(materialize(shifts, "split-shifts"), split).select(
-        "path", (F.col("counter") + F.col("shift")).alias("line_no"), "worker_id", "line"
+    in_order = F.sort_array(F.collect_list(F.struct("place", "part")))["part"]
+    whole = (
+        materialize(parts, "file-parts")
+        .groupBy("path", storable_path(F.col("path")).alias("stored_as"))
+        .agg(F.sum("size").alias("size"), in_order.alias("parts"))
+        .repartition(spark.sparkContext.defaultParallelism, "path")
+        .mapInArrow(
+            partial(_join_parts, staging.address(), target.address()),
+            "path string, stored_as string, size long",
+        )
     )
+    written = materialize(whole, "files")
+    staging.remove()
+    return written
+
+
+def _texts_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, bytes]]:
+    """For each run of rows with one path: that path, its first place and the text of its lines."""
+    for batch in batches:
+        runs, start = pc.run_end_encode(batch["path"]), 0
+        for path, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
+            lines = batch["line"][start:end].drop_null().cast(pa.binary()).to_pylist()
+            yield path, batch["place"][start].as_py(), b"\n".join([*lines, b""])
+            start = end
+
+
+def _write_parts(address: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts have fresh names, so those of a failed or repeated task are simply never used."""
+    system, base = _connect(address)
+    schema = pa.schema(dict(path=pa.string(), place=pa.int64(), part=pa.string(), size=pa.int64()))
+    written = []
+    for path, texts in groupby(_texts_by_path(batches), lambda run: run[0]):
+        name = uuid.uuid4().hex
+        with system.open_output_stream(f"{base}/{name}") as file:
+            for _, place, text in texts:
+                file.write(text)
+            written.append(dict(path=path, place=place, part=name, size=file.tell()))
+    yield pa.RecordBatch.from_pylist(written, schema)
+
+
+def _join_parts(
+    staging: str, target: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A file appears by a rename, so a repeated task can skip those that are there."""
+    (system, base), (_, folder) = _connect(staging), _connect(target)
+    for batch in batches:
+        for row in batch.to_pylist():
+            path, parts = f"{folder}/{row['stored_as']}", [f"{base}/{x}" for x in row["parts"]]
+            if system.get_file_info(path).is_file:
+                continue
+            whole = parts[0]
+            if len(parts) > 1:
+                whole = f"{base}/{uuid.uuid4().hex}"
+                with system.open_output_stream(whole) as file:
+                    for part in parts:
+                        with system.open_input_stream(part) as source:
+                            shutil.copyfileobj(source, file, _BLOCK_BYTES)
+            system.create_dir(path.rpartition("/")[0])
+            system.move(whole, path)
+        yield batch.drop_columns("parts")

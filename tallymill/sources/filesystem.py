@@ -23,6 +23,10 @@ class Location:
         """The absolute path, without scheme or host."""
         return self._system.makeQualified(self._path).toUri().getPath()
 
+    def address(self) -> str:
+        """The absolute path with its scheme and host."""
+        return self._system.makeQualified(self._path).toString()
+
     def size(self) -> int:
         """The bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
@@ -41,6 +45,12 @@ class Location:
         """Create an empty file; fail if one exists."""
         self._system.create(self._path, False).close()
 
+    def create_folder(self) -> None:
+        """Create a folder; fail if anything is there."""
+        if self.exists():
+            raise FileExistsError(self.absolute())
+        self._system.mkdirs(self._path)
+
     def rename(self, target: "Location") -> None:
         """Move to a name that is still free."""
         if target.exists() or not self._system.rename(self._path, target._path):
@@ -52,10 +62,8 @@ class TemporaryFolder(Location):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        if self.exists():
-            raise FileExistsError(self.absolute())
         self.path = path
-        self._system.mkdirs(self._path)
+        self.create_folder()
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:

@@ -8,15 +8,15 @@ run appear together or not at all. Nothing is overwritten or deleted.
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.text import folder_name
 from tallymill.session import run_together
+from tallymill.sources import files
 from tallymill.sources.filesystem import Location
 from tallymill.sources.schemas import TEXT, extended
 from tallymill.sources.scratch import run_folder
@@ -27,6 +27,10 @@ VERSION = "version"
 # The table in which a job sets aside the input that it can't use.
 QUARANTINE = "quarantine"
 
+# The table that is a folder of ordinary files, and the one that lists them.
+FILES = "files"
+FILE_LIST = "file_list"
+
 Tables = dict[str, DataFrame]
 
 
@@ -36,6 +40,8 @@ class Version:
 
     output: "Output"
     name: str
+    # While this version is being written: those that were committed before it, oldest first.
+    earlier: Sequence["Version"] = field(default=(), compare=False, repr=False)
 
     @property
     def number(self) -> int:
@@ -46,27 +52,40 @@ class Version:
         """The folder of one of this version's tables."""
         return f"{self.output.folder}/{table}/{VERSION}={self.name}"
 
-    def write(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Store a table as Parquet or JSON lines, and return what was stored."""
-        rows.write.format(file_format).option("ignoreNullFields", False).save(self.path(table))
-        return self.output.spark.read.load(self.path(table), file_format, rows.schema)
+    def write(
+        self,
+        table: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
+        """Store a table as Parquet or JSON lines, and return what was stored.
 
-    def write_all(self, tables: Tables, file_format: str = "parquet") -> Tables:
+        It is partitioned by those of the given columns that it has.
+        """
+        writer = rows.write.partitionBy([name for name in partition_by if name in rows.columns])
+        writer.format(file_format).option("ignoreNullFields", False).save(self.path(table))
+        stored = self.output.spark.read.load(self.path(table), file_format, rows.schema)
+        return stored.select(*rows.columns)
+
+    def write_all(
+        self, tables: Tables, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    ) -> Tables:
         """Store several tables side by side, and return what was stored."""
-        writes = [partial(self.write, name, rows, file_format) for name, rows in tables.items()]
+        writes = [partial(self.write, *table, file_format, partition_by) for table in tables.items()]
         return dict(zip(tables, run_together(self.output.spark, *writes), strict=True))
 
     def write_text(self, table: str, rows: DataFrame, line: Column | str) -> None:
         """Store one line of text per row, keeping the order of sorted rows."""
         rows.select(line).write.text(self.path(table))
 
-    def write_files(self, table: str, rows: DataFrame, order: str, line: str) -> None:
-        """Store lines in one folder per ``path``, whose part files continue one another.
+    def write_files(self, rows: DataFrame, order: str, line: str) -> DataFrame:
+        """Store the lines of each ``path`` as one whole file, and return the list of the files.
 
-        Rows are spread by range, so a very long file is written by many tasks.
+        A row whose line is null only makes sure that its file exists.
         """
-        named = rows.select(folder_name(F.col("path")).alias("file"), order, line)
-        named.orderBy("file", order).drop(order).write.partitionBy("file").text(self.path(table))
+        lines = rows.select("path", F.col(order).cast("long").alias("place"), F.col(line).alias("line"))
+        return self.write(FILE_LIST, files.write_files(lines, self.path(FILES)))
 
 
 @dataclass(frozen=True)
@@ -92,15 +111,31 @@ class Output:
 
     def next_number(self) -> int:
         """The number that the next version gets."""
-        versions = self.versions()
-        return versions[-1].number + 1 if versions else 0
+        return _number_after(self.versions())
 
     @contextmanager
-    def publish(self) -> Iterator[Version]:
-        """Open a new version, and commit it if the block ends without an error."""
-        name = f"{self.next_number():010d}-{uuid.uuid4().hex[:8]}"
-        yield Version(self, name)
+    def publish(self, history: list[Version] | None = None) -> Iterator[Version]:
+        """Open a new version, and commit it if the block ends without an error.
+
+        A job that publishes again and again passes the list of ``versions`` as its ``history``,
+        which is then kept up to date instead of being read anew each time.
+        """
+        history = self.versions() if history is None else history
+        name = f"{_number_after(history):010d}-{uuid.uuid4().hex[:8]}"
+        yield Version(self, name, history)
         Location(self.spark, f"{self.folder}/_commits/{name}").create_empty()
+        history.append(Version(self, name))
+
+    def current_paths(self) -> dict[str, str]:
+        """Where each table of the last run lies, those of the job's stages included."""
+        last, found = self.versions()[-1:], {}
+        for name in Location(self.spark, self.folder).names():
+            if last and Location(self.spark, last[0].path(name)).exists():
+                found[name] = last[0].path(name)
+            elif self.child(name).versions():
+                stage = self.child(name).current_paths()
+                found |= {f"{name}/{table}": path for table, path in stage.items()}
+        return found
 
     def read(
         self,
@@ -122,7 +157,7 @@ class Output:
         schema = extended(schema, **{VERSION: TEXT})
         if not paths:
             return empty_table(self.spark, schema)
-        return reader.schema(schema).load(paths)
+        return reader.schema(schema).load(paths).select(*schema.names)
 
     def latest(
         self, table: str, schema: StructType | None = None, file_format: str = "parquet"
@@ -130,6 +165,12 @@ class Output:
         """A table that every run replaces as a whole."""
         return self.read(table, schema, self.versions()[-1:], file_format).drop(VERSION)
 
+    def last_written(self, table: str) -> DataFrame:
+        """A table that a run replaces as a whole or else leaves alone."""
+        written = set(Location(self.spark, f"{self.folder}/{table}").names())
+        versions = [one for one in self.versions() if f"{VERSION}={one.name}" in written]
+        return self.read(table, None, versions[-1:]).drop(VERSION)
+
     def appended(self, table: str, schema: StructType | None = None) -> DataFrame:
         """A table to which every run adds rows."""
         return self.read(table, schema).drop(VERSION)
@@ -142,11 +183,40 @@ class Output:
         file_format: str = "parquet",
         schema: StructType | None = None,
     ) -> DataFrame:
-        """A table of which every run replaces a part: the keys listed in its table ``scope``."""
+        """A table of which every run replaces a part: the keys listed in its table ``scope``.
+
+        Versions all of whose keys have been replaced aren't read.
+        """
         versions = self.versions()
-        rows = self.read(table, schema, versions, file_format)
-        if len(versions) > 1:
-            replaced = self.read(scope, versions=versions)
-            newest = replaced.groupBy(*keys).agg(F.max(VERSION).alias(VERSION))
-            rows = rows.join(newest, [*keys, VERSION], "left_semi").select(*rows.columns)
-        return rows.drop(VERSION)
+        if len(versions) <= 1:
+            return self.read(table, schema, versions, file_format).drop(VERSION)
+        newest = self.read(scope, None, versions).groupBy(*keys).agg(F.max(VERSION).alias(VERSION))
+        in_force = {*newest.agg(F.collect_set(VERSION)).first()[0], versions[-1].name}
+        rows = self.read(table, schema, [x for x in versions if x.name in in_force], file_format)
+        return rows.join(newest, [*keys, VERSION], "left_semi").select(*rows.drop(VERSION).columns)
+
+
+def _number_after(versions: Sequence[Version]) -> int:
+    return versions[-1].number + 1 if versions else 0
+
+
+def open_folder(spark: SparkSession, source: str, names: str = "*") -> files.Folder:
+    """The files at ``source``, where a job's output stands for the text of its last run.
+
+    So does one table's folder in an output. No reader thus meets two versions of a result.
+    """
+    source = source.rstrip("/") or "/"
+    above, _, name = source.rpartition("/")
+    if Output(spark, source).versions():
+        tables = Output(spark, source).current_paths()
+        texts = [
+            path
+            for path in tables.values()
+            if not any(file.endswith(".parquet") for file in Location(spark, path).names())
+        ]
+        if FILES not in tables and len(texts) != 1:
+            raise ValueError(f"name one of the tables in {source}: {', '.join(tables)}")
+        source = tables.get(FILES) or texts[0]
+    elif versions := Output(spark, above or ".").versions():
+        source = versions[-1].path(name)
+    return files.Folder(spark, source, names)

@@ -151,6 +151,16 @@ TABLES = {
         headers=TEXT,
         body=TEXT,
     ),
+    "service_responses": struct(
+        response_id=BIGINT,
+        id_eleccion=BIGINT,
+        url=TEXT,
+        fetched_at=TIME,
+        status=INT,
+        content_type=TEXT,
+        headers=TEXT,
+        body=TEXT,
+    ),
     "vote_lines": struct(path=TEXT, line_no=BIGINT, worker_id=TEXT, line=TEXT),
     "vote_pair_lines": struct(path=TEXT, line=TEXT),
     "shop_event_log": LOG_RECORD,

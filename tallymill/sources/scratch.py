@@ -1,6 +1,7 @@
 """Working space on shared storage, for intermediate results that must outlive an executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ from tallymill.sources.filesystem import TemporaryFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_releasing: dict[SparkSession, tuple[int, str]] = {}
+_releasing_lock = threading.Lock()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -71,29 +74,39 @@ class Workspace:
         """An unused path inside the workspace."""
         return f"{self._folder.path}/{uuid.uuid4().hex}"
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute the rows once, as a table that lasts to the end of the block."""
-        return self._write(rows, self.new_path())
+        return self._write(rows, self.new_path(), *partition_by)
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once, as a table that lasts as long as the application."""
         return self._write(rows, f"{run_folder(self.spark, self._label)}/rows")
 
-    def _write(self, rows: DataFrame, table: str) -> DataFrame:
+    def _write(self, rows: DataFrame, table: str, *partition_by: str) -> DataFrame:
         with releasing_shuffles(self.spark):
-            rows.write.parquet(table, compression="zstd")
+            rows.write.partitionBy(*partition_by).parquet(table, compression="zstd")
         return self.spark.read.schema(rows.schema).parquet(table)
 
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each action in the block as soon as it is done."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    """Have Spark drop the shuffle files of each action in the block as soon as it is done.
+
+    The setting belongs to the whole session, so the last thread to leave such a block restores it.
+    """
+    with _releasing_lock:
+        blocks, before = _releasing.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
+        _releasing[spark] = blocks + 1, before
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        with _releasing_lock:
+            blocks, _ = _releasing.pop(spark)
+            if blocks > 1:
+                _releasing[spark] = blocks - 1, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 @contextmanager

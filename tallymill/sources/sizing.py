@@ -41,6 +41,11 @@ def broadcast_if_small(rows: DataFrame, source: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _input_bytes(source) <= _SAFE_TO_BROADCAST else rows
 
 
+def are_few(count: int) -> bool:
+    """Whether so many narrow rows are safe to broadcast."""
+    return count <= _FEW_KEYS
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Count narrow rows that are cheap to compute, and mark them for broadcast if they are few.
 
@@ -49,4 +54,4 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     count = keys.count()
     if count == 0:
         return keys.limit(0)
-    return F.broadcast(keys) if count <= _FEW_KEYS else keys
+    return F.broadcast(keys) if are_few(count) else keys
