@@ -2,8 +2,11 @@
 
 Each level is a folder of landed feeds, and only a feed's path names its parent. A code that
 occurs several times at one level keeps the entry with the smallest parent, then the first listed.
+Where feeds differ by some columns, such as the election, those are given as the ``scope``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,14 +27,16 @@ STORAGE_MODES = ("local", "hdfs")
 DEFAULT_WORKER_PREFIX = "worker_chunk_"
 
 
-def readable_feeds(geo_files: DataFrame) -> DataFrame:
+def readable_feeds(geo_files: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The ``path`` and ``entries`` of every feed that is valid JSON with a data list."""
     parsed = with_object(geo_files, "feed", F.col("body"), "data ARRAY<VARIANT>")
-    return parsed.select("path", F.col("feed.data").alias("entries")).where(F.isnotnull("entries"))
+    feeds = parsed.select(*scope, "path", F.col("feed.data").alias("entries"))
+    return feeds.where(F.isnotnull("entries"))
 
 
-def _entries(feeds: DataFrame) -> DataFrame:
-    return readable_feeds(feeds).select("path", F.posexplode("entries").alias("posicion", "entry"))
+def _entries(feeds: DataFrame, scope: Sequence[str]) -> DataFrame:
+    entries = F.posexplode("entries").alias("posicion", "entry")
+    return readable_feeds(feeds, scope).select(*scope, "path", entries)
 
 
 def _member(name: str) -> Column:
@@ -44,36 +49,39 @@ def _place(level: tuple[str, str]) -> list[Column]:
 
 
 def _children(
-    parents: DataFrame, parent_code: str, geo_files: DataFrame, shelf: paths.Shelf, *columns: Column
+    parents: DataFrame,
+    parent_key: Sequence[str],
+    geo_files: DataFrame,
+    shelf: paths.Shelf,
+    *columns: Column,
 ) -> DataFrame:
-    path = F.col("path")
-    entries = _entries(geo_files.where(shelf.holds(path)))
-    listed = entries.select(shelf.code(path).alias(parent_code), "posicion", *columns)
-    return parents.join(listed, parent_code)
+    path, (*scope, parent_code) = F.col("path"), parent_key
+    entries = _entries(geo_files.where(shelf.holds(path)), scope)
+    listed = entries.select(*scope, shelf.code(path).alias(parent_code), "posicion", *columns)
+    return parents.join(listed, list(parent_key))
 
 
-def departments(geo_files: DataFrame) -> DataFrame:
+def departments(geo_files: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per department, with its ``posicion`` in the country's list."""
-    entries = _entries(geo_files.where(F.col("path") == paths.DEPARTMENTS_PATH))
-    return first_per_key(
-        entries.select(*_place(DEPARTMENT), "posicion"), ["ubigeo_departamento"], "posicion"
-    )
+    entries = _entries(geo_files.where(F.col("path") == paths.DEPARTMENTS_PATH), scope)
+    met = entries.select(*scope, *_place(DEPARTMENT), "posicion")
+    return first_per_key(met, [*scope, "ubigeo_departamento"], "posicion")
 
 
-def provinces(geo_files: DataFrame) -> DataFrame:
+def provinces(geo_files: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per province of a known department."""
-    parents = departments(geo_files).drop("posicion")
-    met = _children(parents, "ubigeo_departamento", geo_files, paths.PROVINCES, *_place(PROVINCE))
-    unique = first_per_key(met, ["ubigeo_provincia"], "ubigeo_departamento", "posicion")
-    return unique.select(*DEPARTMENT, *PROVINCE)
+    parents, key = departments(geo_files, scope).drop("posicion"), [*scope, "ubigeo_departamento"]
+    met = _children(parents, key, geo_files, paths.PROVINCES, *_place(PROVINCE))
+    unique = first_per_key(met, [*scope, "ubigeo_provincia"], "ubigeo_departamento", "posicion")
+    return unique.select(*scope, *DEPARTMENT, *PROVINCE)
 
 
-def districts(geo_files: DataFrame) -> DataFrame:
+def districts(geo_files: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per district of a known province, with its whole geographic context."""
-    parents = provinces(geo_files)
-    met = _children(parents, "ubigeo_provincia", geo_files, paths.DISTRICTS, *_place(DISTRICT))
-    unique = first_per_key(met, ["ubigeo_distrito"], "ubigeo_provincia", "posicion")
-    return unique.select(*GEO_CONTEXT)
+    parents, key = provinces(geo_files, scope), [*scope, "ubigeo_provincia"]
+    met = _children(parents, key, geo_files, paths.DISTRICTS, *_place(DISTRICT))
+    unique = first_per_key(met, [*scope, "ubigeo_distrito"], "ubigeo_provincia", "posicion")
+    return unique.select(*scope, *GEO_CONTEXT)
 
 
 def district_lookup(geo_files: DataFrame) -> DataFrame:
@@ -98,7 +106,7 @@ def polling_places(geo_files: DataFrame, known_districts: DataFrame) -> DataFram
     """One row per district and place code, null being a code like any other."""
     met = _children(
         known_districts,
-        "ubigeo_distrito",
+        ["ubigeo_distrito"],
         geo_files,
         paths.POLLING_PLACES,
         _member("codigoLocalVotacion").alias("codigo_local_votacion"),

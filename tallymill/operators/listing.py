@@ -87,20 +87,24 @@ def entry_member(entry: Column, member: str) -> Column:
     return typed_value(F.try_variant_get(entry, f"$.{member}", "variant"), sql_type)
 
 
-def page_entries(pages: DataFrame, known_districts: DataFrame) -> DataFrame:
-    """One row per entry of the known districts' pages, repeated actas included."""
-    entry = F.col("entry")
+def page_entries(
+    pages: DataFrame, known_districts: DataFrame, in_full: Column | None = None
+) -> DataFrame:
+    """One row per entry of the known districts' pages, repeated actas included.
+
+    Districts may be known per election. Where the condition ``in_full`` doesn't hold, an entry has
+    only its place and its id, which is all that it takes to supersede another.
+    """
+    entry, full = F.col("entry"), F.lit(True) if in_full is None else in_full
+    wide = {name: F.col(name) for name in GEO_CONTEXT}
+    wide |= {name: entry_member(entry, member_name(name)) for name in ENTRY_COLUMNS}
+    del wide["ubigeo_distrito"]
     return (
-        pages.join(known_districts, "ubigeo_distrito")
+        pages.join(known_districts, [key for key in DISTRICT_KEY if key in known_districts.columns])
         .select("*", F.posexplode("content").alias("posicion", "entry"))
-        .select(
-            "id_eleccion",
-            *GEO_CONTEXT,
-            "pagina",
-            "posicion",
-            entry_member(entry, "id").alias("id_acta"),
-            *(entry_member(entry, member_name(name)).alias(name) for name in ENTRY_COLUMNS),
-        )
+        .withColumns({name: F.when(full, value) for name, value in wide.items()})
+        .withColumn("id_acta", entry_member(entry, "id"))
+        .select("id_eleccion", *GEO_CONTEXT, "pagina", "posicion", "id_acta", *ENTRY_COLUMNS)
     )
 
 

@@ -21,8 +21,10 @@ from tallymill.operators.listing import (
 from tallymill.operators.ordering import first_per_key
 from tallymill.sources.schemas import LANDED_FILE
 
-# A consolidated list is stored in parts of this many pages, so that no row grows without bound.
+# A consolidated list is put together from parts of this many pages, so no row grows without bound.
 PAGES_PER_PART = 256
+# The pages that a district should have are spelt out in ranges of this many, by as many tasks.
+PAGES_PER_RANGE = 1 << 16
 
 
 def checkpoint_copies(page_checkpoints: DataFrame) -> DataFrame:
@@ -63,12 +65,11 @@ def resume_pages(listing_pages: DataFrame, page_checkpoints: DataFrame) -> DataF
     ).drop("noted", "written")
 
 
-def unbroken_pages(listing_pages: DataFrame) -> DataFrame:
+def unbroken_pages(index: DataFrame) -> DataFrame:
     """Per district with a usable page 0, the greatest ``pagina`` up to which none is missing."""
-    usable = parse_pages(listing_pages).where(F.isnotnull("content"))
     # Each page vouches for itself and asks for its successor; the first one only asked for is the
     # first gap.
-    asked = usable.select(
+    asked = index.where("usable").select(
         *DISTRICT_KEY, F.posexplode(F.array("pagina", F.col("pagina") + 1)).alias("ahead", "pagina")
     )
     return (
@@ -119,9 +120,15 @@ def _page_totals(index: DataFrame) -> DataFrame:
 def missing_pages(index: DataFrame, other_districts: DataFrame | None = None) -> DataFrame:
     """Page 0 and the pages below a district's total, where they have no usable copy."""
     claims = index if other_districts is None else union_all([index, other_districts])
-    last = F.greatest("total_paginas", F.lit(1)) - 1
-    expected = _page_totals(claims).select(
-        *DISTRICT_KEY, F.explode(F.sequence(F.lit(0), last)).alias("pagina")
+    first, last = F.col("first"), F.greatest("total_paginas", F.lit(1)) - 1
+    ranges = _page_totals(claims).withColumn(
+        "first", F.explode(F.sequence(F.lit(0), last, F.lit(PAGES_PER_RANGE)))
+    )
+    # The ranges take few bytes, so left to itself Spark would give them all to one task.
+    tasks = index.sparkSession.sparkContext.defaultParallelism
+    pages = F.sequence(first, F.least(first + (PAGES_PER_RANGE - 1), last))
+    expected = ranges.repartition(tasks, *DISTRICT_KEY, first).select(
+        *DISTRICT_KEY, F.explode(pages).alias("pagina")
     )
     return expected.join(index.where("usable"), list(PAGE_KEY), "left_anti")
 
@@ -159,8 +166,7 @@ def consolidated_lists(pages: DataFrame) -> DataFrame:
 def consolidated_documents(pages: DataFrame) -> DataFrame:
     """Per district, a JSON document with both code forms, the total and all entries in order.
 
-    The document is the ``body`` of a district's rows joined in the order of ``part``. Only a
-    district of more than ``PAGES_PER_PART`` pages has more than one row.
+    Each row is one line, the ``body``, of the file at ``path``; ``part`` gives their order.
     """
     entries = F.array_join(F.transform("content", lambda entry: F.to_json(entry)), ",")
     page = F.when(F.size("content") > 0, F.struct("pagina", entries.alias("entries")))
@@ -193,11 +199,9 @@ def consolidated_documents(pages: DataFrame) -> DataFrame:
         "entries",
         F.when(part == F.col("last_part"), "]}}"),
     )
+    path = paths.LISTINGS.path(F.concat(district, F.lit("_consolidado")))
     return join_salted(parts, extents, DISTRICT_KEY, ["part"]).select(
-        "id_eleccion",
-        paths.LISTINGS.path(F.concat(district, F.lit("_consolidado"))).alias("path"),
-        part,
-        body.alias("body"),
+        F.concat_ws("/", "id_eleccion", path).alias("path"), part, body.alias("body")
     )
 
 
@@ -282,6 +286,11 @@ def wanted_pages(index: DataFrame, elections: DataFrame, known_districts: DataFr
     pages = missing_pages(
         index.join(coded, "ubigeo_distrito", "left_semi"), repeat_for_each(elections, coded)
     )
+    return page_requests(pages)
+
+
+def page_requests(pages: DataFrame) -> DataFrame:
+    """The election, ``path`` and ``tipo`` under which to ask for each of these pages."""
     path = paths.page_path(F.col("ubigeo_distrito"), F.col("pagina"))
     return pages.select("id_eleccion", path.alias("path"), F.lit("listado").alias("tipo"))
 

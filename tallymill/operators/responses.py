@@ -31,7 +31,12 @@ _NON_EMPTY_OBJECT = r'\A\{\s*"'
 
 
 def extract_documents(responses: DataFrame) -> DataFrame:
-    """One row per response, with its ``outcome`` and the JSON ``document`` found in it, if any.
+    """One row per response, however often it was stored, with the columns of ``with_document``."""
+    return first_per_key(with_document(responses), ["response_id"], "fetched_at")
+
+
+def with_document(responses: DataFrame) -> DataFrame:
+    """Add each response's ``outcome`` and, if it is ``good``, the JSON ``document`` found in it.
 
     The JSON is the whole body (direct), the first ``<pre>`` block (pre) or an envelope at the end
     of log text (trailing). The first place that applies gets the only try (bad_json). Otherwise
@@ -59,13 +64,34 @@ def extract_documents(responses: DataFrame) -> DataFrame:
         .otherwise(strip(decode_entities(in_pre))),
     )
     valid = F.col("valid")
-    judged = computed_once(cut_out, "valid", is_valid_json(candidate)).select(
+    return computed_once(cut_out, "valid", is_valid_json(candidate)).select(
         *responses.columns,
         F.when(candidate.isNotNull() & ~valid, "bad_json").otherwise(found_in).alias("outcome"),
         F.when(valid, candidate).alias("document"),
         valid.alias("good"),
     )
-    return first_per_key(judged, ["response_id"], "fetched_at")
+
+
+def judge_answers(answers: DataFrame) -> DataFrame:
+    """Like ``with_document``, for requests that want a document of some ``tipo``.
+
+    A document has ``landed`` if its data is what was wanted: a list of so many ``entries``, or for
+    a detail or the calendar an object with members. Otherwise there is ``no_data``, and without a
+    response ``no_answer``.
+    """
+    kind, data = F.col("tipo"), F.col("envelope.data")
+    is_object = kind.isin("detalle", "fecha")
+    listed = F.when(kind == "listado", F.try_variant_get(data, "$.content", "array<variant>"))
+    entries = F.array_size(listed.when(~is_object, data.try_cast("array<variant>")))
+    filled = is_object & (F.size(data.try_cast("map<string, variant>")) > 0)
+    outcome = (
+        F.when(F.isnull("status"), "no_answer")
+        .when(F.isnull("document"), F.col("outcome"))
+        .when(entries.isNotNull() | filled, "landed")
+        .otherwise("no_data")
+    )
+    parsed = with_object(with_document(answers), "envelope", F.col("document"), "data VARIANT")
+    return parsed.withColumns({"outcome": outcome, "entries": entries}).drop("envelope")
 
 
 def quarantine_records(extracted: DataFrame) -> DataFrame:

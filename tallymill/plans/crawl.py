@@ -1,4 +1,4 @@
-"""The crawl: fetch every missing feed, page and detail, level by level."""
+"""The crawl: fetch every missing feed, page and detail of each election, level by level."""
 
 import math
 from dataclasses import dataclass
@@ -8,34 +8,53 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import paths
 from tallymill.functions.json_values import is_valid_json
+from tallymill.functions.text import or_zero
 from tallymill.operators import geography, listing, progress, responses
 from tallymill.operators.details import FILE_KEY
-from tallymill.operators.joins import repeat_for_each
+from tallymill.operators.joins import repeat_for_each, union_all
+from tallymill.operators.listing import DISTRICT_KEY
 from tallymill.plans.landed import Landed
+from tallymill.plans.progress import CHECKPOINTS, publish_checkpoints
 from tallymill.plans.responses import DOCUMENTS
-from tallymill.sources.outputs import QUARANTINE, Output
-from tallymill.sources.schemas import BIGINT, INT, TEXT, struct
-from tallymill.sources.scratch import materialize
+from tallymill.session import run_together
+from tallymill.sources.outputs import QUARANTINE, VERSION, Output
+from tallymill.sources.schemas import BIGINT, INT, LANDING, TABLES, TEXT, struct
+from tallymill.sources.scratch import Workspace
 from tallymill.sources.service import RecordedService, Service
-from tallymill.sources.tables import read_table
+from tallymill.sources.sizing import broadcast_if_small
+from tallymill.sources.tables import empty_table, read_table
 
 REQUESTS = "requests"
 
-_REQUEST = struct(id_eleccion=BIGINT, path=TEXT, tipo=TEXT, url=TEXT, status=INT, outcome=TEXT)
+_REQUEST = struct(
+    id_eleccion=BIGINT,
+    path=TEXT,
+    run_no=INT,
+    tipo=TEXT,
+    response_id=BIGINT,
+    url=TEXT,
+    status=INT,
+    outcome=TEXT,
+    entries=INT,
+)
+_ELECTION = ("id_eleccion",)
 
 
 @dataclass(frozen=True)
 class Crawl:
     """A crawl that adds to any documents ``landed`` earlier, and keeps its own in ``output``.
 
-    What to ask for is always worked out from what has landed, so a crawl that was stopped simply
-    runs again. Answers are published in waves, and a stop loses one wave at the most.
+    What to ask for is always worked out from what has landed, never from the ``checkpoints``, so a
+    crawl that was stopped simply runs again. Answers are published in waves, and a stop loses one
+    wave at the most. A feed that the crawl lands counts for its own election alone.
     """
 
     service: Service
     output: Output
     landed: Landed | None = None
+    checkpoints: DataFrame | None = None
     worker_id: str = "crawler"
+    with_calendar: bool = False
     requests_per_wave: int = 100_000
 
     def known(self) -> Landed:
@@ -45,98 +64,153 @@ class Crawl:
             return fetched
         return self.landed.plus(fetched) if self.output.versions() else self.landed
 
+    def requests(self) -> DataFrame:
+        """Every request of every run so far, with what it brought."""
+        return self.output.appended(REQUESTS, _REQUEST)
+
     def run(self, elections: DataFrame, launches: DataFrame) -> DataFrame:
         """Crawl the valid launches' departments in these elections; return the requests made.
 
-        No document is asked for twice in one run. What stays missing is left to the next.
+        No document is asked for twice in one run. What stays missing is left to the next. At the
+        end the page checkpoints are published, up to date, in the stage ``checkpoints``.
         """
-        earlier_waves = len(self.output.versions())
-
-        def asked() -> DataFrame:
-            waves = self.output.versions()[earlier_waves:]
-            return self.output.read(REQUESTS, _REQUEST, waves).select(*_REQUEST.names)
-
-        def fetch_new(wanted: DataFrame) -> bool:
-            return self._fetch(wanted.join(asked(), list(FILE_KEY), "left_anti"))
-
-        geo_files = self.known().geo_files
-        while fetch_new(_wanted_feeds(geo_files, elections)):
-            geo_files = materialize(self.known().geo_files, "feeds")
-        districts = _assigned_districts(geo_files, launches)
-        while fetch_new(_wanted_pages(self.known(), elections, districts)):
-            pass
-        self._fetch(_wanted_details(self.known(), elections, districts.where("descargar_detalle")))
-        return asked()
-
-    def _fetch(self, wanted: DataFrame) -> bool:
-        """Ask for the documents, and return whether any landed that may name further ones."""
-        wanted = materialize(wanted, "requests")
-        waves = math.ceil(wanted.count() / self.requests_per_wave)
-        wave_of = F.pmod(F.xxhash64(*FILE_KEY), F.lit(waves))
-        landed = [self._fetch_wave(wanted.where(wave_of == wave)) for wave in range(waves)]
-        path = F.col("path")
-        leads_on = ~(paths.POLLING_PLACES.holds(path) | paths.DETAILS.holds(path))
-        return any(not documents.where(leads_on).isEmpty() for documents in landed)
-
-    def _fetch_wave(self, wanted: DataFrame) -> DataFrame:
-        with self.output.publish() as version:
-            answers = self.service.fetch(wanted).withColumns(
-                {
-                    "response_id": F.xxhash64(F.lit(version.name), *FILE_KEY),
-                    "worker_id": F.lit(self.worker_id),
-                }
-            )
-            extracted = materialize(responses.extract_documents(answers), "answers")
-            stored = version.write_all(
-                {
-                    REQUESTS: extracted.select(*_REQUEST.names),
-                    DOCUMENTS: responses.first_landings(extracted),
-                    QUARANTINE: responses.quarantine_records(extracted),
-                }
+        run_no = (self.requests().agg(F.max("run_no")).first()[0] or 0) + 1
+        with Workspace(self.output.spark, "crawl") as work:
+            valid = work.store(geography.judge_launches(launches).where(F.col("status") == "ok"))
+            elections = work.store(elections.limit(0) if valid.isEmpty() else elections)
+            walk = _Walk(self, work, run_no, elections, valid)
+            districts = walk.places()
+            index = walk.pages(districts)
+            noted = self.checkpoints or empty_table(work.spark, TABLES["page_checkpoints"])
+            run_together(
+                work.spark,
+                lambda: walk.details(districts),
+                lambda: publish_checkpoints(index, noted, self.output.child(CHECKPOINTS)),
             )
-        return stored[DOCUMENTS]
-
-
-def _wanted_feeds(geo_files: DataFrame, elections: DataFrame) -> DataFrame:
-    """The missing feeds and calendar. All elections share them, so the first one asks."""
-    is_calendar = (F.col("path") == paths.CALENDAR_PATH) & is_valid_json(F.col("body"))
-    calendar = (
-        geo_files.agg(F.count_if(is_calendar).alias("copies"))
-        .where(F.col("copies") == 0)
-        .select(F.lit(paths.CALENDAR_PATH).alias("path"), F.lit("fecha").alias("tipo"))
-    )
-    feeds = progress.wanted_feeds(geo_files, geography.districts(geo_files)).unionByName(calendar)
-    return repeat_for_each(feeds, elections.agg(F.min("id_eleccion").alias("id_eleccion")).dropna())
-
-
-def _assigned_districts(geo_files: DataFrame, launches: DataFrame) -> DataFrame:
-    """The districts that some valid launch covers, and whether one of them takes details."""
-    departments = (
-        geography.assignments(launches, geography.departments(geo_files))
-        .where(F.col("status") == "ok")
-        .withColumn("ubigeo_departamento", F.explode("departamentos"))
-        .groupBy("ubigeo_departamento")
-        .agg(F.bool_or("descargar_detalle").alias("descargar_detalle"))
-    )
-    assigned = geography.districts(geo_files).join(departments, "ubigeo_departamento")
-    return materialize(assigned, "districts")
-
-
-def _wanted_pages(known: Landed, elections: DataFrame, districts: DataFrame) -> DataFrame:
-    index = progress.page_index(known.listing_pages.join(elections, "id_eleccion", "left_semi"))
-    return progress.wanted_pages(materialize(index, "page-index"), elections, districts)
+        return self.requests().where(F.col("run_no") == run_no)
 
 
-def _wanted_details(known: Landed, elections: DataFrame, districts: DataFrame) -> DataFrame:
-    pages = listing.current_pages(known.listing_pages.join(elections, "id_eleccion", "left_semi"))
-    listed = listing.identified_actas(listing.page_entries(pages, districts))
-    return progress.wanted_details(listed, known.acta_details)
+@dataclass(frozen=True)
+class _Walk:
+    """One run of a crawl, down the tree of all its elections at once."""
+
+    crawl: Crawl
+    work: Workspace
+    run_no: int
+    elections: DataFrame
+    launches: DataFrame
+
+    def places(self) -> DataFrame:
+        """Fetch the lists of places, and give all districts with who has them ``assigned``."""
+        self._fetch(self._missing_roots())
+        departments = self._assigned(geography.departments(self._feeds(), _ELECTION))
+        self._fetch(self._missing_feeds(departments, "departamento", paths.PROVINCES, "provincias"))
+        provinces = self._assigned(geography.provinces(self._feeds(), _ELECTION))
+        self._fetch(self._missing_feeds(provinces, "provincia", paths.DISTRICTS, "distritos"))
+        return self.work.store(self._assigned(geography.districts(self._feeds(), _ELECTION)))
+
+    def pages(self, districts: DataFrame) -> DataFrame:
+        """Fetch polling places and pages, also those that new pages reveal; index all pages."""
+        own = districts.where("assigned AND ubigeo_distrito != ''").select(*DISTRICT_KEY)
+        index = self.work.store(progress.page_index(self.crawl.known().listing_pages))
+        others = [self._missing_feeds(districts, "distrito", paths.POLLING_PLACES, "locales")]
+        while True:
+            gaps = progress.missing_pages(index.join(own, list(DISTRICT_KEY), "left_semi"), own)
+            new = self._fetch(union_all([progress.page_requests(gaps), *others])).listing_pages
+            if new.isEmpty():
+                return index
+            index, others = index.unionByName(self.work.store(progress.page_index(new))), []
+
+    def details(self, districts: DataFrame) -> None:
+        """Fetch the details of the actas whose last entry lies in a department that takes them."""
+        known = self.crawl.known()
+        entries = listing.page_entries(listing.current_pages(known.listing_pages), districts)
+        listed = self._assigned(listing.identified_actas(entries)).where("descargar_detalle")
+        self._fetch(progress.wanted_details(listed, known.acta_details))
+
+    def _assigned(self, places: DataFrame) -> DataFrame:
+        shares = (
+            self.launches.withColumn("ubigeo_departamento", F.explode("ubigeos_asignados"))
+            .groupBy("ubigeo_departamento")
+            .agg(F.bool_or("descargar_detalle").alias("descargar_detalle"))
+        )
+        shared = places.join(broadcast_if_small(shares, self.launches), "ubigeo_departamento", "left")
+        return shared.withColumn("assigned", F.isnotnull("descargar_detalle"))
+
+    def _feeds(self) -> DataFrame:
+        """Each election's feeds: those that landed earlier, which all share, and its own."""
+        own = self.crawl.output.appended(DOCUMENTS, LANDING).where("path NOT LIKE 'raw/actas/%'")
+        feeds = [own.select(*FILE_KEY, F.col("document").alias("body"))]
+        if self.crawl.landed:
+            feeds.append(repeat_for_each(self.crawl.landed.geo_files, self.elections))
+        return union_all(feeds).join(self.elections, "id_eleccion", "left_semi")
+
+    def _missing_roots(self) -> DataFrame:
+        def wanted(path: str, kind: str, landed: DataFrame) -> DataFrame:
+            each = self.elections.withColumns({"path": F.lit(path), "tipo": F.lit(kind)})
+            return each.join(landed.where(F.col("path") == path), list(FILE_KEY), "left_anti")
+
+        feeds = self._feeds()
+        readable = geography.readable_feeds(feeds, _ELECTION)
+        roots = wanted(paths.DEPARTMENTS_PATH, "departamentos", readable)
+        calendars = wanted(paths.CALENDAR_PATH, "fecha", feeds.where(is_valid_json(F.col("body"))))
+        return roots.unionByName(calendars) if self.crawl.with_calendar else roots
+
+    def _missing_feeds(
+        self, places: DataFrame, level: str, shelf: paths.Shelf, kind: str
+    ) -> DataFrame:
+        code = F.col(f"ubigeo_{level}")
+        needed = places.where(F.col("assigned") & (code != "")).select(
+            "id_eleccion", shelf.path(code).alias("path"), F.lit(kind).alias("tipo")
+        )
+        landed = geography.readable_feeds(self._feeds().where(shelf.holds(F.col("path"))), _ELECTION)
+        return needed.join(landed, list(FILE_KEY), "left_anti")
+
+    def _fetch(self, wanted: DataFrame) -> Landed:
+        """Ask for those documents that this run hasn't asked for yet, and give the ones landed."""
+        output = self.crawl.output
+        asked = self.crawl.requests().groupBy(*FILE_KEY).agg(
+            F.count("*").alias("attempts"), F.max("run_no").alias("last_run")
+        )
+        wanted = self.work.store(
+            wanted.join(asked, list(FILE_KEY), "left")
+            .where(or_zero("last_run") < self.run_no)
+            .select(*FILE_KEY, "tipo", (or_zero("attempts") + 1).alias("attempt"))
+        )
+        waves = math.ceil(wanted.count() / self.crawl.requests_per_wave)
+        wanted = wanted.withColumn("wave", F.pmod(F.xxhash64(*FILE_KEY), F.lit(max(waves, 1))))
+        if waves > 1:
+            wanted = self.work.store(wanted.repartition("wave"), "wave")
+        history = output.versions()
+        for wave in range(waves):
+            with output.publish(history) as version:
+                version.write_all(self._ask(wanted.where(F.col("wave") == wave).drop("wave")))
+        new = output.read(DOCUMENTS, LANDING, history[len(history) - waves :])
+        return Landed.from_landings(new.drop(VERSION))
+
+    def _ask(self, wanted: DataFrame) -> dict[str, DataFrame]:
+        answers = self.crawl.service.fetch(wanted).withColumns(
+            {"worker_id": F.lit(self.crawl.worker_id), "run_no": F.lit(self.run_no)}
+        )
+        judged = self.work.store(responses.judge_answers(answers))
+        return {
+            REQUESTS: judged.select(*_REQUEST.names),
+            DOCUMENTS: judged.where(F.col("outcome") == "landed").select(*LANDING.names),
+            QUARANTINE: responses.quarantine_records(judged.where(F.isnotnull("status"))),
+        }
 
 
 def election_crawl_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resume the crawl against the recorded responses, and show what each request brought."""
+    """Crawl each election against its recorded service, restart, and show every request."""
     landed = Landed.from_tables(spark, data_dir)
-    service = RecordedService(read_table(spark, data_dir, "api_responses"))
-    elections = materialize(listing.elections(landed.listing_pages), "elections")
-    crawl = Crawl(service, Output.temporary(spark, "crawl"), landed)
-    return crawl.run(elections, read_table(spark, data_dir, "worker_launches"))
+    crawl = Crawl(
+        RecordedService(read_table(spark, data_dir, "service_responses")),
+        Output.temporary(spark, "crawl"),
+        landed,
+        read_table(spark, data_dir, "page_checkpoints"),
+    )
+    elections = listing.elections(landed.listing_pages)
+    launches = read_table(spark, data_dir, "worker_launches")
+    crawl.run(elections, launches)
+    crawl.run(elections, launches)
+    return crawl.requests()

@@ -17,7 +17,8 @@ from tallymill.plans.landed import Landed
 from tallymill.session import run_together
 from tallymill.sources.outputs import Output
 from tallymill.sources.schemas import BIGINT, BOOLEAN, LANDED_FILE, TEXT, TIME, extended, struct
-from tallymill.sources.scratch import materialize
+from tallymill.sources.scratch import Workspace, materialize
+from tallymill.sources.sizing import broadcast_if_few
 
 FIRST_RUN_ENDS = datetime(2025, 10, 10, 12)
 
@@ -35,9 +36,10 @@ _ORIGINS = struct(id_eleccion=BIGINT, id_acta=BIGINT, origin=_ORIGIN)
 class IncrementalIngest:
     """The eight processed tables of all elections, kept up to date in one output.
 
-    The output records every file that was taken in. A run parses new pages only, and rewrites the
-    rows of just those actas whose place or newest copy has changed. A run is one version of the
-    output, so one that stops halfway leaves no trace in the next.
+    The output records every file that was taken in. A run parses new pages only, lists an election
+    anew only for new pages or feeds, and rewrites the details' rows of just those actas whose place
+    or newest copy has changed. A run is one version of the output, so one that stops halfway leaves
+    no trace in the next.
     """
 
     output: Output
@@ -56,35 +58,40 @@ class IncrementalIngest:
             return False
         all_files = taken_in.unionByName(new_files)
         # A changed feed can move the actas of any election.
-        touched = (all_files if feeds else new_files).where(F.col("kind") != "feed")
+        touched = (all_files if feeds else new_files).where(F.col("kind") == "page")
         new_pages = landed.listing_pages.join(
-            new_files.where(F.col("kind") == "page"), LANDED_FILE.names, "left_semi"
+            broadcast_if_few(new_files.where(F.col("kind") == "page")), LANDED_FILE.names, "semi"
         )
+        places = ingest.geography_tables(landed.geo_files, districts)
         with self.output.publish() as version:
             stored = version.write_all(
                 {
                     _FILES: new_files,
                     _PAGES: listing.parse_pages(new_pages).where(F.isnotnull("content")),
                     _ELECTIONS: listing.elections(touched),
-                    **ingest.geography_tables(landed.geo_files, districts),
+                    **(places if feeds or not version.earlier else {}),
                 }
             )
             elections = stored[_ELECTIONS]
             listed = version.write(
                 ingest.LISTING, self._listing(elections, stored[_PAGES], districts)
             )
-            changed = version.write(_ACTAS, self._changed_actas(elections, listed, all_files))
-            actas = changed.select(*ACTA_KEY, "origin.*").join(
-                details.with_acta_id(landed.acta_details).hint("merge"),
-                [*ACTA_KEY, "worker_id", "modified_at"],
+            changed = version.write(
+                _ACTAS, self._changed_actas(elections, listed, all_files, new_files)
             )
-            version.write_all(ingest.detail_tables(actas))
+            origins, copy = changed.select(*ACTA_KEY, "origin.*"), [*ACTA_KEY, "worker_id", "modified_at"]
+            copies = details.with_acta_id(landed.acta_details).join(
+                broadcast_if_few(origins.select(*copy)), copy, "semi"
+            )
+            with Workspace(self.output.spark, "changed-actas") as work:
+                actas = work.store(origins.join(copies.hint("merge"), copy))
+                version.write_all(ingest.detail_tables(actas))
         return True
 
     def table(self, name: str) -> DataFrame:
         """One of the processed tables as it stands."""
         if name in (ingest.PROVINCES, ingest.DISTRICTS, ingest.POLLING_PLACES):
-            return self.output.latest(name)
+            return self.output.last_written(name)
         if name == ingest.LISTING:
             return self.output.current(name, _ELECTIONS, ["id_eleccion"])
         return self.output.current(name, _ACTAS, ACTA_KEY)
@@ -98,18 +105,32 @@ class IncrementalIngest:
     ) -> DataFrame:
         """An acta may be listed again on any later page, so an election is listed as a whole."""
         earlier = self.output.appended(_PAGES, new_pages.schema)
-        copies = earlier.join(elections, "id_eleccion", "left_semi").unionByName(new_pages)
-        pages = listing.newest_copies(copies, PAGE_KEY)
+        copies = earlier.join(broadcast_if_few(elections), "id_eleccion", "semi")
+        pages = listing.newest_copies(copies.unionByName(new_pages), PAGE_KEY)
         return listing.listed_actas(listing.page_entries(pages, districts))
 
     def _changed_actas(
-        self, elections: DataFrame, listed: DataFrame, all_files: DataFrame
+        self, elections: DataFrame, listed: DataFrame, all_files: DataFrame, new_files: DataFrame
     ) -> DataFrame:
-        """The actas whose origin differs from the stored one; it is null for those now gone."""
-        newest = listing.newest_copies(details.with_acta_id(all_files.where("has_data")), ACTA_KEY)
+        """The actas whose origin differs from the stored one; it is null for those now gone.
+
+        In question are those of the ``elections`` that were listed anew, and those with a new file.
+        """
+        copies = details.with_acta_id(all_files.where("has_data"))
+        before = self.origins().join(elections, "id_eleccion", "semi")
+        if self.output.versions():
+            arrivals = details.with_acta_id(new_files.where("has_data"))
+            keys = broadcast_if_few(arrivals.join(elections, "id_eleccion", "anti").select(*ACTA_KEY))
+
+            def plus_arrivals(relisted: DataFrame, stored: DataFrame) -> DataFrame:
+                return relisted.unionByName(stored.join(keys, list(ACTA_KEY), "semi"))
+
+            listed = plus_arrivals(listed, self.table(ingest.LISTING))
+            before = plus_arrivals(before, self.origins())
+            copies = plus_arrivals(copies.join(elections, "id_eleccion", "semi"), copies)
         origin = F.struct(*_ORIGIN.names).alias("origin")
+        newest = listing.newest_copies(copies, ACTA_KEY)
         now = listed.join(newest, list(ACTA_KEY)).select(*ACTA_KEY, origin)
-        before = self.origins().join(elections, "id_eleccion", "left_semi")
         compared = now.join(before.withColumnRenamed("origin", "stored"), list(ACTA_KEY), "full")
         return compared.where(~F.col("origin").eqNullSafe(F.col("stored"))).drop("stored")
 

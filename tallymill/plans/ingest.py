@@ -5,14 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.text import folder_name
 from tallymill.operators import details, geography, listing
 from tallymill.operators.joins import repeat_for_each, row_counts
+from tallymill.operators.listing import ACTA_KEY
 from tallymill.plans.landed import Landed
 from tallymill.session import run_together
-from tallymill.sources.outputs import Output, Tables
+from tallymill.sources.outputs import Output, Tables, Version
 from tallymill.sources.schemas import TABLES
-from tallymill.sources.scratch import materialize
-from tallymill.sources.tables import read_table
+from tallymill.sources.scratch import Workspace
+from tallymill.sources.sizing import broadcast_if_few, broadcast_if_small
+from tallymill.sources.tables import empty_table, read_table
 
 # The names of the processed tables.
 PROVINCES = "provincias_por_departamento"
@@ -36,6 +39,9 @@ _ACTA_COUNTERS = {
     "lineas_tiempo": TIMELINE,
     "archivos_acta": ATTACHMENTS,
 }
+COUNTERS = ("departamentos", *_GEO_COUNTERS, *_ACTA_COUNTERS, "errores_detalle")
+
+_PARTITIONS = ("id_eleccion", "worker")
 
 
 def geography_tables(geo_files: DataFrame, districts: DataFrame) -> Tables:
@@ -58,54 +64,116 @@ def detail_tables(actas: DataFrame) -> Tables:
 
 
 def ingest(
-    landed: Landed, launches: DataFrame, output: Output, file_format: str = "parquet"
+    landed: Landed,
+    launches: DataFrame,
+    output: Output,
+    file_format: str = "parquet",
+    elections: DataFrame | None = None,
 ) -> DataFrame:
     """Ingest for all valid launches at once, and return their manifests, one per election.
 
-    The documents are read once, whatever the number of launches. Each row is stored for every
-    launch that has its department, and replaces what that launch's worker published before.
-    Without a list of departments nothing is published, and all counters are 0.
+    The ``elections`` are by default those of which a page has landed. The documents are read once,
+    whatever the number of launches. Each row is stored for every launch that has its department,
+    and replaces what that launch's worker published before. Without a list of departments nothing
+    is published, and all counters are 0.
     """
     departments = geography.departments(landed.geo_files)
-    judged = geography.assignments(launches, departments)
-    valid, districts, no_departments = run_together(
-        output.spark,
-        lambda: materialize(judged.where(F.col("status") == "ok"), "launches"),
-        lambda: geography.stored_districts(landed.geo_files),
-        departments.isEmpty,
-    )
-    tables = _tables_by_launch(landed, valid, districts)
-    elections = listing.elections(landed.listing_pages)
-    if no_departments:
-        return _manifests(elections, valid, tables)
+    valid = geography.assignments(launches, departments).where("status = 'ok'").drop("status")
+    elections = elections or listing.elections(landed.listing_pages)
+    if departments.isEmpty():
+        return _manifests(elections, valid, _no_tables(output.spark))
     with output.publish() as version:
-        _, stored = run_together(
-            output.spark,
-            lambda: version.write(_WORKERS, valid.select("worker_id")),
-            lambda: version.write_all(tables, file_format),
+        return write_ingest(landed, valid, elections, version, file_format)
+
+
+def write_ingest(
+    landed: Landed,
+    launches: DataFrame,
+    elections: DataFrame,
+    version: Version,
+    file_format: str = "parquet",
+    replace_all: bool = False,
+) -> DataFrame:
+    """Write the tables, by election and worker, for launches with their known ``departamentos``.
+
+    With ``replace_all`` the version also supersedes the output of all other workers.
+    """
+    spark = version.output.spark
+    with Workspace(spark, "ingest") as work:
+        launches, elections, districts = run_together(
+            spark,
+            lambda: work.store(launches),
+            lambda: work.store(elections),
+            lambda: work.store(geography.districts(landed.geo_files)),
+        )
+        listed = work.store(_assigned_listing(landed, launches, elections, districts))
+        wanted = listed.join(_shares(launches.where("descargar_detalle")), "ubigeo_departamento", "semi")
+        own_details = details.with_acta_id(landed.acta_details).join(
+            broadcast_if_few(wanted.select(*ACTA_KEY)), list(ACTA_KEY), "semi"
         )
-        return version.write(MANIFEST, _manifests(elections, valid, stored), file_format)
+        actas = work.store(details.attach_details(wanted, own_details))
+        tables = _tables_by_launch(landed.geo_files, districts, listed, actas, launches)
+        workers = launches.select("worker_id")
+        if replace_all:
+            workers = workers.union(version.output.appended(_WORKERS, workers.schema)).distinct()
+        stored = version.write_all({_WORKERS: workers, **tables}, file_format, _PARTITIONS)
+        return version.write(MANIFEST, _manifests(elections, launches, stored), file_format)
 
 
-def _tables_by_launch(landed: Landed, launches: DataFrame, districts: DataFrame) -> Tables:
-    entries = listing.page_entries(listing.current_pages(landed.listing_pages), districts)
-    listed = materialize(listing.listed_actas(entries), "listing")
-    actas = details.attach_details(listed, landed.acta_details)
-    return {
-        **_shared_out({**geography_tables(landed.geo_files, districts), LISTING: listed}, launches),
-        **_shared_out(detail_tables(actas), launches.where("descargar_detalle")),
-    }
+def _shares(launches: DataFrame) -> DataFrame:
+    """Each launch and its worker, once for each of its departments."""
+    department = F.explode("departamentos").alias("ubigeo_departamento")
+    worker = folder_name(F.col("worker_id")).alias("worker")
+    return broadcast_if_small(launches.select("launch_id", "worker_id", worker, department), launches)
+
 
+def _assigned_listing(
+    landed: Landed, launches: DataFrame, elections: DataFrame, districts: DataFrame
+) -> DataFrame:
+    """The actas of the assigned departments.
+
+    An acta may be listed again in any other department, so those pages' ids are read as well.
+    """
+    assigned = _shares(launches).select("ubigeo_departamento", F.lit(True).alias("assigned"))
+    marked = districts.join(assigned.distinct(), "ubigeo_departamento", "left")
+    pages = landed.listing_pages.join(broadcast_if_small(elections, elections), "id_eleccion", "semi")
+    entries = listing.page_entries(
+        listing.current_pages(pages), broadcast_if_small(marked, districts), F.col("assigned")
+    )
+    return listing.listed_actas(entries).where(F.isnotnull("ubigeo_departamento"))
+
+
+def _tables_by_launch(
+    geo_files: DataFrame,
+    districts: DataFrame,
+    listed: DataFrame,
+    actas: DataFrame,
+    launches: DataFrame,
+) -> Tables:
+    def shared_out(tables: Tables, among: DataFrame) -> Tables:
+        shares, owner = _shares(among), ["launch_id", "worker_id", "worker"]
+        return {
+            name: rows.join(shares, "ubigeo_departamento").select(*rows.columns, *owner)
+            for name, rows in tables.items()
+        }
 
-def _shared_out(tables: Tables, launches: DataFrame) -> Tables:
-    owner = ["launch_id", "worker_id"]
-    shares = launches.select(*owner, F.explode("departamentos").alias("ubigeo_departamento"))
     return {
-        name: rows.join(shares, "ubigeo_departamento").select(*rows.columns, *owner)
-        for name, rows in tables.items()
+        **shared_out({**geography_tables(geo_files, districts), LISTING: listed}, launches),
+        **shared_out(detail_tables(actas), launches.where("descargar_detalle")),
     }
 
 
+def _no_tables(spark: SparkSession) -> Tables:
+    """The eight tables without any rows."""
+    nothing = {name: empty_table(spark, schema) for name, schema in TABLES.items()}
+    feeds = nothing["geo_files"]
+    districts = geography.districts(feeds)
+    listed = listing.page_entries(listing.current_pages(nothing["listing_pages"]), districts)
+    actas = details.attach_details(listed, nothing["acta_details"])
+    launches = geography.assignments(nothing["worker_launches"], geography.departments(feeds))
+    return _tables_by_launch(feeds, districts, listed, actas, launches)
+
+
 def _manifests(elections: DataFrame, launches: DataFrame, tables: Tables) -> DataFrame:
     places = row_counts({name: tables[table] for name, table in _GEO_COUNTERS.items()}, "launch_id")
     actas = row_counts(
@@ -126,6 +194,7 @@ def _manifests(elections: DataFrame, launches: DataFrame, tables: Tables) -> Dat
             "worker_id",
             "storage_mode",
             "ubigeos_asignados",
+            *{"carga_total"}.intersection(launches.columns),
             F.size("departamentos").cast("bigint").alias("departamentos"),
             *_GEO_COUNTERS,
             *_ACTA_COUNTERS,
@@ -160,6 +229,7 @@ def ingest_worker(
     take_details: bool | str = True,
     storage_mode: str = "local",
     file_format: str = "parquet",
+    elections: DataFrame | None = None,
 ) -> DataFrame:
     """Ingest some departments as one worker, and return its manifests.
 
@@ -168,12 +238,13 @@ def ingest_worker(
     launch = single_launch(output.spark, codes, worker_id, take_details, storage_mode)
     if geography.departments(landed.geo_files).isEmpty():
         raise LookupError("the list of departments is missing or unreadable")
-    return ingest(landed, launch, output, file_format)
+    return ingest(landed, launch, output, file_format, elections)
 
 
 def read_ingested(output: Output, table: str, file_format: str = "parquet") -> DataFrame:
     """A processed table, or the manifest, as each worker last published it."""
-    return output.current(table, _WORKERS, ["worker_id"], file_format)
+    schema = None if table == MANIFEST else _no_tables(output.spark)[table].schema
+    return output.current(table, _WORKERS, ["worker_id"], file_format, schema).drop("worker")
 
 
 def election_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from tallymill.sources.scratch import materialize
 from tallymill.sources.sizing import spread
 from tallymill.sources.tables import read_table
 
-LISTS = "consolidated_lists"
 CHECKPOINTS = "checkpoints"
 WORK_LIST = "work_list"
 
@@ -30,10 +29,10 @@ def read_feeds_and_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidate_listings(listing_pages: DataFrame, output: Output) -> DataFrame:
-    """Publish one document per district with all its entries, and return each district's ids."""
+    """Publish one JSON file per district with all its entries, and return each district's ids."""
     pages = materialize(listing.current_pages(listing_pages), "pages")
     with output.publish() as version:
-        version.write(LISTS, progress.consolidated_documents(pages))
+        version.write_files(progress.consolidated_documents(pages), "part", "body")
     return progress.consolidated_lists(pages)
 
 
@@ -41,13 +40,18 @@ def update_checkpoints(
     listing_pages: DataFrame, page_checkpoints: DataFrame, output: Output
 ) -> DataFrame:
     """Publish one checkpoint per district, set to the last page before the first gap."""
+    return publish_checkpoints(progress.page_index(listing_pages), page_checkpoints, output)
+
+
+def publish_checkpoints(index: DataFrame, page_checkpoints: DataFrame, output: Output) -> DataFrame:
+    """Like ``update_checkpoints``, for pages whose ``page_index`` is at hand."""
     noted = progress.noted_pages(page_checkpoints)
     if output.versions():
         published = output.latest(CHECKPOINTS, noted.schema)
         noted = first_per_key(
             noted.unionByName(published), DISTRICT_KEY, F.desc("actualizado_en"), "ultima_pagina"
         )
-    merged = progress.merge_checkpoints(noted, progress.unbroken_pages(listing_pages))
+    merged = progress.merge_checkpoints(noted, progress.unbroken_pages(index))
     with output.publish() as version:
         return version.write(CHECKPOINTS, merged)
 

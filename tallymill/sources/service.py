@@ -4,23 +4,23 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import lru_cache, partial
 from http.client import HTTPException
 from typing import Protocol
 from urllib.error import HTTPError
 from urllib.request import HTTPCookieProcessor, OpenerDirector, Request, build_opener
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.paths import landing_path, request_route
+from tallymill.operators.joins import union_all
 from tallymill.sources.schemas import INT, TEXT, TIME, extended
-
-# The status recorded for a request that got no answer at all.
-NO_ANSWER = 0
+from tallymill.sources.sizing import broadcast_if_few
 
 _ANSWER = {"fetched_at": TIME, "status": INT, "content_type": TEXT, "headers": TEXT, "body": TEXT}
-_WORTH_RETRYING = (NO_ANSWER, 429, 500, 502, 503, 504)
+_WORTH_RETRYING = (None, 429, 500, 502, 503, 504)
 _ANSWERS_PER_BATCH = 200
 
 
@@ -28,19 +28,39 @@ class Service(Protocol):
     """Something that answers requests for documents."""
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """Add to each ``id_eleccion`` and ``path`` the ``url`` and the columns of its answer.
+        """Add the response to each ``id_eleccion``, ``path`` and number of the ``attempt``.
 
-        These are ``fetched_at``, ``status``, ``content_type``, ``headers`` and ``body``.
+        Its columns are ``response_id``, ``url``, ``fetched_at``, ``status``, ``content_type``,
+        ``headers`` and ``body``. The status is null if no answer came.
         """
 
 
+@dataclass(frozen=True)
+class ElectionServices:
+    """A service for each election. The addresses of pages and details don't name theirs."""
+
+    services: Mapping[int, Service]
+
+    def __post_init__(self):
+        live = [one.base_url.rstrip("/") for one in self.services.values() if hasattr(one, "base_url")]
+        if len(set(live)) < len(live):
+            raise ValueError("each election needs a service of its own")
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        """Pass each request on to the service of its election."""
+        return union_all(
+            service.fetch(requests.where(F.col("id_eleccion") == election))
+            for election, service in self.services.items()
+        )
+
+
 def _opener_with_cookies() -> OpenerDirector:
     return build_opener(HTTPCookieProcessor())
 
 
 @dataclass(frozen=True)
 class HttpService:
-    """Fetches from ``base_url`` over a fixed number of connections, pausing after each request."""
+    """One election's service, asked over a fixed number of connections that pause each time."""
 
     base_url: str
     connections: int = 8
@@ -52,18 +72,25 @@ class HttpService:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Ask for every document. A lost task merely asks for its share again."""
+        if requests.select("id_eleccion").distinct().count() > 1:
+            raise ValueError("each election needs a service of its own")
         route = request_route(F.col("path"), F.col("id_eleccion"))
         addressed = requests.withColumn("url", F.concat(F.lit(self.base_url.rstrip("/")), route))
-        return addressed.repartition(self.connections, "url").mapInPandas(
-            self._answer_all, extended(addressed.schema, **_ANSWER)
+        number = F.when(F.isnotnull("status"), F.xxhash64("id_eleccion", "path", "attempt"))
+        return (
+            addressed.repartition(self.connections, "url")
+            .sortWithinPartitions("url")
+            .mapInPandas(self._answer_all, extended(addressed.schema, **_ANSWER))
+            .withColumn("response_id", number)
         )
 
     def _answer_all(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        opener = self.new_opener()
+        # Two forms of a district's code can share an address, which is then asked for once.
+        answer = lru_cache(1)(partial(self._answer, self.new_opener()))
         for batch in batches:
             for start in range(0, len(batch), _ANSWERS_PER_BATCH):
                 asked = batch.iloc[start : start + _ANSWERS_PER_BATCH]
-                answers = [self._answer(opener, url) for url in asked["url"]]
+                answers = list(map(answer, asked["url"]))
                 yield asked.join(pd.DataFrame(answers, asked.index, list(_ANSWER)))
 
     def _answer(self, opener: OpenerDirector, url: str) -> tuple:
@@ -72,7 +99,7 @@ class HttpService:
             try:
                 status, *content = self._ask(opener, url)
             except (OSError, HTTPException) as failure:
-                status, content = NO_ANSWER, [None, None, repr(failure)]
+                status, content = None, [None, None, repr(failure)]
             time.sleep(self.pause_seconds * 4**attempt)
             if status not in _WORTH_RETRYING:
                 break
@@ -91,24 +118,20 @@ class HttpService:
 
 @dataclass(frozen=True)
 class RecordedService:
-    """Answers from a table of earlier responses, to rehearse a crawl without any network."""
+    """Answers from a recording of the services, to replay a crawl without network or pauses."""
 
     responses: DataFrame
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """Give the last recorded answer for each path, preferring status 200; else no answer."""
+        """Give the nth attempt at a path the nth response that its election recorded for it."""
         keys = ["id_eleccion", "path"]
-        preference = F.struct(F.col("status") == 200, "fetched_at", "response_id")
+        in_turn = Window.partitionBy(*keys).orderBy("fetched_at", "response_id")
+        turn, last_turn = F.dense_rank().over(in_turn), requests.agg(F.max("attempt")).first()[0]
         recorded = (
             self.responses.withColumn("path", landing_path(F.col("url")))
-            .join(requests, keys, "left_semi")
-            .groupBy(*keys)
-            .agg(F.max_by(F.struct(*_ANSWER), preference).alias("answer"))
-        )
-        url = request_route(F.col("path"), F.col("id_eleccion")).alias("url")
-        return (
-            requests.join(recorded, keys, "left")
-            .select(*requests.columns, url, "answer.*")
-            .withColumn("fetched_at", F.coalesce("fetched_at", F.localtimestamp()))
-            .fillna(NO_ANSWER, "status")
+            .join(broadcast_if_few(requests.select(*keys)), keys, "left_semi")
+            .select(*keys, turn.alias("attempt"), "response_id", "url", *_ANSWER)
+            .where(F.col("attempt") <= (last_turn or 0))
+            .dropDuplicates([*keys, "attempt"])
         )
+        return requests.join(recorded, [*keys, "attempt"], "left")
