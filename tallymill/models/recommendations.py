@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.clock import moment
 from tallymill.functions.text import or_empty, or_zero
 from tallymill.operators.events import CART, PURCHASE, VIEW, attributable, is_event
-from tallymill.operators.joins import union_all
+from tallymill.operators.joins import join_lookup, union_all
 from tallymill.operators.ordering import SEQUENCE, sequenced, top_per_key, with_running
 from tallymill.operators.shopping import SHOPPER_KEY
 from tallymill.plans.shop import event_parse
@@ -47,19 +47,17 @@ def _candidates(past: DataFrame, places: int) -> DataFrame:
     """New products that may be among a user's best, with their ``score`` and ``overall_rank``."""
     charts = _charts(past)
     categories = charts.groupBy("category").agg(F.sum("users").alias("category_users"))
-    tastes = materialize(
-        past.drop("category")
-        .join(charts, "product")
+    known = (
+        join_lookup(past.drop("category"), charts, ["product"], ["user_id"])
         .groupBy("user_id", "category")
         .agg(F.count("*").alias("known"))
-        .join(categories, "category"),
-        "tastes",
     )
+    tastes = materialize(join_lookup(known, categories, ["category"], ["user_id"]), "tastes")
     users = tastes.groupBy("user_id").agg(F.sum("known").alias("known"))
 
     def leaders(readers: DataFrame, rank: str, *chart: str) -> DataFrame:
         ranks = F.explode(F.sequence(F.lit(1), F.col("known") + places)).alias(rank)
-        return readers.select("user_id", *chart, ranks).join(charts, [*chart, rank])
+        return join_lookup(readers.select("user_id", *chart, ranks), charts, [*chart, rank], ["user_id"])
 
     affinity = or_zero(F.col("known") / F.col("category_users"))
     prior = _PRIOR_CONTACTS / charts.agg(F.sum("users")).scalar()

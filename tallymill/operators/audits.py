@@ -23,6 +23,7 @@ from tallymill.operators.ordering import sequenced, with_previous, with_running
 from tallymill.operators.quantiles import at_or_above_percentile, histogram
 from tallymill.sources.schemas import member_name
 from tallymill.sources.scratch import materialize
+from tallymill.sources.sizing import broadcast_if_few
 
 # The figures that a listing entry and the acta's detail should agree on.
 RECONCILED_COLUMNS = (
@@ -96,6 +97,8 @@ def recounts(acta_details: DataFrame) -> DataFrame:
     """How each party's votes changed from one landed copy of an acta to the next."""
     landing = ["worker_id", "modified_at"]
     copies = with_data(acta_details).select(*FILE_KEY, *landing, bare_lines().alias("lines"))
+    recounted = copies.groupBy(*FILE_KEY).count().where(F.col("count") > 1).drop("count")
+    copies = copies.join(broadcast_if_few(recounted), list(FILE_KEY), "left_semi")
     copies = sequenced(copies, *FILE_KEY, "modified_at", "worker_id")
     numbered = with_running(copies, FILE_KEY, "revision", F.lit(1))
     compared = with_previous(numbered, FILE_KEY, "earlier", F.col("lines"))

@@ -9,6 +9,9 @@ from tallymill.sources.scratch import materialize
 
 DAMPING = 0.85
 
+# A node with more links than this is split into as many salted copies as it takes.
+LINKS_PER_SALT = 50_000
+
 # How many iterations of PageRank run between two cuts of the lineage.
 _ITERATIONS_PER_CUT = 5
 
@@ -65,23 +68,18 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
     node reaches them after 0, 1, 2, ... steps. The scores are a weighted sum of those amounts,
     and the weights follow from their totals.
     """
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = join_salted(edges, outgoing, ["source"], ["target"]).select(
-        F.col("source").alias("node"),
-        "target",
-        (DAMPING * F.col("weight") / F.col("total")).alias("share"),
-    )
-    # A link to itself without a share keeps each node, and its earlier amounts, in the table.
-    links = materialize(union_all([shares, nodes.withColumn("target", F.col("node"))]), "shares")
+    links = materialize(salted_links(nodes, edges), "shares")
+    copies = links.where(F.col("salt") > 0).groupBy("node").agg(F.max("salt").alias("last_salt"))
+    hubs = materialize(copies, "hubs")
+    has_hubs = not hubs.isEmpty()
     amounts = [f"after_{steps}" for steps in range(iterations + 1)]
     reached = nodes.withColumn(amounts[0], F.lit(1.0))
     for step in range(1, iterations + 1):
         kept = (f"max(if(share IS NULL, {name}, NULL)) AS {name}" for name in amounts[:step])
         received = or_zero(F.sum(F.col("share") * F.col(amounts[step - 1])))
-        reached = (
-            links.join(reached, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(*map(F.expr, kept), received.alias(amounts[step]))
+        followed = follow_salted(links, reached, hubs) if has_hubs else links.join(reached, "node")
+        reached = followed.groupBy(F.col("target").alias("node")).agg(
+            *map(F.expr, kept), received.alias(amounts[step])
         )
         if step % _ITERATIONS_PER_CUT == 0 or step == iterations:
             reached = materialize(reached, "page-rank")
@@ -90,6 +88,27 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
     return reached.select("node", score.alias("score"))
 
 
+def salted_links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each link with the ``share`` that its ``node`` passes on, and which copy of it does so."""
+    outgoing = edges.groupBy("source").agg(
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / LINKS_PER_SALT).alias("salts")
+    )
+    shares = join_salted(edges, outgoing, ["source"], ["target"]).select(
+        F.col("source").alias("node"),
+        "target",
+        (DAMPING * F.col("weight") / F.col("total")).alias("share"),
+        F.pmod(F.xxhash64("target"), "salts").alias("salt"),
+    )
+    # A link to itself without a share keeps each node, and its earlier amounts, in the table.
+    return union_all([shares, nodes.withColumns({"target": F.col("node"), "salt": F.lit(0)})])
+
+
+def follow_salted(links: DataFrame, reached: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Join links with the amounts on their nodes, copying a hub's up to its ``last_salt``."""
+    salts = F.explode(F.sequence(F.lit(0), or_zero("last_salt")))
+    return links.join(reached.join(hubs, "node", "left").withColumn("salt", salts), ["node", "salt"])
+
+
 def _step_weights(totals: tuple[float | None, ...]) -> list[float]:
     """How much was placed on every node 0, 1, 2, ... steps ago, to keep the scores' sum at 1."""
     if totals[0] is None:

@@ -19,6 +19,7 @@ from tallymill.operators.joins import join_null_safe, repeat_for_each, union_all
 from tallymill.operators.listing import ACTA_KEY, DISTRICT_KEY
 from tallymill.operators.ordering import sequenced, with_running
 from tallymill.sources.scratch import materialize
+from tallymill.sources.sizing import broadcast_if_few
 
 # The levels of the hierarchy from the bottom up, and the columns that hold their codes.
 LEVELS = ("distrito", "provincia", "departamento")
@@ -250,7 +251,7 @@ def draw_sample(actas: DataFrame, one_in: int, seed: int) -> DataFrame:
         F.xxhash64(F.lit(seed), *FILE_KEY).alias("lot"),
     )
     lots = sequenced(lots, *stratum, "lot", "path")
-    sizes = lots.groupBy(*stratum).agg(F.count("*").alias("size"))
+    sizes = broadcast_if_few(lots.groupBy(*stratum).agg(F.count("*").alias("size")))
     drawn = F.expr(f"(size + {one_in - 1}) div {one_in}")
     return join_null_safe(with_running(lots, stratum, "turn", F.lit(1)), sizes, stratum).select(
         *FILE_KEY,

@@ -13,9 +13,10 @@ from tallymill.functions.text import (
     printed,
 )
 from tallymill.operators.events import RECORD_KEY
-from tallymill.operators.joins import join_salted, union_all
+from tallymill.operators.joins import join_lookup, join_salted, union_all
 from tallymill.operators.ordering import sequenced, top_per_key, with_previous, with_running
 from tallymill.sources.scratch import materialize
+from tallymill.sources.sizing import broadcast_if_few
 
 PARTITION_KEY = ("topic", "partition_no")
 POSITION_KEY = ("group_id", *PARTITION_KEY)
@@ -85,7 +86,7 @@ def key_spread(log: DataFrame) -> DataFrame:
         F.max("offset_no").alias("last_offset"),
     )
     sizes = log.groupBy(*PARTITION_KEY).agg(F.count("*").alias("records"))
-    return per_key.join(sizes, list(PARTITION_KEY)).select(
+    return join_lookup(per_key, materialize(sizes, "sizes"), PARTITION_KEY, ["msg_key"]).select(
         *per_key.columns,
         (F.col("messages") / F.col("records")).alias("partition_share"),
         F.count("*").over(Window.partitionBy("topic", "msg_key")).alias("key_partitions"),
@@ -102,10 +103,18 @@ def first_records(log: DataFrame, count: int) -> DataFrame:
 
 def offset_gaps(log: DataFrame) -> DataFrame:
     """The runs of offsets that a partition lacks between two of its records."""
-    records = sequenced(log.select(*RECORD_KEY), *RECORD_KEY)
-    offset, before = F.col("offset_no"), F.col("before")
+    offset, before, block = F.col("offset_no"), F.col("before"), F.col("offsets")
+    # Each block of offsets is reduced to its unbroken runs first, and only those are sorted.
+    offsets = F.sort_array(F.collect_set(offset)).alias("offsets")
+    firsts = F.filter(block, lambda one, at: ~(one - F.get(block, at - 1)).eqNullSafe(1))
+    lasts = F.filter(block, lambda one, at: ~(F.get(block, at + 1) - one).eqNullSafe(1))
+    runs = (
+        log.groupBy(*PARTITION_KEY, _block("offset_no"))
+        .agg(offsets)
+        .select(*PARTITION_KEY, F.inline(F.arrays_zip(firsts.alias("offset_no"), lasts.alias("last"))))
+    )
     return (
-        with_previous(records, PARTITION_KEY, "before", offset)
+        with_previous(sequenced(runs, *RECORD_KEY), PARTITION_KEY, "before", F.col("last"))
         .where(offset > before + 1)
         .select(
             *PARTITION_KEY,
@@ -122,14 +131,18 @@ def group_positions(commits: DataFrame) -> DataFrame:
     return (
         commits.where(F.isnotnull("committed_offset"))
         .groupBy(*POSITION_KEY)
-        .agg(latest["committed_offset"].alias("current_offset"))
+        .agg(
+            latest["committed_offset"].alias("current_offset"),
+            F.max("committed_at").alias("committed_at"),
+        )
     )
 
 
 def _with_readers(rows: DataFrame, positions: DataFrame, how: str) -> DataFrame:
     """Repeat rows for each group that reads their topic, with its position in their partition."""
-    readers = positions.select("group_id", "topic").distinct()
-    return rows.join(readers, "topic").join(positions, list(POSITION_KEY), how)
+    readers = broadcast_if_few(positions.select("group_id", "topic").distinct())
+    known = broadcast_if_few(positions) if how == "left" else positions
+    return rows.join(readers, "topic").join(known, list(POSITION_KEY), how)
 
 
 def unread_records(log: DataFrame, positions: DataFrame) -> DataFrame:
