@@ -1,24 +1,32 @@
-"""A live table of the cart additions that no purchase has followed."""
+"""A live table of the cart additions that no purchase has followed.
+
+A batch adds its own unbought carts to the table, and its purchases as withdrawals. One withdrawal
+stands for all carts of a user and product in a span of time, stored already or yet to arrive, so a
+batch never has to look at the table. Readers apply the withdrawals, and so does every merge.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.clock import minutes
 from tallymill.operators import events, shopping
-from tallymill.operators.events import CART, RECORD_KEY, is_event
-from tallymill.operators.shopping import PURCHASE_WINDOW_MINUTES, SHOPPER_KEY
-from tallymill.session import run_together
-from tallymill.sources.outputs import Output, Version
-from tallymill.sources.schemas import BIGINT, BOOLEAN, INT, TEXT, TIME, struct
+from tallymill.operators.events import CART, is_event
+from tallymill.operators.shopping import PURCHASE_WINDOW_MINUTES
+from tallymill.sources.outputs import VERSION, Output, Tables, Version
+from tallymill.sources.schemas import BIGINT, INT, TEXT, TIME, struct
 from tallymill.sources.scratch import cached
-from tallymill.streaming.keyed import KeyedTable
+from tallymill.streaming.keyed import in_force, taken_in_by
 from tallymill.streaming.runner import publish_batches
 from tallymill.streaming.shop import read_log_stream
 
-CARTS = KeyedTable(
-    "carts",
-    RECORD_KEY,
-    struct(
+CARTS = "carts"
+WITHDRAWALS = "withdrawals"
+CLOCK = "latest_event"
+
+_SCHEMAS = {
+    CARTS: struct(
         topic=TEXT,
         partition_no=BIGINT,
         offset_no=BIGINT,
@@ -26,36 +34,35 @@ CARTS = KeyedTable(
         product=TEXT,
         price=INT,
         event_time=TIME,
-        bought=BOOLEAN,
     ),
-    alive="NOT bought",
-)
-COVER = KeyedTable(
-    "purchase_cover",
-    [*SHOPPER_KEY, "hour"],
-    struct(user_id=TEXT, product=TEXT, hour=TIME, until=TIME, since=TIME),
-)
-CLOCK = KeyedTable("latest_events", ["topic"], struct(topic=TEXT, event_time=TIME))
+    WITHDRAWALS: struct(user_id=TEXT, product=TEXT, hour=TIME, until=TIME, since=TIME),
+    CLOCK: struct(event_time=TIME),
+}
+
+
+def _stored(output: Output, versions: Sequence[Version]) -> Tables:
+    return {name: output.read(name, kind, versions).drop(VERSION) for name, kind in _SCHEMAS.items()}
 
 
-def _changed_carts(batch: DataFrame, new_cover: DataFrame, output: Output) -> DataFrame:
-    """New carts that no purchase so far has bought, and stored ones that a new purchase buys."""
-    carts = batch.where(is_event(CART)).drop("event")
-    stored_cover = COVER.read(output, shopping.with_cart_hour(carts).select(*COVER.keys).distinct())
-    added = shopping.with_bought(carts, shopping.merge_cover(new_cover.unionByName(stored_cover)))
-    withdrawn = shopping.with_bought(CARTS.read(output).drop("bought"), new_cover)
-    return added.where("NOT bought").unionByName(withdrawn.where("bought"))
+def _settled(tables: Tables) -> Tables:
+    """The same tables with the withdrawals merged, and without the carts that they withdraw."""
+    withdrawals = shopping.merge_cover(tables[WITHDRAWALS])
+    return {
+        CARTS: shopping.with_bought(tables[CARTS], withdrawals).where("NOT bought").drop("bought"),
+        WITHDRAWALS: withdrawals,
+        CLOCK: tables[CLOCK].agg(F.max("event_time").alias("event_time")),
+    }
 
 
 def _write_batch(batch: DataFrame, version: Version) -> None:
     with cached(batch):
-        new_cover = shopping.purchase_cover(batch)
-        run_together(
-            batch.sparkSession,
-            lambda: CLOCK.accumulate(batch, version, event_time=F.max),
-            lambda: COVER.accumulate(new_cover, version, until=F.max, since=F.min),
-            lambda: CARTS.upsert(_changed_carts(batch, new_cover, version.output), version),
-        )
+        arrived = {
+            CARTS: batch.where(is_event(CART)).drop("event"),
+            WITHDRAWALS: shopping.purchase_cover(batch),
+            CLOCK: batch.select("event_time"),
+        }
+        older = _stored(version.output, taken_in_by(version))
+        version.write_all(_settled({name: older[name].unionByName(arrived[name]) for name in older}))
 
 
 def track_carts(log: DataFrame, output: Output, every: str | None = None) -> DataFrame:
@@ -67,10 +74,13 @@ def track_carts(log: DataFrame, output: Output, every: str | None = None) -> Dat
 
 def unbought_carts(output: Output) -> DataFrame:
     """The stored carts: abandoned once events from over an hour later were seen, else open."""
-    latest = CLOCK.read(output).agg(F.max("event_time")).scalar()
+    versions = in_force(output.versions())
+    tables = _stored(output, versions)
+    if len(versions) > 1:
+        tables = _settled(tables)
+    latest = tables[CLOCK].agg(F.max("event_time")).scalar()
     expired = latest - F.col("event_time") > minutes(PURCHASE_WINDOW_MINUTES)
-    status = F.when(expired, "abandoned").otherwise("open")
-    return CARTS.read(output).drop("bought").withColumn("status", status)
+    return tables[CARTS].withColumn("status", F.when(expired, "abandoned").otherwise("open"))
 
 
 def stream_cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:

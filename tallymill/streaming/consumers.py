@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators import topics
+from tallymill.operators.joins import join_null_safe, union_all
+from tallymill.operators.ordering import first_per_key
 from tallymill.operators.topics import POSITION_KEY
 from tallymill.sources.outputs import Output, Version
-from tallymill.sources.schemas import BIGINT, TEXT, struct
+from tallymill.sources.schemas import BIGINT, TEXT, TIME, extended, struct
 from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import read_table, stream_log_table
 from tallymill.streaming.keyed import KeyedTable
@@ -14,20 +16,21 @@ from tallymill.streaming.runner import append_stream, publish_batches
 
 RECORDS = "records"
 
+_COMMIT = struct(
+    group_id=TEXT, topic=TEXT, partition_no=BIGINT, committed_at=TIME, resumed_from=BIGINT
+)
+# What a group has been given in a partition since it resumed from one commit.
 DELIVERIES = KeyedTable(
     "positions",
-    POSITION_KEY,
-    struct(
-        group_id=TEXT,
-        topic=TEXT,
-        partition_no=BIGINT,
-        resumed_from=BIGINT,
-        first_offset=BIGINT,
-        new_offset=BIGINT,
-        delivered=BIGINT,
-    ),
+    _COMMIT.names,
+    extended(_COMMIT, first_offset=BIGINT, new_offset=BIGINT, delivered=BIGINT),
 )
 
+# The commits that have been acted on, and where each group's deliveries start in the pass over
+# the log that began with ``first_version``.
+_STARTS = "starts"
+_START = extended(_COMMIT, current_offset=BIGINT, first_version=BIGINT)
+
 
 def consume(log: DataFrame, group: str, output: Output, every: str | None = None) -> DataFrame:
     """Append each record, with its payload read, to the group's own table in the output."""
@@ -39,30 +42,63 @@ def resume_groups(
 ) -> DataFrame:
     """Deliver to every group its unread records, and return how far each partition has got.
 
-    Records and new positions are published together, so neither is ever ahead of the other.
+    Records and new positions are published together, so neither is ever ahead of the other. All
+    groups share one pass over the log. If a commit goes back behind what a group was given, or a
+    new reader turns up, another pass begins, in which the others skip what they already have.
     """
-    positions = materialize(topics.group_positions(commits), "positions")
+    starts, first_version = _plan_pass(commits, output)
 
     def deliver(batch: DataFrame, version: Version) -> None:
-        delivered = version.write(RECORDS, topics.unread_records(batch, positions)).withColumns(
+        unread = topics.unread_records(batch, starts).drop("current_offset")
+        delivered = version.write(RECORDS, unread).withColumns(
             {
-                "resumed_from": F.col("current_offset"),
                 "first_offset": F.col("offset_no"),
                 "new_offset": F.col("offset_no") + 1,
                 "delivered": F.lit(1),
             }
         )
-        DELIVERIES.accumulate(
-            delivered, version, resumed_from=F.min, first_offset=F.min, new_offset=F.max
-        )
+        DELIVERIES.accumulate(delivered, version, first_offset=F.min, new_offset=F.max)
+
+    publish_batches(log, output, deliver, every, first_version)
+    return _last_deliveries(output)
+
+
+def _plan_pass(commits: DataFrame, output: Output) -> tuple[DataFrame, int]:
+    """Publish from which offset on each group is served, and in which pass over the log."""
+    ledger = output.child(_STARTS)
+    before = ledger.latest(_STARTS, _START)
+    first_version = before.agg(F.max("first_version")).first()[0] or 0
+    latest = topics.group_positions(commits).withColumn("resumed_from", F.col("current_offset"))
+    new = materialize(join_null_safe(latest, before, _COMMIT.names, "left_anti"), "new-commits")
+    unchanged = before.join(new, list(POSITION_KEY), "left_anti").drop("first_version")
+    if output.versions():
+        reached = DELIVERIES.read(output).withColumnRenamed("new_offset", "current_offset")
+        progress = union_all([before, reached]).select(*new.columns)
+        if _is_behind(new, progress):
+            first_version = output.next_number()
+            others = progress.join(new, list(POSITION_KEY), "left_anti")
+            order = map(F.desc, ("committed_at", "resumed_from", "current_offset"))
+            unchanged = first_per_key(others, POSITION_KEY, *order)
+    starts = new.unionByName(unchanged).withColumn("first_version", F.lit(first_version).cast("long"))
+    with ledger.publish() as version:
+        return version.write(_STARTS, starts).drop("first_version"), first_version
+
+
+def _is_behind(new: DataFrame, progress: DataFrame) -> bool:
+    """Whether a new commit asks for records that the running pass may have gone by."""
+    passed = progress.groupBy(*POSITION_KEY).agg(F.max("current_offset").alias("passed"))
+    rewinds = new.join(passed, list(POSITION_KEY)).where(F.col("current_offset") < F.col("passed"))
+    return not (rewinds.isEmpty() and new.join(progress, ["group_id", "topic"], "anti").isEmpty())
+
 
-    publish_batches(log, output, deliver, every)
-    return DELIVERIES.read(output)
+def _last_deliveries(output: Output) -> DataFrame:
+    order = F.desc("committed_at"), F.desc("resumed_from")
+    return first_per_key(DELIVERIES.read(output), POSITION_KEY, *order).drop("committed_at")
 
 
 def new_commits(output: Output) -> DataFrame:
     """The positions that the groups have reached, as rows to add to the table of commits."""
-    return DELIVERIES.read(output).select(
+    return _last_deliveries(output).select(
         *POSITION_KEY,
         F.col("new_offset").alias("committed_offset"),
         F.localtimestamp().alias("committed_at"),

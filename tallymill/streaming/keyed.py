@@ -1,4 +1,4 @@
-"""Stored tables with one row per key, which the batches of a stream keep up to date."""
+"""Stored tables that the batches of a stream keep up to date by adding what changed."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -11,48 +11,75 @@ from tallymill.operators.joins import join_null_safe
 from tallymill.operators.ordering import first_per_key
 from tallymill.sources.outputs import VERSION, Output, Version
 
-FULL_COPY_EVERY = 16
+# Every 16th version takes in the last 16, every 256th the last 256, and so on. A row is thus
+# rewritten, and a reader opens, a number of times that grows only with the logarithm of the age.
+MERGE_EVERY = 16
+
+
+def first_covered(number: int) -> int:
+    """The oldest version whose changes the version of this number holds."""
+    span = 1
+    while (number + 1) % (span * MERGE_EVERY) == 0:
+        span *= MERGE_EVERY
+    return number + 1 - span
+
+
+def in_force(versions: Sequence[Version], since: int = 0) -> list[Version]:
+    """The few versions that between them hold all changes from number ``since`` on."""
+    needed, number = [], len(versions) - 1
+    while number >= since:
+        needed.append(versions[number])
+        number = first_covered(number) - 1
+    return needed
+
+
+def taken_in_by(version: Version) -> list[Version]:
+    """The earlier versions whose changes this one has to write again."""
+    return in_force(version.earlier, first_covered(version.number))
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table to which every version of an output adds the rows that changed.
-
-    The newest row of a key counts, provided that it meets the condition ``alive``. Every
-    ``FULL_COPY_EVERY`` versions all rows are written, so that no read goes back further.
-    """
+    """A table in which the newest row of a key counts, if it meets the condition ``alive``."""
 
     name: str
     keys: Sequence[str]
     schema: StructType
     alive: str = "true"
 
-    def read(self, output: Output, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those with the key of some ``matching`` row."""
-        versions = output.versions()
-        recent = versions[-1 - versions[-1].number % FULL_COPY_EVERY :] if versions else []
-        rows = output.read(self.name, self.schema, recent)
-        if matching is not None:
-            rows = join_null_safe(rows, matching.select(*self.keys), self.keys, "left_semi")
-        if len(recent) > 1:
-            rows = first_per_key(rows, self.keys, F.desc(VERSION))
-        return rows.drop(VERSION).where(self.alive)
+    def read(self, output: Output) -> DataFrame:
+        """The current rows."""
+        return self._newest(output, in_force(output.versions())).where(self.alive)
 
     def upsert(self, changed: DataFrame, version: Version) -> None:
         """Insert rows, or replace those that have their keys."""
         rows = changed.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if version.number and version.number % FULL_COPY_EVERY == 0:
-            stored = self.read(version.output).withColumn("age", F.lit(1))
+        if older := taken_in_by(version):
+            stored = self._newest(version.output, older).withColumn("age", F.lit(1))
             both = rows.withColumn("age", F.lit(0)).unionByName(stored)
-            rows = first_per_key(both, self.keys, "age").drop("age").where(self.alive)
-        version.write(self.name, rows)
+            rows = first_per_key(both, self.keys, "age").drop("age")
+        version.write(self.name, rows if first_covered(version.number) else rows.where(self.alive))
 
     def accumulate(
         self, increments: DataFrame, version: Version, **combine: Callable[[str], Column]
     ) -> None:
-        """Fold rows into those of their keys: by sum, or by the aggregate named for a column."""
+        """Fold rows into those of their keys: by sum, or by the aggregate named for a column.
+
+        This scans the table, so it suits totals, whose number doesn't grow with the stream.
+        """
         measures = [name for name in self.schema.names if name not in self.keys]
         folded = [combine.get(name, F.sum)(name).alias(name) for name in measures]
         increments = increments.groupBy(*self.keys).agg(*folded)
-        both = increments.unionByName(self.read(version.output, increments))
+        stored = self._newest(version.output, in_force(version.earlier), increments)
+        both = increments.unionByName(stored.where(self.alive))
         self.upsert(both.groupBy(*self.keys).agg(*folded), version)
+
+    def _newest(
+        self, output: Output, versions: Sequence[Version], matching: DataFrame | None = None
+    ) -> DataFrame:
+        rows = output.read(self.name, self.schema, versions)
+        if matching is not None:
+            rows = join_null_safe(rows, matching.select(*self.keys), self.keys, "left_semi")
+        if len(versions) > 1:
+            rows = first_per_key(rows, self.keys, F.desc(VERSION))
+        return rows.drop(VERSION)

@@ -13,13 +13,13 @@ from tallymill.sources.filesystem import Location
 from tallymill.sources.outputs import Output, Version
 
 
-def _progress_folder(output: Output) -> str:
-    return f"{output.folder}/_progress"
+def _progress_folder(output: Output, first_version: int = 0) -> str:
+    return f"{output.folder}/_progress" + (f"-{first_version}" if first_version else "")
 
 
-def _run(writer: DataStreamWriter, output: Output, every: str | None) -> None:
+def _run(writer: DataStreamWriter, progress: str, every: str | None) -> None:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.trigger(**trigger).start(checkpointLocation=_progress_folder(output))
+    query = writer.trigger(**trigger).start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:
@@ -31,7 +31,7 @@ def append_stream(
 ) -> DataFrame:
     """Append a stateless stream to a Parquet table, and return all that the table holds."""
     path = f"{output.folder}/{table}"
-    _run(stream.writeStream.format("parquet").option("path", path), output, every)
+    _run(stream.writeStream.format("parquet").option("path", path), _progress_folder(output), every)
     return output.spark.read.schema(stream.schema).parquet(path)
 
 
@@ -40,21 +40,24 @@ def publish_batches(
     output: Output,
     write: Callable[[DataFrame, Version], object],
     every: str | None = None,
+    first_version: int = 0,
 ) -> None:
     """Publish what ``write`` makes of each batch as one version of the output.
 
     Of an aggregation, a batch holds the rows that changed. Batch n becomes version n, so a batch
-    that Spark repeats after a restart is recognised and not written again.
+    that Spark repeats after a restart is recognised and not written again. A later
+    ``first_version`` starts the stream afresh, and numbers its batches on from there.
     """
-    if output.versions() and not Location(output.spark, _progress_folder(output)).exists():
+    history, progress = output.versions(), _progress_folder(output, first_version)
+    if len(history) > first_version and not Location(output.spark, progress).exists():
         raise ValueError(f"{output.folder} holds results, but no stream's progress to go on from")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id < output.next_number():
+        if first_version + batch_id < len(history):
             # The batch still has to be computed, for Spark to save the state that it leads to.
             batch.write.format("noop").mode("append").save()
             return
-        with output.publish() as version:
+        with output.publish(history) as version:
             write(batch, version)
 
-    _run(stream.writeStream.outputMode("update").foreachBatch(publish), output, every)
+    _run(stream.writeStream.outputMode("update").foreachBatch(publish), progress, every)

@@ -1,50 +1,32 @@
 """Live vote totals, in which a later figure takes back the one that it replaces.
 
-Each batch is reduced to its newest figure per polling table or acta and compared with the stored
-one. Only the differences are added to the totals, so these are never summed from scratch.
+Each batch is reduced to its newest figure per polling table or acta and compared with the one in
+Spark's state store. Only the differences are added to the totals, so the cost of a batch depends
+on what it holds and not on all that came before.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tallymill.functions.text import or_zero
 from tallymill.functions.votes import department_label
 from tallymill.operators import details, topics
 from tallymill.operators.details import FILE_KEY
-from tallymill.operators.joins import join_null_safe
-from tallymill.operators.listing import newest_copies
+from tallymill.operators.joins import union_all
 from tallymill.operators.vote_files import TOTAL_KEY
-from tallymill.session import run_together
 from tallymill.sources.outputs import QUARANTINE, Output, Version
-from tallymill.sources.schemas import BIGINT, TEXT, TIME, struct
+from tallymill.sources.schemas import BIGINT, TEXT, struct
 from tallymill.sources.scratch import cached
 from tallymill.sources.tables import stream_log_table, stream_table
 from tallymill.streaming.keyed import KeyedTable
+from tallymill.streaming.latest import replacements
 from tallymill.streaming.runner import publish_batches
 
-# Reports compare by their fields in this order, so the greatest is the last.
-_REPORT = struct(appended_at=TIME, partition_no=BIGINT, offset_no=BIGINT, votos=BIGINT)
-LAST_REPORTS = KeyedTable(
-    "last_reports",
-    ["topic", "msg_key", "mesa"],
-    struct(topic=TEXT, msg_key=TEXT, mesa=TEXT, report=_REPORT),
-)
 REPORTED_TOTALS = KeyedTable(
     "totals",
     ["topic", "msg_key"],
     struct(topic=TEXT, msg_key=TEXT, mesas=BIGINT, votos=BIGINT, reportes=BIGINT),
 )
-
-_COPY = struct(
-    modified_at=TIME,
-    worker_id=TEXT,
-    departamento=TEXT,
-    lines=ArrayType(struct(codigo=TEXT, descripcion=TEXT, nvotos=TEXT)),
-)
-COUNTED_COPIES = KeyedTable(
-    "counted_copies", FILE_KEY, struct(id_eleccion=BIGINT, path=TEXT, copy=_COPY)
-)
 LANDED_TOTALS = KeyedTable(
     "totals",
     ["id_eleccion", *TOTAL_KEY],
@@ -54,54 +36,36 @@ LANDED_TOTALS = KeyedTable(
 
 
 def _write_reports(batch: DataFrame, version: Version) -> None:
-    is_report = F.isnotnull("mesa") & F.isnotnull("votos")
-    arrived = (
-        batch.where(is_report)
-        .groupBy(*LAST_REPORTS.keys)
-        .agg(F.max(F.struct(*_REPORT.names)).alias("arrived"), F.count("*").alias("reportes"))
-    )
-    stored = LAST_REPORTS.read(version.output, arrived)
-    last = F.greatest("arrived", "report")
-    changes = join_null_safe(arrived, stored, LAST_REPORTS.keys, "left").withColumns(
-        {
-            "mesas": F.isnull("report").cast("int"),
-            "votos": last["votos"] - or_zero("report.votos"),
-            "report": last,
-        }
-    )
-    with cached(changes):
-        run_together(
-            batch.sparkSession,
-            lambda: LAST_REPORTS.upsert(changes, version),
-            lambda: REPORTED_TOTALS.accumulate(changes, version),
-            lambda: version.write(QUARANTINE, batch.where(~is_report)),
+    with cached(batch):
+        changes = batch.where(F.isnull("rejected")).withColumns(
+            {
+                "mesas": (F.isnotnull("figure") & F.isnull("replaced")).cast("int"),
+                "votos": or_zero("figure.votos") - or_zero("replaced.votos"),
+                "reportes": F.col("arrivals"),
+            }
         )
+        version.write(QUARANTINE, batch.where(F.isnotnull("rejected")).select("rejected.*"))
+        REPORTED_TOTALS.accumulate(changes, version)
 
 
 def total_reports(log: DataFrame, output: Output, every: str | None = None) -> DataFrame:
     """Keep the totals per topic and key of each polling table's last report."""
-    publish_batches(topics.with_tally(log), output, _write_reports, every)
-    return REPORTED_TOTALS.read(output)
-
-
-def _newer_copies(batch: DataFrame, output: Output) -> DataFrame:
-    """Each file's newest ``copy`` in the batch, if it is newer than the one to be ``replaced``."""
-
-    def landing(copy: str) -> Column:
-        return F.struct(f"{copy}.modified_at", f"{copy}.worker_id")
-
-    copy = F.struct(*_COPY.names).alias("copy")
-    arrived = newest_copies(batch, FILE_KEY).select(*FILE_KEY, copy)
-    stored = COUNTED_COPIES.read(output, arrived).withColumnRenamed("copy", "replaced")
-    return arrived.join(stored, list(FILE_KEY), "left").where(
-        F.isnull("replaced") | (landing("copy") > landing("replaced"))
+    records, is_report = topics.with_tally(log), F.isnotnull("mesa") & F.isnotnull("votos")
+    changes = replacements(
+        records.where(is_report),
+        keys=["topic", "msg_key", "mesa"],
+        order=["appended_at", "partition_no", "offset_no"],
+        values=["votos"],
     )
+    rejected = records.where(~is_report).select(F.struct("*").alias("rejected"))
+    publish_batches(union_all([changes, rejected]), output, _write_reports, every)
+    return REPORTED_TOTALS.read(output)
 
 
-def _differences(newer: DataFrame) -> DataFrame:
+def _differences(changes: DataFrame) -> DataFrame:
     """Per file and party, the votes and the one acta that a copy adds or gives back."""
-    sides = F.explode(F.create_map(F.lit(1), "copy", F.lit(-1), "replaced")).alias("actas", "side")
-    signed = newer.select(*FILE_KEY, sides).select(*FILE_KEY, "actas", "side.*")
+    sides = F.explode(F.create_map(F.lit(1), "figure", F.lit(-1), "replaced"))
+    signed = changes.select(*FILE_KEY, sides.alias("actas", "side")).select("*", "side.*")
     return (
         details.counted_lines(signed, *FILE_KEY, "actas", "departamento", lines=F.col("lines"))
         .groupBy(*FILE_KEY, *TOTAL_KEY, "actas")
@@ -110,12 +74,8 @@ def _differences(newer: DataFrame) -> DataFrame:
 
 
 def _write_copies(batch: DataFrame, version: Version) -> None:
-    with cached(_newer_copies(batch, version.output)) as newer:
-        run_together(
-            batch.sparkSession,
-            lambda: COUNTED_COPIES.upsert(newer, version),
-            lambda: LANDED_TOTALS.accumulate(_differences(newer), version),
-        )
+    with cached(_differences(batch)) as differences:
+        LANDED_TOTALS.accumulate(differences, version)
 
 
 def total_landings(acta_details: DataFrame, output: Output, every: str | None = None) -> DataFrame:
@@ -127,7 +87,8 @@ def total_landings(acta_details: DataFrame, output: Output, every: str | None =
         department_label(F.col("data.ubigeoNivel01")).alias("departamento"),
         details.bare_lines().alias("lines"),
     )
-    publish_batches(copies, output, _write_copies, every)
+    changes = replacements(copies, FILE_KEY, ["modified_at", "worker_id"], ["departamento", "lines"])
+    publish_batches(changes, output, _write_copies, every)
     return LANDED_TOTALS.read(output)
 
 
