@@ -11,18 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import catalogue
 from tallymill.functions.paths import VOTE_FILE_NAME
+from tallymill.operators.events import parse_events
 from tallymill.operators.records import BLOCK_LIMIT
-from tallymill.plans import cleaning, ingest, normalising, progress, responses, topics, vote_totals
+from tallymill.plans import (
+    cleaning,
+    folder_flow,
+    ingest,
+    normalising,
+    orchestration,
+    progress,
+    responses,
+    topics,
+    vote_totals,
+)
 from tallymill.plans.consolidation import ConsolidatedVotes
 from tallymill.plans.crawl import Crawl
 from tallymill.plans.incremental import IncrementalIngest
 from tallymill.plans.landed import Landed
+from tallymill.plans.shop import CLEAN_TOPIC, publish_events, quarantine_messages
 from tallymill.session import build_session
-from tallymill.sources.files import list_workers, read_lines, read_numbered_lines
-from tallymill.sources.outputs import Output
-from tallymill.sources.service import HttpService
+from tallymill.sources.outputs import Output, open_folder
+from tallymill.sources.schemas import TABLES
+from tallymill.sources.service import ElectionServices, HttpService, RecordedService, Service
 from tallymill.sources.tables import read_table
-from tallymill.sources.topics import stream_topics
+from tallymill.sources.topics import read_topics, stream_topics
 from tallymill.streaming import carts, consumers, fan_out, shop, tallies
 
 # The streams that need nothing but a log and an output.
@@ -61,7 +73,7 @@ def _command(name: str, *arguments: Argument) -> Callable[[Job], Job]:
     return register
 
 
-_INPUT = _argument("input", "a text file, or a folder of them")
+_INPUT = _argument("input", "a text file, a folder of them, or the output of another job")
 _WORKERS = _argument("workers", "the folder that holds the workers' folders")
 _TABLES = _argument("tables", "a folder of input tables")
 _STRICT = _switch("--strict", "stop at the first invalid input")
@@ -72,16 +84,21 @@ _LANDED = (
     _argument("--fetched", "the output of a crawl or of land-responses"),
 )
 _LAUNCH = (
-    _argument("--ubigeos", "department codes, separated by commas", required=True),
+    _argument("--ubigeos", "department codes, separated by commas", default=""),
     _argument("--worker-id", "the name under which the work is published"),
     _argument("--details", "whether to take the actas' details: yes or no", default="yes"),
 )
-_LOG = (
+_SOURCE = (
     _argument("source", "kafka://host:port, or a Parquet file or folder of log records"),
     _argument("--topic", "a topic to read; by default all", action="append", default=[]),
+    _argument("--group", "the consumer group's id"),
+)
+_LOG = (
+    *_SOURCE,
     _argument("--every", "keep running, with a batch this often, such as '10 seconds'"),
     _argument("--batch-bytes", "read a folder's backlog in batches of this size", type=int),
 )
+_TARGET = _argument("target", "kafka://host:port, or the folder of the topics' records")
 
 
 def _landed(spark: SparkSession, args: Namespace) -> Landed:
@@ -96,27 +113,55 @@ def _landed(spark: SparkSession, args: Namespace) -> Landed:
 
 
 def _log(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_topics(spark, args.source, args.topic, args.batch_bytes)
+    return stream_topics(spark, args.source, args.topic, args.batch_bytes, args.group)
+
+
+def _elections(spark: SparkSession, ids: Sequence[int]) -> DataFrame:
+    return spark.createDataFrame([(one,) for one in set(ids)], "id_eleccion BIGINT")
+
+
+def _lines(spark: SparkSession, source: str) -> DataFrame:
+    """The lines of any text, or all current records of a consolidated folder."""
+    consolidated = ConsolidatedVotes(Output(spark, source))
+    if consolidated.exists():
+        return consolidated.records().withColumnRenamed("record", "line")
+    return open_folder(spark, source).lines()
 
 
 @_command(
     "crawl",
-    _argument("service", "the base URL of the results service"),
+    _argument("services", "per election, a base URL or a Parquet recording; separated by commas"),
     _argument("--elections", "the ids of the elections", type=int, nargs="+", required=True),
     _argument("--connections", "requests in flight", type=int, default=HttpService.connections),
     _argument("--pause", "seconds after a request", type=float, default=HttpService.pause_seconds),
+    _argument("--launches", "a Parquet table of launches, in place of --ubigeos"),
     *_LAUNCH,
     *_LANDED,
 )
 def _crawl(output: Output, args: Namespace) -> DataFrame:
     """Fetch the documents that haven't landed yet."""
-    spark = output.spark
-    launch = ingest.single_launch(spark, args.ubigeos, args.worker_id, args.details)
-    elections = spark.createDataFrame([(one,) for one in set(args.elections)], "id_eleccion BIGINT")
-    service = HttpService(args.service, args.connections, args.pause)
-    landed = _landed(spark, args) if args.folders or args.tables or args.fetched else None
-    crawl = Crawl(service, output, landed, args.worker_id or Crawl.worker_id)
-    return crawl.run(elections, launch).groupBy("tipo", "outcome").count()
+    spark, addresses = output.spark, args.services.split(",")
+    if len(addresses) != len(args.elections):
+        raise ValueError("each election needs a service of its own")
+
+    def service(address: str) -> Service:
+        if address.startswith(("http://", "https://")):
+            return HttpService(address, args.connections, args.pause)
+        return RecordedService(spark.read.schema(TABLES["service_responses"]).parquet(address))
+
+    if args.launches:
+        launches = spark.read.schema(TABLES["worker_launches"]).parquet(args.launches)
+    else:
+        launches = ingest.single_launch(spark, args.ubigeos, args.worker_id, args.details)
+    crawl = Crawl(
+        ElectionServices(dict(zip(args.elections, map(service, addresses), strict=True))),
+        output,
+        _landed(spark, args) if args.folders or args.tables or args.fetched else None,
+        read_table(spark, args.tables, "page_checkpoints") if args.tables else None,
+        args.worker_id or Crawl.worker_id,
+        with_calendar=True,
+    )
+    return crawl.run(_elections(spark, args.elections), launches).groupBy("tipo", "outcome").count()
 
 
 @_command("plan-crawl", *_LANDED)
@@ -141,10 +186,23 @@ def _land_responses(output: Output, args: Namespace) -> DataFrame:
 )
 def _ingest(output: Output, args: Namespace) -> DataFrame:
     """Write one worker's eight processed tables and its manifest."""
+    elections = None if args.election is None else _elections(output.spark, [args.election])
+    options = args.worker_id, args.details, args.storage, args.format, elections
+    return ingest.ingest_worker(_landed(output.spark, args), args.ubigeos, output, *options)
+
+
+@_command(
+    "orchestrate",
+    _argument("--workers", "the number of workers", type=int, default=orchestration.DEFAULT_WORKERS),
+    _argument("--elections", "their ids; by default all that have landed", type=int, nargs="+"),
+    *_LANDED,
+)
+def _orchestrate(output: Output, args: Namespace) -> DataFrame:
+    """Deal the departments out evenly, and write every worker's tables and manifests."""
     landed = _landed(output.spark, args)
-    return ingest.ingest_worker(
-        landed, args.ubigeos, output, args.worker_id, args.details, args.storage, args.format
-    )
+    named = args.elections and _elections(output.spark, args.elections)
+    elections = named or orchestration.known_elections(landed)
+    return orchestration.orchestrate(landed, args.workers, elections, output)
 
 
 @_command("ingest-new", *_LANDED)
@@ -163,10 +221,9 @@ def _ingest_new(output: Output, args: Namespace) -> dict:
 )
 def _clean(output: Output, args: Namespace) -> DataFrame:
     """Keep the valid records of JSON-lines files, and rejoin the split ones."""
-    lines = read_numbered_lines(output.spark, args.input)
-    return cleaning.clean_files(
-        lines, output, args.required, args.fill_missing, args.block_limit, args.resync
-    ).counts
+    folder = open_folder(output.spark, args.input)
+    options = args.required, args.fill_missing, args.block_limit, args.resync
+    return cleaning.clean_files(folder.numbered_lines(), output, *options, listed=folder.files).counts
 
 
 @_command("deep-clean", _argument("folder", "the folder to clean"), _STRICT)
@@ -178,46 +235,49 @@ def _deep_clean(output: Output, args: Namespace) -> dict:
 @_command("consolidate", _WORKERS)
 def _consolidate(output: Output, args: Namespace) -> DataFrame:
     """Clean the workers' vote files and gather them in one folder."""
+    votes = open_folder(output.spark, args.workers, VOTE_FILE_NAME)
     folder = ConsolidatedVotes(output)
-    folder.upload(read_numbered_lines(output.spark, args.workers, VOTE_FILE_NAME))
-    return folder.report(list_workers(output.spark, args.workers))
+    folder.upload(votes.numbered_lines(), votes.files)
+    return folder.report(open_folder(output.spark, args.workers).files)
 
 
-@_command("count", _INPUT, _switch("--consolidated", "the input is the output of consolidate"))
+@_command("count", _INPUT)
 def _count(output: Output, args: Namespace) -> DataFrame:
     """Total the votes in JSON lines by department and party."""
-    if args.consolidated:
-        records = ConsolidatedVotes(Output(output.spark, args.input)).records()
-        lines = records.withColumnRenamed("record", "line")
-    else:
-        lines = read_lines(output.spark, args.input)
-    return vote_totals.count_votes(lines, output).report
+    return vote_totals.count_votes(_lines(output.spark, args.input), output).report
 
 
 @_command("map-pairs", _INPUT)
 def _map_pairs(output: Output, args: Namespace) -> dict:
     """Turn vote lines into key-value text."""
-    return {"pairs": vote_totals.map_pairs(read_lines(output.spark, args.input), output).count()}
+    return {"pairs": vote_totals.map_pairs(_lines(output.spark, args.input), output).count()}
 
 
 @_command("reduce-pairs", _INPUT)
 def _reduce_pairs(output: Output, args: Namespace) -> DataFrame:
     """Total key-value text by department and party."""
-    return vote_totals.reduce_pairs(read_lines(output.spark, args.input), output).drop("line")
+    return vote_totals.reduce_pairs(_lines(output.spark, args.input), output).drop("line")
 
 
 @_command("compact", _WORKERS)
 def _compact(output: Output, args: Namespace) -> DataFrame:
     """Turn the workers' vote files into one typed table without repeats or personal data."""
-    lines = read_numbered_lines(output.spark, args.workers, VOTE_FILE_NAME)
+    lines = open_folder(output.spark, args.workers, VOTE_FILE_NAME).numbered_lines()
     return vote_totals.compact_votes(lines, output).groupBy("departamento").count()
 
 
 @_command("vote-flow", _WORKERS)
 def _vote_flow(output: Output, args: Namespace) -> DataFrame:
     """Clean, consolidate and total the workers' vote files."""
-    lines = read_numbered_lines(output.spark, args.workers, VOTE_FILE_NAME)
-    return vote_totals.consolidate_and_count(lines, output).report
+    votes = open_folder(output.spark, args.workers, VOTE_FILE_NAME)
+    return vote_totals.consolidate_and_count(votes.numbered_lines(), output, votes.files).report
+
+
+@_command("folder-flow", _WORKERS)
+def _folder_flow(output: Output, args: Namespace) -> DataFrame:
+    """Repair and normalise all JSON-lines files into a new folder, and total its votes."""
+    folder = open_folder(output.spark, args.workers, "*.jsonl")
+    return folder_flow.publish_folder(folder.numbered_lines(), output, folder.files)
 
 
 @_command("election-flow", *_LANDED)
@@ -226,16 +286,41 @@ def _election_flow(output: Output, args: Namespace) -> DataFrame:
     return vote_totals.count_landed(_landed(output.spark, args), output).report
 
 
-@_command("publish-tallies", _TABLES, _argument("topics", "the folder of the topics' records"))
+@_command("publish-tallies", _TABLES, _TARGET)
 def _publish_tallies(output: Output, args: Namespace) -> DataFrame:
     """Append the waiting tally reports to their topics."""
     feed = read_table(output.spark, args.tables, "tally_feed_lines")
-    return topics.publish_keyed(feed, args.topics, output).groupBy("topic", "partition_no").count()
+    return topics.publish_keyed(feed, args.target, output).groupBy("topic").count()
+
+
+@_command(
+    "round-trip",
+    _TABLES,
+    _TARGET,
+    _argument("--group", "the consumer group's id", required=True),
+    _argument("--limit", "messages per topic before the stop", type=int, default=topics.HEAD_RECORDS),
+)
+def _round_trip(output: Output, args: Namespace) -> DataFrame:
+    """Publish the waiting tally reports, and read them back as a group that stops and resumes."""
+    feed = read_table(output.spark, args.tables, "tally_feed_lines")
+    return topics.round_trip(feed, args.target, args.group, output, args.limit)
+
+
+@_command(
+    "publish-events", *_SOURCE, _TARGET, _argument("--to", "the target topic", default=CLEAN_TOPIC)
+)
+def _publish_events(output: Output, args: Namespace) -> DataFrame:
+    """Write a topic's valid events to another as compact JSON, and quarantine the rest."""
+    log = read_topics(output.spark, args.source, args.topic, args.group)
+    publish_events(parse_events(log), args.target, args.to)
+    return quarantine_messages(log, output).groupBy("reason").count()
 
 
-@_command("consume", *_LOG, _argument("--group", "the consumer group", required=True))
+@_command("consume", *_LOG)
 def _consume(output: Output, args: Namespace) -> DataFrame:
     """Read tally topics as a consumer group, from where it stopped."""
+    if not args.group:
+        raise ValueError("name the consumer group with --group")
     return consumers.consume(_log(output.spark, args), args.group, output, args.every)
 
 
@@ -262,6 +347,12 @@ def _report(output: Output, args: Namespace) -> DataFrame:
         return version.write(args.name, report(output.spark, args.tables))
 
 
+@_command("where")
+def _where(output: Output, args: Namespace) -> dict:
+    """Tell where the tables of an output's last run lie."""
+    return {"runs": len(output.versions())}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallymill")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -283,11 +374,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(report).splitlines()[0]}")
         return
     job, _ = _COMMANDS[args.command]
+    output = Output(SparkSession.getActiveSession() or build_session(), args.output)
     try:
-        summary = job(Output(SparkSession.getActiveSession() or build_session(), args.output), args)
-    except (ValueError, LookupError, AnalysisException) as refusal:
+        summary = job(output, args)
+    except (ValueError, LookupError, FileNotFoundError, AnalysisException) as refusal:
         parser.exit(2, f"{parser.prog}: {refusal}\n")
     if isinstance(summary, DataFrame):
         summary.show(_ROWS_SHOWN, truncate=80)
     else:
         print(summary)
+    for table, path in output.current_paths().items():
+        print(f"{table}: {path}")

@@ -7,6 +7,7 @@ from tallymill.operators import events, shopping
 from tallymill.operators.events import PURCHASE, RECORD_KEY, VIEW
 from tallymill.operators.graphs import page_rank
 from tallymill.sources.outputs import QUARANTINE, Output
+from tallymill.sources.schemas import LOG_RECORD, TEXT, extended
 from tallymill.sources.scratch import materialize, run_folder
 from tallymill.sources.sizing import spread
 from tallymill.sources.tables import read_table
@@ -14,6 +15,7 @@ from tallymill.sources.topics import append_records, read_topic_folder
 
 TOP_PRODUCTS = 5
 RANK_ITERATIONS = 20
+CLEAN_TOPIC = "clean-events"
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +35,15 @@ def quarantine_messages(log: DataFrame, output: Output, strict: bool = False) ->
         return version.write(QUARANTINE, rejected)
 
 
+def publish_events(parsed: DataFrame, address: str, topic: str = CLEAN_TOPIC) -> None:
+    """Append events to a topic as compact JSON messages without a key.
+
+    In a folder each message keeps the position of its record, beside that one's ``source_topic``.
+    """
+    messages = events.event_messages(parsed).withColumnRenamed("topic", "source_topic")
+    append_records(messages.withColumn("topic", F.lit(topic)), address)
+
+
 def event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's valid messages as typed events."""
     return events.parse_events(read_log(spark, data_dir))
@@ -45,10 +56,10 @@ def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_json_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the events to a clean topic as compact JSON messages."""
-    messages = events.event_messages(event_parse(spark, data_dir))
     folder = run_folder(spark, "clean-topic")
-    append_records(messages, folder)
-    return read_topic_folder(spark, folder, messages.schema)
+    publish_events(event_parse(spark, data_dir), folder)
+    published = read_topic_folder(spark, folder, extended(LOG_RECORD, source_topic=TEXT))
+    return published.withColumn("topic", F.col("source_topic")).drop("appended_at", "source_topic")
 
 
 def event_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:

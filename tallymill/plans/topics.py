@@ -3,18 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.text import or_zero
 from tallymill.operators import topics
 from tallymill.operators.joins import union_all
-from tallymill.session import run_together
-from tallymill.sources.outputs import QUARANTINE, Output
-from tallymill.sources.schemas import BIGINT, TEXT, struct
+from tallymill.operators.ordering import top_per_key
+from tallymill.operators.topics import PARTITION_KEY
+from tallymill.sources.outputs import QUARANTINE, VERSION, Output
+from tallymill.sources.schemas import BIGINT, LOG_RECORD, TEXT, extended, struct
 from tallymill.sources.scratch import materialize
+from tallymill.sources.sizing import broadcast_if_few
 from tallymill.sources.tables import read_table
-from tallymill.sources.topics import append_records, read_topic_folder
+from tallymill.sources.topics import KAFKA, append_records, read_topic_folder, read_topics
 
 TOPIC_PARTITIONS = 3
 HEAD_RECORDS = 6
 
+SENT = "sent"
+DELIVERED = "delivered"
+OFFSETS = "offsets"
+
 _PUBLISHED = struct(
     line_id=BIGINT,
     topic=TEXT,
@@ -24,27 +31,97 @@ _PUBLISHED = struct(
     partition_no=BIGINT,
     offset_no=BIGINT,
 )
+_DELIVERY = extended(LOG_RECORD, group_id=TEXT)
+_OFFSET = struct(group_id=TEXT, topic=TEXT, partition_no=BIGINT, committed_offset=BIGINT)
 
 
 def publish_keyed(
-    feed: DataFrame, topic_folder: str, output: Output, partitions: int = TOPIC_PARTITIONS
+    feed: DataFrame, address: str, output: Output, partitions: int = TOPIC_PARTITIONS
 ) -> DataFrame:
-    """Append the ``key:payload`` lines that aren't in the folder yet, and return all its records.
+    """Append the ``key:payload`` lines that haven't been sent yet, and return all sent so far.
 
-    The feed's lines without a colon are published in ``output`` as its quarantine.
+    A folder holds the ids of its lines itself. Brokers don't, and choose the positions on their
+    own, so what went to them is noted in ``output``; only a stop between sending and noting sends
+    a line twice. The feed's lines without a colon are published there as its quarantine.
     """
-    spark = output.spark
-    split = topics.split_keyed(feed)
-    log = read_topic_folder(spark, topic_folder, _PUBLISHED)
+
+    def sent() -> DataFrame:
+        if address.startswith(KAFKA):
+            return output.appended(SENT, _PUBLISHED)
+        return read_topic_folder(output.spark, address, _PUBLISHED)
+
+    split, log = topics.split_keyed(feed), sent()
     unsent = split.where(F.isnotnull("msg_value")).drop("line").join(log, "line_id", "left_anti")
-    rejected = split.where(F.isnull("msg_value")).select(*feed.columns)
     with output.publish() as version:
-        run_together(
-            spark,
-            lambda: append_records(topics.append_positions(unsent, log, partitions), topic_folder),
-            lambda: version.write(QUARANTINE, rejected),
+        version.write(QUARANTINE, split.where(F.isnull("msg_value")).select(*feed.columns))
+        if address.startswith(KAFKA):
+            # A key's messages stay in order only if one task sends them all.
+            by_key = version.write(SENT, unsent).repartition("topic", "msg_key")
+            append_records(by_key.sortWithinPartitions("line_id"), address)
+        else:
+            append_records(topics.append_positions(unsent, log, partitions), address)
+    return sent()
+
+
+def poll(log: DataFrame, group: str, output: Output, limit: int | None = None) -> DataFrame:
+    """Deliver a group's unread records, at most ``limit`` per topic, and then commit.
+
+    Returns each partition's ``committed_offset``, ``log_end_offset`` and ``lag`` after the run. Any
+    number of groups can share an output, and each gets every record once.
+    """
+    offset, committed = F.col("offset_no"), F.col("committed_offset")
+    own = output.appended(OFFSETS, _OFFSET).where(F.col("group_id") == group)
+    positions = own.groupBy(*PARTITION_KEY).agg(F.max(committed).alias("committed_offset"))
+    unread = log.join(broadcast_if_few(positions), list(PARTITION_KEY), "left").where(
+        committed.isNull() | (offset >= committed)
+    )
+    if limit is not None:
+        unread = top_per_key(unread, ["topic"], ["partition_no", "offset_no"], limit, "turn")
+    named = F.lit(group).alias("group_id")
+    with output.publish() as version:
+        delivered = version.write(DELIVERED, unread.select(*LOG_RECORD.names, named))
+        marks = [
+            positions,
+            delivered.withColumn("committed_offset", offset + 1),
+            log.withColumns({"log_start": offset, "log_end": offset + 1}),
+        ]
+        reached = F.coalesce(F.max(committed), F.min("log_start"))
+        offsets = union_all(marks).groupBy(named, *PARTITION_KEY).agg(
+            reached.alias("committed_offset"),
+            F.max("log_end").alias("log_end_offset"),
+            or_zero(F.max("log_end") - reached).alias("lag"),
+        )
+        return version.write(OFFSETS, offsets)
+
+
+def round_trip(
+    feed: DataFrame, address: str, group: str, output: Output, limit: int = HEAD_RECORDS
+) -> DataFrame:
+    """Publish the feed, and read it back as a group that stops after ``limit`` and then resumes.
+
+    Gives, per topic and key, what the group has been delivered and its partition's final position.
+    """
+    sent = publish_keyed(feed, address, output.child("producer"))
+    consumer = output.child("consumer")
+    log = read_topics(output.spark, address, group=group).join(
+        broadcast_if_few(sent.select("topic").distinct()), "topic", "left_semi"
+    )
+    poll(log, group, consumer, limit)
+    stopped = consumer.versions()[-1].name
+    offsets = poll(log, group, consumer).select(*PARTITION_KEY, "committed_offset")
+    per_key = (
+        consumer.read(DELIVERED, _DELIVERY)
+        .where(F.col("group_id") == group)
+        .groupBy("topic", "msg_key", "partition_no")
+        .agg(
+            F.count("*").alias("delivered"),
+            F.count_if(F.col(VERSION) == stopped).alias("first_run"),
+            F.min_by("msg_value", "offset_no").alias("first_value"),
+            F.max_by("msg_value", "offset_no").alias("last_value"),
         )
-    return read_topic_folder(spark, topic_folder, _PUBLISHED)
+    )
+    placed = per_key.join(broadcast_if_few(offsets), list(PARTITION_KEY))
+    return placed.select(*per_key.columns, "committed_offset")
 
 
 def _read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +138,13 @@ def tally_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_keyed(feed, f"{output.folder}/topics", output)
 
 
+def tally_topic_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the waiting tally reports, and read them back as a group that stops and resumes."""
+    output = Output.temporary(spark, "round-trip")
+    feed = read_table(spark, data_dir, "tally_feed_lines")
+    return round_trip(feed, f"{output.folder}/topics", "tally-board", output)
+
+
 def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How messages and keys spread over each topic's partitions."""
     return topics.key_spread(_read_logs(spark, data_dir))

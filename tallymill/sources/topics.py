@@ -35,19 +35,40 @@ def to_kafka(records: DataFrame) -> DataFrame:
     return records.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
-def stream_topics(
-    spark: SparkSession, address: str, topics: Sequence[str] = (), batch_bytes: int | None = None
-) -> DataFrame:
-    """Read topics, by default all, as a stream from their earliest offsets."""
-    if not address.startswith(KAFKA):
-        records = stream_parquet(spark, address, LOG_RECORD, batch_bytes)
-        return records.where(F.col("topic").isin(*topics)) if topics else records
-    options = {
+def kafka_options(address: str, topics: Sequence[str], group: str | None) -> dict[str, str]:
+    """What Spark's Kafka source needs to read topics, by default all, under a group id."""
+    return {
         "kafka.bootstrap.servers": address.removeprefix(KAFKA),
         "startingOffsets": "earliest",
         **({"subscribe": ",".join(topics)} if topics else {"subscribePattern": ".*"}),
+        **({"kafka.group.id": group} if group else {}),
     }
-    return from_kafka(spark.readStream.format("kafka").options(**options).load())
+
+
+def _only(records: DataFrame, topics: Sequence[str]) -> DataFrame:
+    return records.where(F.col("topic").isin(*topics)) if topics else records
+
+
+def stream_topics(
+    spark: SparkSession,
+    address: str,
+    topics: Sequence[str] = (),
+    batch_bytes: int | None = None,
+    group: str | None = None,
+) -> DataFrame:
+    """Read topics, by default all, as a stream from their earliest offsets."""
+    if not address.startswith(KAFKA):
+        return _only(stream_parquet(spark, address, LOG_RECORD, batch_bytes), topics)
+    return from_kafka(spark.readStream.load(format="kafka", **kafka_options(address, topics, group)))
+
+
+def read_topics(
+    spark: SparkSession, address: str, topics: Sequence[str] = (), group: str | None = None
+) -> DataFrame:
+    """The records that topics, by default all, hold now."""
+    if not address.startswith(KAFKA):
+        return _only(read_topic_folder(spark, address, LOG_RECORD), topics)
+    return from_kafka(spark.read.load(format="kafka", **kafka_options(address, topics, group)))
 
 
 def read_topic_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -65,7 +86,7 @@ def append_records(records: DataFrame, address: str) -> None:
     """
     if address.startswith(KAFKA):
         brokers = {"kafka.bootstrap.servers": address.removeprefix(KAFKA)}
-        to_kafka(records).write.format("kafka").options(**brokers).save()
+        to_kafka(records).write.save(format="kafka", **brokers)
         return
     spark, batch = records.sparkSession, f"batch-{uuid.uuid4().hex}"
     records.withColumn("appended_at", F.localtimestamp()).write.parquet(f"{address}/_{batch}")
