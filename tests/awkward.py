@@ -276,6 +276,37 @@ class Awkward(random.Random):
             )
             yield from [row] * self.rarely(1, 2, 3)
 
+    def service_responses(self):
+        def page():
+            content = [self.listing_entry() for _ in range(self.randrange(4))]
+            return self.object(totalPaginas=self.randrange(9), content=content)
+
+        def places(*codes):
+            return lambda: [{"ubigeo": code} for code in codes]
+
+        routes = {
+            "/ubigeos/provincias?idUbigeoDepartamento=04": places("0401", "0201"),
+            "/ubigeos/distritos?idUbigeoProvincia=0109": places("010901", "020101"),
+            "/ubigeos/distritos?idUbigeoProvincia=0401": places("040101"),
+            **{f"/actas/{acta}": lambda: {"id": 1} for acta in range(290)},
+        }
+        for district in [*DISTRICTS[:4], "010901", "040101"]:
+            routes[f"/ubigeos/locales?idUbigeo={district}"] = list
+            routes |= {f"/actas?pagina={n}&idUbigeo={int(district)}": page for n in range(8)}
+        numbers = iter(self.sample(range(10_000), 10_000))
+        for route, data in routes.items():
+            for election in self.choices(ELECTIONS, k=5):
+                body = self.envelope(self.rarely(data(), None, {}, [], 7, chance=0.2))
+                row = dict(
+                    response_id=next(numbers),
+                    id_eleccion=election,
+                    url=f"https://results.example/backend{route}",
+                    fetched_at=self.time(steps=2),
+                    status=self.rarely(200, 0, 404, 500),
+                    body=self.rarely(body, f"<pre>{html.escape(body or '')}</pre>", "<app-root>"),
+                )
+                yield from [row] * self.rarely(1, 2, 3)
+
     def vote_record(self):
         usual = dict(
             id_acta=self.rarely(self.randrange(30), " 4", 4.5),
@@ -317,7 +348,7 @@ class Awkward(random.Random):
             path = f"run{index}/{worker}/processed/actas_detalle_votos.jsonl{ending}"
             number = self.choice([-5, 1, 2**40])
             for line in self.file_lines(count, broken):
-                number += self.rarely(1, 2, 5000)
+                number += self.rarely(1, 2, 5000) if index % 3 != 1 else 1
                 yield dict(path=path, line_no=number, worker_id=worker, line=line)
         yield dict(path="run9/w1/blank.jsonl", line_no=1, worker_id="w1", line=" ")
 

@@ -1,8 +1,12 @@
 """Comparing results without regard to row order."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from tallymill.sources.outputs import FILES
 from tests.plain.values import Json
 
 
@@ -21,6 +25,19 @@ def lines_in(folder):
     return "".join(texts).split("\n")[:-1]
 
 
+def files_in(output):
+    """The text of each of the files that an output's last run has published, by path."""
+    folder = Path(output.versions()[-1].path(FILES))
+    files = filter(Path.is_file, folder.rglob("*"))
+    return {str(file.relative_to(folder)): file.read_text("utf-8") for file in files}
+
+
+def largest_share(frame):
+    """The share of the rows that the busiest task produces."""
+    sizes = Counter(frame.select(F.spark_partition_id()).toArrow().column(0).to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 def _same(actual, expected):
     if isinstance(actual, float) and expected is not None:
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)

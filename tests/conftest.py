@@ -10,6 +10,12 @@ from tests import awkward
 pytest.register_assert_rewrite("tests.comparing")
 
 
+def tables_at(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -26,12 +32,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return tables_at("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return tables_at("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -71,3 +77,19 @@ def setting(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def work_done(spark):
+    """Gives the rows that the tasks of an action read from files and wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def measure(action):
+        first = context.dagScheduler().nextStageId()
+        action()
+        context.listenerBus().waitUntilEmpty()
+        numbers = range(first, context.dagScheduler().nextStageId())
+        stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+        return sum(stage.inputRecords() + stage.shuffleWriteRecords() for stage in stages)
+
+    return measure

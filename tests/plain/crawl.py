@@ -254,6 +254,27 @@ def acta_details_pending(folder):
 
 
 def election_ingest(folder):
+    return _manifests(folder, worker_assignments(folder), elections(folder))
+
+
+def election_orchestrate(folder):
+    loads, codes = dict.fromkeys(range(1, 5), 0), {worker: [] for worker in range(1, 5)}
+    for department in district_weights(folder):
+        worker = min(loads, key=loads.get)
+        loads[worker] += department["peso"]
+        codes[worker].append(department["ubigeo"])
+    usual = dict(worker_id=None, storage_mode=None, status="ok", descargar_detalle=True)
+    launches = [
+        usual | dict(launch_id=worker, ubigeos_asignados=own, departamentos=[*filter(None, own)])
+        for worker, own in codes.items()
+    ]
+    held = {10, *elections(folder), *(row["id_eleccion"] for row in table(folder, "acta_details"))}
+    for row in _manifests(folder, launches, held) if departments(folder) else []:
+        worker, _, _ = map(row.pop, ("launch_id", "worker_id", "storage_mode"))
+        yield row | dict(worker_no=worker, carga_total=loads[worker])
+
+
+def _manifests(folder, launches, held):
     always = dict(
         departamentos=departments,
         provincias=geo_provinces,
@@ -272,8 +293,8 @@ def election_ingest(folder):
         name: Counter((row.get("id_eleccion"), row["ubigeo_departamento"]) for row in rows(folder))
         for name, rows in (always | on_request).items()
     }
-    for launch in worker_assignments(folder):
-        for election in elections(folder) if launch["status"] == "ok" else []:
+    for launch in launches:
+        for election in held if launch["status"] == "ok" else []:
             row = pick(launch, "launch_id", "worker_id", "storage_mode", "ubigeos_asignados")
             for name, count in counts.items():
                 taken = launch["departamentos"] * (name in always or launch["descargar_detalle"])

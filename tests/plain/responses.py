@@ -43,9 +43,9 @@ def _places_to_look(text):
 
 
 @cache
-def attempts(folder):
+def attempts(folder, name="api_responses"):
     rows = []
-    for first, *_ in grouped(table(folder, "api_responses"), "response_id").values():
+    for first, *_ in grouped(table(folder, name), "response_id").values():
         outcome, document = next(_places_to_look(html.unescape(first["body"] or "").strip()))
         if first["status"] != 200:
             outcome, document = "http_error", None

@@ -306,3 +306,19 @@ def worker_folder_deep_clean(folder):
             workers[worker]["jsonl_files"] += 1
             workers[worker]["jsonl_records"] += sum(not _is_void(value) for value in values)
     return [counts | {"worker_id": worker} for worker, counts in workers.items()]
+
+
+def worker_folder_flow(folder):
+    kept = grouped((piece for piece in records(folder) if not _is_void(piece["value"])), "path")
+    for (path,) in grouped(table(folder, "vote_lines"), "path"):
+        measures = [_measured(piece["value"]) for piece in kept[path,]]
+        counted = list(votes({"value": normalised(piece["value"])} for piece in kept[path,]))
+        if path.endswith(".jsonl"):
+            yield dict(
+                path=path,
+                records=len(measures),
+                scalars=sum(row["scalars"] for row in measures),
+                text_chars=sum(row["text_chars"] for row in measures),
+                pares=len(grouped(counted, *TOTAL_KEY)),
+                votos=sum(row["votos"] for row in counted),
+            )

@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import sys
 from functools import partial
 from urllib.error import HTTPError, URLError
@@ -13,10 +14,13 @@ from pyspark import cloudpickle
 from tallymill import cli
 from tallymill.plans import crawl, ingest, progress
 from tallymill.plans.landed import Landed
-from tallymill.sources.service import HttpService
-from tests.comparing import rows_of, tuples_of
+from tallymill.sources.outputs import QUARANTINE
+from tallymill.sources.service import HttpService, RecordedService
+from tallymill.sources.tables import read_table
+from tests.comparing import assert_same_rows, rows_of, tuples_of
 from tests.plain import crawl as plain
-from tests.plain.responses import attempts, landing_path
+from tests.plain.fetching import election_crawl_fetch
+from tests.plain.responses import landing_path
 
 # The made-up service runs inside Spark's tasks, which can't import the tests.
 cloudpickle.register_pickle_by_value(sys.modules["tests"])
@@ -67,13 +71,24 @@ def run_crawl(output, monkeypatch, down=()):
 def test_a_crawl_walks_the_tree_and_a_second_fetches_only_what_failed(output, monkeypatch):
     blocked = "raw/actas/listado/010101_pagina_1.json"
     first = run_crawl(output, monkeypatch, down=[blocked])
-    assert tuples_of(first.where("outcome != 'direct'"), "path", "status") == [(blocked, 0)]
-    assert first.count() == len(SITE) - 1
+    assert tuples_of(first.where("outcome != 'landed'"), "path", "outcome") == [(blocked, "no_answer")]
+    assert {path for (path,) in tuples_of(first, "path")} == {p for p in SITE if "2" not in p}
+    checkpoints = output.child(progress.CHECKPOINTS)
+    assert tuples_of(checkpoints.latest(progress.CHECKPOINTS), "ultima_pagina") == [(0,)]
 
     second = run_crawl(output, monkeypatch)
     assert tuples_of(second, "path") == [("raw/actas/detalle/2.json",), (blocked,)]
     unassigned = progress.plan_crawl(Landed.from_output(output), output.child("plan"))
-    assert tuples_of(unassigned, "path") == [("raw/actas/listado/020101_pagina_0.json",)]
+    assert tuples_of(unassigned, "path") == [("raw/ubigeos/provincias/02.json",)]
+    assert tuples_of(checkpoints.latest(progress.CHECKPOINTS), "ultima_pagina") == [(1,)]
+    assert output.appended(QUARANTINE).isEmpty()
+
+
+@pytest.mark.parametrize("services", ["https://a.example", "https://a.example,https://a.example/"])
+def test_two_elections_cannot_share_a_service(output, services, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["crawl", services, output.folder, "--ubigeos=01", "--elections", "10", "11"])
+    assert "service of its own" in capsys.readouterr().err
 
 
 @pytest.mark.parametrize(("prefix", "options"), [("10/w1", []), ("w1", ["--election=10"])])
@@ -82,6 +97,10 @@ def test_ingesting_straight_from_a_workers_folder(tmp_path, output, prefix, opti
         file = tmp_path / "landed" / prefix / path
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_text(json.dumps({"data": data}, indent=2))
+    failed = tmp_path / "landed" / f"{prefix}-later" / plain.ROOT
+    failed.parent.mkdir(parents=True)
+    failed.write_text('{"success": false, "data": null}')
+    os.utime(failed, (2**31 - 1, 2**31 - 1))
     source = ["--folders", str(tmp_path / "landed"), *options]
     cli.main(["ingest", *source, "--ubigeos=01", "--format=json", output.folder])
 
@@ -92,13 +111,29 @@ def test_ingesting_straight_from_a_workers_folder(tmp_path, output, prefix, opti
     assert tuples_of(votes, "nombre_departamento", "nvotos") == [("NORTE", "30")]
 
 
-def test_a_rehearsal_asks_once_for_what_is_missing(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(crawl, "Crawl", partial(crawl.Crawl, requests_per_wave=5000))
-    made = rows_of(crawl.election_crawl_fetch(spark, sample_dir))
-    asked = {(row["id_eleccion"], row["path"]) for row in made}
-    assert len(asked) == len(made)
-    assert {row["path"] for row in plain.crawl_frontier(sample_dir)} <= {path for _, path in asked}
-    assert not asked & set(plain.details(sample_dir))
-    recorded = {(row["id_eleccion"], landing_path(row["url"])) for row in attempts(sample_dir)}
-    answered = {(row["id_eleccion"], row["path"]) for row in made if row["status"]}
-    assert answered and answered == asked & recorded
+def test_a_worker_without_landed_pages_still_has_a_manifest(tmp_path, output):
+    root = tmp_path / "landed" / "w1" / plain.ROOT
+    root.parent.mkdir(parents=True)
+    root.write_text(json.dumps({"data": SITE[plain.ROOT]}))
+    source = ["--folders", str(tmp_path / "landed"), "--election=10"]
+    cli.main(["ingest", *source, "--ubigeos=01", output.folder])
+    manifest = ingest.read_ingested(output, ingest.MANIFEST)
+    assert tuples_of(manifest, "id_eleccion", "departamentos", "actas_listado") == [(10, 1, 0)]
+    assert ingest.read_ingested(output, ingest.VOTES).isEmpty()
+
+
+def test_a_replay_in_many_waves_stores_each_answer_in_its_place(spark, awkward_dir, output):
+    landed = Landed.from_tables(spark, awkward_dir)
+    service = RecordedService(read_table(spark, awkward_dir, "service_responses"))
+    made = crawl.Crawl(service, output, landed, requests_per_wave=25).run(
+        landed.listing_pages.select("id_eleccion").distinct(),
+        read_table(spark, awkward_dir, "worker_launches"),
+    )
+    expected = (row for row in election_crawl_fetch(awkward_dir) if row["run_no"] == 1)
+    assert_same_rows(rows_of(made), expected)
+    for table, outcomes in [
+        (crawl.DOCUMENTS, "outcome = 'landed'"),
+        (QUARANTINE, "outcome NOT IN ('landed', 'no_data', 'no_answer')"),
+    ]:
+        stored = tuples_of(output.appended(table), "response_id")
+        assert stored == tuples_of(made.where(outcomes), "response_id") != []

@@ -11,10 +11,13 @@ from tallymill.plans import (
     audits,
     cleaning,
     consolidation,
+    crawl,
+    folder_flow,
     geography,
     incremental,
     ingest,
     normalising,
+    orchestration,
     progress,
     responses,
     results,
@@ -28,6 +31,7 @@ from tallymill.streaming import shop as shop_streams
 from tests.comparing import assert_same_rows, rows_of
 from tests.plain import actas as plain_actas
 from tests.plain import crawl as plain_crawl
+from tests.plain import fetching as plain_fetching
 from tests.plain import responses as plain_responses
 from tests.plain import shop as plain_shop
 from tests.plain import topics as plain_topics
@@ -46,6 +50,7 @@ JOBS = {
         actas.acta_timeline,
         actas.acta_attachments,
         ingest.election_ingest,
+        orchestration.election_orchestrate,
         incremental.election_ingest_resume,
         progress.landed_file_scan,
         progress.listing_consolidate,
@@ -56,6 +61,7 @@ JOBS = {
         progress.crawl_frontier,
         progress.worker_crawl_balance,
     ],
+    plain_fetching: [crawl.election_crawl_fetch],
     plain_responses: [
         responses.response_extract,
         responses.response_quarantine,
@@ -71,6 +77,7 @@ JOBS = {
         cleaning.jsonl_fill_missing,
         cleaning.vote_file_damage,
         consolidation.votes_consolidate,
+        folder_flow.worker_folder_flow,
         normalising.deep_clean_lines,
         normalising.deep_clean_documents,
         normalising.worker_folder_deep_clean,

@@ -7,13 +7,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tallymill.operators import graphs, joins, jumps, ordering, records
+from tallymill.operators import graphs, joins, jumps, ordering, progress, records
 from tallymill.operators.cleaning import read_record
 from tallymill.operators.records import LineFiles
 from tallymill.sources import sizing
 from tallymill.sources.schemas import TABLES
 from tests.awkward import Awkward
-from tests.comparing import assert_same_rows, rows_of, tuples_of
+from tests.comparing import assert_same_rows, largest_share, rows_of, tuples_of
 from tests.plain.vote_files import read_file
 
 
@@ -88,11 +88,48 @@ def test_a_record_may_fill_the_block_limit_but_not_exceed_it(spark):
     ]
 
 
-def test_salting_spreads_a_hot_key_and_keeps_every_row(spark):
+@pytest.fixture
+def shuffled_joins(setting, monkeypatch):
+    """Rules out broadcasts and adaptive plans, so that only salting can spread a key."""
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(sizing, "_FEW_KEYS", 0)
+
+
+def test_salting_spreads_a_hot_key_and_keeps_every_row(spark, shuffled_joins):
     rows = spark.range(3000).withColumn("key", F.greatest("id", F.lit(1999)))
     sizes = rows.where("key < 2500").groupBy("key").count()
     joined = joins.join_salted(rows, sizes, ["key"], ["id"], "left")
     assert Counter(row["count"] for row in rows_of(joined)) == {2000: 2000, 1: 500, None: 500}
+    looked_up = joins.join_lookup(rows, sizes, ["key"], ["id"])
+    assert max(map(largest_share, (joined, looked_up))) < 0.2 < largest_share(rows.join(sizes, "key"))
+
+
+def test_the_links_of_a_hub_are_followed_by_many_tasks(spark, shuffled_joins, monkeypatch):
+    nodes = spark.range(2000).toDF("node")
+    edges = nodes.selectExpr("0L AS source", "node AS target", "node % 3 + 1 AS weight")
+    edges = edges.union(nodes.where("node % 20 = 1").selectExpr("node", "0", "1"))
+    unsplit = rows_of(graphs.page_rank(nodes, edges, 3))
+    monkeypatch.setattr(graphs, "LINKS_PER_SALT", 20)
+    follow, joined = graphs.follow_salted, []
+
+    def noting(*tables):
+        joined.append(follow(*tables))
+        return joined[-1]
+
+    monkeypatch.setattr(graphs, "follow_salted", noting)
+    assert_same_rows(rows_of(graphs.page_rank(nodes, edges, 3)), unsplit)
+    assert largest_share(joined[0]) < 0.25
+
+
+def test_millions_of_missing_pages_are_spelt_out_by_many_tasks(spark):
+    index = spark.sql(
+        "SELECT 1L id_eleccion, '01' ubigeo_distrito, 0 pagina, true usable, 4000000 total_paginas"
+    )
+    missing = progress.missing_pages(index)
+    assert missing.count() == 3_999_999 and largest_share(missing) < 0.6
+    endless = progress.missing_pages(index.withColumn("total_paginas", F.lit(2**31 - 1)))
+    assert len(endless.take(3)) == 3
 
 
 def test_a_fixed_list_that_is_not_small_is_refused(spark, monkeypatch):

@@ -1,5 +1,6 @@
 """Reading files, and publishing outputs."""
 
+import gzip
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -8,17 +9,17 @@ from pyspark.sql import functions as F
 
 from tallymill.sources import files, scratch, topics
 from tallymill.sources.filesystem import Location
-from tests.comparing import lines_in, tuples_of
+from tests.comparing import files_in, tuples_of
 
 
-def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, setting):
+def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, monkeypatch):
     folder = tmp_path / "run 1+%" / "worker_1" / "processed"
     folder.mkdir(parents=True)
     (folder / "long.jsonl").write_text("".join(f"{n}\r\n" for n in range(1, 3001)))
     (tmp_path / "short.jsonl").write_bytes(b"a\n\n\xff")
-    setting("spark.sql.files.maxPartitionBytes", 1000)
+    monkeypatch.setattr(files, "SPLIT_BYTES", 1001)
 
-    lines = files.read_numbered_lines(spark, str(tmp_path))
+    lines = files.Folder(spark, str(tmp_path)).numbered_lines()
     long = lines.where("worker_id = 'worker_1'")
     assert tuples_of(long.select("path").distinct()) == [("run 1+%/worker_1/processed/long.jsonl",)]
     assert long.where("line_no = int(line)").count() == 3000
@@ -34,8 +35,30 @@ def test_a_file_written_by_many_tasks_keeps_its_order(spark, output, setting):
         F.col("id").cast("string").alias("line"),
     )
     with output.publish() as version:
-        version.write_files("text", lines, "id", "line")
-    assert lines_in(version.path("text")) == [str(number) for number in range(5000)]
+        version.write_files(lines, "id", "line")
+    written = {path: list(map(int, text.split())) for path, text in files_in(output).items()}
+    assert written == {"a/hot": list(range(4000)), "b/cold": list(range(4000, 5000))}
+
+
+def test_no_path_in_the_data_leads_out_of_the_output(spark, output):
+    paths = ["../up.json", "/root.json", "a//b.json", "nul\0.json", "é" * 200 + ".json", "fine.json"]
+    lines = spark.createDataFrame([(path, 1, path) for path in paths], ["path", "place", "line"])
+    with output.publish() as version:
+        listed = tuples_of(version.write_files(lines, "place", "line"), "stored_as", "path")
+    assert files_in(output) == {stored_as: path + "\n" for stored_as, path in listed}
+    assert len(listed) == len(paths) and ("fine.json", "fine.json") in listed
+
+
+def test_every_file_is_seen_however_it_is_named(spark, tmp_path):
+    texts = {"_a/b/c/.d/_e.json": "1", "empty.json": "", "x [1]{a,b}*?.json": "2\n3"}
+    for path, text in (texts | {"notes.txt": "", "_temporary/0/part.json": "4"}).items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(text)
+    (tmp_path / "lines.gz").write_bytes(gzip.compress(b"a\nb"))
+    documents = files.Folder(spark, str(tmp_path), "*.json").documents()
+    assert dict(tuples_of(documents, "path", "body")) == texts
+    packed = files.Folder(spark, str(tmp_path / "lines.gz")).numbered_lines()
+    assert tuples_of(packed, "line_no", "line") == [(1, "a"), (2, "b")]
 
 
 def test_a_run_that_stops_leaves_the_earlier_version_in_force(spark, output):
@@ -91,3 +114,8 @@ def test_kafka_columns_become_log_records_and_back(spark):
     records = topics.from_kafka(received)
     assert records.schema.simpleString() == topics.LOG_RECORD.simpleString()
     assert tuples_of(topics.to_kafka(records)) == [("shop", None, "ñ")]
+
+
+def test_a_group_id_reaches_the_kafka_source():
+    options = topics.kafka_options("kafka://broker.example:9092", ["a", "b"], "board")
+    assert (options["kafka.group.id"], options["subscribe"]) == ("board", "a,b")

@@ -1,10 +1,13 @@
 """Streams give the same result whatever the batch borders, the order of arrival and restarts."""
 
+import json
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallymill.cli import main
@@ -34,7 +37,7 @@ def consume(log, output):
 @pytest.fixture
 def in_instalments(spark, awkward_dir, tmp_path, output, monkeypatch):
     """Runs a stream over a shuffled table in four batches, restarting it twice on the way."""
-    monkeypatch.setattr(keyed, "FULL_COPY_EVERY", 2)
+    monkeypatch.setattr(keyed, "MERGE_EVERY", 2)
 
     def run(job, name):
         rows = list(table(awkward_dir, name))
@@ -121,6 +124,64 @@ def test_groups_get_their_unread_records_once(spark, awkward_dir, in_instalments
     assert consumers.resume_groups(log, moved_on, output.child("again")).isEmpty()
 
 
+def record(number, message):
+    place = dict(topic="t", partition_no=0, offset_no=number, appended_at=datetime(2025, 1, 1))
+    return place | dict(msg_key="k", msg_value=message)
+
+
+def tally(number):
+    return record(number, f"mesa={number} votos=1")
+
+
+def shop_event(number):
+    kind = "PURCHASE" if number % 3 == 0 else "ADD_CART"
+    event = dict(user=f"u{number // 2}", event=kind, product="p", timestamp="2025-01-01T10:00")
+    return record(number, json.dumps(event))
+
+
+def landing(number):
+    file = dict(path=f"{number}.json", id_eleccion=1, worker_id="w", modified_at=datetime(2025, 1, 1))
+    return file | {"data": {"detalle": [{"nvotos": "1"}]}}
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "row"),
+    [
+        (carts.track_carts, "shop_event_log", shop_event),
+        (tallies.total_reports, "tally_log", tally),
+        (tallies.total_landings, "acta_details", landing),
+    ],
+)
+def test_a_small_batch_does_not_touch_the_history(spark, tmp_path, output, work_done, job, name, row):
+    def run(numbers):
+        write_table(tmp_path / "topic", name, map(row, numbers), f"part-{numbers.start}")
+        return work_done(lambda: job(stream_parquet(spark, f"{tmp_path}/topic", TABLES[name]), output))
+
+    assert run(range(3000)) >= 3000
+    assert run(range(2995, 3005)) < 150
+
+
+def test_a_rewound_group_and_a_new_one_get_their_records_and_others_none(spark, tmp_path, output):
+    commits = []
+
+    def resume(records, **positions):
+        if records:
+            write_table(tmp_path / "topic", "tally_log", map(tally, records), f"part-{records[0]}")
+        when = datetime(2025, 1, 1 + len(commits))
+        commits.extend((group, "t", 0, offset, when) for group, offset in positions.items())
+        log = stream_parquet(spark, str(tmp_path / "topic"), TABLES["tally_log"])
+        before = len(output.versions())
+        consumers.resume_groups(log, spark.createDataFrame(commits, TABLES["group_commits"]), output)
+        new = output.versions()[before:]
+        given = rows_of(output.read(consumers.RECORDS, versions=new)) if new else []
+        return {g: sorted(row["offset_no"] for row in own) for (g,), own in grouped(given, "group_id").items()}
+
+    assert resume(range(10), a=8, b=7) == {"a": [8, 9], "b": [7, 8, 9]}
+    assert resume([10], a=2, c=9) == {"a": [*range(2, 11)], "b": [10], "c": [9, 10]}
+    assert resume([11], b=11) == {"a": [11], "b": [11], "c": [11]}
+    assert resume([]) == {}
+
+
 def test_the_event_job_keeps_five_outputs_and_a_quarantine(awkward_dir, output):
     main(["shop-events", f"{awkward_dir}/shop_event_log.parquet", "--topic=shop", output.folder])
     assert len(list(Path(output.versions()[0].path(fan_out.LINES)).glob("sink=*"))) == 5
@@ -162,3 +223,59 @@ def test_a_consumer_reads_what_the_producer_published(spark, awkward_dir, tmp_pa
     received = spark.read.parquet(f"{output.folder}/board/{consumers.RECORDS}")
     columns = ("partition_no", "offset_no", "msg_key", "msg_value")
     assert tuples_of(received, *columns) == tuples_of(sent, *columns) != []
+
+
+def test_a_round_trip_delivers_every_line_once_to_each_group(spark, data_dir, tmp_path, output):
+    feed, folder = read_table(spark, data_dir, "tally_feed_lines"), str(tmp_path / "topics")
+    first, rerun, other = (rows_of(topic_jobs.round_trip(feed, folder, g, output)) for g in "aab")
+    lines = sorted(table(data_dir, "tally_feed_lines"), key=lambda row: row["line_id"])
+    split = (
+        dict(zip(("topic", "key", "value"), (row["topic"], *row["line"].split(":", 1))))
+        for row in lines
+        if ":" in (row["line"] or "")
+    )
+    expected = {
+        key: (len(own), own[0]["value"], own[-1]["value"])
+        for key, own in grouped(split, "topic", "key").items()
+    }
+    for rows in (first, rerun, other):
+        found = {
+            (row["topic"], row["msg_key"]): (row["delivered"], row["first_value"], row["last_value"])
+            for row in rows
+        }
+        assert found == expected and len(rows) == len(expected)
+        for own in grouped(rows, "topic", "partition_no").values():
+            assert {row["committed_offset"] for row in own} == {sum(row["delivered"] for row in own)}
+    for own in grouped(first, "topic").values():
+        assert sum(row["first_run"] for row in own) == min(6, sum(row["delivered"] for row in own))
+    consumer = output.child("consumer")
+    stopped, ended = (rows_of(consumer.read(topic_jobs.OFFSETS, None, [v])) for v in consumer.versions()[:2])
+    assert sum(row["lag"] for row in stopped) == sum(row["delivered"] - row["first_run"] for row in first)
+    assert not any(row["lag"] for row in ended)
+
+
+def test_both_producers_hand_their_messages_to_the_kafka_writer(awkward_dir, output, monkeypatch):
+    save, sent = DataFrameWriter.save, []
+
+    def without_brokers(writer, path=None, format=None, **options):
+        if format != "kafka":
+            return save(writer, path, format, **options)
+        assert options == {"kafka.bootstrap.servers": "broker.example:9092"}
+        sent.append(rows_of(writer._df))
+
+    monkeypatch.setattr(DataFrameWriter, "save", without_brokers)
+    target = "kafka://broker.example:9092"
+    for _ in range(2):
+        main(["publish-tallies", awkward_dir, target, output.child("tallies").folder])
+    source = f"{awkward_dir}/shop_event_log.parquet"
+    main(["publish-events", source, target, "--to=clean", output.child("events").folder])
+
+    reports, repeats, events = sent
+    lines = sorted(table(awkward_dir, "tally_feed_lines"), key=lambda row: row["line_id"])
+    assert len(reports) == sum(":" in (row["line"] or "") for row in lines) and not repeats
+    for (topic, key), own in grouped(reports, "topic", "key").items():
+        given = (row["line"] or "" for row in lines if row["topic"] == topic)
+        in_order = [line for line in given if line.startswith(f"{key}:")]
+        assert [f"{key}:{row['value']}" for row in own] == in_order
+    messages = plain_shop.event_json_publish(awkward_dir)
+    assert_same_rows(events, (dict(topic="clean", key=None, value=x["msg_value"]) for x in messages))

@@ -8,12 +8,12 @@ import json
 import pytest
 
 from tallymill.cli import main
-from tallymill.plans import cleaning, normalising, vote_totals
+from tallymill.plans import cleaning, folder_flow, normalising, vote_totals
 from tallymill.plans.consolidation import ConsolidatedVotes
-from tallymill.sources.files import list_workers
+from tallymill.sources.files import Folder
 from tallymill.sources.outputs import QUARANTINE, Output
 from tallymill.sources.tables import read_table
-from tests.comparing import lines_in, tuples_of
+from tests.comparing import files_in, lines_in, tuples_of
 
 DAMAGED = '{"a":1}\n{"a":\n2}\n\n{"b":"\\u00f1"}\n{broken\n{"a":4}\n'
 VOTES = """\
@@ -26,6 +26,7 @@ VOTES = """\
 {"nombre_departamento":"SUR","nagrupacion_politica":"B","nvotos":12.7,"id_acta":1,"nposicion":1}
 {bad json
 """
+LONG_PATH = f"año 2025/{'w' * 100}/processed/{'ñ' * 100} #1.jsonl"
 TOTALS = [
     "DESCONOCIDO\tA\t0",
     "NORTE\tA\t15",
@@ -72,7 +73,7 @@ def test_cleaning_a_file(folder_of, output, options, kept, counts):
     source = folder_of({"votes.jsonl": DAMAGED}) + "/votes.jsonl"
     main(["clean", source, output.folder, *options])
 
-    lines = published(output, cleaning.CLEAN)
+    lines = files_in(output)["votes.jsonl"].splitlines()
     assert list(map(json.loads, lines)) == kept
     assert not any("\\u" in line for line in lines)
     names = ("total", "kept", "dropped_parse", "dropped_missing")
@@ -88,11 +89,15 @@ def test_counting_replaces_its_totals_and_reports_skipped_lines(folder_of, outpu
     assert "|1|1|" in capsys.readouterr().out.replace(" ", "")
 
 
-def test_mapping_and_then_reducing_gives_the_same_totals(folder_of, output):
+def test_mapping_twice_and_then_reducing_gives_the_same_totals(folder_of, output, capsys):
     mapped, reduced = output.child("mapped"), output.child("reduced")
-    main(["map-pairs", folder_of({"votes.jsonl": VOTES}), mapped.folder])
-    main(["reduce-pairs", mapped.versions()[-1].path(vote_totals.PAIRS), reduced.folder])
-    assert published(reduced, vote_totals.TOTALS) == TOTALS
+    for _ in range(2):
+        main(["map-pairs", folder_of({"votes.jsonl": VOTES}), mapped.folder])
+    current = mapped.versions()[-1].path(vote_totals.PAIRS)
+    assert capsys.readouterr().out.endswith(f"pairs: {current}\n")
+    for source in (current, mapped.folder, f"{mapped.folder}/{vote_totals.PAIRS}"):
+        main(["reduce-pairs", source, reduced.folder])
+        assert published(reduced, vote_totals.TOTALS) == TOTALS
 
 
 def test_an_upload_replaces_only_its_own_workers_data(spark, folder_of, output):
@@ -102,20 +107,24 @@ def test_an_upload_replaces_only_its_own_workers_data(spark, folder_of, output):
             vote_file("w1", "rerun"): '{"nvotos":\n2}',
             vote_file("w2"): '{"nvotos": 10}',
             vote_file("w3"): '{"nvotos": 100}',
+            vote_file("w4"): '{"nvotos": 1000}',
             "run/idle/manifest_worker.json": "{}",
         }
     )
-    second = folder_of({vote_file("w2"): '{"nvotos": 20}\n7', vote_file("w3"): "{cut"})
+    second = folder_of(
+        {vote_file("w2"): '{"nvotos": 20}\n7', vote_file("w3"): "{cut", vote_file("w4"): ""}
+    )
     main(["consolidate", first, output.folder])
     main(["consolidate", second, output.folder])
-    assert tuples_of(ConsolidatedVotes(output).report(list_workers(spark, first))) == [
+    assert tuples_of(ConsolidatedVotes(output).report(Folder(spark, first).files)) == [
         ("idle", "not_found", 0, 0, 0, 0),
         ("w1", "published", 2, 3, 2, 3),
         ("w2", "published", 1, 2, 2, 20),
         ("w3", "published", 1, 1, 0, 0),
+        ("w4", "published", 1, 0, 0, 0),
     ]
     totals = Output(spark, output.folder + "-totals")
-    main(["count", "--consolidated", output.folder, totals.folder])
+    main(["count", output.folder, totals.folder])
     assert published(totals, vote_totals.TOTALS) == ["DESCONOCIDO\tVOTOS BLANCOS/NULOS\t23"]
 
 
@@ -157,15 +166,58 @@ def test_deep_cleaning_a_folder(folder_of, output):
             "w1/processed/good.jsonl": '{"n": 1}\n\nnull\n[" ", 2]\n',
             "w1/processed/bad.jsonl": "1\n{\n}",
             "w1/notes.txt": "{",
+            "w1/raw/empty.json": "",
+            "w1/raw/_m.json": "[null]",
+            LONG_PATH: "",
         }
     )
     counts = normalising.normalise_folder(folder, output)
-    assert counts == dict(json_files=1, jsonl_files=1, failed_files=2, jsonl_records=2)
-    documents = tuples_of(output.latest(normalising.DOCUMENTS), "path", "body")
-    assert documents == [("w1/raw/a.json", '{"a":"x"}')]
-    assert published(output, normalising.LINES) == ['{"n":1}', "[2]"]
-    failures = tuples_of(output.latest(normalising.FAILURES), "path", "line_no")
-    assert failures == [("w1/processed/bad.jsonl", 2), ("w1/raw/cut.json", None)]
+    assert counts == dict(json_files=2, jsonl_files=2, failed_files=3, jsonl_records=2)
+    assert files_in(output) == {
+        "w1/raw/a.json": '{"a":"x"}\n',
+        "w1/raw/_m.json": "[]\n",
+        "w1/processed/good.jsonl": '{"n":1}\n[2]\n',
+        LONG_PATH: "",
+    }
+    assert dict(tuples_of(output.latest(normalising.FAILURES), "path", "line_no")) == {
+        "w1/processed/bad.jsonl": 2,
+        "w1/raw/cut.json": None,
+        "w1/raw/empty.json": None,
+    }
+    again = Output(output.spark, output.folder + "-again")
+    assert normalising.normalise_folder(output.folder, again) == counts | {"failed_files": 0}
+    assert files_in(again) == files_in(output)
+
+
+def test_the_folder_flow_publishes_a_folder_that_other_jobs_take(folder_of, output, capsys):
+    first, second, flow = map(output.child, ["first", "second", "flow"])
+    main(["folder-flow", folder_of({"old/gone.jsonl": '{"nvotos": 1}'}), first.folder])
+    workers = {vote_file("w1"): VOTES, LONG_PATH: '" "\n[\nnull]', "w2/.x.jsonl": "", "w2/y": "1"}
+    main(["folder-flow", folder_of(workers), first.folder])
+    assert f"files: {first.versions()[-1].path('files')}" in capsys.readouterr().out
+    assert files_in(first).keys() == workers.keys() - {"w2/y"}
+    assert files_in(first)[LONG_PATH] == "[]\n"
+    assert tuples_of(first.latest(QUARANTINE), "first_line", "lost_text") == [(8, "{bad json")]
+
+    main(["folder-flow", first.folder, second.folder])
+    main(["vote-flow", second.folder, flow.folder])
+    assert files_in(second) == files_in(first)
+    assert tuples_of(second.latest(folder_flow.SUMMARY)) == tuples_of(first.latest(folder_flow.SUMMARY))
+    for counted in (first, second, flow.child("count")):
+        assert published(counted, vote_totals.TOTALS) == TOTALS
+
+
+def test_no_valid_line_is_lost_for_its_size(folder_of, output):
+    values = ["[" * 1100 + "]" * 1100, '{"a":' * 50_000 + "1" + "}" * 50_000, "9" * 5000]
+    values.append(f'{{"{"n" * 50_001}":0.{"1" * 1001}}}')
+    lines = [line for value in values for line in (value, f'{{"x":{value},"nvotos":2.5}}', "{}")]
+    text = "".join(line + "\n" for line in lines)
+    source, flow, required = folder_of({"w/v.jsonl": text}), *map(output.child, "ab")
+    main(["folder-flow", source, flow.folder])
+    assert files_in(flow) == {"w/v.jsonl": text}
+    assert published(flow, vote_totals.TOTALS) == ["DESCONOCIDO\tVOTOS BLANCOS/NULOS\t8"]
+    main(["clean", source, required.folder, "--required=nvotos"])
+    assert files_in(required)["w/v.jsonl"].splitlines() == lines[1::3]
 
 
 def test_strict_deep_cleaning_publishes_nothing(spark, folder_of, awkward_dir, output, capsys):
