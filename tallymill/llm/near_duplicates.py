@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import arrays
 from tallymill.llm.corpus import document_texts, one_per_id
+from tallymill.llm.parcels import PARCELS, pack, part_count, unpack
 from tallymill.llm.salting import attach, salts
 from tallymill.llm.set_sketch import REGISTERS, joint_estimate, shingle_sets, sketch
 from tallymill.operators.graphs import connected_components
 from tallymill.sources.scratch import Workspace
+from tallymill.sources.sizing import broadcast_if_few
 
 # A band is four registers, or eight bytes. Sets of similarity 0.75 miss all 48 with chance 1e-8.
 _BAND_BYTES = 8
@@ -42,6 +44,9 @@ BLOCK_SHINGLES = 400_000
 
 _LEFT, _RIGHT, _BOTH = -1, 1, 0
 
+# A shingle of a block, with the least and the greatest family among the documents that hold it.
+_HELD = np.dtype([("shingle", "<u8"), ("block", "<i8"), ("first", "<i8"), ("last", "<i8")])
+
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, shingle_words: int = 5) -> DataFrame:
     """Each ``doc_id`` with ``n_shingles``, its group's smallest id ``component_id``, and ``kept``.
@@ -63,7 +68,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, shingle_words: int
         members = work.store(_in_shared_buckets(distinct.where(F.col("n_shingles") > 0)))
         placed = work.store(_in_blocks(work.store(_with_hubs(members))))
         sets = work.store(
-            texts.join(members.select("doc_id"), "doc_id", "semi")
+            texts.join(broadcast_if_few(members.select("doc_id")), "doc_id", "semi")
             .join(sketches.select("doc_id", "registers"), "doc_id")
             .mapInArrow(
                 partial(_sets, shingle_words), "doc_id long, registers binary, shingles array<long>"
@@ -72,7 +77,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, shingle_words: int
         to_hubs = work.store(_links(_hub_tiles(placed), sets, percent))
         labelled = work.store(_labelled(placed, to_hubs))
         cells = work.store(_open_cells(labelled.join(members, "doc_id")))
-        cells = work.store(_thin_crowds(cells, labelled, sets, percent))
+        crowd = work.store(_crowd(cells, labelled, sets))
+        cells = work.store(_thin_crowds(cells, crowd, percent))
         links = to_hubs.unionByName(_links(_open_tiles(cells), sets, percent))
 
         roots = copies.join(connected_components(work.store(links)), "node", "left")
@@ -91,7 +97,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int
     """The first document of each of the ``near_duplicate_groups``, with all its columns."""
     groups = near_duplicate_groups(docs, percent, shingle_words)
     later = groups.where(~F.col("kept")).select("doc_id")
-    return one_per_id(docs).join(later, "doc_id", "anti")
+    return one_per_id(docs).join(broadcast_if_few(later), "doc_id", "anti")
 
 
 def _sketches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +169,7 @@ def _labelled(placed: DataFrame, to_hubs: DataFrame) -> DataFrame:
     """Label documents with their hub if they are linked to it, and part them from the others."""
     linked = placed.join(to_hubs.withColumnRenamed("other", "doc_id"), "doc_id", "left")
     label = F.when(F.col("node").isNotNull() | (F.col("doc_id") == F.col("hub")), F.col("hub"))
-    block = F.xxhash64("block", label.isNull())
+    block = F.shiftrightunsigned(F.xxhash64("block", label.isNull()), 1)
     return linked.select("doc_id", label.alias("label"), block.alias("block"))
 
 
@@ -193,38 +199,69 @@ def _open_cells(members: DataFrame) -> DataFrame:
     )
 
 
-def _thin_crowds(cells: DataFrame, labelled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _crowd(cells: DataFrame, labelled: DataFrame, sets: DataFrame) -> DataFrame:
+    """The documents in crowded buckets. Those of one ``family`` are known to be connected."""
+    ids = cells.where("crowded").select(F.explode("docs").alias("doc_id")).distinct()
+    family = F.coalesce("label", "doc_id").alias("family")
+    members = sets.join(labelled.join(ids, "doc_id"), "doc_id")
+    return members.select("doc_id", "block", family, "shingles", F.size("shingles").alias("size"))
+
+
+def _thin_crowds(cells: DataFrame, crowd: DataFrame, percent: int) -> DataFrame:
     """Take documents out of crowded buckets if no new link can come of their being there.
 
-    The shingles that a document has in common with anyone not yet linked to it are an upper bound
-    on its intersection with each of them.
+    The shingles that a document has in common with other families are an upper bound on its
+    intersection with each of them. Which those are is settled once per block and shingle.
     """
-    crowd = cells.where("crowded").select(F.explode("docs").alias("doc_id")).distinct()
-    holders = sets.join(labelled.join(crowd, "doc_id"), "doc_id").select(
-        "doc_id",
-        F.coalesce("label", "doc_id").alias("family"),
-        F.size("shingles").alias("n_shingles"),
-        F.explode("shingles").alias("shingle"),
-    )
-    across = (F.min("family") != F.max("family")).alias("across")
-    common = holders.groupBy("shingle").agg(across, salts()).where("across").drop("across")
+    total = crowd.agg(F.sum("size")).first()[0] or 0
+    parts = part_count(crowd.sparkSession, total, BLOCK_SHINGLES)
+
+    def held_by(block: pa.Table) -> pa.Table:
+        own = block["shingles"].combine_chunks()
+        held = np.empty(_sizes(own).sum(), _HELD)
+        held["shingle"], held["block"] = _hashes(own), block["block"][0].as_py()
+        held["first"] = held["last"] = np.repeat(block["family"].to_numpy(), _sizes(own))
+        held = _pooled(held)
+        held = held[arrays.run_starts(held["shingle"])]
+        return pa.table(pack(held, held["shingle"] % parts))
+
+    def common_in(parcels: pa.Table) -> pa.Table:
+        held = _pooled(unpack(parcels, _HELD))
+        held = held[held["first"] != held["last"]]
+        return pa.table(pack(held["shingle"], held["block"]))
+
+    def able_in(block: pa.Table, common: pa.Table) -> pa.Table:
+        own = block["shingles"].combine_chunks()
+        shared = _shared_counts(own, np.sort(unpack(common, _HELD["shingle"])))
+        able = block["doc_id"].filter(100 * shared >= percent * _sizes(own))
+        return pa.table({"block": block["block"][:1], "able": pa.array([able.to_numpy()])})
+
+    held = crowd.groupBy("block").applyInArrow(held_by, PARCELS)
+    common = held.groupBy("part").applyInArrow(common_in, PARCELS)
     able = (
-        attach(holders.drop("family"), common, "shingle")
-        .groupBy("doc_id", "n_shingles")
-        .count()
-        .where(100 * F.col("count") >= percent * F.col("n_shingles").cast("long"))
-        .join(labelled, "doc_id")
-        .groupBy("block")
-        .agg(F.collect_list("doc_id").alias("able"))
+        crowd.groupBy("block")
+        .cogroup(common.groupBy("part"))
+        .applyInArrow(able_in, "block long, able array<long>")
     )
     docs = F.when(F.col("crowded"), F.array_intersect("docs", "able")).otherwise(F.col("docs"))
     thinned = cells.join(able, "block", "left").withColumn("docs", docs)
     return thinned.where(F.size("docs") > 0).drop("able", "crowded")
 
 
+def _pooled(held: np.ndarray) -> np.ndarray:
+    """Sort by shingle, and give every record the range of families of all with its shingle."""
+    held = np.take(held, np.argsort(held["shingle"]))
+    opens = arrays.run_starts(held["shingle"])
+    firsts, shingle = np.flatnonzero(opens), np.cumsum(opens) - 1
+    held["first"] = np.minimum.reduceat(held["first"], firsts)[shingle]
+    held["last"] = np.maximum.reduceat(held["last"], firsts)[shingle]
+    return held
+
+
 def _open_tiles(cells: DataFrame) -> DataFrame:
     """Seat the documents of each outside cell opposite those of all other labels in its bucket."""
-    outside = cells.where("outside").select("bucket", F.struct("block", "label", "docs").alias("far"))
+    cell = F.struct("block", "label", "docs")
+    outside = cells.where("outside").select("bucket", cell.alias("far"))
     figures = cells.groupBy("bucket").agg(salts("block")).join(outside, "bucket")
     facing = attach(cells, figures, "bucket", "block").where(
         F.coalesce(F.col("label") != F.col("far.label"), F.lit(True))
@@ -249,17 +286,18 @@ def _links(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def links_in(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, percent)
 
-    return seats.join(sets, "doc_id").groupBy("tile").applyInArrow(links_in, "node long, other long")
+    tiles = seats.join(sets, "doc_id").groupBy("tile")
+    return tiles.applyInArrow(links_in, "node long, other long")
 
 
 def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
-    """Links from a ``node`` on the left to an ``other`` on the right, until no more would connect."""
+    """Links from a ``node`` on the left to an ``other`` on the right that connect anything new."""
     doc_ids, sides = tile["doc_id"].to_numpy(), tile["side"].to_numpy()
     packed, _ = arrays.byte_view(tile["registers"].combine_chunks())
     registers = packed.view("<u2").reshape(-1, REGISTERS)
     bands = packed.view(np.uint64).reshape(-1, _BANDS)
     sets = tile["shingles"].combine_chunks()
-    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    sizes = _sizes(sets)
     groups, right, nodes, others = np.arange(len(tile)), np.flatnonzero(sides != _LEFT), [], []
     for one in np.flatnonzero(sides != _RIGHT):
         if sides[one] == _BOTH:
@@ -272,8 +310,7 @@ def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
             registers[one], sizes[one], registers[partners], sizes[partners], percent / 100
         )
         partners = partners[doubts < _MAX_DOUBT]
-        shared, _ = arrays.find(_hashes(sets.take(partners)), _hashes(sets[one : one + 1]))
-        common = np.diff(np.searchsorted(shared, arrays.bounds_of(sizes[partners])))
+        common = _shared_counts(sets.take(partners), _hashes(sets[one : one + 1]))
         for other in partners[100 * common >= percent * (sizes[one] + sizes[partners] - common)]:
             if groups[other] != groups[one]:
                 groups[groups == groups[other]] = groups[one]
@@ -284,3 +321,13 @@ def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
 
 def _hashes(sets: pa.Array) -> np.ndarray:
     return sets.flatten().to_numpy().view(np.uint64)
+
+
+def _sizes(sets: pa.Array) -> np.ndarray:
+    return sets.value_lengths().to_numpy().astype(np.int64)
+
+
+def _shared_counts(sets: pa.Array, known: np.ndarray) -> np.ndarray:
+    """How many hashes of each set are among the sorted ``known`` ones."""
+    shared, _ = arrays.find(_hashes(sets), known)
+    return np.diff(np.searchsorted(shared, arrays.bounds_of(_sizes(sets))))
