@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.arrays import text_blocks
+from tallymill.llm.arrays import SMALL_BLOCK, text_blocks
 from tallymill.llm.corpus import document_texts, one_per_id, readable
 from tallymill.llm.counting import most_frequent
 from tallymill.llm.guessing import Guesser, total_bits
@@ -35,7 +35,7 @@ _CONTEXTS = [
     re.compile(pattern, re.IGNORECASE | re.ASCII)
     for pattern in (
         rf"""(?:{_NAMES})(?:[_-]?key)?["']?[ \t]*(?:=>|:=|[:=])[ \t]*{_VALUE}""",
-        rf"(?:\bpass(?:word|phrase|code) is:?|--password|\bauthorization: (?:bearer|basic)) {_VALUE}",
+        rf"(?:pass(?:word|phrase|code) is:?|--password|authorization: (?:bearer|basic)) {_VALUE}",
         r"://[^\s/:@]+:([^\s/@]+)@",
     )
 ]
@@ -53,7 +53,9 @@ _FINDING = pa.struct(
         "patterns": pa.list_(pa.string()),
     }
 )
-_FINDINGS = "array<struct<kind: string, start: long, end: long, bits: double, patterns: array<string>>>"
+_FINDINGS = (
+    "array<struct<kind: string, start: long, end: long, bits: double, patterns: array<string>>>"
+)
 
 _WORD_BLOCK_BYTES = 32 << 20
 _WORD_BYTES = 1 << 20
@@ -124,8 +126,10 @@ def common_words(texts: DataFrame) -> list[str]:
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in text_blocks(batches, _WORD_BLOCK_BYTES):
-        words = pc.ascii_split_whitespace(pc.utf8_lower(docs["text"])).flatten()
-        words, counts = pc.value_counts(pc.ascii_trim(words, "\"'()[].,;:!?")).flatten()
+        lower = (pc.utf8_lower(some["text"]) for some in text_blocks([docs], SMALL_BLOCK))
+        spaced = (pc.ascii_split_whitespace(texts).flatten() for texts in lower)
+        words = pa.chunked_array(pc.ascii_trim(some, "\"'()[].,;:!?") for some in spaced)
+        words, counts = pc.value_counts(words).flatten()
         counted = pa.record_batch({"word": words, "count": counts})
         yield counted.filter(pc.match_substring_regex(words, r"\A\pL{3,24}\z"))
 

@@ -15,7 +15,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallymill.llm.arrays import binary_array, byte_view, list_array
+from tallymill.llm.arrays import (
+    SMALL_BLOCK,
+    binary_array,
+    bounds_of,
+    byte_view,
+    list_array,
+    portions,
+)
 from tallymill.llm.words import classify
 
 # The more text a block holds, the fewer of its words are new.
@@ -80,11 +87,20 @@ class Encoder:
 
     def pre_tokens(self, texts: pa.Array) -> PreTokens:
         """The pre-tokens of the texts; the string of a special token is one of its own."""
-        chunks, bounds = _chunks(texts)
+        parts = portions(pc.binary_length(texts).to_numpy(), SMALL_BLOCK)
+        cut = [_chunks(texts[part]) for part in parts]
+        chunks = pc.dictionary_encode(pa.chunked_array([own for own, _ in cut], pa.binary()))
+        chunks = chunks.combine_chunks()
         split = self._split_chunks(chunks.dictionary.cast(pa.string()))
         found = pc.dictionary_encode(split.flatten())
-        codes = pa.ListArray.from_arrays(split.offsets, found.indices).take(chunks.indices)
-        return PreTokens(found.dictionary, codes.values.to_numpy(), codes.offsets.to_numpy()[bounds])
+        of_chunk = pa.ListArray.from_arrays(split.offsets, found.indices)
+        codes, sizes, done = [], [], 0
+        for own, bounds in cut:
+            lists = of_chunk.take(chunks.indices.slice(done, len(own)))
+            codes.append(lists.values.to_numpy())
+            sizes.append(np.diff(lists.offsets.to_numpy()[bounds]))
+            done += len(own)
+        return PreTokens(found.dictionary, np.concatenate(codes), bounds_of(np.concatenate(sizes)))
 
     def ids(self, pre_tokens: pa.Array) -> pa.Array:
         """The list of ids for each pre-token."""
@@ -124,7 +140,7 @@ class Encoder:
         return found
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut between a visible character and a space or line feed, and between a letter and a stop."""
     data, bounds = byte_view(texts)
     cuts = np.zeros(len(data) + 1, bool)
@@ -135,7 +151,7 @@ def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     cuts[stops] = classify(data[stops - 1], _LETTER)
     cuts[bounds] = True
     edges = np.flatnonzero(cuts)
-    return pc.dictionary_encode(binary_array(data, edges)), np.searchsorted(edges, bounds)
+    return binary_array(data, edges), np.searchsorted(edges, bounds)
 
 
 def _map_strings(function, strings: pa.Array, kind: pa.DataType) -> pa.Array:
