@@ -34,7 +34,7 @@ from tallymill.llm.marks import mark_table
 from tallymill.llm.parcels import PARCELS, pack, unpack
 from tallymill.llm.words import hash_spans
 from tallymill.operators.joins import union_all
-from tallymill.sources.filesystem import Location
+from tallymill.sources.outputs import Output
 from tallymill.sources.scratch import releasing_shuffles
 
 DEPTH = 32
@@ -55,6 +55,7 @@ _ALONE, _STANDS_FOR_OTHERS, _STOOD_FOR = range(3)
 
 _SUFFIXES_PER_RUN = 1 << 19
 _BYTES_AT_ONCE = 1 << 15
+_TABLE = "suffixes"
 _STORED = f"{PARCELS}, doc_id long, marks binary"
 
 
@@ -63,25 +64,24 @@ class SuffixIndex:
 
     Every level is split into ``parts`` by a hash of the suffixes' heads, so that each part of a
     batch is scanned against the same part of the levels in a task of its own. Choose a part for
-    every 16 MB of text that the index is to hold. One writer at a time may add batches.
+    every 16 MB of text that the index is to hold. One writer at a time may add batches, and a
+    batch that is stopped halfway leaves the index as it was.
     """
 
     def __init__(self, spark: SparkSession, folder: str, parts: int, length: int = 100):
         if not DEPTH <= length < 1 << 16:
             raise ValueError(f"the length of a repeat must be from {DEPTH} to 65535 bytes")
         self._spark, self._parts, self._length = spark, parts, length
-        self._folder = f"{folder}/length-{length}-parts-{parts}"
-        self.batches = 0
-        while Location(spark, f"{self._path(self.batches + 1)}/_SUCCESS").exists():
-            self.batches += 1
+        self._output = Output(spark, f"{folder}/length-{length}-parts-{parts}")
+        self._batches = self._output.versions()
 
     def levels(self) -> dict[int, int]:
         """The batches whose arrival wrote the levels in force, and how many batches each holds."""
-        return _levels_after(self.batches)
+        return _levels_after(len(self._batches))
 
     def add(self, texts: DataFrame) -> None:
         """Sort the suffixes of new ``document_texts``, note their matches and merge the levels."""
-        number = self.batches + 1
+        number = len(self._batches) + 1
         scanned = list(self.levels())
         merged = [level for level in scanned if level not in _levels_after(number)]
         runs = texts.mapInArrow(partial(_sorted_runs, self._length, self._parts), PARCELS)
@@ -95,9 +95,8 @@ class SuffixIndex:
 
         parcels = union_all(rows.withColumn("level", F.lit(at)) for at, rows in sources.items())
         stored = parcels.groupBy("part").applyInArrow(scan_part, _STORED)
-        with releasing_shuffles(self._spark):
-            stored.write.mode("append").parquet(self._path(number))
-        self.batches = number
+        with releasing_shuffles(self._spark), self._output.publish(self._batches) as version:
+            version.write(_TABLE, stored)
 
     def matches(self) -> DataFrame:
         """Marks for all suffixes, of any batch, whose head occurs more than once.
@@ -105,14 +104,12 @@ class SuffixIndex:
         Their fields are the start of the first window anchored there, the number of such windows
         and the anchor's offset in the first. A suffix may be named more than once.
         """
-        stored = self._read(*range(1, self.batches + 1))
+        stored = self._read(*range(1, len(self._batches) + 1))
         return stored.where(F.col("doc_id").isNotNull()).select("doc_id", "marks")
 
-    def _path(self, batch: int) -> str:
-        return f"{self._folder}/batch-{batch}"
-
-    def _read(self, *batches: int) -> DataFrame:
-        return self._spark.read.schema(_STORED).parquet(*map(self._path, batches))
+    def _read(self, *numbers: int) -> DataFrame:
+        paths = (self._batches[number - 1].path(_TABLE) for number in numbers)
+        return self._spark.read.schema(_STORED).parquet(*paths)
 
 
 def _levels_after(batches: int) -> dict[int, int]:
