@@ -104,9 +104,11 @@ class _LeakFinder:
         self._hashes, self._bounds = words.hashes, words.bounds
         entries, firsts = words.windows(rules.term_words)
         telling = (entries < len(items)) | (words.counts[entries] >= rules.run_words)
-        entries, terms = entries[telling], rabin_karp(words.hashes, firsts[telling], rules.term_words)
+        entries, firsts = entries[telling], firsts[telling]
+        terms = rabin_karp(words.hashes, firsts, rules.term_words)
         weights = bm25_weights(entries, terms)
-        self._thresholds = _weakest_runs(entries, terms, weights, rules.run_words - rules.term_words + 1)
+        terms_per_run = rules.run_words - rules.term_words + 1
+        self._thresholds = _weakest_runs(entries, terms, weights, terms_per_run)
         self._index = BlockMaxIndex(entries, terms, weights / self._thresholds[entries])
 
     def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,9 +117,11 @@ class _LeakFinder:
         for docs in text_blocks(batches, 2 * SMALL_BLOCK):
             words, found = bare_words(docs["text"]), []
             for (row, item), score in self._retrieve(words).items():
-                overlap = self._verify(words.hashes[words.bounds[row] : words.bounds[row + 1]], item)
+                document = words.hashes[words.bounds[row] : words.bounds[row + 1]]
+                overlap = self._verify(document, item)
                 if overlap:
-                    found.append((docs["doc_id"][row].as_py(), self._item_ids[item], score, *overlap))
+                    doc_id = docs["doc_id"][row].as_py()
+                    found.append((doc_id, self._item_ids[item], score, *overlap))
             if found:
                 yield pa.record_batch(list(zip(*found, strict=True)), schema=schema)
 
@@ -155,12 +159,15 @@ class _LeakFinder:
         return None
 
 
-def _weakest_runs(entries: np.ndarray, terms: np.ndarray, weights: np.ndarray, width: int) -> np.ndarray:
+def _weakest_runs(
+    entries: np.ndarray, terms: np.ndarray, weights: np.ndarray, width: int
+) -> np.ndarray:
     """For each entry, the least score of the distinct terms among ``width`` consecutive ones."""
     sizes = np.bincount(entries)
     owners, places = expand(np.where(sizes > 0, np.maximum(sizes - width + 1, 1), 0))
     bounds = bounds_of(sizes)
-    members = [np.minimum(bounds[owners] + places + step, bounds[owners + 1] - 1) for step in range(width)]
+    firsts, lasts = bounds[owners] + places, bounds[owners + 1] - 1
+    members = [np.minimum(firsts + step, lasts) for step in range(width)]
     scores = np.zeros(len(owners))
     for step, member in enumerate(members):
         is_new = np.ones(len(owners), bool)

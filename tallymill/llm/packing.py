@@ -81,7 +81,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     @F.arrow_udf("struct<sequence_id: long, offset: long>")
     def place(ranks: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(locate(table, ranks.to_numpy()), ["sequence_id", "offset"])
+        places = locate(table, ranks.to_numpy())
+        return pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
 
     return ranked.withColumn("place", place("number")).select("row.*", "place.*")
 
@@ -103,7 +104,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 class Placement(NamedTuple):
-    """From ``rank`` on, ``each`` pieces go at ``offset`` into each sequence from ``sequence`` on."""
+    """From ``rank`` on, ``each`` pieces go at ``offset`` into ``sequence`` and those after it."""
 
     rank: int
     length: int

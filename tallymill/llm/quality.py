@@ -98,7 +98,8 @@ def judge_quality(
     patterns = {tuple(votes): count for votes, count in voted.groupBy("votes").count().collect()}
     model = fit_label_model(patterns, len(rules))
     p_good = model.p_good_column([F.col("votes")[name] for name in rules])
-    return voted.withColumns({"p_good": p_good, "good": (p_good >= threshold) & (voted.n_words > 0)})
+    good = (p_good >= threshold) & (F.col("n_words") > 0)
+    return voted.withColumns({"p_good": p_good, "good": good})
 
 
 def fit_label_model(patterns: Mapping[tuple[int, ...], int], rules: int) -> LabelModel:
@@ -170,7 +171,8 @@ def quality_signals(docs: DataFrame) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
     }
-    return split.select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
+    columns = (count.cast("long").alias(name) for name, count in counts.items())
+    return split.select("doc_id", *columns)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -208,5 +210,5 @@ def _repeat_words(words: Column) -> Column:
     numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
     suspects = _with_equal_neighbour(numbers, lambda number: F.shiftright(number, 31))
     repeats = _with_equal_neighbour(F.transform(suspects, spelt), lambda run: run["run"])
-    covered = F.flatten(F.transform(repeats, lambda run: F.sequence(run["place"], run["place"] + 2)))
+    covered = F.flatten(F.transform(repeats["place"], lambda place: F.sequence(place, place + 2)))
     return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)

@@ -22,7 +22,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 16 shards of equal counts, with the size and checksum of its text."""
+    """Each document's place in 16 shards of equal counts, with its text's size and checksum."""
     docs = _documents(spark, data_dir)
     contents = document_texts(docs).select(
         "doc_id",
@@ -97,14 +97,16 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out())
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
     toxic_ids = labels.where(F.col("toxic") == 1).select("doc_id")
-    return toxicity.train_toxicity(_documents(spark, data_dir).where(~_held_out()), toxic_ids, prior)
+    docs = _documents(spark, data_dir).where(~_held_out())
+    return toxicity.train_toxicity(docs, toxic_ids, prior)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether it was held out from learning."""
     scores = toxicity.score_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
-    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    held_out = _held_out().alias("held_out")
+    return scores.select("doc_id", held_out, "score", predicted.alias("predicted"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

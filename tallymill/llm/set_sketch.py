@@ -86,7 +86,9 @@ def joint_estimate(
     leads, trails = chance_of_lead(share), chance_of_lead(1 - share)
     ties = np.maximum(1 - leads - trails, 1e-300)
     likelihood = (
-        greater * np.log(leads) + less * np.log(trails) + (REGISTERS - greater - less) * np.log(ties)
+        greater * np.log(leads)
+        + less * np.log(trails)
+        + (REGISTERS - greater - less) * np.log(ties)
     )
     estimates = np.take_along_axis(tried, likelihood.argmax(axis=1)[:, None], axis=1)[:, 0]
     enough = np.where(tried >= threshold, likelihood, -np.inf)

@@ -41,7 +41,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, shipped_bytes: int = 8 <<
             texts.mapInArrow(partial(_occurrences, definition), "pre_token string, count long")
             .groupBy("pre_token")
             .agg(F.sum("count").alias("count"))
-            .mapInArrow(partial(_with_pieces, definition), "pre_token string, count long, pieces long")
+            .mapInArrow(
+                partial(_with_pieces, definition), "pre_token string, count long, pieces long"
+            )
         )
         frequent = most_frequent(vocabulary, "pre_token", shipped_bytes).drop_columns("count")
         counted = work.store(

@@ -34,12 +34,12 @@ _PENALTY = 0.05
 _STEPS = 300
 _STEP_SIZE = 0.3
 
-_EXAMPLES = {"doc_id": "long", "toxic": "boolean", "columns": "array<long>", "values": "array<double>"}
+_EXAMPLES = dict(doc_id="long", toxic="boolean", columns="array<long>", values="array<double>")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model over the terms, words and their stems, whose sorted hashes are its ``features``."""
+    """A logistic model over terms, words and their stems, whose hashes are its ``features``."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -98,7 +98,8 @@ def train_toxicity(
     examples = examples.sort_by([("toxic", "ascending"), ("doc_id", "ascending")])
     columns, values = (examples[name].combine_chunks() for name in ("columns", "values"))
     rows, _ = arrays.expand(columns.value_lengths().to_numpy())
-    matrix = SparseRows(rows, columns.flatten().to_numpy(), values.flatten().to_numpy(), len(columns))
+    entries = (lists.flatten().to_numpy() for lists in (columns, values))
+    matrix = SparseRows(rows, *entries, len(examples))
     is_toxic = examples["toxic"].to_numpy()
     return ToxicityModel(features, *fit_non_negative(matrix, is_toxic, prior, len(features)))
 

@@ -98,8 +98,9 @@ def pieces(texts, tokenizer, capacity=2048):
 
 def shaped_secrets(text):
     """Kind, start and end of the secrets that are known by their shape."""
+    names = "password|passwd|secret|token|api_?key"
     shapes = [
-        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+        ("assign", rf"""(?ai)({names})["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
         ("access", "AKIA[A-Z0-9]+", 0, 18),
         ("hex", "[0-9a-f]+", 0, 16),
     ]

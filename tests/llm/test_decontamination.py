@@ -25,7 +25,8 @@ def test_weights_follow_the_bm25_formula():
 def test_block_max_wand_finds_what_exhaustive_scoring_finds(monkeypatch, block):
     monkeypatch.setattr(bm25, "POSTINGS_PER_BLOCK", block)
     chance = np.random.default_rng(block)
-    impacts = chance.random((300, 40)) ** 4 * (chance.random((300, 40)) < np.linspace(0.05, 0.9, 40))
+    held = chance.random((300, 40)) < np.linspace(0.05, 0.9, 40)
+    impacts = chance.random((300, 40)) ** 4 * held
     asked = chance.random((200, 40)) < 0.15
     entries, terms = np.nonzero(impacts)
     index = bm25.BlockMaxIndex(entries, terms.astype(np.uint64), impacts[entries, terms])
@@ -40,7 +41,7 @@ def planted():
     """Items, and texts that hold them whole, reformatted, edited or in part."""
     chance = random.Random(4)
     sizes = [(30, 0), (14, 1), (5, 1), (2, 1), (12, 20), (0, 9), (300, 3), (0, 0), (16, 8)]
-    items = [(n, prose(chance, q) or None, prose(chance, a) or None) for n, (q, a) in enumerate(sizes)]
+    items = [(n, *(prose(chance, size) or None for size in both)) for n, both in enumerate(sizes)]
     items += [(20, *items[0][1:]), (21, "echo " * 15, None)]
     texts = [*ODD_TEXTS, f"{prose(chance, 100_000)} {items[0][1]}"]
     for _, question, answer in items:
@@ -48,7 +49,8 @@ def planted():
         words = whole.split()
         forms = [whole, answer, "“" + ",\n".join(words).upper(), edited(chance, whole, 1)]
         forms += [" ".join(words[1 : 1 + size]) for size in (7, 8, 12, 13)]
-        texts += [f"{prose(chance, chance.randrange(250))} {form} {prose(chance, 5)}" for form in forms]
+        for form in forms:
+            texts.append(f"{prose(chance, chance.randrange(250))} {form} {prose(chance, 5)}")
     weakest = " ".join(items[1][1].split()[:8])
     texts += [f"{prose(chance, shift)} {weakest}" for shift in range(105, 135)]
     return items, with_ids(texts)
@@ -68,7 +70,8 @@ def all_pairs(items, texts):
         document = f" {' '.join(bare(text))} "
         for item_id, question, answer in ((n, bare(q), bare(a)) for n, q, a in items):
             asked, answered = overlap(question, document), overlap(answer, document)
-            if asked + answered >= 13 or 2 * asked >= len(question) >= 3 or 2 * answered >= len(answer) >= 8:
+            half = 2 * asked >= len(question) >= 3 or 2 * answered >= len(answer) >= 8
+            if half or asked + answered >= 13:
                 yield doc_id, item_id, asked + answered
 
 

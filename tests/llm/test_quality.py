@@ -49,7 +49,7 @@ def test_odd_rows_get_a_verdict_without_python_in_any_task(docs, texts, capsys):
     judged = quality.judge_quality(docs)
     quality.quality_signals(docs).explain()
     judged.explain()
-    assert not {"Python", "Arrow", "Pandas"} & set(re.findall("[A-Z][a-z]+", capsys.readouterr().out))
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
     found = by_id(judged)
     assert found.keys() == texts.keys()
     assert all(0 <= row["p_good"] <= 1 for row in found.values())

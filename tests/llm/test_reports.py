@@ -43,7 +43,8 @@ def test_sizes_counts_and_digests_are_those_of_the_texts(spark, sample_dir):
     shards, counts, repeats, secrets = (by_id(job(spark, sample_dir)) for job in jobs)
     for doc_id, (spans, kept) in plain.repeated_bytes(texts).items():
         text, row = texts[doc_id], shards[doc_id] | counts[doc_id] | repeats[doc_id]
-        assert (row["size"] - 1, row["text_crc32"]) == (len(text.encode()), zlib.crc32(text.encode()))
+        data = text.encode()
+        assert (row["size"], row["text_crc32"]) == (len(data) + 1, zlib.crc32(data))
         tokens = len(tokenizer.encode(text).ids)
         assert (row["n_tokens"], row["over_limit"]) == (tokens, tokens > 512)
         assert (row["n_spans"], row["kept_sha256"]) == (len(spans), sha256(kept).hexdigest())

@@ -14,7 +14,7 @@ from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, untidy, with_ids
 
 GUESSER = Guesser(["horse", "battery", "unavailable"])
-PARTS = ["horse", "P@ssw0rd", "1987", "12/31/1999", "asdf", "abab", "xyz", "Q", "7", "-", "İ", "zzz"]
+PARTS = "horse P@ssw0rd 1987 12/31/1999 asdf abab xyz Q 7 - İ zzz".split()
 
 
 @pytest.mark.parametrize(
@@ -44,7 +44,8 @@ def test_no_segmentation_is_cheaper(value):
         firsts = [(match.end, match.bits) for match in matches if match.start == start]
         ends = range(start + 1, len(value) + 1)
         firsts += [(end, (end - start) * guessing.BRUTE_FORCE_BITS) for end in ends]
-        costs = {bits + guessing.JOINT_BITS + rest for end, bits in firsts for rest in all_costs(end)}
+        joint = guessing.JOINT_BITS
+        costs = {bits + joint + rest for end, bits in firsts for rest in all_costs(end)}
         return {round(cost, 9) for cost in costs} or {-guessing.JOINT_BITS}
 
     segments = GUESSER.cheapest(value)
