@@ -193,7 +193,7 @@ def _ingest(output: Output, args: Namespace) -> DataFrame:
 
 @_command(
     "orchestrate",
-    _argument("--workers", "the number of workers", type=int, default=orchestration.DEFAULT_WORKERS),
+    _argument("--workers", "how many there are", type=int, default=orchestration.DEFAULT_WORKERS),
     _argument("--elections", "their ids; by default all that have landed", type=int, nargs="+"),
     *_LANDED,
 )
@@ -223,7 +223,8 @@ def _clean(output: Output, args: Namespace) -> DataFrame:
     """Keep the valid records of JSON-lines files, and rejoin the split ones."""
     folder = open_folder(output.spark, args.input)
     options = args.required, args.fill_missing, args.block_limit, args.resync
-    return cleaning.clean_files(folder.numbered_lines(), output, *options, listed=folder.files).counts
+    cleaned = cleaning.clean_files(folder.numbered_lines(), output, *options, listed=folder.files)
+    return cleaned.counts
 
 
 @_command("deep-clean", _argument("folder", "the folder to clean"), _STRICT)
@@ -298,7 +299,7 @@ def _publish_tallies(output: Output, args: Namespace) -> DataFrame:
     _TABLES,
     _TARGET,
     _argument("--group", "the consumer group's id", required=True),
-    _argument("--limit", "messages per topic before the stop", type=int, default=topics.HEAD_RECORDS),
+    _argument("--limit", "messages per topic in run 1", type=int, default=topics.HEAD_RECORDS),
 )
 def _round_trip(output: Output, args: Namespace) -> DataFrame:
     """Publish the waiting tally reports, and read them back as a group that stops and resumes."""

@@ -54,7 +54,8 @@ def _within_variant_depth(text: Column) -> Column:
     def take(so_far: Column, token: Column) -> Column:
         opens, closes = token.isin("[", "{"), token.isin("]", "}")
         depth = so_far["depth"] + opens.cast("int")
-        shown = F.when(depth <= VARIANT_DEPTH, token).when(opens & (depth == VARIANT_DEPTH + 1), "null")
+        is_cut_off = opens & (depth == VARIANT_DEPTH + 1)
+        shown = F.when(depth <= VARIANT_DEPTH, token).when(is_cut_off, "null")
         kept = F.coalesce(F.concat(so_far["kept"], shown), so_far["kept"])
         return F.struct((depth - closes.cast("int")).alias("depth"), kept.alias("kept"))
 

@@ -57,7 +57,8 @@ def _candidates(past: DataFrame, places: int) -> DataFrame:
 
     def leaders(readers: DataFrame, rank: str, *chart: str) -> DataFrame:
         ranks = F.explode(F.sequence(F.lit(1), F.col("known") + places)).alias(rank)
-        return join_lookup(readers.select("user_id", *chart, ranks), charts, [*chart, rank], ["user_id"])
+        wanted = readers.select("user_id", *chart, ranks)
+        return join_lookup(wanted, charts, [*chart, rank], ["user_id"])
 
     affinity = or_zero(F.col("known") / F.col("category_users"))
     prior = _PRIOR_CONTACTS / charts.agg(F.sum("users")).scalar()

@@ -106,7 +106,8 @@ def salted_links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def follow_salted(links: DataFrame, reached: DataFrame, hubs: DataFrame) -> DataFrame:
     """Join links with the amounts on their nodes, copying a hub's up to its ``last_salt``."""
     salts = F.explode(F.sequence(F.lit(0), or_zero("last_salt")))
-    return links.join(reached.join(hubs, "node", "left").withColumn("salt", salts), ["node", "salt"])
+    copies = reached.join(hubs, "node", "left").withColumn("salt", salts)
+    return links.join(copies, ["node", "salt"])
 
 
 def _step_weights(totals: tuple[float | None, ...]) -> list[float]:

@@ -162,7 +162,7 @@ def _pieces(*spans: DataFrame) -> DataFrame:
 
 
 def _extents(lines: DataFrame) -> DataFrame:
-    """Per file and worker, the number of ``lines`` and the ``low`` and ``high`` of their numbers."""
+    """Per file and worker, the count of ``lines`` and the ``low`` and ``high`` of their numbers."""
     return lines.groupBy("path", "worker_id").agg(
         F.min("line_no").alias("low"), F.max("line_no").alias("high"), F.count("*").alias("lines")
     )

@@ -111,7 +111,7 @@ def offset_gaps(log: DataFrame) -> DataFrame:
     runs = (
         log.groupBy(*PARTITION_KEY, _block("offset_no"))
         .agg(offsets)
-        .select(*PARTITION_KEY, F.inline(F.arrays_zip(firsts.alias("offset_no"), lasts.alias("last"))))
+        .select(*PARTITION_KEY, F.inline(F.arrays_zip(firsts, lasts)).alias("offset_no", "last"))
     )
     return (
         with_previous(sequenced(runs, *RECORD_KEY), PARTITION_KEY, "before", F.col("last"))

@@ -134,7 +134,8 @@ class _Walk:
             .groupBy("ubigeo_departamento")
             .agg(F.bool_or("descargar_detalle").alias("descargar_detalle"))
         )
-        shared = places.join(broadcast_if_small(shares, self.launches), "ubigeo_departamento", "left")
+        shares = broadcast_if_small(shares, self.launches)
+        shared = places.join(shares, "ubigeo_departamento", "left")
         return shared.withColumn("assigned", F.isnotnull("descargar_detalle"))
 
     def _feeds(self) -> DataFrame:
@@ -163,7 +164,8 @@ class _Walk:
         needed = places.where(F.col("assigned") & (code != "")).select(
             "id_eleccion", shelf.path(code).alias("path"), F.lit(kind).alias("tipo")
         )
-        landed = geography.readable_feeds(self._feeds().where(shelf.holds(F.col("path"))), _ELECTION)
+        on_shelf = self._feeds().where(shelf.holds(F.col("path")))
+        landed = geography.readable_feeds(on_shelf, _ELECTION)
         return needed.join(landed, list(FILE_KEY), "left_anti")
 
     def _fetch(self, wanted: DataFrame) -> Landed:

@@ -35,7 +35,7 @@ def publish_folder(lines: DataFrame, output: Output, listed: DataFrame | None =
         files = LineFiles(lines.where(F.col("path").endswith(".jsonl")), read_record, work=work)
         paths = (files.extents if listed is None else listed).select("path").distinct()
         pieces = files.read_dropping_blocks()
-        records = pieces.where("is_kept").select("path", "first_line", F.col("record").alias("line"))
+        records = pieces.where("is_kept").selectExpr("path", "first_line", "record AS line")
         cleaned = work.store(documents.clean_lines(records).where(F.isnotnull("cleaned")))
         report = {
             QUARANTINE: pieces.where(is_lost()).select("path", "first_line", "lines", "lost_text"),

@@ -79,7 +79,8 @@ class IncrementalIngest:
             changed = version.write(
                 _ACTAS, self._changed_actas(elections, listed, all_files, new_files)
             )
-            origins, copy = changed.select(*ACTA_KEY, "origin.*"), [*ACTA_KEY, "worker_id", "modified_at"]
+            origins = changed.select(*ACTA_KEY, "origin.*")
+            copy = [*ACTA_KEY, "worker_id", "modified_at"]
             copies = details.with_acta_id(landed.acta_details).join(
                 broadcast_if_few(origins.select(*copy)), copy, "semi"
             )
@@ -120,7 +121,8 @@ class IncrementalIngest:
         before = self.origins().join(elections, "id_eleccion", "semi")
         if self.output.versions():
             arrivals = details.with_acta_id(new_files.where("has_data"))
-            keys = broadcast_if_few(arrivals.join(elections, "id_eleccion", "anti").select(*ACTA_KEY))
+            elsewhere = arrivals.join(elections, "id_eleccion", "anti")
+            keys = broadcast_if_few(elsewhere.select(*ACTA_KEY))
 
             def plus_arrivals(relisted: DataFrame, stored: DataFrame) -> DataFrame:
                 return relisted.unionByName(stored.join(keys, list(ACTA_KEY), "semi"))

@@ -107,7 +107,8 @@ def write_ingest(
             lambda: work.store(geography.districts(landed.geo_files)),
         )
         listed = work.store(_assigned_listing(landed, launches, elections, districts))
-        wanted = listed.join(_shares(launches.where("descargar_detalle")), "ubigeo_departamento", "semi")
+        detailed = _shares(launches.where("descargar_detalle"))
+        wanted = listed.join(detailed, "ubigeo_departamento", "semi")
         own_details = details.with_acta_id(landed.acta_details).join(
             broadcast_if_few(wanted.select(*ACTA_KEY)), list(ACTA_KEY), "semi"
         )
@@ -116,7 +117,11 @@ def write_ingest(
         workers = launches.select("worker_id")
         if replace_all:
             workers = workers.union(version.output.appended(_WORKERS, workers.schema)).distinct()
-        stored = version.write_all({_WORKERS: workers, **tables}, file_format, _PARTITIONS)
+        _, stored = run_together(
+            spark,
+            lambda: version.write(_WORKERS, workers),
+            lambda: version.write_all(tables, file_format, _PARTITIONS),
+        )
         return version.write(MANIFEST, _manifests(elections, launches, stored), file_format)
 
 
@@ -124,7 +129,8 @@ def _shares(launches: DataFrame) -> DataFrame:
     """Each launch and its worker, once for each of its departments."""
     department = F.explode("departamentos").alias("ubigeo_departamento")
     worker = folder_name(F.col("worker_id")).alias("worker")
-    return broadcast_if_small(launches.select("launch_id", "worker_id", worker, department), launches)
+    shares = launches.select("launch_id", "worker_id", worker, department)
+    return broadcast_if_small(shares, launches)
 
 
 def _assigned_listing(
@@ -136,7 +142,8 @@ def _assigned_listing(
     """
     assigned = _shares(launches).select("ubigeo_departamento", F.lit(True).alias("assigned"))
     marked = districts.join(assigned.distinct(), "ubigeo_departamento", "left")
-    pages = landed.listing_pages.join(broadcast_if_small(elections, elections), "id_eleccion", "semi")
+    elections = broadcast_if_small(elections, elections)
+    pages = landed.listing_pages.join(elections, "id_eleccion", "semi")
     entries = listing.page_entries(
         listing.current_pages(pages), broadcast_if_small(marked, districts), F.col("assigned")
     )

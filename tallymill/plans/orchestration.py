@@ -56,7 +56,8 @@ def _launches(spark: SparkSession, plan: list[dict]) -> DataFrame:
     rows = []
     for worker in plan:
         number, codes = worker["worker_no"], [one["ubigeo"] for one in worker["departamentos"]]
-        rows.append((number, f"worker_{number}", codes, [*filter(None, codes)], worker["carga_total"]))
+        ingested = [code for code in codes if code]
+        rows.append((number, f"worker_{number}", codes, ingested, worker["carga_total"]))
     return spark.createDataFrame(rows, _LAUNCHES).coalesce(1).withColumns(
         {"storage_mode": F.lit("local"), "descargar_detalle": F.lit(True)}
     )
@@ -65,7 +66,7 @@ def _launches(spark: SparkSession, plan: list[dict]) -> DataFrame:
 def known_elections(landed: Landed) -> DataFrame:
     """The elections of which anything has landed, and the default one."""
     spark = landed.geo_files.sparkSession
-    default = spark.range(DEFAULT_ELECTION, DEFAULT_ELECTION + 1, numPartitions=1).toDF("id_eleccion")
+    default = spark.range(1, numPartitions=1).select(F.lit(DEFAULT_ELECTION).alias("id_eleccion"))
     crawled = (table.select("id_eleccion") for table in (landed.listing_pages, landed.acta_details))
     return listing.elections(union_all([default, *crawled]))
 

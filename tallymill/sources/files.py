@@ -48,7 +48,7 @@ def worker_of(path: Column) -> Column:
 
 
 class Folder:
-    """Every file below ``source`` whose name matches the pattern, or just the file ``source``."""
+    """Every file at or below ``source`` whose name matches the pattern."""
 
     def __init__(self, spark: SparkSession, source: str, names: str = "*"):
         location = Location(spark, source)
@@ -63,7 +63,7 @@ class Folder:
     def files(self) -> DataFrame:
         """Each file's relative ``path``, ``worker_id``, ``size`` and ``modified_at``."""
         entries = self._spark.range(1, numPartitions=1).select(F.lit(self._start).alias("path"))
-        entries = entries.mapInArrow(partial(_describe, self._base), _ENTRIES)
+        entries = entries.mapInArrow(partial(_describe, self._base, self._names), _ENTRIES)
         for level in range(_LEVEL_DEALT + 1):
             if level == _LEVEL_DEALT:
                 entries = entries.repartition(self._spark.sparkContext.defaultParallelism, "path")
@@ -151,10 +151,13 @@ def _entries(found: list[fs.FileInfo], base: str) -> pa.RecordBatch:
     return pa.record_batch(columns, schema=_ENTRY)
 
 
-def _describe(address: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(
+    address: str, names: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     system, base = _connect(address)
     for batch in batches:
-        yield _entries(system.get_file_info([f"{base}/{path}" for path in batch["path"]]), base)
+        found = system.get_file_info([f"{base}/{path}" for path in batch["path"]])
+        yield _entries([x for x in found if not x.is_file or fnmatchcase(x.base_name, names)], base)
 
 
 def _descend(
@@ -166,7 +169,8 @@ def _descend(
     def is_wanted(entry: fs.FileInfo) -> bool:
         if not entry.is_file:
             return entry.type == fs.FileType.Directory and not to_the_end
-        return fnmatchcase(entry.base_name, names) and not _BOOKKEEPING.search(entry.path, len(base))
+        is_bookkeeping = _BOOKKEEPING.search(entry.path, len(base))
+        return fnmatchcase(entry.base_name, names) and not is_bookkeeping
 
     for batch in batches:
         yield batch.filter(pc.invert(batch["is_folder"]))

@@ -72,7 +72,7 @@ class Version:
         self, tables: Tables, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> Tables:
         """Store several tables side by side, and return what was stored."""
-        writes = [partial(self.write, *table, file_format, partition_by) for table in tables.items()]
+        writes = [partial(self.write, *one, file_format, partition_by) for one in tables.items()]
         return dict(zip(tables, run_together(self.output.spark, *writes), strict=True))
 
     def write_text(self, table: str, rows: DataFrame, line: Column | str) -> None:
@@ -84,7 +84,7 @@ class Version:
 
         A row whose line is null only makes sure that its file exists.
         """
-        lines = rows.select("path", F.col(order).cast("long").alias("place"), F.col(line).alias("line"))
+        lines = rows.select("path", F.col(order).cast("long"), line).toDF("path", "place", "line")
         return self.write(FILE_LIST, files.write_files(lines, self.path(FILES)))
 
 
@@ -218,5 +218,6 @@ def open_folder(spark: SparkSession, source: str, names: str = "*") -> files.Fol
             raise ValueError(f"name one of the tables in {source}: {', '.join(tables)}")
         source = tables.get(FILES) or texts[0]
     elif versions := Output(spark, above or ".").versions():
-        source = versions[-1].path(name)
+        current = versions[-1].path(name)
+        source = current if Location(spark, current).exists() else source
     return files.Folder(spark, source, names)

@@ -42,7 +42,8 @@ class ElectionServices:
     services: Mapping[int, Service]
 
     def __post_init__(self):
-        live = [one.base_url.rstrip("/") for one in self.services.values() if hasattr(one, "base_url")]
+        services = self.services.values()
+        live = [one.base_url.rstrip("/") for one in services if isinstance(one, HttpService)]
         if len(set(live)) < len(live):
             raise ValueError("each election needs a service of its own")
 

@@ -59,7 +59,8 @@ def stream_topics(
     """Read topics, by default all, as a stream from their earliest offsets."""
     if not address.startswith(KAFKA):
         return _only(stream_parquet(spark, address, LOG_RECORD, batch_bytes), topics)
-    return from_kafka(spark.readStream.load(format="kafka", **kafka_options(address, topics, group)))
+    options = kafka_options(address, topics, group)
+    return from_kafka(spark.readStream.load(format="kafka", **options))
 
 
 def read_topics(

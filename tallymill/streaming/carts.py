@@ -41,7 +41,7 @@ _SCHEMAS = {
 
 
 def _stored(output: Output, versions: Sequence[Version]) -> Tables:
-    return {name: output.read(name, kind, versions).drop(VERSION) for name, kind in _SCHEMAS.items()}
+    return {name: output.read(name, _SCHEMAS[name], versions).drop(VERSION) for name in _SCHEMAS}
 
 
 def _settled(tables: Tables) -> Tables:
@@ -62,7 +62,8 @@ def _write_batch(batch: DataFrame, version: Version) -> None:
             CLOCK: batch.select("event_time"),
         }
         older = _stored(version.output, taken_in_by(version))
-        version.write_all(_settled({name: older[name].unionByName(arrived[name]) for name in older}))
+        together = {name: older[name].unionByName(arrived[name]) for name in older}
+        version.write_all(_settled(together))
 
 
 def track_carts(log: DataFrame, output: Output, every: str | None = None) -> DataFrame:

@@ -79,7 +79,8 @@ def _plan_pass(commits: DataFrame, output: Output) -> tuple[DataFrame, int]:
             others = progress.join(new, list(POSITION_KEY), "left_anti")
             order = map(F.desc, ("committed_at", "resumed_from", "current_offset"))
             unchanged = first_per_key(others, POSITION_KEY, *order)
-    starts = new.unionByName(unchanged).withColumn("first_version", F.lit(first_version).cast("long"))
+    this_pass = F.lit(first_version).cast("long")
+    starts = new.unionByName(unchanged).withColumn("first_version", this_pass)
     with ledger.publish() as version:
         return version.write(_STARTS, starts).drop("first_version"), first_version
 

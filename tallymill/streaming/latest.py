@@ -1,4 +1,4 @@
-"""Each key's latest figure, held in Spark's state store so that a batch touches only its own keys."""
+"""Each key's latest figure, held in Spark's state store, so a batch touches only its own keys."""
 
 from collections.abc import Iterator, Sequence
 
@@ -22,7 +22,8 @@ def replacements(
     was the latest until then, if any. Otherwise both are null.
     """
     value_type, key_type = (stream.select(*names).schema for names in (values, keys))
-    ranked = F.concat_ws(" ", *(_sortable(stream, name) for name in order), F.to_json(F.struct(*values)))
+    rank = (_sortable(stream, name) for name in order)
+    ranked = F.concat_ws(" ", *rank, F.to_json(F.struct(*values)))
     changes = (
         stream.select(F.to_json(F.struct(*keys)).alias("key"), ranked.alias("figure"))
         .mapInArrow(_reduce_per_key, "key string, figure string, arrivals long")

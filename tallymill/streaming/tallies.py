@@ -87,7 +87,9 @@ def total_landings(acta_details: DataFrame, output: Output, every: str | None =
         department_label(F.col("data.ubigeoNivel01")).alias("departamento"),
         details.bare_lines().alias("lines"),
     )
-    changes = replacements(copies, FILE_KEY, ["modified_at", "worker_id"], ["departamento", "lines"])
+    changes = replacements(
+        copies, FILE_KEY, order=["modified_at", "worker_id"], values=["departamento", "lines"]
+    )
     publish_batches(changes, output, _write_copies, every)
     return LANDED_TOTALS.read(output)
 

@@ -71,7 +71,8 @@ def run_crawl(output, monkeypatch, down=()):
 def test_a_crawl_walks_the_tree_and_a_second_fetches_only_what_failed(output, monkeypatch):
     blocked = "raw/actas/listado/010101_pagina_1.json"
     first = run_crawl(output, monkeypatch, down=[blocked])
-    assert tuples_of(first.where("outcome != 'landed'"), "path", "outcome") == [(blocked, "no_answer")]
+    failed = first.where("outcome != 'landed'")
+    assert tuples_of(failed, "path", "outcome") == [(blocked, "no_answer")]
     assert {path for (path,) in tuples_of(first, "path")} == {p for p in SITE if "2" not in p}
     checkpoints = output.child(progress.CHECKPOINTS)
     assert tuples_of(checkpoints.latest(progress.CHECKPOINTS), "ultima_pagina") == [(0,)]
@@ -102,7 +103,8 @@ def test_ingesting_straight_from_a_workers_folder(tmp_path, output, prefix, opti
     failed.write_text('{"success": false, "data": null}')
     os.utime(failed, (2**31 - 1, 2**31 - 1))
     source = ["--folders", str(tmp_path / "landed"), *options]
-    cli.main(["ingest", *source, "--ubigeos=01", "--format=json", output.folder])
+    for _ in range(1 + len(options)):
+        cli.main(["ingest", *source, "--ubigeos=01", "--format=json", output.folder])
 
     manifest = ingest.read_ingested(output, ingest.MANIFEST, "json")
     counters = ("id_eleccion", "locales", "actas_listado", "actas_detalle", "errores_detalle")

@@ -102,7 +102,8 @@ def test_salting_spreads_a_hot_key_and_keeps_every_row(spark, shuffled_joins):
     joined = joins.join_salted(rows, sizes, ["key"], ["id"], "left")
     assert Counter(row["count"] for row in rows_of(joined)) == {2000: 2000, 1: 500, None: 500}
     looked_up = joins.join_lookup(rows, sizes, ["key"], ["id"])
-    assert max(map(largest_share, (joined, looked_up))) < 0.2 < largest_share(rows.join(sizes, "key"))
+    assert largest_share(joined) < 0.2 and largest_share(looked_up) < 0.2
+    assert largest_share(rows.join(sizes, "key")) > 0.8
 
 
 def test_the_links_of_a_hub_are_followed_by_many_tasks(spark, shuffled_joins, monkeypatch):

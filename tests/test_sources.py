@@ -41,7 +41,7 @@ def test_a_file_written_by_many_tasks_keeps_its_order(spark, output, setting):
 
 
 def test_no_path_in_the_data_leads_out_of_the_output(spark, output):
-    paths = ["../up.json", "/root.json", "a//b.json", "nul\0.json", "é" * 200 + ".json", "fine.json"]
+    paths = ["../up.json", "/root.json", "a//b.json", "nul\0.json", "é" * 200, "fine.json"]
     lines = spark.createDataFrame([(path, 1, path) for path in paths], ["path", "place", "line"])
     with output.publish() as version:
         listed = tuples_of(version.write_files(lines, "place", "line"), "stored_as", "path")

@@ -140,7 +140,8 @@ def shop_event(number):
 
 
 def landing(number):
-    file = dict(path=f"{number}.json", id_eleccion=1, worker_id="w", modified_at=datetime(2025, 1, 1))
+    file = dict(path=f"{number}.json", id_eleccion=1, worker_id="w")
+    file["modified_at"] = datetime(2025, 1, 1)
     return file | {"data": {"detalle": [{"nvotos": "1"}]}}
 
 
@@ -152,10 +153,11 @@ def landing(number):
         (tallies.total_landings, "acta_details", landing),
     ],
 )
-def test_a_small_batch_does_not_touch_the_history(spark, tmp_path, output, work_done, job, name, row):
+def test_a_small_batch_leaves_the_history_alone(spark, tmp_path, output, work_done, job, name, row):
     def run(numbers):
         write_table(tmp_path / "topic", name, map(row, numbers), f"part-{numbers.start}")
-        return work_done(lambda: job(stream_parquet(spark, f"{tmp_path}/topic", TABLES[name]), output))
+        stream = stream_parquet(spark, f"{tmp_path}/topic", TABLES[name])
+        return work_done(lambda: job(stream, output))
 
     assert run(range(3000)) >= 3000
     assert run(range(2995, 3005)) < 150
@@ -171,10 +173,12 @@ def test_a_rewound_group_and_a_new_one_get_their_records_and_others_none(spark,
         commits.extend((group, "t", 0, offset, when) for group, offset in positions.items())
         log = stream_parquet(spark, str(tmp_path / "topic"), TABLES["tally_log"])
         before = len(output.versions())
-        consumers.resume_groups(log, spark.createDataFrame(commits, TABLES["group_commits"]), output)
+        committed = spark.createDataFrame(commits, TABLES["group_commits"])
+        consumers.resume_groups(log, committed, output)
         new = output.versions()[before:]
         given = rows_of(output.read(consumers.RECORDS, versions=new)) if new else []
-        return {g: sorted(row["offset_no"] for row in own) for (g,), own in grouped(given, "group_id").items()}
+        groups = grouped(given, "group_id").items()
+        return {group: sorted(row["offset_no"] for row in own) for (group,), own in groups}
 
     assert resume(range(10), a=8, b=7) == {"a": [8, 9], "b": [7, 8, 9]}
     assert resume([10], a=2, c=9) == {"a": [*range(2, 11)], "b": [10], "c": [9, 10]}
@@ -240,17 +244,20 @@ def test_a_round_trip_delivers_every_line_once_to_each_group(spark, data_dir, tm
     }
     for rows in (first, rerun, other):
         found = {
-            (row["topic"], row["msg_key"]): (row["delivered"], row["first_value"], row["last_value"])
-            for row in rows
+            key: (row["delivered"], row["first_value"], row["last_value"])
+            for key, (row,) in grouped(rows, "topic", "msg_key").items()
         }
         assert found == expected and len(rows) == len(expected)
         for own in grouped(rows, "topic", "partition_no").values():
-            assert {row["committed_offset"] for row in own} == {sum(row["delivered"] for row in own)}
+            delivered = sum(row["delivered"] for row in own)
+            assert {row["committed_offset"] for row in own} == {delivered}
     for own in grouped(first, "topic").values():
         assert sum(row["first_run"] for row in own) == min(6, sum(row["delivered"] for row in own))
     consumer = output.child("consumer")
-    stopped, ended = (rows_of(consumer.read(topic_jobs.OFFSETS, None, [v])) for v in consumer.versions()[:2])
-    assert sum(row["lag"] for row in stopped) == sum(row["delivered"] - row["first_run"] for row in first)
+    reports = (consumer.read(topic_jobs.OFFSETS, versions=[run]) for run in consumer.versions()[:2])
+    stopped, ended = map(rows_of, reports)
+    unread = sum(row["delivered"] - row["first_run"] for row in first)
+    assert sum(row["lag"] for row in stopped) == unread
     assert not any(row["lag"] for row in ended)
 
 
@@ -278,4 +285,5 @@ def test_both_producers_hand_their_messages_to_the_kafka_writer(awkward_dir, out
         in_order = [line for line in given if line.startswith(f"{key}:")]
         assert [f"{key}:{row['value']}" for row in own] == in_order
     messages = plain_shop.event_json_publish(awkward_dir)
-    assert_same_rows(events, (dict(topic="clean", key=None, value=x["msg_value"]) for x in messages))
+    expected = (dict(topic="clean", key=None, value=row["msg_value"]) for row in messages)
+    assert_same_rows(events, expected)

@@ -202,7 +202,8 @@ def test_the_folder_flow_publishes_a_folder_that_other_jobs_take(folder_of, outp
     main(["folder-flow", first.folder, second.folder])
     main(["vote-flow", second.folder, flow.folder])
     assert files_in(second) == files_in(first)
-    assert tuples_of(second.latest(folder_flow.SUMMARY)) == tuples_of(first.latest(folder_flow.SUMMARY))
+    before, after = (tuples_of(run.latest(folder_flow.SUMMARY)) for run in (first, second))
+    assert before == after
     for counted in (first, second, flow.child("count")):
         assert published(counted, vote_totals.TOTALS) == TOTALS
 
