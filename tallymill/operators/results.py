@@ -247,18 +247,17 @@ def draw_sample(actas: DataFrame, one_in: int, seed: int) -> DataFrame:
     lots = actas.select(
         *FILE_KEY,
         F.col("data.ubigeoNivel01").alias("departamento"),
-        bare_lines().alias("lines"),
         F.xxhash64(F.lit(seed), *FILE_KEY).alias("lot"),
     )
     lots = sequenced(lots, *stratum, "lot", "path")
     sizes = broadcast_if_few(lots.groupBy(*stratum).agg(F.count("*").alias("size")))
     drawn = F.expr(f"(size + {one_in - 1}) div {one_in}")
-    return join_null_safe(with_running(lots, stratum, "turn", F.lit(1)), sizes, stratum).select(
+    weights = join_null_safe(with_running(lots, stratum, "turn", F.lit(1)), sizes, stratum).select(
         *FILE_KEY,
         "departamento",
-        "lines",
         F.when(F.col("turn") <= drawn, F.col("size") / drawn).alias("peso"),
     )
+    return weights.join(actas.select(*FILE_KEY, bare_lines().alias("lines")), list(FILE_KEY))
 
 
 def estimated_shares(sample: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The workers' ingest: from landed documents to eight processed tables and a manifest."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -170,6 +171,7 @@ def _tables_by_launch(
     }
 
 
+@cache
 def _no_tables(spark: SparkSession) -> Tables:
     """The eight tables without any rows."""
     nothing = {name: empty_table(spark, schema) for name, schema in TABLES.items()}

@@ -61,7 +61,7 @@ def _event_lines(accepted: DataFrame) -> DataFrame:
     )
 
 
-def _advanced_counters(accepted: DataFrame, output: Output) -> DataFrame:
+def _advanced_counters(accepted: DataFrame, version: Version) -> DataFrame:
     """The counters that a batch moves, each with the number ``added`` and the new ``total``."""
     ticks = _emitted(
         accepted,
@@ -69,7 +69,7 @@ def _advanced_counters(accepted: DataFrame, output: Output) -> DataFrame:
         F.when(is_event(VIEW), _to(VIEW_TOTALS, F.col("product"))),
     )
     added = ticks.groupBy(*COUNTERS.keys).agg(F.count("*").alias("added"))
-    known = join_null_safe(added, COUNTERS.read(output, added), COUNTERS.keys, "left")
+    known = join_null_safe(added, COUNTERS.before(version, added), COUNTERS.keys, "left")
     return known.withColumn("total", or_zero("total") + F.col("added"))
 
 
@@ -92,7 +92,7 @@ def _total_lines(counters: DataFrame) -> DataFrame:
 def _write_batch(judged: DataFrame, version: Version) -> None:
     with cached(judged):
         accepted = judged.where(F.isnull("reason"))
-        counters = _advanced_counters(accepted, version.output)
+        counters = _advanced_counters(accepted, version)
         emitted = _event_lines(accepted).unionByName(_total_lines(counters))
         lines = emitted.select(F.concat_ws(" | ", "sink", "subject").alias("line"), "sink")
         run_together(

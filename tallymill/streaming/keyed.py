@@ -51,6 +51,10 @@ class KeyedTable:
         """The current rows."""
         return self._newest(output, in_force(output.versions())).where(self.alive)
 
+    def before(self, version: Version, matching: DataFrame) -> DataFrame:
+        """The rows that have the key of some ``matching`` row, as a new version finds them."""
+        return self._newest(version.output, in_force(version.earlier), matching).where(self.alive)
+
     def upsert(self, changed: DataFrame, version: Version) -> None:
         """Insert rows, or replace those that have their keys."""
         rows = changed.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
@@ -70,8 +74,7 @@ class KeyedTable:
         measures = [name for name in self.schema.names if name not in self.keys]
         folded = [combine.get(name, F.sum)(name).alias(name) for name in measures]
         increments = increments.groupBy(*self.keys).agg(*folded)
-        stored = self._newest(version.output, in_force(version.earlier), increments)
-        both = increments.unionByName(stored.where(self.alive))
+        both = increments.unionByName(self.before(version, increments))
         self.upsert(both.groupBy(*self.keys).agg(*folded), version)
 
     def _newest(
