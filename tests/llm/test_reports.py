@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tallymill import sql
 from tallymill.llm import reports
+from tallymill.llm.__main__ import main
 from tallymill.llm.corpus import read_corpus_table
 from tallymill.llm.tokenizing import tokenizer_file
 from tallymill.sources.scratch import materialize
@@ -53,6 +54,17 @@ def test_sizes_counts_and_digests_are_those_of_the_texts(spark, sample_dir):
         assert secrets[doc_id]["n_hex"] == listed.count("hex")
 
 
+def test_the_command_line_publishes_every_verbatim_leak(sample_dir, output):
+    main(["benchmark_leaks", sample_dir, output.folder])
+    verbatim = {
+        (document["doc_id"], item["item_id"])
+        for document in table(sample_dir, "documents")
+        for item in table(sample_dir, "benchmark")
+        if item["text"] in document["text"]
+    }
+    assert set() < verbatim <= set(tuples_of(output.latest("benchmark_leaks"), "doc_id", "item_id"))
+
+
 def test_toxicity_is_recognised_in_held_out_documents(spark, large_dir):
     scored = by_id(reports.toxicity_scores(spark, large_dir).where("held_out"))
     labels = [row for row in table(large_dir, "labels") if row["doc_id"] in scored]
