@@ -44,6 +44,8 @@ BLOCK_SHINGLES = 400_000
 
 _LEFT, _RIGHT, _BOTH = -1, 1, 0
 
+_SKETCHES = "doc_id long, n_shingles long, digest binary, registers binary"
+_SETS = "doc_id long, registers binary, shingles array<long>"
 # A shingle of a block, with the least and the greatest family among the documents that hold it.
 _HELD = np.dtype([("shingle", "<u8"), ("block", "<i8"), ("first", "<i8"), ("last", "<i8")])
 
@@ -61,25 +63,20 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, shingle_words: int
     """
     texts = document_texts(docs)
     with Workspace(docs.sparkSession, "near-duplicates") as work:
-        schema = "doc_id long, n_shingles long, digest binary, registers binary"
-        sketches = work.store(texts.mapInArrow(partial(_sketches, shingle_words), schema))
+        sketches = work.store(texts.mapInArrow(partial(_sketches, shingle_words), _SKETCHES))
         copies = work.store(sketches.groupBy("digest").agg(F.min("doc_id").alias("node"), salts()))
         distinct = sketches.join(copies.select(F.col("node").alias("doc_id")), "doc_id", "semi")
         members = work.store(_in_shared_buckets(distinct.where(F.col("n_shingles") > 0)))
         placed = work.store(_in_blocks(work.store(_with_hubs(members))))
-        sets = work.store(
-            texts.join(broadcast_if_few(members.select("doc_id")), "doc_id", "semi")
-            .join(sketches.select("doc_id", "registers"), "doc_id")
-            .mapInArrow(
-                partial(_sets, shingle_words), "doc_id long, registers binary, shingles array<long>"
-            )
-        )
-        to_hubs = work.store(_links(_hub_tiles(placed), sets, percent))
+        candidates = texts.join(broadcast_if_few(members.select("doc_id")), "doc_id", "semi")
+        sets = work.store(candidates.mapInArrow(partial(_sets, shingle_words), _SETS))
+        to_hubs = work.store(_links(work.store(_hub_tiles(placed)), sets, percent))
         labelled = work.store(_labelled(placed, to_hubs))
         cells = work.store(_open_cells(labelled.join(members, "doc_id")))
-        crowd = work.store(_crowd(cells, labelled, sets))
+        crowd = work.store(_crowd(cells, labelled))
+        crowd = work.store(sets.drop("registers").join(broadcast_if_few(crowd), "doc_id"))
         cells = work.store(_thin_crowds(cells, crowd, percent))
-        links = to_hubs.unionByName(_links(_open_tiles(cells), sets, percent))
+        links = to_hubs.unionByName(_links(work.store(_open_tiles(cells)), sets, percent))
 
         roots = copies.join(connected_components(work.store(links)), "node", "left")
         component = F.coalesce("root", "node")
@@ -108,13 +105,12 @@ def _sketches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             hashlib.sha256(own).digest()[:16] if len(own) else str(doc_id).encode()
             for doc_id, own in zip(docs["doc_id"], np.split(shingles, bounds[1:-1]), strict=True)
         ]
-        registers = sketch(shingles, bounds).reshape(-1)
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"],
                 "n_shingles": np.diff(bounds),
                 "digest": pa.array(digests, pa.binary()),
-                "registers": arrays.binary_array(registers, np.arange(len(bounds)) * 2 * REGISTERS),
+                "registers": _registers(shingles, bounds),
             }
         )
 
@@ -122,8 +118,18 @@ def _sketches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 def _sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in arrays.text_blocks(batches, arrays.SMALL_BLOCK):
         shingles, bounds = shingle_sets(docs["text"], width)
-        lists = arrays.list_array(pa.array(shingles.view(np.int64)), bounds)
-        yield docs.select(["doc_id", "registers"]).append_column("shingles", lists)
+        yield pa.record_batch(
+            {
+                "doc_id": docs["doc_id"],
+                "registers": _registers(shingles, bounds),
+                "shingles": arrays.list_array(pa.array(shingles.view(np.int64)), bounds),
+            }
+        )
+
+
+def _registers(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    registers = sketch(shingles, bounds).reshape(-1)
+    return arrays.binary_array(registers, np.arange(len(bounds)) * 2 * REGISTERS)
 
 
 def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
@@ -156,7 +162,7 @@ def _in_blocks(members: DataFrame) -> DataFrame:
     load = F.sum(F.col("n_shingles") + REGISTERS)
     counts = members.groupBy("hub").agg(F.ceil(load / BLOCK_SHINGLES).alias("blocks"), salts())
     block = F.xxhash64("hub", F.pmod(F.xxhash64("doc_id", "hub"), "blocks"))
-    return attach(members, counts, "hub").select("doc_id", "hub", block.alias("block"))
+    return attach(members, counts, "hub").select(*members.columns, block.alias("block"))
 
 
 def _hub_tiles(placed: DataFrame) -> DataFrame:
@@ -170,7 +176,7 @@ def _labelled(placed: DataFrame, to_hubs: DataFrame) -> DataFrame:
     linked = placed.join(to_hubs.withColumnRenamed("other", "doc_id"), "doc_id", "left")
     label = F.when(F.col("node").isNotNull() | (F.col("doc_id") == F.col("hub")), F.col("hub"))
     block = F.shiftrightunsigned(F.xxhash64("block", label.isNull()), 1)
-    return linked.select("doc_id", label.alias("label"), block.alias("block"))
+    return linked.select("doc_id", "n_shingles", label.alias("label"), block.alias("block"))
 
 
 def _open_cells(members: DataFrame) -> DataFrame:
@@ -199,12 +205,11 @@ def _open_cells(members: DataFrame) -> DataFrame:
     )
 
 
-def _crowd(cells: DataFrame, labelled: DataFrame, sets: DataFrame) -> DataFrame:
+def _crowd(cells: DataFrame, labelled: DataFrame) -> DataFrame:
     """The documents in crowded buckets. Those of one ``family`` are known to be connected."""
     ids = cells.where("crowded").select(F.explode("docs").alias("doc_id")).distinct()
     family = F.coalesce("label", "doc_id").alias("family")
-    members = sets.join(labelled.join(ids, "doc_id"), "doc_id")
-    return members.select("doc_id", "block", family, "shingles", F.size("shingles").alias("size"))
+    return labelled.join(ids, "doc_id").select("doc_id", "n_shingles", "block", family)
 
 
 def _thin_crowds(cells: DataFrame, crowd: DataFrame, percent: int) -> DataFrame:
@@ -213,7 +218,7 @@ def _thin_crowds(cells: DataFrame, crowd: DataFrame, percent: int) -> DataFrame:
     The shingles that a document has in common with other families are an upper bound on its
     intersection with each of them. Which those are is settled once per block and shingle.
     """
-    total = crowd.agg(F.sum("size")).first()[0] or 0
+    total = crowd.agg(F.sum("n_shingles")).first()[0] or 0
     parts = part_count(crowd.sparkSession, total, BLOCK_SHINGLES)
 
     def held_by(block: pa.Table) -> pa.Table:
@@ -286,7 +291,7 @@ def _links(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def links_in(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, percent)
 
-    tiles = seats.join(sets, "doc_id").groupBy("tile")
+    tiles = sets.join(broadcast_if_few(seats), "doc_id").groupBy("tile")
     return tiles.applyInArrow(links_in, "node long, other long")
 
 
