@@ -28,7 +28,13 @@ DEFAULT_WORKER_PREFIX = "worker_chunk_"
 
 
 def readable_feeds(geo_files: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The ``path`` and ``entries`` of every feed that is valid JSON with a data list."""
+    """The ``path`` and ``entries`` of every feed that is valid JSON with a data list.
+
+    The result can stand in for the files anywhere, which spares a job that walks the hierarchy
+    again and again from parsing them each time.
+    """
+    if "entries" in geo_files.columns:
+        return geo_files
     parsed = with_object(geo_files, "feed", F.col("body"), "data ARRAY<VARIANT>")
     feeds = parsed.select(*scope, "path", F.col("feed.data").alias("entries"))
     return feeds.where(F.isnotnull("entries"))

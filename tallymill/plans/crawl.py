@@ -38,6 +38,11 @@ _REQUEST = struct(
     entries=INT,
 )
 _ELECTION = ("id_eleccion",)
+_FEEDS_BELOW = {
+    "departamento": (paths.PROVINCES, "provincias"),
+    "provincia": (paths.DISTRICTS, "distritos"),
+    "distrito": (paths.POLLING_PLACES, "locales"),
+}
 
 
 @dataclass(frozen=True)
@@ -79,8 +84,8 @@ class Crawl:
             valid = work.store(geography.judge_launches(launches).where(F.col("status") == "ok"))
             elections = work.store(elections.limit(0) if valid.isEmpty() else elections)
             walk = _Walk(self, work, run_no, elections, valid)
-            districts = walk.places()
-            index = walk.pages(districts)
+            districts, feeds = walk.places()
+            index = walk.pages(districts, feeds)
             noted = self.checkpoints or empty_table(work.spark, TABLES["page_checkpoints"])
             run_together(
                 work.spark,
@@ -100,26 +105,31 @@ class _Walk:
     elections: DataFrame
     launches: DataFrame
 
-    def places(self) -> DataFrame:
-        """Fetch the lists of places, and give all districts with who has them ``assigned``."""
-        self._fetch(self._missing_roots())
-        departments = self._assigned(geography.departments(self._feeds(), _ELECTION))
-        self._fetch(self._missing_feeds(departments, "departamento", paths.PROVINCES, "provincias"))
-        provinces = self._assigned(geography.provinces(self._feeds(), _ELECTION))
-        self._fetch(self._missing_feeds(provinces, "provincia", paths.DISTRICTS, "distritos"))
-        return self.work.store(self._assigned(geography.districts(self._feeds(), _ELECTION)))
-
-    def pages(self, districts: DataFrame) -> DataFrame:
+    def places(self) -> tuple[DataFrame, DataFrame]:
+        """Fetch the lists of places; give all districts, ``assigned`` or not, and all feeds."""
+        files = self._feed_files()
+        feeds = self.work.store(geography.readable_feeds(files, _ELECTION))
+        feeds = self._fetch_feeds(feeds, self._missing_roots(files, feeds))
+        departments = self._assigned(geography.departments(feeds, _ELECTION))
+        feeds = self._fetch_feeds(feeds, _missing_below(departments, "departamento", feeds))
+        provinces = self._assigned(geography.provinces(feeds, _ELECTION))
+        feeds = self._fetch_feeds(feeds, _missing_below(provinces, "provincia", feeds))
+        return self.work.store(self._assigned(geography.districts(feeds, _ELECTION))), feeds
+
+    def pages(self, districts: DataFrame, feeds: DataFrame) -> DataFrame:
         """Fetch polling places and pages, also those that new pages reveal; index all pages."""
         own = districts.where("assigned AND ubigeo_distrito != ''").select(*DISTRICT_KEY)
         index = self.work.store(progress.page_index(self.crawl.known().listing_pages))
-        others = [self._missing_feeds(districts, "distrito", paths.POLLING_PLACES, "locales")]
+        others = [_missing_below(districts, "distrito", feeds)]
         while True:
             gaps = progress.missing_pages(index.join(own, list(DISTRICT_KEY), "left_semi"), own)
-            new = self._fetch(union_all([progress.page_requests(gaps), *others])).listing_pages
-            if new.isEmpty():
+            landed = self._fetch(union_all([progress.page_requests(gaps), *others]))
+            if landed is None:
+                return index
+            new = self.work.store(progress.page_index(Landed.from_landings(landed).listing_pages))
+            index, others = index.unionByName(new), []
+            if new.where(F.col("total_paginas") > 1).isEmpty():
                 return index
-            index, others = index.unionByName(self.work.store(progress.page_index(new))), []
 
     def details(self, districts: DataFrame) -> None:
         """Fetch the details of the actas whose last entry lies in a department that takes them."""
@@ -138,7 +148,7 @@ class _Walk:
         shared = places.join(shares, "ubigeo_departamento", "left")
         return shared.withColumn("assigned", F.isnotnull("descargar_detalle"))
 
-    def _feeds(self) -> DataFrame:
+    def _feed_files(self) -> DataFrame:
         """Each election's feeds: those that landed earlier, which all share, and its own."""
         own = self.crawl.output.appended(DOCUMENTS, LANDING).where("path NOT LIKE 'raw/actas/%'")
         feeds = [own.select(*FILE_KEY, F.col("document").alias("body"))]
@@ -146,30 +156,27 @@ class _Walk:
             feeds.append(repeat_for_each(self.crawl.landed.geo_files, self.elections))
         return union_all(feeds).join(self.elections, "id_eleccion", "left_semi")
 
-    def _missing_roots(self) -> DataFrame:
+    def _missing_roots(self, files: DataFrame, feeds: DataFrame) -> DataFrame:
         def wanted(path: str, kind: str, landed: DataFrame) -> DataFrame:
             each = self.elections.withColumns({"path": F.lit(path), "tipo": F.lit(kind)})
             return each.join(landed.where(F.col("path") == path), list(FILE_KEY), "left_anti")
 
-        feeds = self._feeds()
-        readable = geography.readable_feeds(feeds, _ELECTION)
-        roots = wanted(paths.DEPARTMENTS_PATH, "departamentos", readable)
-        calendars = wanted(paths.CALENDAR_PATH, "fecha", feeds.where(is_valid_json(F.col("body"))))
-        return roots.unionByName(calendars) if self.crawl.with_calendar else roots
-
-    def _missing_feeds(
-        self, places: DataFrame, level: str, shelf: paths.Shelf, kind: str
-    ) -> DataFrame:
-        code = F.col(f"ubigeo_{level}")
-        needed = places.where(F.col("assigned") & (code != "")).select(
-            "id_eleccion", shelf.path(code).alias("path"), F.lit(kind).alias("tipo")
-        )
-        on_shelf = self._feeds().where(shelf.holds(F.col("path")))
-        landed = geography.readable_feeds(on_shelf, _ELECTION)
-        return needed.join(landed, list(FILE_KEY), "left_anti")
-
-    def _fetch(self, wanted: DataFrame) -> Landed:
-        """Ask for those documents that this run hasn't asked for yet, and give the ones landed."""
+        roots = wanted(paths.DEPARTMENTS_PATH, "departamentos", feeds)
+        if not self.crawl.with_calendar:
+            return roots
+        readable = files.where(is_valid_json(F.col("body")))
+        return roots.unionByName(wanted(paths.CALENDAR_PATH, "fecha", readable))
+
+    def _fetch_feeds(self, feeds: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The feeds together with those of the wanted ones that land."""
+        landed = self._fetch(wanted)
+        if landed is None:
+            return feeds
+        new = geography.readable_feeds(landed.withColumnRenamed("document", "body"), _ELECTION)
+        return feeds.unionByName(self.work.store(new))
+
+    def _fetch(self, wanted: DataFrame) -> DataFrame | None:
+        """Give what lands of the wanted files, or None if this run has asked for them all."""
         output = self.crawl.output
         asked = self.crawl.requests().groupBy(*FILE_KEY).agg(
             F.count("*").alias("attempts"), F.max("run_no").alias("last_run")
@@ -180,15 +187,16 @@ class _Walk:
             .select(*FILE_KEY, "tipo", (or_zero("attempts") + 1).alias("attempt"))
         )
         waves = math.ceil(wanted.count() / self.crawl.requests_per_wave)
-        wanted = wanted.withColumn("wave", F.pmod(F.xxhash64(*FILE_KEY), F.lit(max(waves, 1))))
+        if not waves:
+            return None
+        wanted = wanted.withColumn("wave", F.pmod(F.xxhash64(*FILE_KEY), F.lit(waves)))
         if waves > 1:
             wanted = self.work.store(wanted.repartition("wave"), "wave")
         history = output.versions()
         for wave in range(waves):
             with output.publish(history) as version:
                 version.write_all(self._ask(wanted.where(F.col("wave") == wave).drop("wave")))
-        new = output.read(DOCUMENTS, LANDING, history[len(history) - waves :])
-        return Landed.from_landings(new.drop(VERSION))
+        return output.read(DOCUMENTS, LANDING, history[-waves:]).drop(VERSION)
 
     def _ask(self, wanted: DataFrame) -> dict[str, DataFrame]:
         answers = self.crawl.service.fetch(wanted).withColumns(
@@ -202,6 +210,15 @@ class _Walk:
         }
 
 
+def _missing_below(places: DataFrame, level: str, feeds: DataFrame) -> DataFrame:
+    """Requests for the lists of what lies in the assigned places of a level, where none is held."""
+    code, (shelf, kind) = F.col(f"ubigeo_{level}"), _FEEDS_BELOW[level]
+    needed = places.where(F.col("assigned") & (code != "")).select(
+        "id_eleccion", shelf.path(code).alias("path"), F.lit(kind).alias("tipo")
+    )
+    return needed.join(feeds, list(FILE_KEY), "left_anti")
+
+
 def election_crawl_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl each election against its recorded service, restart, and show every request."""
     landed = Landed.from_tables(spark, data_dir)
