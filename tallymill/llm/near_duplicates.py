@@ -45,7 +45,7 @@ BLOCK_SHINGLES = 400_000
 _LEFT, _RIGHT, _BOTH = -1, 1, 0
 
 _SKETCHES = "doc_id long, n_shingles long, digest binary, registers binary"
-_SETS = "doc_id long, registers binary, shingles array<long>"
+_CANDIDATES = "doc_id long, text string, registers binary"
 # A shingle of a block, with the least and the greatest family among the documents that hold it.
 _HELD = np.dtype([("shingle", "<u8"), ("block", "<i8"), ("first", "<i8"), ("last", "<i8")])
 
@@ -68,15 +68,20 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, shingle_words: int
         distinct = sketches.join(copies.select(F.col("node").alias("doc_id")), "doc_id", "semi")
         members = work.store(_in_shared_buckets(distinct.where(F.col("n_shingles") > 0)))
         placed = work.store(_in_blocks(work.store(_with_hubs(members))))
-        candidates = texts.join(broadcast_if_few(members.select("doc_id")), "doc_id", "semi")
-        sets = work.store(candidates.mapInArrow(partial(_sets, shingle_words), _SETS))
-        to_hubs = work.store(_links(work.store(_hub_tiles(placed)), sets, percent))
+        # A text is much smaller than its set, so it is texts that travel to the comparisons.
+        candidates = work.store(
+            texts.join(broadcast_if_few(members.select("doc_id")), "doc_id", "semi").mapInArrow(
+                partial(_with_registers, shingle_words), _CANDIDATES
+            )
+        )
+        rule = {"percent": percent, "width": shingle_words}
+        to_hubs = work.store(_links(work.store(_hub_tiles(placed)), candidates, **rule))
         labelled = work.store(_labelled(placed, to_hubs))
         cells = work.store(_open_cells(labelled.join(members, "doc_id")))
-        crowd = work.store(_crowd(cells, labelled))
-        crowd = work.store(sets.drop("registers").join(broadcast_if_few(crowd), "doc_id"))
-        cells = work.store(_thin_crowds(cells, crowd, percent))
-        links = to_hubs.unionByName(_links(work.store(_open_tiles(cells)), sets, percent))
+        crowd = broadcast_if_few(work.store(_crowd(cells, labelled)))
+        crowd = work.store(candidates.drop("registers").join(crowd, "doc_id"))
+        cells = work.store(_thin_crowds(cells, crowd, **rule))
+        links = to_hubs.unionByName(_links(work.store(_open_tiles(cells)), candidates, **rule))
 
         roots = copies.join(connected_components(work.store(links)), "node", "left")
         component = F.coalesce("root", "node")
@@ -115,16 +120,14 @@ def _sketches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         )
 
 
-def _sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_registers(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in arrays.text_blocks(batches, arrays.SMALL_BLOCK):
-        shingles, bounds = shingle_sets(docs["text"], width)
-        yield pa.record_batch(
-            {
-                "doc_id": docs["doc_id"],
-                "registers": _registers(shingles, bounds),
-                "shingles": arrays.list_array(pa.array(shingles.view(np.int64)), bounds),
-            }
-        )
+        yield docs.append_column("registers", _registers(*shingle_sets(docs["text"], width)))
+
+
+def _sets(docs: pa.Table, width: int) -> pa.Array:
+    shingles, bounds = shingle_sets(docs["text"].combine_chunks(), width)
+    return arrays.list_array(pa.array(shingles), bounds)
 
 
 def _registers(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -212,7 +215,7 @@ def _crowd(cells: DataFrame, labelled: DataFrame) -> DataFrame:
     return labelled.join(ids, "doc_id").select("doc_id", "n_shingles", "block", family)
 
 
-def _thin_crowds(cells: DataFrame, crowd: DataFrame, percent: int) -> DataFrame:
+def _thin_crowds(cells: DataFrame, crowd: DataFrame, percent: int, width: int) -> DataFrame:
     """Take documents out of crowded buckets if no new link can come of their being there.
 
     The shingles that a document has in common with other families are an upper bound on its
@@ -222,7 +225,7 @@ def _thin_crowds(cells: DataFrame, crowd: DataFrame, percent: int) -> DataFrame:
     parts = part_count(crowd.sparkSession, total, BLOCK_SHINGLES)
 
     def held_by(block: pa.Table) -> pa.Table:
-        own = block["shingles"].combine_chunks()
+        own = _sets(block, width)
         held = np.empty(_sizes(own).sum(), _HELD)
         held["shingle"], held["block"] = _hashes(own), block["block"][0].as_py()
         held["first"] = held["last"] = np.repeat(block["family"].to_numpy(), _sizes(own))
@@ -236,7 +239,7 @@ def _thin_crowds(cells: DataFrame, crowd: DataFrame, percent: int) -> DataFrame:
         return pa.table(pack(held["shingle"], held["block"]))
 
     def able_in(block: pa.Table, common: pa.Table) -> pa.Table:
-        own = block["shingles"].combine_chunks()
+        own = _sets(block, width)
         shared = _shared_counts(own, np.sort(unpack(common, _HELD["shingle"])))
         able = block["doc_id"].filter(100 * shared >= percent * _sizes(own))
         return pa.table({"block": block["block"][:1], "able": pa.array([able.to_numpy()])})
@@ -287,21 +290,21 @@ def _open_tiles(cells: DataFrame) -> DataFrame:
     )
 
 
-def _links(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(seats: DataFrame, candidates: DataFrame, percent: int, width: int) -> DataFrame:
     def links_in(tile: pa.Table) -> pa.Table:
-        return _spanning_links(tile, percent)
+        return _spanning_links(tile, percent, width)
 
-    tiles = sets.join(broadcast_if_few(seats), "doc_id").groupBy("tile")
+    tiles = candidates.join(broadcast_if_few(seats), "doc_id").groupBy("tile")
     return tiles.applyInArrow(links_in, "node long, other long")
 
 
-def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
+def _spanning_links(tile: pa.Table, percent: int, width: int) -> pa.Table:
     """Links from a ``node`` on the left to an ``other`` on the right that connect anything new."""
     doc_ids, sides = tile["doc_id"].to_numpy(), tile["side"].to_numpy()
     packed, _ = arrays.byte_view(tile["registers"].combine_chunks())
     registers = packed.view("<u2").reshape(-1, REGISTERS)
     bands = packed.view(np.uint64).reshape(-1, _BANDS)
-    sets = tile["shingles"].combine_chunks()
+    sets = _sets(tile, width)
     sizes = _sizes(sets)
     groups, right, nodes, others = np.arange(len(tile)), np.flatnonzero(sides != _LEFT), [], []
     for one in np.flatnonzero(sides != _RIGHT):
@@ -325,7 +328,7 @@ def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
 
 
 def _hashes(sets: pa.Array) -> np.ndarray:
-    return sets.flatten().to_numpy().view(np.uint64)
+    return sets.flatten().to_numpy()
 
 
 def _sizes(sets: pa.Array) -> np.ndarray:
