@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.llm import marks
 from tallymill.llm.arrays import SMALL_BLOCK, byte_view, mix, run_starts, text_blocks
@@ -22,6 +23,7 @@ _PART_BYTES = 4 << 20
 _PART_BASE = 0xD1342543DE82EF95
 
 _WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("settled", "?")])
+_REPEAT = np.dtype([("doc_id", "<i8"), ("start", "<i4")])
 
 
 def remove_repeated_words(docs: DataFrame, width: int = 50) -> DataFrame:
@@ -46,16 +48,24 @@ def remove_repeated_words(docs: DataFrame, width: int = 50) -> DataFrame:
     spark, texts = docs.sparkSession, document_texts(docs)
     parts = part_count(spark, text_bytes(texts), _PART_BYTES)
 
-    def repeats_in_part(parcels: pa.Table) -> pa.Table:
-        return _removal_marks(unpack(parcels, _WINDOW), width)
+    def repeats_in(parcels: pa.Table) -> pa.Table:
+        repeats = _repeats(unpack(parcels, _WINDOW))
+        return pa.table(pack(repeats, mix(repeats["doc_id"].astype(np.uint64)) % parts))
 
-    repeats = (
+    def intervals_in(parcels: pa.Table) -> pa.Table:
+        repeats = unpack(parcels, _REPEAT)
+        doc_ids, starts = repeats["doc_id"], repeats["start"]
+        return marks.mark_table(*marks.merge_intervals(doc_ids, starts, starts + width))
+
+    intervals = (
         texts.mapInArrow(partial(_hash_windows, width, parts), PARCELS)
         .groupBy("part")
-        .applyInArrow(repeats_in_part, marks.MARKS)
+        .applyInArrow(repeats_in, PARCELS)
+        .groupBy("part")
+        .applyInArrow(intervals_in, marks.MARKS)
     )
     with Workspace(spark, "repeated-words") as work:
-        marked = work.result(marks.gather_marks(repeats))
+        marked = work.result(intervals).withColumn("marks", F.array("marks"))
     schema = f"doc_id long, n_words long, n_removed long, spans {marks.SPANS}, text string"
     return texts.join(marked, "doc_id", "left").mapInArrow(_cut_words, schema)
 
@@ -94,18 +104,17 @@ def _in_later_document(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return later
 
 
-def _removal_marks(windows: np.ndarray, width: int) -> pa.Table:
+def _repeats(windows: np.ndarray) -> np.ndarray:
     repeated = windows["settled"].copy()
     waiting = ~repeated
     repeated[waiting] = _in_later_document(windows["hash"][waiting], windows["doc_id"][waiting])
-    doc_ids, starts = windows["doc_id"][repeated], windows["start"][repeated]
-    return marks.mark_table(*marks.merge_intervals(doc_ids, starts, starts + width))
+    return windows[repeated][list(_REPEAT.names)].astype(_REPEAT)
 
 
 def _cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in text_blocks(batches, SMALL_BLOCK):
         words, (_, bounds) = split_words(docs["text"]), byte_view(docs["text"])
-        rows, starts, ends = marks.merge_intervals(*marks.read_marks(docs["marks"], 2))
+        rows, starts, ends = marks.read_marks(docs["marks"], 2)
         # A cut takes the white space after its last word with it.
         edges = np.append(words.starts, bounds[-1])
         cut_from = edges[words.bounds[rows] + starts] - bounds[rows]
