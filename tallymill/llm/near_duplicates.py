@@ -65,8 +65,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, shingle_words: int
     with Workspace(docs.sparkSession, "near-duplicates") as work:
         sketches = work.store(texts.mapInArrow(partial(_sketches, shingle_words), _SKETCHES))
         copies = work.store(sketches.groupBy("digest").agg(F.min("doc_id").alias("node"), salts()))
-        distinct = sketches.join(copies.select(F.col("node").alias("doc_id")), "doc_id", "semi")
-        members = work.store(_in_shared_buckets(distinct.where(F.col("n_shingles") > 0)))
+        firsts = broadcast_if_few(copies.select(F.col("node").alias("doc_id")))
+        seats = _in_buckets(sketches.where(F.col("n_shingles") > 0).join(firsts, "doc_id", "semi"))
+        members = work.store(_members(seats, work.store(_shared_buckets(seats))))
         placed = work.store(_in_blocks(work.store(_with_hubs(members))))
         # A text is much smaller than its set, so it is texts that travel to the comparisons.
         candidates = work.store(
@@ -135,16 +136,22 @@ def _registers(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return arrays.binary_array(registers, np.arange(len(bounds)) * 2 * REGISTERS)
 
 
-def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The documents that aren't alone in some ``buckets``, whose sizes add up to their ``pull``."""
+def _in_buckets(sketches: DataFrame) -> DataFrame:
     keys = (
         f"xxhash64({band}, substring(registers, {band * _BAND_BYTES + 1}, {_BAND_BYTES}))"
         for band in range(_BANDS)
     )
-    seats = sketches.selectExpr("doc_id", "n_shingles", f"explode(array({', '.join(keys)})) bucket")
-    sizes = seats.groupBy("bucket").agg(F.count("*").alias("size"), salts())
+    return sketches.selectExpr("doc_id", "n_shingles", f"explode(array({', '.join(keys)})) bucket")
+
+
+def _shared_buckets(seats: DataFrame) -> DataFrame:
+    return seats.groupBy("bucket").agg(F.count("*").alias("size"), salts()).where("size > 1")
+
+
+def _members(seats: DataFrame, shared: DataFrame) -> DataFrame:
+    """The documents that aren't alone in some ``buckets``, whose sizes add up to their ``pull``."""
     return (
-        attach(seats, sizes.where(F.col("size") > 1), "bucket")
+        attach(seats, shared, "bucket")
         .groupBy("doc_id", "n_shingles")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("size").alias("pull"))
     )
