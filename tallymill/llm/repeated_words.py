@@ -47,10 +47,12 @@ def remove_repeated_words(docs: DataFrame, width: int = 50) -> DataFrame:
         raise ValueError("a window must hold a word")
     spark, texts = docs.sparkSession, document_texts(docs)
     parts = part_count(spark, text_bytes(texts), _PART_BYTES)
+    # Repeats are fewer and smaller than windows, so they go back in fewer, fuller parcels.
+    homes = parts // 4
 
     def repeats_in(parcels: pa.Table) -> pa.Table:
         repeats = _repeats(unpack(parcels, _WINDOW))
-        return pa.table(pack(repeats, mix(repeats["doc_id"].astype(np.uint64)) % parts))
+        return pa.table(pack(repeats, mix(repeats["doc_id"].astype(np.uint64)) % homes))
 
     def intervals_in(parcels: pa.Table) -> pa.Table:
         repeats = unpack(parcels, _REPEAT)
@@ -67,7 +69,8 @@ def remove_repeated_words(docs: DataFrame, width: int = 50) -> DataFrame:
     with Workspace(spark, "repeated-words") as work:
         marked = work.result(intervals).withColumn("marks", F.array("marks"))
     schema = f"doc_id long, n_words long, n_removed long, spans {marks.SPANS}, text string"
-    return texts.join(marked, "doc_id", "left").mapInArrow(_cut_words, schema)
+    # Intervals compress so well that their size on disk could mislead Spark into broadcasting them.
+    return texts.join(marked.hint("merge"), "doc_id", "left").mapInArrow(_cut_words, schema)
 
 
 def _hash_windows(
