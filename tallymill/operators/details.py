@@ -1,4 +1,7 @@
-"""The nested detail document of an acta, and the four flat tables that it yields."""
+"""The nested detail document of an acta, and the four flat tables that it yields.
+
+Each flat table ends with whichever of the actas' other columns are named to ``keep``.
+"""
 
 from collections.abc import Iterable
 
@@ -90,7 +93,7 @@ def _fields(parent: str, *columns: str) -> list[Column]:
     return [F.col(f"{parent}.{member_name(name)}").alias(name) for name in columns]
 
 
-def summary_rows(actas: DataFrame) -> DataFrame:
+def summary_rows(actas: DataFrame, *keep: str) -> DataFrame:
     """One row per acta: the detail's scalars, the sizes of its lists and its place."""
     return actas.select(
         *ACTA_KEY,
@@ -120,20 +123,22 @@ def summary_rows(actas: DataFrame) -> DataFrame:
         or_zero(F.array_size("data.archivos.tipo")).alias("cantidad_archivos"),
         *_fields("data", "codigo_solucion_tecnologica", "descripcion_solucion_tecnologica"),
         *GEO_CONTEXT,
+        *keep,
     )
 
 
-def _list_rows(actas: DataFrame, member: str, columns: Iterable[Column]) -> DataFrame:
+def _list_rows(actas: DataFrame, member: str, columns: Iterable[Column], *keep: str) -> DataFrame:
     items = actas.select(
         *ACTA_KEY,
         *GEO_CONTEXT,
+        *keep,
         *_fields("data", "codigo_mesa"),
         F.posexplode(f"data.{member}").alias("indice", "item"),
     )
-    return items.select(*ACTA_KEY, "indice", "codigo_mesa", *columns, *GEO_CONTEXT)
+    return items.select(*ACTA_KEY, "indice", "codigo_mesa", *columns, *GEO_CONTEXT, *keep)
 
 
-def vote_rows(actas: DataFrame) -> DataFrame:
+def vote_rows(actas: DataFrame, *keep: str) -> DataFrame:
     """One row per vote line, with the personal data of its first candidate."""
     candidate = F.get("item.candidato", 0)
     columns = [
@@ -157,10 +162,10 @@ def vote_rows(actas: DataFrame) -> DataFrame:
         candidate["nombres"].alias("candidato_nombres"),
         candidate["cdocumentoIdentidad"].alias("candidato_documento"),
     ]
-    return _list_rows(actas, "detalle", columns)
+    return _list_rows(actas, "detalle", columns, *keep)
 
 
-def timeline_rows(actas: DataFrame) -> DataFrame:
+def timeline_rows(actas: DataFrame, *keep: str) -> DataFrame:
     """One row per step of an acta's processing."""
     columns = _fields(
         "item",
@@ -169,17 +174,17 @@ def timeline_rows(actas: DataFrame) -> DataFrame:
         "descripcion_estado_acta_resolucion",
         "fecha_registro",
     )
-    return _list_rows(actas, "lineaTiempo", columns)
+    return _list_rows(actas, "lineaTiempo", columns, *keep)
 
 
-def attachment_rows(actas: DataFrame) -> DataFrame:
+def attachment_rows(actas: DataFrame, *keep: str) -> DataFrame:
     """One row per scanned file of an acta."""
     columns = [
         F.col("item.id").alias("id_archivo"),
         *_fields("item", "tipo", "nombre", "descripcion"),
         F.col("item.daudFechaCreacion").alias("fecha_creacion"),
     ]
-    return _list_rows(actas, "archivos", columns)
+    return _list_rows(actas, "archivos", columns, *keep)
 
 
 def bare_lines() -> Column:

@@ -1,13 +1,14 @@
 """The workers' ingest: from landed documents to eight processed tables and a manifest."""
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import folder_name
 from tallymill.operators import details, geography, listing
+from tallymill.operators.geography import GEO_CONTEXT
 from tallymill.operators.joins import repeat_for_each, row_counts
 from tallymill.operators.listing import ACTA_KEY
 from tallymill.plans.landed import Landed
@@ -42,6 +43,7 @@ _ACTA_COUNTERS = {
 }
 COUNTERS = ("departamentos", *_GEO_COUNTERS, *_ACTA_COUNTERS, "errores_detalle")
 
+_OWNER = ("launch_id", "worker_id", "worker")
 _PARTITIONS = ("id_eleccion", "worker")
 
 
@@ -54,13 +56,13 @@ def geography_tables(geo_files: DataFrame, districts: DataFrame) -> Tables:
     }
 
 
-def detail_tables(actas: DataFrame) -> Tables:
-    """The four processed tables that come out of the actas' details."""
+def detail_tables(actas: DataFrame, *keep: str) -> Tables:
+    """The four processed tables that come out of the actas' details, with the columns to keep."""
     return {
-        SUMMARY: details.summary_rows(actas),
-        VOTES: details.vote_rows(actas),
-        TIMELINE: details.timeline_rows(actas),
-        ATTACHMENTS: details.attachment_rows(actas),
+        SUMMARY: details.summary_rows(actas, *keep),
+        VOTES: details.vote_rows(actas, *keep),
+        TIMELINE: details.timeline_rows(actas, *keep),
+        ATTACHMENTS: details.attachment_rows(actas, *keep),
     }
 
 
@@ -100,6 +102,7 @@ def write_ingest(
     With ``replace_all`` the version also supersedes the output of all other workers.
     """
     spark = version.output.spark
+    write = partial(version.write_all, file_format=file_format, partition_by=_PARTITIONS)
     with Workspace(spark, "ingest") as work:
         launches, elections, districts = run_together(
             spark,
@@ -107,41 +110,63 @@ def write_ingest(
             lambda: work.store(elections),
             lambda: work.store(geography.districts(landed.geo_files)),
         )
-        listed = work.store(_assigned_listing(landed, launches, elections, districts))
-        detailed = _shares(launches.where("descargar_detalle"))
-        wanted = listed.join(detailed, "ubigeo_departamento", "semi")
-        own_details = details.with_acta_id(landed.acta_details).join(
-            broadcast_if_few(wanted.select(*ACTA_KEY)), list(ACTA_KEY), "semi"
-        )
-        actas = work.store(details.attach_details(wanted, own_details))
-        tables = _tables_by_launch(landed.geo_files, districts, listed, actas, launches)
-        workers = launches.select("worker_id")
+        shares, workers = _shares(launches), launches.select("worker_id")
         if replace_all:
             workers = workers.union(version.output.appended(_WORKERS, workers.schema)).distinct()
-        _, stored = run_together(
+
+        def write_actas() -> Tables:
+            assigned = _assigned_listing(landed, shares, elections, districts)
+            listed = work.store(_shared_out(assigned, shares, "descargar_detalle"))
+            entries, flattened = run_together(
+                spark,
+                lambda: write({LISTING: listed.drop("descargar_detalle")}),
+                lambda: write(detail_tables(work.store(_detailed(listed, landed)), *_OWNER)),
+            )
+            return entries | flattened
+
+        actas, places, _ = run_together(
             spark,
+            write_actas,
+            lambda: write(_place_tables(landed.geo_files, districts, shares)),
             lambda: version.write(_WORKERS, workers),
-            lambda: version.write_all(tables, file_format, _PARTITIONS),
         )
-        return version.write(MANIFEST, _manifests(elections, launches, stored), file_format)
+        return version.write(MANIFEST, _manifests(elections, launches, places | actas), file_format)
 
 
 def _shares(launches: DataFrame) -> DataFrame:
     """Each launch and its worker, once for each of its departments."""
     department = F.explode("departamentos").alias("ubigeo_departamento")
-    worker = folder_name(F.col("worker_id")).alias("worker")
-    shares = launches.select("launch_id", "worker_id", worker, department)
-    return broadcast_if_small(shares, launches)
+    named = launches.withColumn("worker", folder_name(F.col("worker_id")))
+    return broadcast_if_small(named.select(*_OWNER, "descargar_detalle", department), launches)
+
+
+def _by_folder(rows: DataFrame) -> DataFrame:
+    """Bring each output folder's rows together, or else every task would write a file to each.
+
+    Adaptive execution splits a folder that is too large for one task.
+    """
+    return rows.hint("rebalance", *(name for name in _PARTITIONS if name in rows.columns))
+
+
+def _shared_out(rows: DataFrame, shares: DataFrame, *also: str) -> DataFrame:
+    """Each row once for every launch that has its department."""
+    owned = rows.join(shares, "ubigeo_departamento").select(*rows.columns, *_OWNER, *also)
+    return _by_folder(owned)
+
+
+def _place_tables(geo_files: DataFrame, districts: DataFrame, shares: DataFrame) -> Tables:
+    tables = geography_tables(geo_files, districts)
+    return {name: _shared_out(rows, shares) for name, rows in tables.items()}
 
 
 def _assigned_listing(
-    landed: Landed, launches: DataFrame, elections: DataFrame, districts: DataFrame
+    landed: Landed, shares: DataFrame, elections: DataFrame, districts: DataFrame
 ) -> DataFrame:
     """The actas of the assigned departments.
 
     An acta may be listed again in any other department, so those pages' ids are read as well.
     """
-    assigned = _shares(launches).select("ubigeo_departamento", F.lit(True).alias("assigned"))
+    assigned = shares.select("ubigeo_departamento", F.lit(True).alias("assigned"))
     marked = districts.join(assigned.distinct(), "ubigeo_departamento", "left")
     elections = broadcast_if_small(elections, elections)
     pages = landed.listing_pages.join(elections, "id_eleccion", "semi")
@@ -151,24 +176,16 @@ def _assigned_listing(
     return listing.listed_actas(entries).where(F.isnotnull("ubigeo_departamento"))
 
 
-def _tables_by_launch(
-    geo_files: DataFrame,
-    districts: DataFrame,
-    listed: DataFrame,
-    actas: DataFrame,
-    launches: DataFrame,
-) -> Tables:
-    def shared_out(tables: Tables, among: DataFrame) -> Tables:
-        shares, owner = _shares(among), ["launch_id", "worker_id", "worker"]
-        return {
-            name: rows.join(shares, "ubigeo_departamento").select(*rows.columns, *owner)
-            for name, rows in tables.items()
-        }
-
-    return {
-        **shared_out({**geography_tables(geo_files, districts), LISTING: listed}, launches),
-        **shared_out(detail_tables(actas), launches.where("descargar_detalle")),
-    }
+def _detailed(listed: DataFrame, landed: Landed) -> DataFrame:
+    """The actas of the launches that take details, with their place, owner and newest ``data``."""
+    wanted = listed.where("descargar_detalle").select(
+        *ACTA_KEY, *GEO_CONTEXT, F.struct(*_OWNER).alias("owner")
+    )
+    own_details = details.with_acta_id(landed.acta_details).join(
+        broadcast_if_few(wanted.select(*ACTA_KEY)), list(ACTA_KEY), "semi"
+    )
+    actas = details.attach_details(wanted, own_details)
+    return _by_folder(actas.select(*ACTA_KEY, *GEO_CONTEXT, "owner.*", "data"))
 
 
 @cache
@@ -180,7 +197,9 @@ def _no_tables(spark: SparkSession) -> Tables:
     listed = listing.page_entries(listing.current_pages(nothing["listing_pages"]), districts)
     actas = details.attach_details(listed, nothing["acta_details"])
     launches = geography.assignments(nothing["worker_launches"], geography.departments(feeds))
-    return _tables_by_launch(feeds, districts, listed, actas, launches)
+    tables = {**geography_tables(feeds, districts), LISTING: listed, **detail_tables(actas)}
+    shares = _shares(launches)
+    return {name: _shared_out(rows, shares) for name, rows in tables.items()}
 
 
 def _manifests(elections: DataFrame, launches: DataFrame, tables: Tables) -> DataFrame:
