@@ -11,6 +11,7 @@ one on names, which can't be, is met by shortening such names in the copy that i
 
 import secrets
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.text import as_integer, is_blank, strip
 
 _SEAL = "s" + secrets.token_hex(8)
+_SOURCE = f"{_SEAL}_source"
 _UNLIMITED = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -68,9 +70,15 @@ def _within_variant_depth(text: Column) -> Column:
     return F.when(may_be_deep, F.when(is_valid_json(text), pruned)).otherwise(short)
 
 
+@cache
+def _parseable_source(for_variants: bool) -> Column:
+    """The source within the parser's limits. The expression is slow to build, so it is kept."""
+    source = F.col(_SOURCE)
+    return _within_variant_depth(source) if for_variants else _with_short_names(source)
+
+
 def _parse_sealed(text: Column, item_type: str) -> Column:
     """A struct of ``error`` and, under the seal's name, the list of the text and the seal."""
-    text = _within_variant_depth(text) if "VARIANT" in item_type else _with_short_names(text)
     sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
     return F.from_json(sealed, f"{_SEAL} ARRAY<{item_type}>, error STRING", _STRICT)
 
@@ -90,19 +98,26 @@ def with_object(rows: DataFrame, name: str, text: Column, members: str) -> DataF
     Declare a member as VARIANT where its JSON type matters and as STRING to read it as text. In a
     variant, what lies more than ``VARIANT_DEPTH`` levels down in the text reads as null.
     """
-    fields = ", ".join(filter(None, [members, f"{_SEAL} BOOLEAN"]))
-    return _with_item(rows, name, text, f"STRUCT<{fields}>")
+    return _with_item(rows, name, text, _object_type(members)).drop(_SOURCE)
 
 
 def with_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add all members of ``text`` as a map of variants, or null unless it is one JSON object."""
-    return _with_item(rows, name, text, "MAP<STRING, VARIANT>")
+    return _with_item(rows, name, text, "MAP<STRING, VARIANT>").drop(_SOURCE)
+
+
+def _object_type(members: str) -> str:
+    fields = ", ".join(filter(None, [members, f"{_SEAL} BOOLEAN"]))
+    return f"STRUCT<{fields}>"
 
 
 def _with_item(rows: DataFrame, name: str, text: Column, item_type: str) -> DataFrame:
+    """Add the parsed item, and its source as a column so that no expression holds a copy of it."""
     error, items = F.col(name)["error"], F.col(name)[_SEAL]
     exact = error.isNull() & F.get(items, 1)[_SEAL].isNotNull()
-    parsed = computed_once(rows, name, _parse_sealed(text, item_type))
+    source = _parseable_source("VARIANT" in item_type)
+    prepared = rows.withColumn(_SOURCE, text).withColumn(_SOURCE, source)
+    parsed = computed_once(prepared, name, _parse_sealed(F.col(_SOURCE), item_type))
     return parsed.withColumn(name, F.when(exact, F.get(items, 0)))
 
 
@@ -112,7 +127,7 @@ def is_valid_json(text: Column) -> Column:
     def has_marks(items: Column, *marks: str) -> Column:
         expected = ", ".join(f"named_struct('{_SEAL}', boolean({mark}))" for mark in marks)
         whole = F.expr(f"named_struct('{_SEAL}', array({expected}), 'error', string(null))")
-        return _parse_sealed(items, f"STRUCT<{_SEAL} BOOLEAN>").eqNullSafe(whole)
+        return _parse_sealed(_with_short_names(items), _object_type("")).eqNullSafe(whole)
 
     # Objects are by far the most common. Any other text is one value if it can stand both as a
     # member and as an item; in either place the parser checks it without building anything.
@@ -200,9 +215,10 @@ def with_text_members(
     rows: DataFrame, name: str, text: Column, *members: str
 ) -> tuple[DataFrame, dict[str, Member]]:
     """Like ``with_object`` with every member read as text; also gives the members by name."""
-    parsed = with_object(rows, name, text, ", ".join(f"{member} STRING" for member in members))
-    source = _with_short_names(text)
-    return parsed, {member: Member(source, member, F.col(name)[member]) for member in members}
+    item, item_type = F.col(name), _object_type(", ".join(f"{one} STRING" for one in members))
+    parsed = _with_item(rows, name, text, item_type)
+    parsed = parsed.withColumn(name, item.withField(_SOURCE, F.col(_SOURCE))).drop(_SOURCE)
+    return parsed, {member: Member(item[_SOURCE], member, item[member]) for member in members}
 
 
 def on_one_line(valid_json: Column) -> Column:
