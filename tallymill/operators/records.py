@@ -224,21 +224,24 @@ def _brackets_opened(line: Column) -> Column:
 def _repairs(odd: DataFrame, parsed: DataFrame, lines: DataFrame) -> DataFrame:
     """The runs of lines that are valid once joined.
 
-    A run consists of odd lines, except for the rare nested object on a line of its own, which is
-    fetched from the input. Two objects in a row can't be part of any JSON value.
+    A run consists of odd lines, except for the rare nested object on a line of its own. Only if a
+    run has one is the input read again. Two objects in a row can't be part of any JSON value.
     """
+    runs = odd.where(F.isnotnull("closes")).select(
+        "path", F.col("position").alias("start"), (F.col("closes") + 1).alias("stop")
+    )
+    cells = _cells(runs)
     awaited = odd.where("awaits_object").select("path", (F.col("position") + 1).alias("position"))
+    awaited = awaited.join(cells, _in_cell(), "left_semi")
+    count = awaited.count()
     places = parsed.select("path", "line_no", "position").join(
-        broadcast_if_few(awaited), ["path", "position"], "left_semi"
-    )
-    nested = lines.join(broadcast_if_few(places), ["path", "line_no"])
-    candidates = odd.where(F.isnotnull("closes")).select(
-        "path", F.col("position").alias("start"), (F.col("closes") + 1).alias("stop")
+        broadcast_if_few(awaited, count), ["path", "position"], "left_semi"
     )
+    nested = lines.join(broadcast_if_few(places, count), ["path", "line_no"])
     in_order = F.sort_array(F.collect_list(F.struct("position", "line")))
     return (
         union_all([odd, nested.withColumn("is_object", F.lit(True))])
-        .join(_cells(candidates), _in_cell())
+        .join(cells, _in_cell())
         .groupBy("path", "start", "stop")
         .agg(
             F.count("*").alias("lines_found"),

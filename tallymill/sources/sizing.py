@@ -46,12 +46,13 @@ def are_few(count: int) -> bool:
     return count <= _FEW_KEYS
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
+def broadcast_if_few(keys: DataFrame, at_most: int | None = None) -> DataFrame:
     """Count narrow rows that are cheap to compute, and mark them for broadcast if they are few.
 
-    If there are none, the optimizer drops the join altogether.
+    If there are none, the optimizer drops the join altogether. Rows of which there are known to be
+    ``at_most`` so many aren't counted.
     """
-    count = keys.count()
+    count = keys.count() if at_most is None else at_most
     if count == 0:
         return keys.limit(0)
     return F.broadcast(keys) if are_few(count) else keys

@@ -8,6 +8,8 @@ import json
 import pytest
 
 from tallymill.cli import main
+from tallymill.operators.cleaning import read_record
+from tallymill.operators.records import LineFiles
 from tallymill.plans import cleaning, folder_flow, normalising, vote_totals
 from tallymill.plans.consolidation import ConsolidatedVotes
 from tallymill.sources.files import Folder
@@ -82,6 +84,22 @@ def test_cleaning_a_file(folder_of, output, options, kept, counts):
     assert losses == [("votes.jsonl", 6, "{broken")]
 
 
+@pytest.mark.parametrize(("last_line", "passes", "pieces"), [("{broken", 1, 3), ("}", 2, 1)])
+def test_input_is_read_again_only_for_an_object_within_a_record(spark, last_line, passes, pieces):
+    lines_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            lines_read.add(len(batch))
+            yield batch
+
+    rows = [("a.jsonl", n, "w", line) for n, line in enumerate(['{"a":', '{"b":1}', last_line])]
+    lines = spark.createDataFrame(rows, "path string, line_no long, worker_id string, line string")
+    files = LineFiles(lines.coalesce(1).mapInArrow(counted, lines.schema), read_record)
+    assert files.read_resyncing().count() == pieces
+    assert lines_read.value == passes * len(rows)
+
+
 def test_counting_replaces_its_totals_and_reports_skipped_lines(folder_of, output, capsys):
     main(["count", folder_of({"old.jsonl": '{"nvotos": 1}'}), output.folder])
     main(["count", folder_of({"votes.jsonl": VOTES}), output.folder])
