@@ -67,7 +67,12 @@ def _within_variant_depth(text: Column) -> Column:
     may_be_deep = (F.regexp_count(text, F.lit(r"[\[{]")) > VARIANT_DEPTH) & (
         F.regexp_count(outside_strings, F.lit(r"[\[{](?=[^\[\]{}]*+[\[{])")) >= VARIANT_DEPTH
     )
-    return F.when(may_be_deep, F.when(is_valid_json(text), pruned)).otherwise(short)
+    # Most texts are too short to hold that many brackets, and are spared the search for them.
+    return (
+        F.when(F.octet_length(text) <= VARIANT_DEPTH, text)
+        .when(may_be_deep, F.when(is_valid_json(text), pruned))
+        .otherwise(short)
+    )
 
 
 @cache
