@@ -1,6 +1,6 @@
 """The workers' ingest: from landed documents to eight processed tables and a manifest."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,38 +99,47 @@ def write_ingest(
 ) -> DataFrame:
     """Write the tables, by election and worker, for launches with their known ``departamentos``.
 
+    Each level's tables are written while the next level is worked out. The manifests count the
+    stored rows from which the tables are written, so the workers' many folders aren't read back.
     With ``replace_all`` the version also supersedes the output of all other workers.
     """
     spark = version.output.spark
-    write = partial(version.write_all, file_format=file_format, partition_by=_PARTITIONS)
+
+    def write_beside(tables: Tables, next_step: Callable[[], DataFrame]) -> DataFrame:
+        write = partial(version.write_all, tables, file_format, _PARTITIONS)
+        return run_together(spark, next_step, write)[0]
+
     with Workspace(spark, "ingest") as work:
-        launches, elections, districts = run_together(
-            spark,
-            lambda: work.store(launches),
-            lambda: work.store(elections),
-            lambda: work.store(geography.districts(landed.geo_files)),
+
+        def store_places() -> tuple[DataFrame, DataFrame]:
+            feeds = work.store(geography.readable_feeds(landed.geo_files))
+            return feeds, work.store(geography.districts(feeds))
+
+        launches, elections, (feeds, districts) = run_together(
+            spark, lambda: work.store(launches), lambda: work.store(elections), store_places
         )
         shares, workers = _shares(launches), launches.select("worker_id")
         if replace_all:
             workers = workers.union(version.output.appended(_WORKERS, workers.schema)).distinct()
 
-        def write_actas() -> Tables:
+        def write_actas(places: Tables) -> DataFrame:
             assigned = _assigned_listing(landed, shares, elections, districts)
             listed = work.store(_shared_out(assigned, shares, "descargar_detalle"))
-            entries, flattened = run_together(
-                spark,
-                lambda: write({LISTING: listed.drop("descargar_detalle")}),
-                lambda: write(detail_tables(work.store(_detailed(listed, landed)), *_OWNER)),
-            )
-            return entries | flattened
-
-        actas, places, _ = run_together(
-            spark,
-            write_actas,
-            lambda: write(_place_tables(landed.geo_files, districts, shares)),
-            lambda: version.write(_WORKERS, workers),
-        )
-        return version.write(MANIFEST, _manifests(elections, launches, places | actas), file_format)
+            entries = {LISTING: listed.drop("descargar_detalle")}
+            return write_beside(entries, lambda: write_details(listed, places | entries))
+
+        def write_details(listed: DataFrame, others: Tables) -> DataFrame:
+            flattened = detail_tables(work.store(_detailed(listed, landed)), *_OWNER)
+            return write_beside(flattened, lambda: write_manifests(others | flattened))
+
+        def write_manifests(tables: Tables) -> DataFrame:
+            return version.write(MANIFEST, _manifests(elections, launches, tables), file_format)
+
+        def write_places() -> DataFrame:
+            places = _place_tables(feeds, districts, shares)
+            return write_beside(places, lambda: write_actas(places))
+
+        return run_together(spark, write_places, lambda: version.write(_WORKERS, workers))[0]
 
 
 def _shares(launches: DataFrame) -> DataFrame:
