@@ -110,14 +110,26 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the counts and a digest of the secrets found by shape, and all spans found."""
+    """Per document, the counts and a digest of the secrets found by shape, and all spans found.
+
+    The span of a shape is its whole match, so that of an assignment begins at the name.
+    """
     shapes = secret_scan.KINDS[:3]
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
+    def whole_match(finding: Column) -> Column:
+        return F.struct(
+            finding["match_start"].alias("start"),
+            F.array_position(F.lit(list(secret_scan.KINDS)), finding["kind"]).alias("rank"),
+            finding["end"].alias("end"),
+            finding["kind"].alias("kind"),
+        )
+
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        matches = F.sort_array(F.transform(findings, whole_match))
+        spans = F.transform(matches, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
         return F.array_join(spans, ",")
 
     return secret_scan.find_secrets(_documents(spark, data_dir)).select(

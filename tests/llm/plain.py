@@ -96,7 +96,7 @@ def pieces(texts, tokenizer, capacity=2048):
     return result
 
 
-def shaped_secrets(text):
+def shaped_secrets(text, whole_matches=False):
     """Kind, start and end of the secrets that are known by their shape."""
     names = "password|passwd|secret|token|api_?key"
     shapes = [
@@ -105,7 +105,7 @@ def shaped_secrets(text):
         ("hex", "[0-9a-f]+", 0, 16),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in shapes
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest

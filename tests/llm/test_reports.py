@@ -49,7 +49,8 @@ def test_sizes_counts_and_digests_are_those_of_the_texts(spark, sample_dir):
         tokens = len(tokenizer.encode(text).ids)
         assert (row["n_tokens"], row["over_limit"]) == (tokens, tokens > 512)
         assert (row["n_spans"], row["kept_sha256"]) == (len(spans), sha256(kept).hexdigest())
-        listed = ",".join("{}:{}:{}".format(*span) for span in plain.shaped_secrets(text))
+        matches = plain.shaped_secrets(text, whole_matches=True)
+        listed = ",".join("{}:{}:{}".format(*span) for span in matches)
         assert secrets[doc_id]["base_sha256"] == sha256(listed.encode()).hexdigest()
         assert secrets[doc_id]["n_hex"] == listed.count("hex")
 

@@ -2,12 +2,13 @@
 
 import random
 from functools import cache
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallymill.llm import guessing, secret_scan
+from tallymill.llm import guessing, reports, secret_scan
 from tallymill.llm.corpus import document_texts
 from tallymill.llm.guessing import Guesser
 from tests.llm import plain
@@ -85,6 +86,24 @@ def test_shapes_are_found_in_whole_texts(spark):
         assert [span for span in spans if span[0] != "password"] == plain.shaped_secrets(text)
 
 
+def test_the_report_lists_whole_matches_in_their_order(spark, tmp_path):
+    chance = random.Random(2)
+    pieces = ["token=", "API_key: '", "apikey", "ſecret=", "PassWd", "=", '"', " ", "😀", "İ", "\0"]
+    pieces += ["AKIA", "QWERTY1" * 2, "0123abcd", "f" * 16, "x" * 11, "\n"]
+    texts = ["😀 token=0123456789abcdef pwd=x7#Rq!2L", "f" * 15 + "apikey=" + "x" * 12, *ODD_TEXTS]
+    texts += ["".join(chance.choices(pieces, k=1 + n % 12)) for n in range(3000)]
+    frame(spark, dict(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(reports.secret_spans(spark, str(tmp_path)))
+    assert found[0]["spans"] == "assign:2:24,hex:8:24,password:29:37"
+    assert found[1]["spans"] == "hex:0:16,assign:15:34"
+    for doc_id, text in enumerate(texts):
+        matches = plain.shaped_secrets(text, whole_matches=True)
+        listed = ",".join("{}:{}:{}".format(*span) for span in matches)
+        assert found[doc_id]["base_sha256"] == sha256(listed.encode()).hexdigest()
+        for kind in ("assign", "access", "hex"):
+            assert found[doc_id][f"n_{kind}"] == listed.count(kind)
+
+
 def test_the_corpus_teaches_which_values_are_mere_words(spark):
     docs = frame(spark, {1: "Erforderlich, " * 5 + "und " * 9, 2: "pwd: erforderlich"})
     assert secret_scan.common_words(document_texts(docs)) == ["und", "erforderlich"]
