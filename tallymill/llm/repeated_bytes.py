@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm import arrays, marks
@@ -19,18 +19,20 @@ from tallymill.llm.corpus import document_texts, text_bytes
 from tallymill.llm.parcels import part_count
 from tallymill.llm.suffix_index import DEPTH, SuffixIndex
 from tallymill.llm.words import hash_spans
+from tallymill.operators.joins import union_all
 from tallymill.sources.scratch import Workspace
 from tallymill.sources.sizing import broadcast_if_few
 
-# The stretches of a suffix that has more than this many are compared window by window instead.
+# The stretches of a suffix that has more than this many are compared in narrower pieces.
 CROWD = 2000
 
+_CUTS = 3
 _TEXT_PER_PART = 16 << 20
 _STRETCHES_PER_PART = 100_000
 _WINDOW_BYTES_AT_ONCE = 4 << 20
 
-# The bytes of a stretch are null once all of it is known to have occurred before.
-_STRETCHES = "key long, doc_id long, start long, end long, bytes binary"
+# The anchor and bytes of a stretch are null once all of it is known to have occurred before.
+_STRETCHES = "key long, doc_id long, start long, end long, anchor long, bytes binary"
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 100, batches: int = 4) -> DataFrame:
@@ -69,7 +71,7 @@ def cut_matches(texts: DataFrame, matches: DataFrame, length: int = 100) -> Data
         stretches = work.store(matched.mapInArrow(partial(_stretches, length), _STRETCHES))
         parts = part_count(spark, stretches.count(), _STRETCHES_PER_PART)
         repeats = (
-            _split_crowds(stretches, length)
+            _split_crowds(stretches, length, work)
             .withColumn("part", F.pmod("key", F.lit(parts)))
             .groupBy("part")
             .applyInArrow(compare_part, marks.MARKS)
@@ -105,6 +107,7 @@ def _stretches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
                 "doc_id": doc_ids[part],
                 "start": starts[part],
                 "end": starts[part] + sizes[part],
+                "anchor": starts[part] + offsets[once[part]],
                 "bytes": pa.array([whole[cut] for cut in cuts], pa.binary()),
             }
             yield from _settle_copies([pa.record_batch(stretches)])
@@ -128,32 +131,53 @@ def _settle_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.filter(~copies)
         doc_ids, starts, ends = marks.merge_intervals(*_places(batch.filter(copies)))
         keys = arrays.mix(doc_ids.view(np.uint64)).view(np.int64)
-        columns = [keys, doc_ids, starts, ends, pa.nulls(len(keys), batch["bytes"].type)]
-        yield pa.record_batch(columns, schema=batch.schema)
+        unneeded = (pa.nulls(len(keys), batch[name].type) for name in ("anchor", "bytes"))
+        yield pa.record_batch([keys, doc_ids, starts, ends, *unneeded], schema=batch.schema)
 
 
-def _split_crowds(stretches: DataFrame, length: int) -> DataFrame:
-    """Break the stretches of very common suffixes into single windows, each under its own key.
+def _split_crowds(stretches: DataFrame, length: int, work: Workspace) -> DataFrame:
+    """Cut the stretches of very common suffixes into pieces, until their keys tell them apart.
 
-    At the edge of a passage that many documents share, all of them differ behind one suffix.
+    At the edge of a passage that many documents share, all of them differ behind one suffix. Pieces
+    inside the passage are mere copies and those that reach well beyond it get keys of their own, so
+    only the piece on the very edge is cut again. At worst the pieces end as single windows.
     """
-    counts = stretches.where(F.col("bytes").isNotNull()).groupBy("key").count()
-    crowded = broadcast_if_few(counts.where(F.col("count") > CROWD).select("key"))
-    last = F.col("end") - F.col("start") - length
-    window = F.col("bytes").substr(F.col("step") + 1, F.lit(length))
-    windows = (
-        stretches.join(crowded, "key", "semi")
-        .withColumn("step", F.explode(F.sequence(F.lit(0), last.cast("int"))))
-        .select(
-            F.xxhash64(window).alias("key"),
-            "doc_id",
-            (F.col("start") + F.col("step")).alias("start"),
-            (F.col("start") + F.col("step") + length).alias("end"),
-            window.alias("bytes"),
-        )
+    thinned, width = [], length - DEPTH + 1
+    while width > 1:
+        counts = stretches.where(F.col("bytes").isNotNull()).groupBy("key").count()
+        crowded = work.store(counts.where(F.col("count") > CROWD).select("key"))
+        if not (crowds := crowded.count()):
+            break
+        crowded, width = broadcast_if_few(crowded, crowds), -(-width // _CUTS)
+        thinned.append(stretches.join(crowded, "key", "anti"))
+        pieces = _pieces(stretches.join(crowded, "key", "semi"), length, width)
+        stretches = work.store(pieces.mapInArrow(_settle_copies, _STRETCHES))
+    return union_all([*thinned, stretches])
+
+
+def _pieces(stretches: DataFrame, length: int, width: int) -> DataFrame:
+    """Group each stretch's windows by where the anchor lies in them, ``width`` places to a piece.
+
+    A piece's key is a hash of the bytes that any window of its kind must cover. Equal windows have
+    their anchors at the same place, so they still meet under one key.
+    """
+    start, end, anchor, band = map(F.col, ("start", "end", "anchor", "band"))
+    bands = F.expr(f"sequence((anchor - end + {length}) div {width}, (anchor - start) div {width})")
+    latest = anchor - band * width
+    earliest = F.greatest(latest - (width - 1), anchor - (length - DEPTH))
+    first, stop = F.greatest(start, earliest), F.least(end, latest + length)
+
+    def between(low: Column, high: Column) -> Column:
+        return F.col("bytes").substr((low - start + 1).cast("int"), (high - low).cast("int"))
+
+    return stretches.withColumn("band", F.explode(bands)).select(
+        F.xxhash64(between(latest, earliest + length), band).alias("key"),
+        "doc_id",
+        first.alias("start"),
+        stop.alias("end"),
+        anchor,
+        between(first, stop).alias("bytes"),
     )
-    others = stretches.join(crowded, "key", "anti")
-    return others.unionByName(windows.mapInArrow(_settle_copies, _STRETCHES))
 
 
 def _repeated_windows(stretches: pa.Table, length: int) -> pa.Table:

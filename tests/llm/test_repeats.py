@@ -31,6 +31,26 @@ def test_crowded_suffixes_are_compared_window_by_window(docs, texts, monkeypatch
     assert_bytes_removed(repeated_bytes.remove_repeated_bytes(docs, 40, batches=1), texts, 40)
 
 
+def test_the_edges_of_a_common_passage_are_cut_into_few_pieces(spark, monkeypatch):
+    chance, split, sizes = random.Random(7), repeated_bytes._split_crowds, {}
+
+    def measured(stretches, *settings):
+        pieces = split(stretches, *settings)
+        groups = pieces.where("bytes IS NOT NULL").groupBy("key").count()
+        sizes.update(before=stretches.count(), after=pieces.count())
+        sizes.update(largest=groups.agg({"count": "max"}).first()[0])
+        return pieces
+
+    monkeypatch.setattr(repeated_bytes, "CROWD", 50)
+    monkeypatch.setattr(repeated_bytes, "_split_crowds", measured)
+    passage = prose(chance, 60)
+    texts = with_ids([prose(chance, 20) + passage + prose(chance, 20) for _ in range(400)])
+    result = repeated_bytes.remove_repeated_bytes(frame(spark, texts), batches=1)
+    assert_bytes_removed(result, texts)
+    assert sizes["largest"] <= 50
+    assert sizes["before"] < sizes["after"] < 5 * sizes["before"]
+
+
 def test_an_index_grows_over_several_runs_and_merges_equal_levels(spark, tmp_path):
     chance = random.Random(5)
     source = "".join(chance.choices("ab\x00", k=4000))
