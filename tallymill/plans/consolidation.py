@@ -14,7 +14,7 @@ from tallymill.operators.records import LineFiles
 from tallymill.operators.vote_files import with_integers
 from tallymill.session import run_together
 from tallymill.sources.filesystem import Location
-from tallymill.sources.outputs import VERSION, Output, Version
+from tallymill.sources.outputs import GZIPPED, VERSION, Output, Version
 from tallymill.sources.schemas import BIGINT, TEXT, struct
 from tallymill.sources.scratch import Workspace
 from tallymill.sources.sizing import broadcast_if_few
@@ -35,7 +35,7 @@ def vote_file_lines(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ConsolidatedVotes:
-    """A folder of clean JSON lines, partitioned by the worker that uploaded them."""
+    """A folder of clean JSON lines in gzip files, partitioned by the worker that uploaded them."""
 
     output: Output
 
@@ -65,10 +65,11 @@ class ConsolidatedVotes:
             .groupBy("worker_id")
             .agg(*_sums(*_UPLOAD_COUNTS))
         )
+        writer = kept.write.options(**GZIPPED).partitionBy("worker")
         with self.output.publish() as version:
             run_together(
                 self.output.spark,
-                lambda: kept.write.partitionBy("worker").text(version.path(RECORDS)),
+                lambda: writer.text(version.path(RECORDS)),
                 lambda: version.write(_UPLOADS, uploads),
             )
 

@@ -31,6 +31,10 @@ QUARANTINE = "quarantine"
 FILES = "files"
 FILE_LIST = "file_list"
 
+# The writer's options for bulky JSON lines, which repeat every name in every line. A gzip file
+# can't be split, so each is kept to about as much text as one task should read.
+GZIPPED = {"compression": "gzip", "zlib.compress.level": "THREE", "maxRecordsPerFile": "50000"}
+
 Tables = dict[str, DataFrame]
 
 

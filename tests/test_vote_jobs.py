@@ -3,7 +3,9 @@
 The files, with their deliberate damage, are made up for the tests.
 """
 
+import gzip
 import json
+from pathlib import Path
 
 import pytest
 
@@ -146,6 +148,20 @@ def test_an_upload_replaces_only_its_own_workers_data(spark, folder_of, output):
     assert published(totals, vote_totals.TOTALS) == ["DESCONOCIDO\tVOTOS BLANCOS/NULOS\t23"]
 
 
+def test_an_upload_is_stored_compressed_in_files_of_bounded_length(spark, output):
+    line = VOTES.splitlines()[0]
+    lines = spark.range(60_000, numPartitions=1).selectExpr(
+        f"'{vote_file('w1')}' AS path", "id AS line_no", "'w1' AS worker_id", f"'{line}' AS line"
+    )
+    folder = ConsolidatedVotes(output)
+    folder.upload(lines)
+    files = [part.read_bytes() for part in Path(output.folder).rglob("worker=w1/part-*")]
+    assert sum(map(len, files)) < 60_000 * len(line) / 10
+    stored = [gzip.decompress(file).decode().splitlines() for file in files]
+    assert sum(stored, []) == [line] * 60_000 and max(map(len, stored)) <= 50_000
+    assert tuples_of(folder.report(lines), "records", "votos") == [(60_000, 600_000)]
+
+
 def test_the_vote_flow_can_be_run_again(folder_of, output):
     workers = folder_of({vote_file("w1"): VOTES, vote_file("w2") + ".tmp": VOTES})
     for _ in range(2):
