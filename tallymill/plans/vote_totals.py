@@ -17,7 +17,7 @@ from tallymill.plans.consolidation import ConsolidatedVotes, vote_file_lines
 from tallymill.plans.landed import Landed
 from tallymill.session import run_together
 from tallymill.sources.files import Folder
-from tallymill.sources.outputs import QUARANTINE, Output, Version
+from tallymill.sources.outputs import GZIPPED, QUARANTINE, Output, Version
 from tallymill.sources.scratch import materialize
 from tallymill.sources.sizing import spread
 from tallymill.sources.tables import read_table
@@ -112,7 +112,7 @@ def count_landed(landed: Landed, output: Output) -> Count:
     entries = listing.page_entries(pages, geography.district_lookup(landed.geo_files))
     actas = details.attach_details(listing.identified_actas(entries), landed.acta_details)
     with output.child("processed").publish() as version:
-        version.write(ingest.VOTES, details.vote_rows(actas), "json")
+        version.write(ingest.VOTES, details.vote_rows(actas), "json", **GZIPPED)
 
     folder = ConsolidatedVotes(output.child("consolidated"))
     written = Folder(output.spark, version.path(ingest.VOTES)).numbered_lines()

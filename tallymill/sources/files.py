@@ -32,6 +32,8 @@ _OPENING_BYTES = 64 << 10
 # The folders this many levels down are dealt out to tasks, which list all that lies below them.
 _LEVEL_DEALT = 2
 _COMPRESSED = r"\.(gz|bz2|zst|lz4)$"
+# A compressed file of JSON holds about this many times its size in text.
+_EXPANSION = 20
 # What Spark's writers leave beside the data.
 _BOOKKEEPING = re.compile(r"(?s)(?:\A|/)(?:_temporary/.*|_SUCCESS|\.[^/]*\.crc)\Z")
 
@@ -105,8 +107,9 @@ class Folder:
 
     @cached_property
     def _tasks(self) -> int:
-        """A task for every two splits' worth of bytes, but all cores from a megabyte each on."""
-        load = self.files.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
+        """A task for every two splits' worth of text, but all cores from a megabyte each on."""
+        expansion = F.when(F.col("path").rlike(_COMPRESSED), _EXPANSION).otherwise(1)
+        load = self.files.agg(F.sum(F.col("size") * expansion + _OPENING_BYTES)).first()[0] or 0
         cores = self._spark.sparkContext.defaultParallelism
         return max(min(cores, 1 + (load >> 20)), load // (2 * SPLIT_BYTES))
 

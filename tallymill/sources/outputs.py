@@ -62,13 +62,14 @@ class Version:
         rows: DataFrame,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        **options: str,
     ) -> DataFrame:
         """Store a table as Parquet or JSON lines, and return what was stored.
 
-        It is partitioned by those of the given columns that it has.
+        It is partitioned by those of the given columns that it has. ``options`` go to the writer.
         """
         writer = rows.write.partitionBy([name for name in partition_by if name in rows.columns])
-        writer.format(file_format).option("ignoreNullFields", False).save(self.path(table))
+        writer.format(file_format).options(ignoreNullFields=False, **options).save(self.path(table))
         stored = self.output.spark.read.load(self.path(table), file_format, rows.schema)
         return stored.select(*rows.columns)
 

@@ -14,6 +14,7 @@ from tallymill.operators.cleaning import read_record
 from tallymill.operators.records import LineFiles
 from tallymill.plans import cleaning, folder_flow, normalising, vote_totals
 from tallymill.plans.consolidation import ConsolidatedVotes
+from tallymill.plans.landed import Landed
 from tallymill.sources.files import Folder
 from tallymill.sources.outputs import QUARANTINE, Output
 from tallymill.sources.tables import read_table
@@ -184,6 +185,18 @@ def test_the_election_flow_can_be_run_again(awkward_dir, output):
     assert not any("X0000000" in line for line in first)
 
 
+def test_the_election_flow_stores_every_vote_line_compressed(spark, awkward_dir, output):
+    totals = vote_totals.count_landed(Landed.from_tables(spark, awkward_dir), output).totals
+
+    def stored(stage, names):
+        parts = Path(output.child(stage).folder).rglob(names)
+        return sorted(x for part in parts for x in gzip.decompress(part.read_bytes()).splitlines())
+
+    written = stored("processed", "part-*.json*")
+    assert written == stored("consolidated", "part-*.txt*")
+    assert len(written) == sum(lines for (lines,) in tuples_of(totals, "lineas")) > 0
+
+
 def test_compacting_leaves_personal_data_out(folder_of, output):
     main(["compact", folder_of({vote_file("w1"): VOTES}), output.folder])
     votes, keyless = output.latest(vote_totals.COMPACT), output.latest(QUARANTINE)
