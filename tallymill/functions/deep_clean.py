@@ -6,6 +6,7 @@ on Arrow batches.
 
 import json
 import sys
+from collections.abc import Iterator
 from json.encoder import encode_basestring
 from json.scanner import py_make_scanner
 
@@ -19,6 +20,8 @@ _RESULT = StructType(
     [StructField("cleaned", StringType()), *(StructField(name, LongType()) for name in MEASURES)]
 )
 _INVALID = (None, None, None, None)
+# Spark's batches may hold thousands of whole documents, so results leave in portions of this size.
+_CHARS_AT_ONCE = 1 << 20
 
 
 def _refuse(constant: str):
@@ -84,7 +87,7 @@ def _clean(text: str, decoder: json.JSONDecoder) -> tuple:
 
 
 @F.arrow_udf(_RESULT)
-def deep_clean(texts: pa.Array) -> pa.Array:
+def deep_clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Strip every string and remove null and blank members and items, at every depth.
 
     Gives the ``cleaned`` JSON text on one line, the ``scalars`` left in it, the ``text_chars`` of
@@ -92,6 +95,13 @@ def deep_clean(texts: pa.Array) -> pa.Array:
     value that is itself null or blank becomes ``null``.
     """
     decoder = _decoder()
-    results = [_clean_any_depth(text, decoder) if text else _INVALID for text in texts.to_pylist()]
     fields = [("cleaned", pa.string()), *((name, pa.int64()) for name in MEASURES)]
-    return pa.array(results, pa.struct(fields))
+    for texts in batches:
+        results, size = [], 0
+        for done, value in enumerate(texts, 1):
+            text = value.as_py() or ""
+            results.append(_clean_any_depth(text, decoder) if text else _INVALID)
+            size += len(text)
+            if size >= _CHARS_AT_ONCE or done == len(texts):
+                yield pa.array(results, pa.struct(fields))
+                results, size = [], 0

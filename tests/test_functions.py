@@ -2,8 +2,10 @@
 
 import json
 import sys
+import tracemalloc
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +96,19 @@ def test_deep_clean_keeps_numbers_and_empty_containers(apply):
     assert all(before == after for before, after in apply(cleaned, again).items())
 
 
+def test_deep_clean_holds_only_a_portion_of_a_large_batch():
+    texts = pa.array([json.dumps([" " + "x" * 100_000, None]), None, ""] * 300)
+    tracemalloc.start()
+    try:
+        portions = deep_clean.func(iter([texts]))
+        chars = [count for some in portions for count in some.field("text_chars").to_pylist()]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert chars == [100_000, None, None] * 300
+    assert peak < texts.nbytes / 4
+
+
 def test_folder_names_are_safe_and_distinct(apply):
     names = apply(text.folder_name, ["w1", "a/b.jsonl", "", "é", "è", "x" * 300, "x" * 301])
     assert names["w1"] == "w1"
