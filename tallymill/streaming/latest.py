@@ -1,5 +1,12 @@
-"""Each key's latest figure, held in Spark's state store, so a batch touches only its own keys."""
+"""Each key's latest figure, held in Spark's state store in buckets of keys.
 
+A call into Python for one entry of the state costs about a millisecond, far more than comparing a
+figure. Buckets bound those calls for a large batch, and a small one touches only its keys' buckets.
+"""
+
+import json
+import zlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -8,6 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# A stream's stored state belongs to this number. Ten million keys make some 2,400 in each bucket.
+BUCKETS = 4096
+
 _CHANGES = "key string, arrivals long, figure string, replaced string"
 _COLUMNS = pd.Index(["key", "arrivals", "figure", "replaced"])
 
@@ -27,9 +37,10 @@ def replacements(
     changes = (
         stream.select(F.to_json(F.struct(*keys)).alias("key"), ranked.alias("figure"))
         .mapInArrow(_reduce_per_key, "key string, figure string, arrivals long")
-        .groupBy("key")
+        .withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(BUCKETS)))
+        .groupBy("bucket")
         .applyInPandasWithState(
-            _keep_latest, _CHANGES, "figure string", "update", GroupStateTimeout.NoTimeout
+            _keep_latest, _CHANGES, "figures binary", "update", GroupStateTimeout.NoTimeout
         )
     )
 
@@ -60,14 +71,19 @@ def _reduce_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _keep_latest(
-    key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
+    bucket: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    (held,), latest, arrivals = state.getOption or (None,), "", 0
+    held = json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+    latest, arrivals, changes = {}, Counter(), []
     for chunk in chunks:
-        for _, figure, count in chunk.to_numpy():
-            latest, arrivals = max(latest, figure), arrivals + count
-    if held is None or latest > held:
-        state.update((latest,))
-        yield pd.DataFrame([[*key, arrivals, latest, held]], columns=_COLUMNS, dtype=object)
-    else:
-        yield pd.DataFrame([[*key, arrivals, None, None]], columns=_COLUMNS, dtype=object)
+        for key, figure, count, _ in chunk.to_numpy().tolist():
+            latest[key] = max(latest.get(key, ""), figure)
+            arrivals[key] += count
+    for key, figure in latest.items():
+        if figure > held.get(key, ""):
+            changes.append([key, arrivals[key], figure, held.get(key)])
+            held[key] = figure
+        else:
+            changes.append([key, arrivals[key], None, None])
+    state.update((zlib.compress(json.dumps(held).encode(), 1),))
+    yield pd.DataFrame(changes, columns=_COLUMNS, dtype=object)

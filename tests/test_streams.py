@@ -17,7 +17,7 @@ from tallymill.sources.filesystem import Location
 from tallymill.sources.outputs import QUARANTINE
 from tallymill.sources.schemas import TABLES
 from tallymill.sources.tables import read_table, stream_parquet, stream_table
-from tallymill.streaming import carts, consumers, fan_out, keyed, shop, tallies
+from tallymill.streaming import carts, consumers, fan_out, keyed, latest, shop, tallies
 from tests.awkward import write_table
 from tests.comparing import assert_same_rows, rows_of, tuples_of
 from tests.plain import actas as plain_actas
@@ -163,6 +163,19 @@ def test_a_small_batch_leaves_the_history_alone(spark, tmp_path, output, work_do
     assert run(range(2995, 3005)) < 150
 
 
+def test_many_polling_tables_share_few_entries_of_the_state(spark, tmp_path, output):
+    def run(rows):
+        write_table(tmp_path / "topic", "tally_log", rows, f"part-{rows[0]['offset_no']}")
+        stream = stream_parquet(spark, f"{tmp_path}/topic", TABLES["tally_log"])
+        return tuples_of(tallies.total_reports(stream, output), "mesas", "votos", "reportes")
+
+    assert run([tally(number) for number in range(10_000)]) == [(10_000, 10_000, 10_000)]
+    later, stale = record(10_000, "mesa=1 votos=6"), record(-1, "mesa=2 votos=100")
+    assert run([later, stale, tally(10_001)]) == [(10_001, 10_006, 10_003)]
+    state = spark.read.format("statestore").load(f"{output.folder}/_progress")
+    assert state.count() <= latest.BUCKETS < 10_000
+
+
 def test_a_rewound_group_and_a_new_one_get_their_records_and_others_none(spark, tmp_path, output):
     commits = []
 
