@@ -35,12 +35,13 @@ def extract_documents(responses: DataFrame) -> DataFrame:
     return first_per_key(with_document(responses), ["response_id"], "fetched_at")
 
 
-def with_document(responses: DataFrame) -> DataFrame:
+def with_document(responses: DataFrame, members: str = "") -> DataFrame:
     """Add each response's ``outcome`` and, if it is ``good``, the JSON ``document`` found in it.
 
     The JSON is the whole body (direct), the first ``<pre>`` block (pre) or an envelope at the end
     of log text (trailing). The first place that applies gets the only try (bad_json). Otherwise
-    the outcome is http_error, app_html or no_json.
+    the outcome is http_error, app_html or no_json. Any ``members`` of the document (see
+    ``with_object``) are added as its ``envelope``, by the same parse that checks it.
     """
     text, found_in, candidate = F.col("text"), F.col("found_in"), F.col("candidate")
     succeeded = F.col("status") == 200
@@ -63,9 +64,12 @@ def with_document(responses: DataFrame) -> DataFrame:
         .when(found_in == "trailing", F.regexp_extract(text, _TRAILING_ENVELOPE, 0))
         .otherwise(strip(decode_entities(in_pre))),
     )
-    valid = F.col("valid")
-    return computed_once(cut_out, "valid", is_valid_json(candidate)).select(
-        *responses.columns,
+    valid, is_valid, kept = F.col("valid"), is_valid_json(candidate), responses.columns
+    if members:
+        cut_out = with_object(cut_out, "envelope", candidate, members)
+        is_valid, kept = F.isnotnull("envelope") | is_valid, [*kept, "envelope"]
+    return computed_once(cut_out, "valid", is_valid).select(
+        *kept,
         F.when(candidate.isNotNull() & ~valid, "bad_json").otherwise(found_in).alias("outcome"),
         F.when(valid, candidate).alias("document"),
         valid.alias("good"),
@@ -90,7 +94,7 @@ def judge_answers(answers: DataFrame) -> DataFrame:
         .when(entries.isNotNull() | filled, "landed")
         .otherwise("no_data")
     )
-    parsed = with_object(with_document(answers), "envelope", F.col("document"), "data VARIANT")
+    parsed = with_document(answers, "data VARIANT")
     return parsed.withColumns({"outcome": outcome, "entries": entries}).drop("envelope")
 
 

@@ -4,7 +4,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 from http.client import HTTPException
 from typing import Protocol
 from urllib.error import HTTPError
@@ -14,9 +14,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.paths import landing_path, request_route
+from tallymill.functions.paths import DETAILS, landing_path, request_route
 from tallymill.operators.joins import union_all
 from tallymill.sources.schemas import INT, TEXT, TIME, extended
+from tallymill.sources.scratch import materialize
 from tallymill.sources.sizing import broadcast_if_few
 
 _ANSWER = {"fetched_at": TIME, "status": INT, "content_type": TEXT, "headers": TEXT, "body": TEXT}
@@ -27,6 +28,10 @@ _ANSWERS_PER_BATCH = 200
 class Service(Protocol):
     """Something that answers requests for documents."""
 
+    @property
+    def is_live(self) -> bool:
+        """Whether requests reach a real service, so that their answers must be saved promptly."""
+
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Add the response to each ``id_eleccion``, ``path`` and number of the ``attempt``.
 
@@ -47,6 +52,11 @@ class ElectionServices:
         if len(set(live)) < len(live):
             raise ValueError("each election needs a service of its own")
 
+    @property
+    def is_live(self) -> bool:
+        """Whether any of the services is live."""
+        return any(service.is_live for service in self.services.values())
+
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Pass each request on to the service of its election."""
         return union_all(
@@ -71,6 +81,8 @@ class HttpService:
     headers: Mapping[str, str] = field(default_factory=lambda: {"Accept": "application/json"})
     new_opener: Callable[[], OpenerDirector] = _opener_with_cookies
 
+    is_live = True
+
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Ask for every document. A lost task merely asks for its share again."""
         if requests.select("id_eleccion").distinct().count() > 1:
@@ -123,14 +135,26 @@ class RecordedService:
 
     responses: DataFrame
 
+    is_live = False
+
+    @property
+    def _with_paths(self) -> DataFrame:
+        return self.responses.withColumn("path", landing_path(F.col("url")))
+
+    @cached_property
+    def _without_details(self) -> DataFrame:
+        """Details are the bulk of a recording, and only the last level of a crawl asks for them."""
+        return materialize(self._with_paths.where(~DETAILS.holds(F.col("path"))), "recording")
+
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Give the nth attempt at a path the nth response that its election recorded for it."""
         keys = ["id_eleccion", "path"]
         in_turn = Window.partitionBy(*keys).orderBy("fetched_at", "response_id")
-        turn, last_turn = F.dense_rank().over(in_turn), requests.agg(F.max("attempt")).first()[0]
+        turn, is_detail = F.dense_rank().over(in_turn), DETAILS.holds(F.col("path"))
+        last_turn, any_detail = requests.agg(F.max("attempt"), F.bool_or(is_detail)).first()
+        responses = self._with_paths if any_detail else self._without_details
         recorded = (
-            self.responses.withColumn("path", landing_path(F.col("url")))
-            .join(broadcast_if_few(requests.select(*keys)), keys, "left_semi")
+            responses.join(broadcast_if_few(requests.select(*keys)), keys, "left_semi")
             .select(*keys, turn.alias("attempt"), "response_id", "url", *_ANSWER)
             .where(F.col("attempt") <= (last_turn or 0))
             .dropDuplicates([*keys, "attempt"])

@@ -4,6 +4,7 @@ import io
 import json
 import os
 import sys
+from datetime import datetime
 from functools import partial
 from urllib.error import HTTPError, URLError
 from urllib.response import addinfourl
@@ -17,6 +18,7 @@ from tallymill.plans.landed import Landed
 from tallymill.sources.outputs import QUARANTINE
 from tallymill.sources.service import HttpService, RecordedService
 from tallymill.sources.tables import read_table
+from tests.awkward import write_table
 from tests.comparing import assert_same_rows, rows_of, tuples_of
 from tests.plain import crawl as plain
 from tests.plain.fetching import election_crawl_fetch
@@ -139,3 +141,37 @@ def test_a_replay_in_many_waves_stores_each_answer_in_its_place(spark, awkward_d
     ]:
         stored = tuples_of(output.appended(table), "response_id")
         assert stored == tuples_of(made.where(outcomes), "response_id") != []
+
+
+def test_a_replay_scans_its_recording_twice_however_many_waves(spark, tmp_path, output):
+    answers = {
+        "ubigeos/departamentos": [{"ubigeo": "01"}],
+        "ubigeos/provincias?idUbigeoDepartamento=01": [{"ubigeo": "0101"}],
+        "ubigeos/distritos?idUbigeoProvincia=0101": [{"ubigeo": "010101"}],
+        "ubigeos/locales?idUbigeo=010101": [],
+        "actas?pagina=0&idUbigeo=10101": {"content": [{"id": n} for n in range(12)]},
+        **{f"actas/{n}": {"id": n} for n in range(12)},
+    }
+    common = dict(id_eleccion=10, fetched_at=datetime(2025, 1, 1), status=200)
+    rows = [
+        dict(common, response_id=n, url=f"/backend/{route}", body=json.dumps({"data": data}))
+        for n, (route, data) in enumerate(answers.items())
+    ]
+    write_table(tmp_path, "service_responses", rows)
+    write_table(tmp_path, "worker_launches", [dict(launch_id=1, worker_id="w", ubigeos="01")])
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    recording = read_table(spark, str(tmp_path), "service_responses")
+    service = RecordedService(recording.mapInArrow(counted, recording.schema))
+    made = crawl.Crawl(service, output, requests_per_wave=4).run(
+        recording.select("id_eleccion").distinct(),
+        read_table(spark, str(tmp_path), "worker_launches"),
+    )
+    assert tuples_of(made, "outcome") == [("landed",)] * len(rows)
+    assert len(output.versions()) == 7
+    assert rows_read.value == 2 * len(rows)
